@@ -43,7 +43,7 @@ class Settings:
     algorithm: Literal["forest", "boosting"] = "forest"
     trees: int = 30
     max_depth: int = 7
-    min_leaf_frauds: int = 5
+    min_leaf_frauds: int = 2
     seed: int = 42
 
 
@@ -126,6 +126,9 @@ def _census(labelled: DataFrame) -> tuple[int, int, list[str]]:
     if not tallies:
         return 0, 0, []
     total, *commonest = tallies
+    if sum(row.rows for row in commonest) == total.rows:
+        # Spark refuses more codes than rows, so the code for the rest must not stay unused.
+        commonest.pop()
     return total.rows - total.frauds, total.frauds, [row[CATEGORY] for row in commonest]
 
 

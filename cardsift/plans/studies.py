@@ -26,10 +26,9 @@ TUNED_MODEL = "FRAUD_MODEL_TUNED"
 # From the cheapest to the dearest, which is the order of preference on ties.
 SETTINGS_GRID = (
     Settings(max_depth=4),
-    Settings(max_depth=7, min_leaf_frauds=20),
+    Settings(max_depth=7, min_leaf_frauds=10),
     Settings(max_depth=7),
     Settings(max_depth=10),
-    Settings(max_depth=10, min_leaf_frauds=1),
     Settings("boosting", trees=15, max_depth=4),
 )
 
