@@ -1,7 +1,11 @@
 """Failures that a caller can act on."""
 
 
-class MissingColumnsError(ValueError):
+class CardsiftError(Exception):
+    """The base of all of them; the command line reports these without a traceback."""
+
+
+class MissingColumnsError(CardsiftError, ValueError):
     """A table lacks columns that the job needs."""
 
     def __init__(self, missing: list[str]):
@@ -9,9 +13,13 @@ class MissingColumnsError(ValueError):
         super().__init__(f"Missing required columns: {', '.join(self.missing)}")
 
 
-class NotStoredError(LookupError):
+class NotStoredError(CardsiftError, LookupError):
     """A table or model was read before any job had written it."""
 
 
-class InsufficientDataError(ValueError):
+class InsufficientDataError(CardsiftError, ValueError):
     """A period holds no rows, or too few kinds of rows, to train or score on."""
+
+
+class CheckFailedError(CardsiftError):
+    """A command ran to its end, but the data did not pass."""

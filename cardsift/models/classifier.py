@@ -29,6 +29,8 @@ MIN_TRAINING_TASKS = 8
 
 _ENCODED = "_input_"
 _VECTOR, _WEIGHT, _PROBABILITY = "_inputs", "_weight", "_probabilities"
+# Column metadata that spares Spark ML a pass to count the classes.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -107,8 +109,15 @@ def fit(rows: DataFrame, inputs: Sequence[str], settings: Settings = DEFAULT_SET
     # Whole weights add up exactly, in any order.
     honest_weight, fraud_weight = max(1, round(frauds / honest)), max(1, round(honest / frauds))
     weight = F.col("count") * F.when(F.col(LABEL) == 1, fraud_weight).otherwise(honest_weight)
-    training = assembler.transform(laid_out).withColumn(_WEIGHT, weight.cast("double"))
-    ensemble = _estimator(settings, frauds).fit(training)
+    training = assembler.transform(laid_out).select(
+        _VECTOR, F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES), weight.cast("double").alias(_WEIGHT)
+    )
+    # The estimator reads its input several times before it caches a binned copy.
+    training.persist()
+    try:
+        ensemble = _estimator(settings, frauds).fit(training)
+    finally:
+        training.unpersist()
     return FraudModel(PipelineModel([*encoders, assembler, ensemble]))
 
 

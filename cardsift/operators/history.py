@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardsift.operators.measures import Measure, Over, Total
-from cardsift.operators.segments import IS_CUT, PART, SLOT, Segments, is_single_value_slot, plan_segments
+from cardsift.operators.segments import IS_CUT, SLOT, Segments, is_single_value_slot, plan_segments
 from cardsift.sources.scratch import materialize
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 _IS_EXIT = "_is_exit"
+_SLOT_END = "_slot_end"
 _SEGMENT = "_segment"
 _CARRY = "_carry"
 
@@ -38,9 +39,14 @@ class Frame:
         window = self._rows(Window.partitionBy(*segments.partition), segments.order)
         return self.measure.summarise(values, _over(window))
 
-    def across_segments(self, summaries: Column, group: WindowSpec) -> Column:
-        whole = group.orderBy(SLOT, PART).rowsBetween(_START, _END)
-        return self.measure.combine(summaries, _over(self._segments(group)), _over(whole))
+    def of_segment(self, values: Column, segments: Segments) -> Column:
+        """Aggregate: what the other segments need to know of one."""
+        return self.measure.summarise(values, lambda aggregate: aggregate)
+
+    def across_segments(self, summaries: Column, segments: Segments) -> Column:
+        group = Window.partitionBy(*segments.keys)
+        whole = group.orderBy(*segments.position).rowsBetween(_START, _END)
+        return self.measure.combine(summaries, _over(self._rows(group, segments.position)), _over(whole))
 
     def merge(self, carried: Column, own: Column) -> Column:
         return self.measure.merge(carried, own)
@@ -48,9 +54,6 @@ class Frame:
     def _rows(self, partition: WindowSpec, order: Sequence[str]) -> WindowSpec:
         raise NotImplementedError
 
-    def _segments(self, group: WindowSpec) -> WindowSpec:
-        return self._rows(group, [SLOT, PART])
-
 
 class Preceding(Frame):
     """The rows that sort before this one. Rows that tie on the whole sort key come in any order."""
@@ -81,24 +84,32 @@ class Trailing(Frame):
     """The rows whose leading sort value, an integer, lies from ``span`` below this row's up to it.
 
     Both ends count, and so does the row itself. The total is what has entered the span minus what
-    has left it: two running sums, where a sliding frame would be summed anew for every row. In a cut
-    group a row may leave in a later segment, so an exit row with the negated value is put there.
+    has left it: two running sums, where a sliding frame would be summed anew for every row. A row of
+    a cut group that leaves only in a later segment gets an exit row there, with its value negated.
     """
 
     measure: Total
     span: int
 
+    @property
+    def leaves_after(self) -> int:
+        return self.span + 1
+
     def within_segment(self, values: Column, segments: Segments) -> Column:
         timeline = Window.partitionBy(*segments.partition).orderBy(segments.order[0])
+        own = F.when(~F.col(_IS_EXIT), values) if segments.position else values
         entered = self.measure.summarise(values, _over(timeline.rangeBetween(_START, 0)))
-        left = self.measure.summarise(values, _over(timeline.rangeBetween(_START, -self.span - 1)))
-        if not segments.cuts:
-            return entered - left
-        return F.when(~F.col(IS_CUT), entered - left).when(is_single_value_slot(), 0).otherwise(entered)
+        left = self.measure.summarise(own, _over(timeline.rangeBetween(_START, -self.leaves_after)))
+        return F.when(is_single_value_slot(), 0).otherwise(entered - left) if segments.position else entered - left
 
-    def across_segments(self, summaries: Column, group: WindowSpec) -> Column:
+    def of_segment(self, values: Column, segments: Segments) -> Column:
+        outlasts_slot = F.col(segments.order[0]) + self.leaves_after >= F.col(_SLOT_END)
+        return super().of_segment(F.when(F.col(_IS_EXIT) | outlasts_slot, values), segments)
+
+    def across_segments(self, summaries: Column, segments: Segments) -> Column:
         # The rows of a single-value slot all count each other, in whichever part they lie.
-        before, through = (_over(group.orderBy(SLOT).rangeBetween(_START, last)) for last in (-1, 0))
+        slots = Window.partitionBy(*segments.keys).orderBy(SLOT)
+        before, through = (_over(slots.rangeBetween(_START, last)) for last in (-1, 0))
         total = self.measure.summarise
         return F.when(is_single_value_slot(), total(summaries, through)).otherwise(total(summaries, before))
 
@@ -116,25 +127,27 @@ def with_history(
     ``per_group``, with at most one row per key, is left-joined without shuffling ``rows`` again.
     """
     result_columns = [*rows.columns, *frames]
-    trailing = {name: frame.span + 1 for name, frame in frames.items() if isinstance(frame, Trailing)}
-    rows, segments = plan_segments(rows, keys, order, shifts=trailing.values())
+    leaves_after = {name: frame.leaves_after for name, frame in frames.items() if isinstance(frame, Trailing)}
+    rows, segments = plan_segments(rows, keys, order, shifts=leaves_after.values())
 
     # Each result column first holds the row's input to its measure.
     rows = rows.withColumns({name: frame.measure.value for name, frame in frames.items()})
-    if segments.cuts:
-        rows = segments.assign(_with_exits(rows, segments, trailing))
-    result = rows.withColumns({name: frame.within_segment(F.col(name), segments) for name, frame in frames.items()})
-
-    if segments.cuts:
+    within_segments = {name: frame.within_segment(F.col(name), segments) for name, frame in frames.items()}
+    if not segments.position:
+        result = rows.withColumns(within_segments)
+    else:
+        rows = _with_exits(segments.assign(rows), segments, leaves_after)
         carry = materialize(_carry_measures(rows, segments, frames))
+        # A single-value slot learns of its exits from the carry, however many they are.
+        own = rows.where(~(F.col(_IS_EXIT) & is_single_value_slot())).withColumns(within_segments)
         merged = {
             name: F.when(F.col(IS_CUT), frame.merge(F.col(_CARRY)[name], F.col(name))).otherwise(F.col(name))
             for name, frame in frames.items()
         }
-        result = _join_carry(result.where(~F.col(_IS_EXIT)), carry, segments).withColumns(merged)
+        result = _join_carry(own.where(~F.col(_IS_EXIT)), carry, segments).withColumns(merged)
         if per_group is not None:
             every_segment = F.broadcast(carry.select(f"{_SEGMENT}.*"))
-            per_group = per_group.join(every_segment, list(keys), "left").fillna(0, [SLOT, PART])
+            per_group = per_group.join(every_segment, list(keys), "left").fillna(0, segments.position)
 
     if per_group is not None:
         result = result.join(per_group, segments.partition, "left")
@@ -153,14 +166,14 @@ def with_previous(
         return [F.lag("_value", back + 1).over(window) for back in range(len(names))]
 
     segment = Window.partitionBy(*segments.partition).orderBy(*segments.order)
-    if not segments.cuts:
+    if not segments.position:
         return rows.withColumns(dict(zip(names, lags(segment)))).select(result_columns)
 
     # Only the last few rows of a segment can be seen from a later one.
     rows = segments.assign(rows)
     from_end = F.row_number().over(Window.partitionBy(*segments.partition).orderBy(*map(F.desc, segments.order)))
     tails = rows.where(IS_CUT).withColumn("_from_end", from_end).where(F.col("_from_end") <= len(names))
-    among_tails = Window.partitionBy(*keys).orderBy(SLOT, PART, F.desc("_from_end"))
+    among_tails = Window.partitionBy(*keys).orderBy(*segments.position, F.desc("_from_end"))
     carry = materialize(
         tails.withColumn(_CARRY, F.array(lags(among_tails)))
         .groupBy(F.struct(segments.partition).alias(_SEGMENT))
@@ -177,18 +190,24 @@ def with_previous(
 
 
 def _with_exits(rows: DataFrame, segments: Segments, leaves_after: Mapping[str, int]) -> DataFrame:
-    """Add, for cut groups, the rows that take values out of trailing totals again."""
+    """Add the rows that take values out of trailing totals again, where that happens in a later slot."""
     rows = rows.withColumn(_IS_EXIT, F.lit(False))
     if not leaves_after:
         return rows
+    rows = rows.withColumn(_SLOT_END, F.coalesce(segments.next_cut(), F.lit(2**63 - 1)))
     lead, distance = segments.order[0], F.col("_distance")
     exits = (
-        rows.where(segments.is_cut())
+        rows.where(IS_CUT)
         .withColumn("_distance", F.explode(F.lit(sorted(set(leaves_after.values())))))
-        .groupBy(*segments.keys, (F.col(lead) + distance).alias(lead))
-        .agg(*((-F.sum(F.when(distance == after, F.col(name)))).alias(name) for name, after in leaves_after.items()))
+        .where(F.col(lead) + distance >= F.col(_SLOT_END))
+        .select(
+            *segments.keys,
+            (F.col(lead) + distance).alias(lead),
+            *(F.when(distance == after, -F.col(name)).alias(name) for name, after in leaves_after.items()),
+        )
     )
-    return rows.unionByName(exits.withColumn(_IS_EXIT, F.lit(True)), allowMissingColumns=True)
+    marks = {_IS_EXIT: F.lit(True), **{name: F.lit(0) for name in segments.position if name != SLOT}}
+    return rows.unionByName(segments.assign_slots(exits).withColumns(marks), allowMissingColumns=True)
 
 
 def _carry_measures(rows: DataFrame, segments: Segments, frames: Mapping[str, Frame]) -> DataFrame:
@@ -196,10 +215,9 @@ def _carry_measures(rows: DataFrame, segments: Segments, frames: Mapping[str, Fr
     summaries = (
         rows.where(IS_CUT)
         .groupBy(*segments.partition)
-        .agg(*(frame.measure.summarise(F.col(name), lambda plain: plain).alias(name) for name, frame in frames.items()))
+        .agg(*(frame.of_segment(F.col(name), segments).alias(name) for name, frame in frames.items()))
     )
-    group = Window.partitionBy(*segments.keys)
-    carried = [frame.across_segments(F.col(name), group).alias(name) for name, frame in frames.items()]
+    carried = [frame.across_segments(F.col(name), segments).alias(name) for name, frame in frames.items()]
     return summaries.select(F.struct(segments.partition).alias(_SEGMENT), F.struct(carried).alias(_CARRY))
 
 

@@ -5,16 +5,16 @@ that third in a single task. A small sample shows which groups are that large an
 Ordinary groups stay whole and cost nothing extra. The cuts only decide how work is spread; results
 are the same for any cuts.
 
-A segment is named by two numbers. ``SLOT`` follows the leading sort column alone: every cut value
-has a slot of its own (odd), as does the stretch between two cut values (even). So rows with equal
-leading values always share a slot, which frames such as "strictly earlier" rely on. ``PART``
-divides an odd slot by the full sort key, in case very many rows share that one value.
+``SLOT`` places a row by its leading sort value alone: every cut value has a slot of its own (odd),
+as does the stretch between two cut values (even). So rows with equal leading values always share a
+slot, which frames such as "strictly earlier" rely on. Only if a single value holds more rows than
+fit a segment does ``PART`` divide its slot further, by the full sort key.
 """
 
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -29,15 +29,15 @@ MIN_SEGMENT_ROWS_SETTING = "spark.cardsift.minSegmentRows"
 DEFAULT_MIN_SEGMENT_ROWS = 25_000
 
 # Several segments per shuffle partition, so that hashing spreads them evenly.
-SEGMENTS_PER_PARTITION = 4
+SEGMENTS_PER_PARTITION = 8
 # Together these bound the sample, and every per-segment table, whatever the size of the data.
 MAX_SEGMENTS = 16_384
 SAMPLES_PER_SEGMENT = 24
 
-GROUP_HASH = "_group_hash"
 IS_CUT = "_is_cut"
 SLOT = "_slot"
 PART = "_part"
+_GROUP = "_group"
 _COPY = "_copy"
 
 
@@ -48,47 +48,74 @@ def group_hash(keys: Sequence[str]) -> Column:
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each oversized group, the number of tasks to spread it over."""
-    cuts_per_group = Counter(cut[0] for cut in _sample_cuts(rows, keys, order=[]))
+    cuts_per_group = Counter(cut[0] for cut in _Sampler(rows, keys).cuts(order=[]))
     return {group: cuts + 1 for group, cuts in cuts_per_group.items()}
 
 
+def is_single_value_slot() -> Column:
+    return F.col(SLOT).bitwiseAND(1) == 1
+
+
 @dataclass(frozen=True)
 class Segments:
-    """Where the groups of one table are cut. Cuts are ``(group hash, *sort key)``, in order."""
+    """Where the groups of one table are cut.
+
+    ``slot_cuts`` are sorted ``(group hash, leading value)``, ``part_cuts`` sorted ``(group hash, *sort key)``,
+    and ``key_schema`` describes the latter.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[tuple]
+    key_schema: T.StructType
     slot_cuts: Sequence[tuple]
+    part_cuts: Sequence[tuple]
 
     @property
-    def partition(self) -> list[str]:
-        """The columns to partition a window by, once ``assign`` has added them."""
-        return [*self.keys, SLOT, PART] if self.cuts else list(self.keys)
+    def position(self) -> list[str]:
+        """The columns that order a group's segments, once ``assign`` has added them; none if nothing is cut."""
+        return [name for name, cuts in ((SLOT, self.slot_cuts), (PART, self.part_cuts)) if cuts]
 
-    def is_cut(self) -> Column:
-        return group_hash(self.keys).isin({cut[0] for cut in self.cuts})
+    @property
+    def partition(self) -> list[str]:
+        """The columns to partition a window by."""
+        return [*self.keys, *self.position]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``IS_CUT``, ``SLOT`` and ``PART``. Whole groups lie in slot 0, part 0."""
-        rows = rows.withColumns({GROUP_HASH: group_hash(self.keys), IS_CUT: self.is_cut()})
-        lead, full_key = [GROUP_HASH, self.order[0]], [GROUP_HASH, *self.order]
-        slot_cuts = _array_literal(self.slot_cuts, rows.select(lead).schema)
-        part_cuts = _array_literal(self.cuts, rows.select(full_key).schema)
-
-        cuts_below = _count_below(slot_cuts, len(self.slot_cuts), F.struct(lead))
-        on_cut = F.get(slot_cuts, SLOT).eqNullSafe(F.struct(lead))
-        part = _count_below(part_cuts, len(self.cuts), F.struct(full_key))
-        return (
-            rows.withColumn(SLOT, F.when(F.col(IS_CUT), cuts_below).otherwise(0))
-            .withColumn(SLOT, 2 * F.col(SLOT) + on_cut.cast("int"))
-            .withColumn(PART, F.when(is_single_value_slot(), part).otherwise(0))
-            .drop(GROUP_HASH)
-        )
-
-
-def is_single_value_slot() -> Column:
-    return F.col(SLOT).bitwiseAND(1) == 1
+        """Add ``IS_CUT`` and the ``position``. Whole groups lie in slot 0, part 0."""
+        rows = self.assign_slots(rows)
+        if not self.part_cuts:
+            return rows
+        cuts, key = _array_literal(self.part_cuts, self.key_schema), F.struct(_GROUP, *self.order)
+        part = _count_below(len(self.part_cuts), lambda index: F.get(cuts, index) < key)
+        return rows.withColumn(PART, F.when(is_single_value_slot(), part).otherwise(0))
+
+    def assign_slots(self, rows: DataFrame) -> DataFrame:
+        """Add ``IS_CUT`` and ``SLOT``, which need only the keys and the leading sort column."""
+        groups, values = self._slot_arrays()
+        group, value = F.col(_GROUP), F.col(self.order[0])
+
+        def is_below(index: Column) -> Column:
+            return (F.get(groups, index) < group) | ((F.get(groups, index) == group) & (F.get(values, index) < value))
+
+        def slot(below: Column) -> Column:
+            on_cut = (F.get(groups, below) == group) & (F.get(values, below) == value)
+            return 2 * below + F.when(on_cut, 1).otherwise(0)
+
+        is_cut = group.isin({cut[0] for cut in self.slot_cuts})
+        found = _count_below(len(self.slot_cuts), is_below, slot)
+        hashed = rows.withColumn(_GROUP, group_hash(self.keys))
+        return hashed.withColumns({IS_CUT: is_cut, SLOT: F.when(is_cut, found).otherwise(0)})
+
+    def next_cut(self) -> Column:
+        """Of an assigned row: its group's first cut at or above its leading value; null if there is none."""
+        groups, values = self._slot_arrays()
+        index = F.shiftright(SLOT, 1)
+        return F.when(F.get(groups, index) == F.col(_GROUP), F.get(values, index))
+
+    def _slot_arrays(self) -> tuple[Column, Column]:
+        # Searching two plain arrays is about three times as fast as comparing structs.
+        cuts = _array_literal(self.slot_cuts, self.key_schema[:2])
+        return cuts[_GROUP], cuts[self.order[0]]
 
 
 def plan_segments(
@@ -96,20 +123,44 @@ def plan_segments(
 ) -> tuple[DataFrame, Segments]:
     """Add the ascending sort key to ``rows`` as columns, and find where to cut its groups.
 
-    A caller that will add rows at fixed distances along the leading sort column names those
-    distances as ``shifts``, so that the added rows are spread evenly too.
+    Rows whose leading sort value is null stay together, so there should be few. A caller that will
+    add rows at fixed distances along the leading sort column names those distances as ``shifts``,
+    so that the added rows are spread evenly too.
     """
     names = [value if isinstance(value, str) else f"_order_{i}" for i, value in enumerate(order)]
     rows = rows.withColumns({name: value for name, value in zip(names, order) if isinstance(value, Column)})
-    cuts = _sample_cuts(rows, keys, names)
-    if len(set(cuts)) < len(cuts):
+    sampler = _Sampler(rows, keys)
+    cuts, part_cuts = sampler.cuts(names[:1]), []
+    if _has_repeats(cuts):
+        cuts = part_cuts = sampler.cuts(names)
+    if _has_repeats(cuts):
         # More rows tie on the whole sort key than fit a segment. Numbering tells them apart, and
         # storing the numbers makes every later pass and retry see the same ones.
         rows, names = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id())), [*names, _COPY]
-        cuts = _sample_cuts(rows, keys, names)
-    leads = {cut[:2] for cut in cuts}
+        cuts = part_cuts = _Sampler(rows, keys).cuts(names)
+
+    leads = {cut[:2] for cut in cuts if cut[1] is not None}
     leads |= {(group, value + shift) for shift in shifts for group, value in leads}
-    return rows, Segments(keys, names, cuts, sorted(leads, key=_nulls_first))
+    key_schema = T.StructType([T.StructField(_GROUP, T.LongType()), *(rows.schema[name] for name in names)])
+    return rows, Segments(keys, names, key_schema, sorted(leads), part_cuts if leads else [])
+
+
+class _Sampler:
+    """Draws about ``SAMPLES_PER_SEGMENT`` rows for every segment's worth of a table."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
+        self._row_count = rows.count()
+        self._segment_rows = _segment_rows(rows.sparkSession, self._row_count)
+
+    def cuts(self, order: Sequence[str]) -> list[tuple]:
+        """One cut after every segment's worth of a group's sampled rows; none for ordinary groups."""
+        if self._row_count <= self._segment_rows:
+            return []
+        stride = min(SAMPLES_PER_SEGMENT, self._segment_rows)
+        sample = self._rows.select(group_hash(self._keys), *order).sample(stride / self._segment_rows, seed=0)
+        points = sorted(map(tuple, sample.collect()), key=_nulls_first)
+        return [cut for _, group in groupby(points, key=lambda point: point[0]) for cut in list(group)[stride::stride]]
 
 
 def _segment_rows(spark: SparkSession, row_count: int) -> int:
@@ -118,16 +169,8 @@ def _segment_rows(spark: SparkSession, row_count: int) -> int:
     return max(floor, math.ceil(row_count / min(wanted, MAX_SEGMENTS)))
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
-    """One cut after every segment's worth of a group's sampled rows; none for ordinary groups."""
-    row_count = rows.count()
-    segment_rows = _segment_rows(rows.sparkSession, row_count)
-    if row_count <= segment_rows:
-        return []
-    stride = min(SAMPLES_PER_SEGMENT, segment_rows)
-    sample = rows.select(group_hash(keys), *order).sample(stride / segment_rows, seed=0).collect()
-    points = sorted(map(tuple, sample), key=_nulls_first)
-    return [cut for _, group in groupby(points, key=lambda point: point[0]) for cut in list(group)[stride::stride]]
+def _has_repeats(cuts: Sequence[tuple]) -> bool:
+    return len(set(cuts)) < len(cuts)
 
 
 def _nulls_first(point: tuple) -> list[tuple]:
@@ -140,11 +183,11 @@ def _array_literal(points: Sequence[tuple], schema: T.StructType) -> Column:
     return F.from_json(F.lit(text), T.ArrayType(schema))
 
 
-def _count_below(sorted_values: Column, size: int, value: Column) -> Column:
-    """Binary search: how many of the ``size`` sorted values are less than ``value``."""
+def _count_below(
+    size: int, is_below: Callable[[Column], Column], finish: Callable[[Column], Column] | None = None
+) -> Column:
+    """Binary search: for how many of ``size`` sorted entries ``is_below`` holds, given their index."""
     steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
     return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(sorted_values, below + step - 1) < value, below + step).otherwise(below),
+        steps, F.lit(0), lambda below, step: F.when(is_below(below + step - 1), below + step).otherwise(below), finish
     )

@@ -2,6 +2,7 @@
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -24,6 +25,11 @@ SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 _STEPS = schemas.schema_of(step=schemas.STRING, status=schemas.STRING, row_count=schemas.BIGINT)
 
 
+def new_run_id() -> str:
+    """The start time, and a suffix so that a run started in the same second isn't taken for a restart."""
+    return f"{version_stamp(utc_now())}_{uuid.uuid4().hex[:6]}"
+
+
 class Outcome(NamedTuple):
     """How a step ended. ``row_count`` is the rows it wrote or, for a check, the rows that failed."""
 
@@ -41,7 +47,7 @@ class DailyRun:
     """
 
     warehouse: Warehouse
-    run_id: str = field(default_factory=lambda: version_stamp(utc_now()))
+    run_id: str = field(default_factory=new_run_id)
     cutoff: date = TRAINING_CUTOFF
     quarantine: bool = False
     skip_alerts: bool = False
@@ -52,6 +58,7 @@ class DailyRun:
 
         Without ``raw`` the feature build is skipped, and the stored feature table is used.
         """
+        logger.info("Run %s started", self.run_id)
         started = time.monotonic()
         steps = {
             "features": Outcome(SKIPPED),

@@ -57,6 +57,16 @@ def write_training_table(
     return warehouse.table(layout.training_table(feature_set.experiment_id)).replace(rows)
 
 
+def write_training_tables(
+    warehouse: Warehouse, features: DataFrame, cutoff: date = TRAINING_CUTOFF
+) -> dict[FeatureSet, DataFrame]:
+    """``write_training_table`` for every feature set."""
+    tables = in_parallel(
+        warehouse.spark, lambda each: write_training_table(warehouse, features, each, cutoff), FEATURE_SETS
+    )
+    return dict(zip(FEATURE_SETS, tables))
+
+
 def write_training_sample(warehouse: Warehouse, rows: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Replace the small, weighted training table for quick experiments."""
     return warehouse.table(layout.TRAINING_SAMPLE).replace(thin_honest_rows(splits.training_rows(rows, cutoff)))

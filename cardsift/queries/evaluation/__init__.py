@@ -6,8 +6,8 @@ from cardsift.models import logistic, registry
 from cardsift.models.feature_sets import FEATURE_SETS
 from cardsift.operators import comparison, evaluation, profiles, ranking, splits
 from cardsift.periods import TRAINING_CUTOFF
-from cardsift.plans.evaluation import evaluate_and_register
-from cardsift.queries.inputs import staged_transactions
+from cardsift.plans import evaluation as evaluation_jobs
+from cardsift.queries.inputs import staged_transactions, warehouse_with_features
 from cardsift.sources.tables import read_table
 from cardsift.sources.warehouse import Warehouse
 
@@ -17,7 +17,13 @@ def evaluate_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse.transient(spark)
     registry.ModelRegistry(warehouse).adopt(read_table(spark, data_dir, "model_registry"))
     training = splits.training_rows(staged_transactions(spark, data_dir), TRAINING_CUTOFF)
-    return evaluate_and_register(warehouse, read_table(spark, data_dir, "scored_transactions"), training)
+    scored = read_table(spark, data_dir, "scored_transactions")
+    return evaluation_jobs.evaluate_and_register(warehouse, scored, training)
+
+
+def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four feature sets' models on the same test period, with the best one and its best cutoff marked."""
+    return evaluation_jobs.compare_trained_models(*warehouse_with_features(spark, data_dir))
 
 
 def registry_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: whether its columns are complete, how many lines load, and its fraud rate."""
-    return Delivery(read_table(spark, data_dir, "landing_csv_lines")).file_report()
+    return Delivery(read_table(spark, data_dir, "landing_csv_lines"), check_only=True).file_report()
 
 
 def rejected_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be loaded, with their place and reason, for the sender to repair."""
-    delivery = Delivery(read_table(spark, data_dir, "landing_csv_lines"))
+    delivery = Delivery(read_table(spark, data_dir, "landing_csv_lines"), check_only=True)
     return loading.store_rejected_lines(Warehouse.transient(spark), delivery)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.models import explain, logistic
-from cardsift.models.feature_sets import BASELINE, FEATURE_SETS, FULL, LABEL, LINEAR_INPUTS, SCALED_INPUTS
+from cardsift.models.feature_sets import BASELINE, FULL, LABEL, LINEAR_INPUTS, SCALED_INPUTS
 from cardsift.models.registry import ModelRegistry
 from cardsift.operators import splits
 from cardsift.operators.staging import with_known
@@ -27,9 +27,7 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full training table, after writing those of all four feature sets."""
-    warehouse, features = warehouse_with_features(spark, data_dir)
-    tables = {each: training.write_training_table(warehouse, features, each) for each in FEATURE_SETS}
-    return tables[FULL]
+    return training.write_training_tables(*warehouse_with_features(spark, data_dir))[FULL]
 
 
 def stratified_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:

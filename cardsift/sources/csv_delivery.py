@@ -5,8 +5,6 @@ padded numbers. Deliveries differ in column order, and their senders need to kno
 and why, so files are read as lines and typed here, in built-in expressions.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +12,7 @@ from pyspark.sql import types as T
 from cardsift import schemas
 from cardsift.operators.lookup import Lookup, lookup
 from cardsift.sources.scratch import materialize
+from cardsift.sources.tables import spread
 
 _INTEGER = r"[+-]?[0-9]+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -26,6 +25,9 @@ VALUE_PATTERNS = {
     schemas.TIME: _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
+# What becomes of a line. Headers and empty lines are skipped; a refused line lies in a refused file.
+LOADED, BAD_STRUCTURE, BAD_VALUE, REFUSED, SKIPPED = "loaded", "bad_structure", "bad_value", "refused", "skipped"
+
 # A field and its comma. Possessive, so that long fields need no backtracking stack.
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
@@ -66,84 +68,89 @@ def split_fields(line: str) -> Column:
 class Delivery:
     """The lines of delivered files, parsed once into loaded rows, rejected lines and a report.
 
-    A file whose header (line 1) lacks a column of the schema is refused whole. Columns match by
-    name, extra ones are ignored, and empty lines are skipped. Empty text stays empty; other empty
-    fields become null.
+    A file whose header (line 1) lacks a raw column is refused whole. Columns match by name, extra
+    ones are ignored, and empty lines are skipped. Empty text stays empty; other empty fields become
+    null. With ``check_only``, every field is checked but ``rows`` keeps only the label.
     """
 
-    def __init__(self, lines: DataFrame, schema: T.StructType = schemas.RAW_TRANSACTIONS):
-        self._lines = lines
-        self._schema = schema
+    def __init__(self, lines: DataFrame, check_only: bool = False):
+        self._headers = Lookup(_header_layouts(lines), ["file_name"])
+        checked = _checked_lines(self._headers.join(spread(lines), keys_like=lines))
+        # Stored rather than filtered: Spark would push a filter down, and split the line anew for each field.
+        self._lines = materialize(
+            checked.select(
+                "file_name",
+                "line_no",
+                "status",
+                F.when(F.col("status") == BAD_VALUE, F.col("bad_columns")).alias("bad_columns"),
+                F.when(_is_rejected(), F.col("line_text")).alias("line_text"),
+                F.struct(["is_fraud"] if check_only else schemas.RAW_COLUMNS).alias("row"),
+            )
+        )
 
     def rows(self) -> DataFrame:
         """The typed rows of all good lines."""
-        return self._parsed.where("reason IS NULL").select("row.*")
+        return self._lines.where(F.col("status") == LOADED).select("row.*")
 
     def rejected_lines(self) -> DataFrame:
         """The bad lines of accepted files, with the ``reason`` and any ``bad_columns``."""
-        return self._parsed.where("reason IS NOT NULL").drop("row")
+        return self._lines.where(_is_rejected()).drop("row").withColumnRenamed("status", "reason")
 
     def file_report(self) -> DataFrame:
         """Per file: whether it was accepted, what its header lacks, and what became of its lines."""
-        loaded = F.col("reason").isNull()
-        results = self._parsed.groupBy("file_name").agg(
+        loaded = F.col("status") == LOADED
+        results = self._lines.groupBy("file_name").agg(
+            F.count_if(F.col("status") != SKIPPED).alias("data_lines"),
             F.count_if(loaded).alias("rows_loaded"),
-            F.count_if(~loaded).alias("rows_rejected"),
+            F.count_if(_is_rejected()).alias("rows_rejected"),
             (100 * F.avg(F.when(loaded, F.col("row.is_fraud")))).alias("fraud_rate_pct"),
         )
-        all_files = self._lines.groupBy("file_name").agg(F.count_if(_is_data_line()).alias("data_lines"))
-        report = all_files.join(self._headers.table, "file_name", "left").join(results, "file_name", "left")
-        no_header = {"missing_columns": ",".join(sorted(self._schema.fieldNames())), "extra_columns": 0}
-        return report.fillna({**no_header, "rows_loaded": 0, "rows_rejected": 0}).select(
-            "file_name",
-            (F.col("missing_columns") == "").alias("accepted"),
-            *no_header,
-            "data_lines",
-            *results.columns[1:],
-        )
+        no_header = {"missing_columns": ",".join(sorted(schemas.RAW_COLUMNS)), "extra_columns": 0}
+        report = results.join(self._headers.table, "file_name", "left").fillna(no_header)
+        accepted = (F.col("missing_columns") == "").alias("accepted")
+        return report.select("file_name", accepted, *no_header, *results.columns[1:])
+
+
+def _header_layouts(lines: DataFrame) -> DataFrame:
+    """Per file with a readable header: what it lacks and adds, its width, and where each raw column is."""
+    required, names = F.lit(schemas.RAW_COLUMNS), F.col("names")
+    headers = lines.where("line_no = 1").withColumn("names", split_fields("line_text"))
+    return headers.where(names.isNotNull()).select(
+        "file_name",
+        F.array_join(F.sort_array(F.array_except(required, names)), ",").alias("missing_columns"),
+        F.size(F.filter(names, lambda name: ~F.array_contains(required, name))).alias("extra_columns"),
+        F.size(names).alias("width"),
+        F.transform(required, lambda name: (F.array_position(names, name) - 1).cast("int")).alias("positions"),
+    )
 
-    @cached_property
-    def _headers(self) -> Lookup:
-        required, names = F.lit(self._schema.fieldNames()), F.col("names")
-        headers = self._lines.where("line_no = 1").withColumn("names", split_fields("line_text"))
-        layouts = headers.where(names.isNotNull()).select(
-            "file_name",
-            F.array_join(F.sort_array(F.array_except(required, names)), ",").alias("missing_columns"),
-            F.size(F.filter(names, lambda name: ~F.array_contains(required, name))).alias("extra_columns"),
-            F.size(names).alias("width"),
-            F.transform(required, lambda name: (F.array_position(names, name) - 1).cast("int")).alias("positions"),
-        )
-        return Lookup(layouts, ["file_name"])
-
-    @cached_property
-    def _parsed(self) -> DataFrame:
-        names = self._schema.fieldNames()
-        lines = self._headers.join(self._lines.where(_is_data_line()), "inner").where("missing_columns = ''")
-        texts = lines.withColumn("fields", split_fields("line_text")).selectExpr(
-            "file_name",
-            "line_no",
-            "line_text",
-            "array_size(fields) <=> width AS well_formed",
-            *(f"get(fields, positions[{position}]) AS `text_{name}`" for position, name in enumerate(names)),
-        )
-        typed = texts.withColumns({field.name: _typed(f"text_{field.name}", field.dataType) for field in self._schema})
-        failures = [F.expr(f"IF(`text_{name}` != '' AND `{name}` IS NULL, '{name}', NULL)") for name in sorted(names)]
-        checked = typed.withColumn("bad_columns", F.when(F.col("well_formed"), F.concat_ws(",", *failures)))
-        reason = F.when(~F.col("well_formed"), "bad_structure").when(F.col("bad_columns") != "", "bad_value")
-        return materialize(
-            checked.select(
-                "file_name",
-                "line_no",
-                reason.alias("reason"),
-                "bad_columns",
-                F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-                F.struct(names).alias("row"),
-            )
-        )
+
+def _checked_lines(lines: DataFrame) -> DataFrame:
+    """Lines that carry their file's layout, with a typed value per raw column, ``bad_columns`` and ``status``."""
+    names = schemas.RAW_COLUMNS
+    is_data, is_accepted = F.expr("line_no != 1 AND line_text != ''"), F.expr("missing_columns <=> ''")
+    texts = lines.withColumn("fields", F.when(is_data & is_accepted, split_fields("line_text"))).selectExpr(
+        "file_name",
+        "line_no",
+        "line_text",
+        "missing_columns",
+        "array_size(fields) <=> width AS well_formed",
+        *(f"get(fields, positions[{position}]) AS `text_{name}`" for position, name in enumerate(names)),
+    )
+    typed = {field.name: _typed(f"text_{field.name}", field.dataType) for field in schemas.RAW_TRANSACTIONS}
+    fallible = sorted(field.name for field in schemas.RAW_TRANSACTIONS if field.dataType in VALUE_PATTERNS)
+    failures = [F.expr(f"IF(`text_{name}` != '' AND `{name}` IS NULL, '{name}', NULL)") for name in fallible]
+    status = (
+        F.when(~is_data, SKIPPED)
+        .when(~is_accepted, REFUSED)
+        .when(~F.col("well_formed"), BAD_STRUCTURE)
+        .when(F.col("bad_columns") != "", BAD_VALUE)
+        .otherwise(LOADED)
+    )
+    return texts.withColumns(typed).withColumn("bad_columns", F.concat_ws(",", *failures)).withColumn("status", status)
 
 
-def _is_data_line() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+def _is_rejected() -> Column:
+    return F.col("status").isin(BAD_STRUCTURE, BAD_VALUE)
 
 
 def _typed(column: str, data_type: T.DataType) -> Column:

@@ -21,9 +21,13 @@ INPUT_TABLES = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet under a declared schema; a missing column is an error, not nulls."""
+    return schemas.conform(spark.read.parquet(path), schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema; a missing column is an error, not nulls."""
-    return schemas.conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUT_TABLES[name])
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping], schema: StructType) -> DataFrame:
@@ -32,3 +36,13 @@ def from_records(spark: SparkSession, records: Iterable[Mapping], schema: Struct
     Going through Arrow puts the rows into the plan, so no Python worker has to start for them.
     """
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly parsing: share out an input that is read in a single wave of tasks.
+
+    A compressed file or a Parquet row group can't be split, so most of those tasks may be idle.
+    Larger inputs keep every core busy as they are, and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
