@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.hashing import uniform
 from cardsift.functions.metrics import CELLS, HEADLINE_RATES, is_binary, rates
+from cardsift.functions.risk import DECISION_THRESHOLD
 from cardsift.models.classifier import require_both_classes
 from cardsift.models.feature_sets import LABEL
-from cardsift.operators.evaluation import confusion_matrix
 from cardsift.operators.ranking import ranking_quality
 from cardsift.schemas import VERDICT_COLUMNS
-from cardsift.sources.scratch import materialize
 
 FOLDS = 5
 HOLDOUT_SEED = 7
@@ -64,9 +63,10 @@ def measure(scored_by_model: Mapping[Item, DataFrame]) -> dict[Item, dict]:
     if not scored_by_model:
         return {}
     models = {str(position): model for position, model in enumerate(scored_by_model)}
-    verdicts = materialize(stack_verdicts({name: scored_by_model[model] for name, model in models.items()}))
-    matrices = confusion_matrix(verdicts, ["model_name"]).withColumns(rates(*HEADLINE_RATES, undefined_as_zero=True))
-    results = matrices.join(ranking_quality(verdicts, ["model_name"]), "model_name", "left")
+    verdicts = stack_verdicts({name: scored_by_model[model] for name, model in models.items()})
+    results = ranking_quality(verdicts, ["model_name"], DECISION_THRESHOLD).withColumns(
+        rates(*HEADLINE_RATES, undefined_as_zero=True)
+    )
     found = {row.model_name: {name: row[name] for name in _WITHOUT_ROWS} for row in results.collect()}
     return {model: found.get(name, _WITHOUT_ROWS) for name, model in models.items()}
 

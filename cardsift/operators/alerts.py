@@ -93,6 +93,26 @@ def is_delivered() -> Column:
     return F.col("http_status").between(200, 299)
 
 
+def delivery_report(receipts: DataFrame) -> DataFrame:
+    """Per day: the attempts to deliver alerts, how they ended, and how many alerts got through that day."""
+    status = F.col("http_status")
+    totals = {
+        "attempts": F.count("*"),
+        "deliveries": F.count_if(is_delivered()),
+        "refusals": F.count_if(~is_delivered()),
+        "timeouts": F.count_if(status.isNull()),
+    }
+    alerts = receipts.groupBy(clock.day_of("sent_at").alias("day"), "transaction_id").agg(
+        *(total.alias(name) for name, total in totals.items())
+    )
+    return alerts.groupBy("day").agg(
+        *(F.sum(name).alias(name) for name in totals),
+        F.count("*").alias("alerts"),
+        F.count_if(F.col("deliveries") > 0).alias("delivered_alerts"),
+        F.count_if(F.col("deliveries") > 1).alias("repeated_alerts"),
+    )
+
+
 def mark_alerted(predictions: DataFrame, alerted: DataFrame) -> DataFrame:
     """Set ``alert_sent`` in every row whose id is among ``alerted``."""
     ids = alerted.select("transaction_id").distinct().withColumn("_alerted", F.lit(True))

@@ -33,15 +33,23 @@ def period_totals(messages: DataFrame) -> DataFrame:
     )
 
 
-def find_bursts(periods: DataFrame, gap: int = MAX_GAP, min_purchases: int = MIN_PURCHASES) -> DataFrame:
-    """Chain the rows of ``period_totals`` into bursts. A pause of exactly ``gap`` continues one."""
+def with_run_number(periods: DataFrame, gap: int) -> DataFrame:
+    """Add ``run``, equal for a card's periods that no pause longer than ``gap`` divides.
+
+    ``periods`` has a ``first_time`` and a ``last_time`` per card and ``period_number``.
+    """
     # One row per period of the calendar at most, however busy the card.
     timeline = Window.partitionBy("customer_id").orderBy("period")
     pause = clock.epoch_micros("first_time") - F.lag(clock.epoch_micros("last_time")).over(timeline)
+    marked = periods.withColumn("_opens_run", pause > gap)
+    return marked.withColumn("run", F.count_if("_opens_run").over(timeline)).drop("_opens_run")
+
+
+def find_bursts(periods: DataFrame, gap: int = MAX_GAP, min_purchases: int = MIN_PURCHASES) -> DataFrame:
+    """Chain the rows of ``period_totals`` into bursts. A pause of exactly ``gap`` continues one."""
     return (
-        periods.withColumn("opens_burst", pause > gap)
-        .withColumn("burst", F.count_if("opens_burst").over(timeline))
-        .groupBy("customer_id", "burst")
+        with_run_number(periods, gap)
+        .groupBy("customer_id", "run")
         .agg(
             F.min("first_time").alias("burst_start"),
             F.max("last_time").alias("burst_end"),
@@ -49,5 +57,5 @@ def find_bursts(periods: DataFrame, gap: int = MAX_GAP, min_purchases: int = MIN
             F.sum("amount").alias("total_amount"),
         )
         .where(F.col("purchase_count") >= min_purchases)
-        .drop("burst")
+        .drop("run")
     )

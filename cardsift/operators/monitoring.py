@@ -10,6 +10,7 @@ from cardsift.functions import clock
 from cardsift.functions.metrics import HEADLINE_RATES, RATES, is_binary, rates, sum_or_zero
 from cardsift.operators.evaluation import confusion_matrix, labelled_verdicts
 from cardsift.operators.quantiles import describe
+from cardsift.operators.ranking import ranking_quality
 from cardsift.operators.splits import is_before
 from cardsift.operators.staging import with_known
 from cardsift.sources.scratch import materialize
@@ -42,9 +43,7 @@ def weekly_performance(scored: DataFrame, lookback_weeks: int = 4, tolerated_per
 
 def feature_distribution(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Per numeric input and label: counts, mean, deviation, range and exact median."""
-    numbers = features.where(is_binary("is_fraud")).select("is_fraud", *(F.col(name).cast("double") for name in inputs))
-    values = numbers.unpivot("is_fraud", list(inputs), "feature", "value")
-    return describe(values, ["feature", "is_fraud"], "value", {"median": 0.5}).selectExpr(
+    return describe(_input_values(features, inputs), ["feature", "is_fraud"], "value", {"median": 0.5}).selectExpr(
         "feature",
         "is_fraud",
         "value_count",
@@ -53,6 +52,33 @@ def feature_distribution(features: DataFrame, inputs: Sequence[str]) -> DataFram
     )
 
 
+def single_input_auc(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Per numeric input: the area under the ROC curve of ranking by it alone, over its non-null values.
+
+    Below 0.5, low values are the suspicious ones. An input that does surprisingly well by itself is
+    the first place to look for a leaked label.
+    """
+    as_scores = _input_values(features, inputs).selectExpr(
+        "feature", "is_fraud AS actual_fraud", "value AS fraud_probability"
+    )
+    return ranking_quality(as_scores, ["feature"]).drop("average_precision")
+
+
+def feed_lateness(feed: DataFrame) -> DataFrame:
+    """Per day of arrival: the exact median, 95th percentile and range of the hours that messages took."""
+    delay = (clock.epoch_micros("arrived_at") - clock.epoch_micros("trans_date_trans_time")) / clock.HOUR
+    delays = feed.select(clock.day_of("arrived_at").alias("arrival_day"), delay.alias("hours"))
+    return describe(delays, ["arrival_day"], "hours", {"median_hours": 0.5, "p95_hours": 0.95}).selectExpr(
+        "arrival_day",
+        "value_count AS dated_messages",
+        "null_count AS undated_messages",
+        "min AS min_hours",
+        "median_hours",
+        "p95_hours",
+        "max AS max_hours",
+    )
+
+
 def monthly_drift(staged: DataFrame, cutoff: date) -> DataFrame:
     """Per month and feature: the population stability index against the rows before ``cutoff``.
 
@@ -160,3 +186,9 @@ def monthly_cardinalities(staged: DataFrame, log2_sketch_size: int = 14) -> Data
         "approx_merchants",
         F.theta_sketch_estimate(cards_to_date).alias("approx_customers_to_date"),
     )
+
+
+def _input_values(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """One row per labelled transaction and input: ``is_fraud``, ``feature`` and ``value``. Flags count as 0 and 1."""
+    numbers = features.where(is_binary("is_fraud")).select("is_fraud", *(F.col(name).cast("double") for name in inputs))
+    return numbers.unpivot("is_fraud", list(inputs), "feature", "value")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.metrics import CELLS, HEADLINE_RATES, rates
+from cardsift.functions.metrics import CELLS, HEADLINE_RATES, rates, sum_or_zero
 from cardsift.operators.evaluation import labelled_scores
 from cardsift.operators.history import Overall, Preceding, with_history
 from cardsift.operators.measures import Total
@@ -42,22 +42,26 @@ def precision_recall_curve(scored: DataFrame) -> DataFrame:
     return counts.withColumns(rates(*HEADLINE_RATES, "false_positive_rate"))
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: the area under the ROC curve, ties counting half, and the average precision."""
+def ranking_quality(scored: DataFrame, by: Sequence[str], cutoff: float | None = None) -> DataFrame:
+    """Per group: the area under the ROC curve, ties counting half, and the average precision.
+
+    With a ``cutoff``, also the confusion matrix of flagging everything from that probability on.
+    """
     frauds, honest, tp, fp = map(F.col, ("frauds", "honest", "tp", "fp"))
     # Pairs are counted in doubles: frauds times honest rows can exceed a 64-bit integer.
     pairs_won = F.sum(honest * (tp - frauds / 2))
     pairs = F.sum(frauds).cast("double") * F.sum(honest)
-    return (
-        score_levels(scored, by)
-        .groupBy(*by)
-        .agg(
-            F.sum(frauds).alias("frauds"),
-            F.sum(honest).alias("honest_rows"),
-            F.try_divide(pairs_won, pairs).alias("auc_roc"),
-            F.try_divide(F.sum(frauds * (tp / (tp + fp))), F.sum(frauds)).alias("average_precision"),
-        )
-    )
+    figures = {
+        "frauds": F.sum(frauds),
+        "honest_rows": F.sum(honest),
+        "auc_roc": F.try_divide(pairs_won, pairs),
+        "average_precision": F.try_divide(F.sum(frauds * (tp / (tp + fp))), F.sum(frauds)),
+    }
+    if cutoff is not None:
+        verdict = (F.col("threshold") >= cutoff).cast("int")
+        for cell, (label, predicted) in CELLS.items():
+            figures[cell] = sum_or_zero(F.when(verdict == predicted, frauds if label else honest))
+    return score_levels(scored, by).groupBy(*by).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def gains_table(scored: DataFrame) -> DataFrame:

@@ -162,13 +162,15 @@ def eliminate_inputs(
     features: DataFrame,
     inputs: Sequence[str] = FULL.inputs,
     tolerance: float = 0.02,
+    patience: int = 3,
     validation_start: date = VALIDATION_START,
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Drop the model's least important input and refit, until quality suffers. One row per model tried.
 
-    Quality suffers when validation average precision falls more than ``tolerance`` below the best so
-    far. ``is_selected`` marks the last model before that: the simplest good one.
+    A model is good if its validation average precision lies within ``tolerance`` of the best so far.
+    Refitting alone moves that figure by about as much, so the search ends only after ``patience``
+    poor models in a row. ``is_selected`` marks the last good model, which is the simplest.
     """
     training, validation = _validation_split(features, validation_start, cutoff)
     remaining, removed, best, selected, records = list(inputs), None, 0.0, 0, []
@@ -185,9 +187,11 @@ def eliminate_inputs(
             }
         )
         best = max(best, quality["average_precision"])
-        if quality["average_precision"] < best - tolerance:
+        step = records[-1]["step"]
+        if quality["average_precision"] >= best - tolerance:
+            selected = step
+        elif step - selected >= patience:
             break
-        selected = records[-1]["step"]
         removed = min(remaining, key=model.importances().get)
         remaining.remove(removed)
     marked = [{**record, "is_selected": record["step"] == selected} for record in records]

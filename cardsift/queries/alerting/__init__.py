@@ -39,3 +39,8 @@ def mark_alerts_sent(spark: SparkSession, data_dir: str) -> DataFrame:
         "attempts",
         "first_delivered_at",
     )
+
+
+def alert_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the attempts to deliver alerts, how they ended, and the alerts that arrived twice."""
+    return alerts.delivery_report(read_table(spark, data_dir, "alert_receipts"))

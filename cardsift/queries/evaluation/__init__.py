@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.models import logistic, registry
 from cardsift.models.feature_sets import FEATURE_SETS
-from cardsift.operators import comparison, evaluation, profiles, ranking, splits
+from cardsift.operators import comparison, detection, evaluation, profiles, ranking, splits
 from cardsift.periods import TRAINING_CUTOFF
 from cardsift.plans import evaluation as evaluation_jobs
 from cardsift.queries.inputs import staged_transactions, warehouse_with_features
@@ -72,6 +72,16 @@ def errors_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_segment(read_table(spark, data_dir, "scored_transactions"), holders)
 
 
+def daily_card_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many of the ten most suspicious cards really were defrauded."""
+    return detection.daily_card_precision(read_table(spark, data_dir, "scored_transactions"))
+
+
+def fraud_episode_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of frauds on a card, with the money that the model missed and how soon it noticed."""
+    return detection.fraud_episodes(read_table(spark, data_dir, "scored_transactions"))
+
+
 def compare_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate models side by side: the best by F1 and by recall, and each one's best cutoff."""
     simplest_first = [feature_set.title for feature_set in FEATURE_SETS]

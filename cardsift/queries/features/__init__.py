@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.operators import behaviour, point_in_time, profiles, rings
+from cardsift.operators import behaviour, compromise, point_in_time, profiles, rings
 from cardsift.operators.features import PROFILE_COLUMNS, VELOCITY_SPANS
 from cardsift.periods import TRAINING_CUTOFF
 from cardsift.plans.features import refresh_feature_table
@@ -80,3 +80,8 @@ def category_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_ring_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defrauded cards grouped into rings, linked by fraud at the same merchant on the same day."""
     return rings.fraud_rings(staged_transactions(spark, data_dir))
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, whether more of its cards were defrauded soon after paying there than chance explains."""
+    return compromise.compromised_merchants(staged_transactions(spark, data_dir))

@@ -26,6 +26,11 @@ def rejected_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.store_rejected_lines(Warehouse.transient(spark), delivery)
 
 
+def raw_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table's size and fraud rate, as a load reports them."""
+    return loading.load_summary(read_table(spark, data_dir, "card_transactions"))
+
+
 def export_transaction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 100 raw transactions, also written as a CSV file."""
     folder = Warehouse.transient(spark).path("sample")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import layout
 from cardsift.models.feature_sets import NUMERIC_INPUTS
-from cardsift.operators import monitoring, point_in_time
+from cardsift.operators import monitoring, point_in_time, splits
 from cardsift.operators.features import build_features
 from cardsift.periods import TRAINING_CUTOFF
 from cardsift.plans.alerting import watch_weekly_performance
@@ -23,6 +23,17 @@ def feature_distribution_by_label(spark: SparkSession, data_dir: str) -> DataFra
     return monitoring.feature_distribution(build_features(staged_transactions(spark, data_dir)), NUMERIC_INPUTS)
 
 
+def single_input_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each numeric input tells fraud from honest payments on its own, in the training period."""
+    training = build_features(staged_transactions(spark, data_dir)).where(splits.is_before(TRAINING_CUTOFF))
+    return monitoring.single_input_auc(training, NUMERIC_INPUTS)
+
+
+def feed_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after their purchase the feed's messages arrive, day by day."""
+    return monitoring.feed_lateness(read_table(spark, data_dir, "transaction_feed"))
+
+
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far amount, hour and category have moved from the training period, month by month."""
     return monitoring.monthly_drift(staged_transactions(spark, data_dir), TRAINING_CUTOFF)

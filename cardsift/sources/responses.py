@@ -9,6 +9,8 @@ An answer has one of two shapes, and may be cut off or not be JSON at all::
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.sources.tables import spread
+
 _ANSWERS = "array<struct<class: string, prediction: string, probability: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*+\z"
@@ -16,16 +18,17 @@ _NUMBER = r"\A\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*+\z"
 
 def parse_responses(responses: DataFrame, column: str = "prediction_result") -> DataFrame:
     """Add ``predicted_fraud``, ``fraud_probability`` and whether both were ``parsed``. Never fails."""
-    # The parser ignores whatever follows the first value. Reading the answer as the first of two
-    # array elements shows that it is one complete object and nothing more.
-    pair = F.from_json(F.concat(F.lit("["), column, F.lit(",{}]")), _ANSWERS, _STRICT_JSON)
-    answer = F.when(F.array_size("_pair") == 2, F.get("_pair", 0))
+    # The parser ignores whatever follows the first value. So the answer is read as the first of two
+    # array elements: reaching the second, which no answer can forge, shows that it is one complete object.
+    seal = F.xxhash64(column).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), column, F.lit(',{"class":"'), seal, F.lit('"}]')), _ANSWERS, _STRICT_JSON)
+    answer = F.when(F.get("_pair", 1)["class"] == seal, F.get("_pair", 0))
 
     def member(path: str) -> Column:
-        return F.try_variant_get(answer["probability"], path, "string")
+        return F.try_variant_get("_answer.probability", path, "string")
 
     numbers = {
-        "_class": _number(F.coalesce(answer["class"], answer["prediction"])),
+        "_class": _number(F.coalesce("_answer.class", "_answer.prediction")),
         "_probability": _number(F.coalesce(member("$['1']"), member("$[1]"))),
     }
     verdict = {
@@ -33,11 +36,13 @@ def parse_responses(responses: DataFrame, column: str = "prediction_result") ->
         "fraud_probability": F.when(F.col("_probability").between(0, 1), F.col("_probability")),
     }
     return (
-        responses.withColumn("_pair", pair)
+        spread(responses)
+        .withColumn("_pair", pair)
+        .withColumn("_answer", answer)
         .withColumns(numbers)
         .withColumns(verdict)
         .withColumn("parsed", F.col("predicted_fraud").isNotNull() & F.col("fraud_probability").isNotNull())
-        .drop("_pair", *numbers)
+        .drop("_pair", "_answer", *numbers)
     )
 
 

@@ -1,11 +1,13 @@
 """Building small tables and comparing results. All cards, names and places here are made up."""
 
 import math
+import random
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import schemas
@@ -70,6 +72,39 @@ def verdict(transaction_id: str, probability: float | None, actual: int | None =
     }
 
 
+def csv_line(row: Mapping, columns: Sequence[str] = schemas.RAW_COLUMNS) -> str:
+    """The row's values as they stand, so a test can put quotes or junk into them."""
+    return ",".join("" if row.get(name) is None else str(row[name]) for name in columns)
+
+
+def learnable_payments(size: int = 1500, seed: int = 1) -> list[dict]:
+    """Payments over 2019 and 2020 in which large amounts at night are mostly fraud."""
+    draw = random.Random(seed)
+    payments = []
+    for number in range(size):
+        fraud = draw.random() < 0.1
+        hour = draw.choice([1, 2, 3, 23]) if fraud and draw.random() < 0.8 else draw.randrange(24)
+        payments.append(
+            payment(
+                f"t{number:05d}",
+                datetime(2019, 1, 1, hour) + timedelta(days=draw.randrange(731), minutes=draw.randrange(60)),
+                cc_num=draw.randrange(30),
+                amt=round(draw.lognormvariate(6.5 if fraud else 3.5, 0.6), 2),
+                merchant=f"Shop {draw.randrange(12)}",
+                category=draw.choice(["grocery", "travel", "fuel"]),
+                is_fraud=int(fraud),
+            )
+        )
+    return payments
+
+
+def pair_auc(scored: Iterable[tuple[int | None, float]]) -> float:
+    """From (label, probability): the share of fraud and honest pairs that are ranked right, ties counting half."""
+    scored = list(scored)
+    frauds, honest = (np.array([score for label, score in scored if label == kind]) for kind in (1, 0))
+    return float(np.mean(np.sign(frauds[:, None] - honest[None, :]) + 1) / 2)
+
+
 def raw_table(spark: SparkSession, payments: Iterable[Mapping]) -> DataFrame:
     return from_records(spark, payments, schemas.RAW_TRANSACTIONS)
 
