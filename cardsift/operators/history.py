@@ -123,7 +123,7 @@ def with_history(
 ) -> DataFrame:
     """Add one column per entry of ``frames``, computed within each group of ``keys``.
 
-    ``order`` is an ascending sort key of numbers or text. Null keys form a group, as in any window.
+    ``order`` is an ascending sort key: a number, then numbers or text. Null keys form a group, as in any window.
     ``per_group``, with at most one row per key, is left-joined without shuffling ``rows`` again.
     """
     result_columns = [*rows.columns, *frames]

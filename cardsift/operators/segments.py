@@ -14,19 +14,20 @@ fit a segment does ``PART`` divide its slot further, by the full sort key.
 import json
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsift.sources.scratch import materialize
 
 # Session setting: groups up to this many rows are never cut.
-MIN_SEGMENT_ROWS_SETTING = "spark.cardsift.minSegmentRows"
-DEFAULT_MIN_SEGMENT_ROWS = 25_000
+SMALL_GROUP_SETTING = "spark.cardsift.smallGroupRows"
+DEFAULT_SMALL_GROUP_ROWS = 25_000
 
 # Several segments per shuffle partition, so that hashing spreads them evenly.
 SEGMENTS_PER_PARTITION = 8
@@ -39,6 +40,8 @@ SLOT = "_slot"
 PART = "_part"
 _GROUP = "_group"
 _COPY = "_copy"
+# Slots are searched by this many bits of a group's hash, which leaves room in a double for the rest.
+_SHORT_HASH_BITS = 32
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -60,13 +63,14 @@ def is_single_value_slot() -> Column:
 class Segments:
     """Where the groups of one table are cut.
 
-    ``slot_cuts`` are sorted ``(group hash, leading value)``, ``part_cuts`` sorted ``(group hash, *sort key)``,
-    and ``key_schema`` describes the latter.
+    ``groups`` holds the hashes of the cut groups. ``slot_cuts`` are sorted ``(short hash, leading value)``,
+    ``part_cuts`` sorted ``(hash, *sort key)``, and ``key_schema`` describes the latter.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     key_schema: T.StructType
+    groups: frozenset[int]
     slot_cuts: Sequence[tuple]
     part_cuts: Sequence[tuple]
 
@@ -85,43 +89,41 @@ class Segments:
         rows = self.assign_slots(rows)
         if not self.part_cuts:
             return rows
-        cuts, key = _array_literal(self.part_cuts, self.key_schema), F.struct(_GROUP, *self.order)
-        part = _count_below(len(self.part_cuts), lambda index: F.get(cuts, index) < key)
+        part = _count_below(F.struct(_GROUP, *self.order), self.part_cuts, self.key_schema)
         return rows.withColumn(PART, F.when(is_single_value_slot(), part).otherwise(0))
 
     def assign_slots(self, rows: DataFrame) -> DataFrame:
-        """Add ``IS_CUT`` and ``SLOT``, which need only the keys and the leading sort column."""
-        groups, values = self._slot_arrays()
-        group, value = F.col(_GROUP), F.col(self.order[0])
+        """Add ``IS_CUT`` and ``SLOT``, which need only the keys and the leading sort column.
 
-        def is_below(index: Column) -> Column:
-            return (F.get(groups, index) < group) | ((F.get(groups, index) == group) & (F.get(values, index) < value))
+        The leading value is first placed among the cuts of all groups. Group and place then make a
+        single number, which is placed among those of the cuts.
+        """
+        group = group_hash(self.keys)
+        marked = rows.withColumns({_GROUP: group, IS_CUT: group.isin(sorted(self.groups))})
+        values = sorted({value for _, value in self.slot_cuts})
+        placed = _with_slot(marked, F.when(F.col(IS_CUT), F.col(self.order[0])), values, self._lead_type)
 
-        def slot(below: Column) -> Column:
-            on_cut = (F.get(groups, below) == group) & (F.get(values, below) == value)
-            return 2 * below + F.when(on_cut, 1).otherwise(0)
-
-        is_cut = group.isin({cut[0] for cut in self.slot_cuts})
-        found = _count_below(len(self.slot_cuts), is_below, slot)
-        hashed = rows.withColumn(_GROUP, group_hash(self.keys))
-        return hashed.withColumns({IS_CUT: is_cut, SLOT: F.when(is_cut, found).otherwise(0)})
+        places = 2 * len(values) + 1
+        place_of = {value: 2 * index + 1 for index, value in enumerate(values)}
+        numbers = [short_hash * places + place_of[value] for short_hash, value in self.slot_cuts]
+        return _with_slot(placed, F.when(F.col(IS_CUT), _short_hash() * places + F.col(SLOT)), numbers, T.LongType())
 
     def next_cut(self) -> Column:
         """Of an assigned row: its group's first cut at or above its leading value; null if there is none."""
-        groups, values = self._slot_arrays()
+        short_hashes, values = zip(*self.slot_cuts)
         index = F.shiftright(SLOT, 1)
-        return F.when(F.get(groups, index) == F.col(_GROUP), F.get(values, index))
+        is_own = F.get(_array_literal(short_hashes, T.LongType()), index) == _short_hash()
+        return F.when(is_own, F.get(_array_literal(values, self._lead_type), index))
 
-    def _slot_arrays(self) -> tuple[Column, Column]:
-        # Searching two plain arrays is about three times as fast as comparing structs.
-        cuts = _array_literal(self.slot_cuts, self.key_schema[:2])
-        return cuts[_GROUP], cuts[self.order[0]]
+    @property
+    def _lead_type(self) -> T.DataType:
+        return self.key_schema[self.order[0]].dataType
 
 
 def plan_segments(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], shifts: Iterable[int] = ()
 ) -> tuple[DataFrame, Segments]:
-    """Add the ascending sort key to ``rows`` as columns, and find where to cut its groups.
+    """Add the ascending sort key, which starts with a number, to ``rows`` and find where to cut its groups.
 
     Rows whose leading sort value is null stay together, so there should be few. A caller that will
     add rows at fixed distances along the leading sort column names those distances as ``shifts``,
@@ -132,62 +134,91 @@ def plan_segments(
     sampler = _Sampler(rows, keys)
     cuts, part_cuts = sampler.cuts(names[:1]), []
     if _has_repeats(cuts):
-        cuts = part_cuts = sampler.cuts(names)
+        cuts = part_cuts = sampler.cuts(names) if len(names) > 1 else cuts
     if _has_repeats(cuts):
         # More rows tie on the whole sort key than fit a segment. Numbering tells them apart, and
         # storing the numbers makes every later pass and retry see the same ones.
         rows, names = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id())), [*names, _COPY]
         cuts = part_cuts = _Sampler(rows, keys).cuts(names)
 
-    leads = {cut[:2] for cut in cuts if cut[1] is not None}
-    leads |= {(group, value + shift) for shift in shifts for group, value in leads}
+    slot_cuts = _slot_cuts(cuts, [0, *shifts])
     key_schema = T.StructType([T.StructField(_GROUP, T.LongType()), *(rows.schema[name] for name in names)])
-    return rows, Segments(keys, names, key_schema, sorted(leads), part_cuts if leads else [])
+    groups = frozenset(cut[0] for cut in cuts)
+    return rows, Segments(keys, names, key_schema, groups, slot_cuts, part_cuts if slot_cuts else [])
 
 
 class _Sampler:
     """Draws about ``SAMPLES_PER_SEGMENT`` rows for every segment's worth of a table."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        settings = rows.sparkSession.conf
         self._rows, self._keys = rows, keys
         self._row_count = rows.count()
-        self._segment_rows = _segment_rows(rows.sparkSession, self._row_count)
+        self._small_group = int(settings.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
+        segments = min(SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_SEGMENTS)
+        self._segment_rows = math.ceil(max(self._row_count / segments, self._small_group / SEGMENTS_PER_PARTITION))
 
     def cuts(self, order: Sequence[str]) -> list[tuple]:
         """One cut after every segment's worth of a group's sampled rows; none for ordinary groups."""
-        if self._row_count <= self._segment_rows:
+        if self._row_count <= self._small_group:
             return []
         stride = min(SAMPLES_PER_SEGMENT, self._segment_rows)
-        sample = self._rows.select(group_hash(self._keys), *order).sample(stride / self._segment_rows, seed=0)
+        share = stride / self._segment_rows
+        sample = self._rows.select(group_hash(self._keys), *order).sample(share, seed=0)
         points = sorted(map(tuple, sample.collect()), key=_nulls_first)
-        return [cut for _, group in groupby(points, key=lambda point: point[0]) for cut in list(group)[stride::stride]]
+        groups = [list(group) for _, group in groupby(points, key=lambda point: point[0])]
+        return [cut for group in groups if len(group) > share * self._small_group for cut in group[stride::stride]]
 
 
-def _segment_rows(spark: SparkSession, row_count: int) -> int:
-    floor = int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, str(DEFAULT_MIN_SEGMENT_ROWS)))
-    wanted = SEGMENTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, math.ceil(row_count / min(wanted, MAX_SEGMENTS)))
+def _slot_cuts(cuts: Sequence[tuple], shifts: Sequence[int]) -> list[tuple]:
+    """The groups' shifted leading values. Of values that are the same as doubles, one stands for all."""
+    leads = [
+        (group >> (64 - _SHORT_HASH_BITS), value + shift)
+        for group, value, *_ in cuts
+        if value is not None and math.isfinite(value)
+        for shift in shifts
+    ]
+    first_alike: dict[float, int | float] = {}
+    return sorted({(short_hash, first_alike.setdefault(float(value), value)) for short_hash, value in leads})
 
 
-def _has_repeats(cuts: Sequence[tuple]) -> bool:
-    return len(set(cuts)) < len(cuts)
+def _short_hash() -> Column:
+    return F.shiftright(_GROUP, 64 - _SHORT_HASH_BITS)
 
 
-def _nulls_first(point: tuple) -> list[tuple]:
-    return [(value is not None, value) for value in point]
+def _with_slot(rows: DataFrame, value: Column, cuts: Sequence[int | float], data_type: T.DataType) -> DataFrame:
+    """Set ``SLOT`` to 2k + 1 for a value on the k-th cut, to 2k for one just below it, and to 0 for null."""
+    search = Bucketizer(
+        splits=[-math.inf, *map(float, cuts), math.inf], inputCol="_double", outputCol="_passed", handleInvalid="keep"
+    )
+    # Adding 0.0 also turns -0.0 into 0.0, which it equals.
+    found = search.transform(rows.withColumn("_double", value + 0.0))
+    # Large integers are rounded as doubles, so the last cut that was passed is compared exactly.
+    passed = F.col("_passed").cast("int")
+    last = F.get(_array_literal(cuts, data_type), passed - 1)
+    slot = 2 * passed - F.when(value > last, 0).when(value == last, 1).when(value < last, 2).otherwise(0)
+    return found.withColumn(SLOT, F.coalesce(slot, F.lit(0))).drop("_double", "_passed")
 
 
-def _array_literal(points: Sequence[tuple], schema: T.StructType) -> Column:
-    """One JSON literal, folded by the optimizer, is far cheaper to build than thousands of structs."""
-    text = json.dumps([dict(zip(schema.fieldNames(), point)) for point in points])
-    return F.from_json(F.lit(text), T.ArrayType(schema))
+def _count_below(key: Column, cuts: Sequence[tuple], schema: T.StructType) -> Column:
+    """Binary search: how many of the sorted ``cuts`` lie below a struct."""
+    entries = _array_literal([dict(zip(schema.fieldNames(), cut)) for cut in cuts], schema)
+    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(entries, below + step - 1) < key, below + step).otherwise(below)
 
-def _count_below(
-    size: int, is_below: Callable[[Column], Column], finish: Callable[[Column], Column] | None = None
-) -> Column:
-    """Binary search: for how many of ``size`` sorted entries ``is_below`` holds, given their index."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(is_below(below + step - 1), below + step).otherwise(below), finish
-    )
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _array_literal(values: Sequence, data_type: T.DataType) -> Column:
+    """One JSON literal, folded by the optimizer, is far cheaper to build than thousands of columns."""
+    return F.from_json(F.lit(json.dumps(values)), T.ArrayType(data_type))
+
+
+def _has_repeats(cuts: Sequence[tuple]) -> bool:
+    return len(set(cuts)) < len(cuts)
+
+
+def _nulls_first(point: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in point]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardsift import Warehouse, build_session
-from cardsift.operators.segments import MIN_SEGMENT_ROWS_SETTING
+from cardsift.operators.segments import SMALL_GROUP_SETTING
 from tests.support import session_settings
 
 
@@ -36,5 +36,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def oversized(spark) -> Iterator[None]:
     """Take the paths meant for huge tables: cut even small groups, and broadcast no lookup."""
-    with session_settings(spark, {MIN_SEGMENT_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {SMALL_GROUP_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

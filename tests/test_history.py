@@ -165,3 +165,8 @@ def test_lookup_is_broadcast_only_within_the_limit(spark, request):
     assert Lookup(table, ["key"]).is_small
     request.getfixturevalue("oversized")
     assert not Lookup(table, ["key"]).is_small
+
+
+def test_times_too_large_for_a_double_are_cut_exactly(spark, oversized):
+    rows = [{**row, "time": row["time"] + (1 << 60)} for row in events("spread")]
+    assert_same_rows(all_frames(spark, rows), brute_force(rows))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cardsift.operators.features import build_features
+from cardsift.operators.segments import SMALL_GROUP_SETTING
 from cardsift.queries import all_queries
 from cardsift.queries.inputs import staged_transactions
 from tests.support import session_settings
@@ -31,7 +32,7 @@ def test_feature_rows_are_shuffled_once(spark, data_dir):
 
 
 def test_feature_rows_are_shuffled_once_when_a_card_is_cut(spark, data_dir):
-    with session_settings(spark, {"spark.cardsift.minSegmentRows": "1"}):
+    with session_settings(spark, {SMALL_GROUP_SETTING: "1"}):
         features = build_features(staged_transactions(spark, data_dir))
     assert "_slot" in plan_of(features)
     assert_shuffled_once_for_all_windows(features)
