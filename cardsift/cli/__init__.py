@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
-from cardsift.cli import batch, live, reports
+from cardsift.cli import batch, live, modelling, reports
 from cardsift.errors import CardsiftError
 from cardsift.session import build_session
 
@@ -16,7 +16,7 @@ logger = logging.getLogger(__name__)
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cardsift", description="Card-fraud analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*batch.COMMANDS, *live.COMMANDS, *reports.COMMANDS):
+    for command in (*batch.COMMANDS, *modelling.COMMANDS, *live.COMMANDS, *reports.COMMANDS):
         command.add_to(commands)
     return parser
 

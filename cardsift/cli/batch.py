@@ -4,14 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cardsift import layout, schemas
+from cardsift import catalog, layout, schemas
+from cardsift.cli import stored
 from cardsift.cli.command import CUTOFF, WAREHOUSE, command, day, flag, option, show
 from cardsift.errors import CheckFailedError
 from cardsift.functions.metrics import CELLS
 from cardsift.models.feature_sets import FEATURE_SETS, FULL
 from cardsift.operators import predictions, quality, splits
 from cardsift.operators.alerts import DEFAULT_ALERT_LIMIT
-from cardsift.operators.staging import stage
 from cardsift.periods import BASELINE_TEST_START
 from cardsift.plans import alerting, evaluation, features, loading, promotion, scoring, training
 from cardsift.plans.daily import SUCCESS, DailyRun, new_run_id
@@ -25,16 +25,11 @@ FEED = option("--feed", "Parquet folder of feed messages", required=True)
 LIMIT = option("--limit", "transactions per alert (default: %(default)s)", type=int, default=DEFAULT_ALERT_LIMIT)
 
 
-def _raw(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(layout.RAW_TRANSACTIONS).read().select(schemas.RAW_COLUMNS)
-
-
-def _features(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(layout.FEATURES).read()
-
-
-def _predictions(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(layout.PREDICTIONS).read()
+@command(WAREHOUSE)
+def init(warehouse: Warehouse) -> DataFrame:
+    """Create the empty raw table, prediction table and logs, where they don't exist yet."""
+    catalog.initialize(warehouse)
+    return catalog.overview(warehouse)
 
 
 @command(
@@ -61,13 +56,13 @@ def merge_feed(warehouse: Warehouse, feed: str) -> DataFrame:
 @command(WAREHOUSE)
 def quarantine(warehouse: Warehouse) -> DataFrame:
     """Split the raw table into the rows that pass every data test and those that don't."""
-    return loading.quarantine_transactions(warehouse, _raw(warehouse)).groupBy("broken_rules").count()
+    return loading.quarantine_transactions(warehouse, stored.raw(warehouse)).groupBy("broken_rules").count()
 
 
 @command(WAREHOUSE)
 def build_features(warehouse: Warehouse) -> DataFrame:
     """Replace the feature table from the raw table, and show what the quality gate would say."""
-    return quality.gate(features.build_feature_table(warehouse, _raw(warehouse)))
+    return quality.gate(features.build_feature_table(warehouse, stored.raw(warehouse)))
 
 
 @command(WAREHOUSE, FEED)
@@ -80,7 +75,11 @@ def refresh_features(warehouse: Warehouse, feed: str) -> DataFrame:
 @command(WAREHOUSE)
 def check(warehouse: Warehouse) -> None:
     """Run the data tests on the staged, feature and prediction tables; fails if any of them does."""
-    layers = {"staged": stage(_raw(warehouse)), "features": _features(warehouse), "predictions": _predictions(warehouse)}
+    layers = {
+        "staged": stored.staged(warehouse),
+        "features": stored.features(warehouse),
+        "predictions": stored.predictions(warehouse),
+    }
     report = warehouse.table(layout.DATA_TEST_RESULTS).replace(features.data_test_report(layers))
     show(report)
     if failed := report.where("NOT passed").count():
@@ -90,44 +89,44 @@ def check(warehouse: Warehouse) -> None:
 @command(WAREHOUSE, CUTOFF)
 def export_training_sets(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Write the training table of every feature set."""
-    return splits.class_balance(training.write_training_tables(warehouse, _features(warehouse), cutoff)[FULL])
+    return splits.class_balance(training.write_training_tables(warehouse, stored.features(warehouse), cutoff)[FULL])
 
 
 @command(WAREHOUSE, option("feature_set", "the inputs to learn from", choices=FEATURE_SET_BY_TITLE), CUTOFF)
 def train(warehouse: Warehouse, feature_set: str, cutoff: date) -> DataFrame:
     """Train and store one model, and show its held-out quality per class."""
-    return training.train_and_report(warehouse, _features(warehouse), FEATURE_SET_BY_TITLE[feature_set], cutoff)
+    return training.train_and_report(warehouse, stored.features(warehouse), FEATURE_SET_BY_TITLE[feature_set], cutoff)
 
 
 @command(WAREHOUSE, CUTOFF)
 def experiments(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Train a model on every feature set and log the experiments."""
-    return training.run_experiments(warehouse, _features(warehouse), cutoff).drop("feature_set", "notes")
+    return training.run_experiments(warehouse, stored.features(warehouse), cutoff).drop("feature_set", "notes")
 
 
 @command(WAREHOUSE, CUTOFF)
 def compare(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Score the test period with every feature set's model; recommend one, and its threshold."""
-    return evaluation.compare_trained_models(warehouse, _features(warehouse), cutoff)
+    return evaluation.compare_trained_models(warehouse, stored.features(warehouse), cutoff)
 
 
 @command(WAREHOUSE, CUTOFF)
 def score(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Replace the prediction table by the full model's verdicts on the test period."""
-    return scoring.score_test_period(warehouse, _features(warehouse), cutoff).groupBy("risk_category").count()
+    return scoring.score_test_period(warehouse, stored.features(warehouse), cutoff).groupBy("risk_category").count()
 
 
 @command(WAREHOUSE, day("--start", "first day to score", BASELINE_TEST_START), CUTOFF)
 def score_baseline(warehouse: Warehouse, start: date, cutoff: date) -> DataFrame:
     """Score with the baseline model; store its test, prediction and high-risk tables."""
-    scored = scoring.score_baseline_period(warehouse, _features(warehouse), start, cutoff)
+    scored = scoring.score_baseline_period(warehouse, stored.features(warehouse), start, cutoff)
     return predictions.preview(predictions.outcomes(scored))
 
 
 @command(WAREHOUSE, CUTOFF)
 def explain(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Store the strongest reasons behind every critical prediction of the full model."""
-    return scoring.explain_critical(warehouse, _features(warehouse), cutoff)
+    return scoring.explain_critical(warehouse, stored.features(warehouse), cutoff)
 
 
 @command(WAREHOUSE, option("--responses", "Parquet folder of an outside classifier's answers", required=True))
@@ -140,27 +139,27 @@ def merge_responses(warehouse: Warehouse, responses: str) -> DataFrame:
 @command(WAREHOUSE, CUTOFF, flag("--skip-registry", "report only; add no entry to the model registry"))
 def evaluate(warehouse: Warehouse, cutoff: date, skip_registry: bool) -> DataFrame:
     """Evaluate the prediction table and append the result to the model registry."""
-    learned_from = splits.training_rows(_features(warehouse), cutoff)
-    return evaluation.evaluate_and_register(warehouse, _predictions(warehouse), learned_from, skip_registry)
+    learned_from = splits.training_rows(stored.features(warehouse), cutoff)
+    return evaluation.evaluate_and_register(warehouse, stored.predictions(warehouse), learned_from, skip_registry)
 
 
 @command(WAREHOUSE)
 def watch_drift(warehouse: Warehouse) -> DataFrame:
     """Measure the prediction table week by week; send a notice for each week in which quality dropped."""
-    weeks = alerting.watch_weekly_performance(warehouse, _predictions(warehouse))
+    weeks = alerting.watch_weekly_performance(warehouse, stored.predictions(warehouse))
     return weeks.drop(*CELLS).orderBy("week_start", ascending=False)
 
 
 @command(WAREHOUSE, CUTOFF, day("--first-cutoff", "cutoff of the first model, if none serves yet", BASELINE_TEST_START))
 def retrain(warehouse: Warehouse, cutoff: date, first_cutoff: date) -> DataFrame:
     """Retrain on newer data, and put the new model into service if it beats the one that serves."""
-    return promotion.retrain_and_promote(warehouse, stage(_raw(warehouse)), cutoff, first_cutoff)
+    return promotion.retrain_and_promote(warehouse, stored.staged(warehouse), cutoff, first_cutoff)
 
 
 @command(WAREHOUSE, LIMIT, flag("--dry-run", "build the message, but write nothing"))
 def alert(warehouse: Warehouse, limit: int, dry_run: bool) -> DataFrame:
     """Put one message about the most probable critical predictions into the outbox, and mark them."""
-    sent = alerting.send_critical_alert(warehouse, _predictions(warehouse), limit, dry_run)
+    sent = alerting.send_critical_alert(warehouse, stored.predictions(warehouse), limit, dry_run)
     if not dry_run:
         alerting.mark_alerted(warehouse, sent)
     return sent.transactions
@@ -193,13 +192,14 @@ def daily(
 ) -> None:
     """The scheduled run: build features, test, gate, score, alert and log; fails unless it scored."""
     run = DailyRun(warehouse, run_id or new_run_id(), cutoff, quarantine, skip_alerts, limit)
-    outcomes = run.execute(None if skip_features else _raw(warehouse))
+    outcomes = run.execute(None if skip_features else stored.raw(warehouse))
     show(run.report(outcomes))
     if outcomes["run"].status != SUCCESS:
         raise CheckFailedError(f"Run {run.run_id} published no predictions")
 
 
 COMMANDS = (
+    init,
     load,
     merge_feed,
     quarantine,

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cardsift import layout, schemas
+from cardsift import schemas
+from cardsift.cli import stored
 from cardsift.cli.command import WAREHOUSE, command, option
 from cardsift.errors import CardsiftError
-from cardsift.operators.staging import stage
 from cardsift.sources.warehouse import Warehouse
 from cardsift.streaming import feed, scores, scoring
 
@@ -45,8 +45,7 @@ def _writer(warehouse: Warehouse, job: str, folder: str, receipts: str | None) -
     if job in FEED_JOBS:
         return FEED_JOBS[job](warehouse, arriving(folder, schemas.TRANSACTION_FEED))
     if job in HISTORY_JOBS:
-        history = stage(warehouse.table(layout.RAW_TRANSACTIONS).read())
-        return HISTORY_JOBS[job](warehouse, arriving(folder, schemas.TRANSACTION_FEED), history)
+        return HISTORY_JOBS[job](warehouse, arriving(folder, schemas.TRANSACTION_FEED), stored.staged(warehouse))
     scored = arriving(folder, schemas.SCORED_TRANSACTIONS)
     if job in SCORE_JOBS:
         return SCORE_JOBS[job](warehouse, scored)

@@ -1,14 +1,34 @@
-"""Commands that only read: the logs of a warehouse, and the named queries."""
+"""Commands that only read: a warehouse's tables and logs, reports on them, and the named queries."""
 
 import inspect
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift import layout, schemas
-from cardsift.cli.command import WAREHOUSE, command, option
+from cardsift import catalog, layout, schemas
+from cardsift.cli import stored
+from cardsift.cli.command import CUTOFF, WAREHOUSE, command, flag, option
+from cardsift.models.feature_sets import NUMERIC_INPUTS
+from cardsift.operators import (
+    compromise,
+    detection,
+    evaluation,
+    monitoring,
+    point_in_time,
+    predictions,
+    profiles,
+    quality,
+    ranking,
+    rings,
+    splits,
+)
+from cardsift.periods import BASELINE_TEST_START
 from cardsift.queries import all_queries
 from cardsift.sources.warehouse import Warehouse
 
+OUTPUT = option("--output", "write the whole result as Parquet into this new folder", metavar="FOLDER")
+
 # Where each log lies, its schema, and the column that dates its entries.
 LOGS = {
     "models": (layout.MODEL_REGISTRY, schemas.MODEL_REGISTRY, "training_date"),
@@ -16,6 +36,59 @@ LOGS = {
     "runs": (layout.RUN_LOG, schemas.RUN_LOG, "run_timestamp"),
 }
 
+# The stored table that each report reads, and the operator that makes the report of it.
+REPORTS = {
+    "columns": (stored.raw, quality.profile_columns),
+    "duplicates": (stored.raw, quality.duplicate_ids),
+    "merchants": (stored.staged, profiles.merchant_profiles),
+    "compromised-merchants": (stored.staged, compromise.compromised_merchants),
+    "rings": (stored.staged, rings.fraud_rings),
+    "leakage": (stored.staged, point_in_time.leakage_audit),
+    "cube": (stored.staged, monitoring.fraud_cube),
+    "gate": (stored.features, quality.gate),
+    "inputs": (stored.features, partial(monitoring.feature_distribution, inputs=NUMERIC_INPUTS)),
+    "metrics": (stored.predictions, evaluation.evaluation_report),
+    "outcomes": (stored.predictions, predictions.outcome_summary),
+    "risk-categories": (stored.predictions, evaluation.risk_category_summary),
+    "probabilities": (stored.predictions, evaluation.probability_distribution),
+    "thresholds": (stored.predictions, evaluation.threshold_sweep),
+    "impact": (stored.predictions, evaluation.business_impact),
+    "ranking": (stored.predictions, ranking.ranking_quality),
+    "gains": (stored.predictions, ranking.gains_table),
+    "episodes": (stored.predictions, detection.fraud_episodes),
+}
+
+
+@command(WAREHOUSE, flag("--superseded", "print the folders of replaced contents instead, for a retention policy"))
+def tables(warehouse: Warehouse, superseded: bool) -> DataFrame | None:
+    """List the stored tables with their names in SQL."""
+    if not superseded:
+        return catalog.overview(warehouse)
+    for folder in catalog.superseded_folders(warehouse):
+        print(folder)
+    return None
+
+
+@command(WAREHOUSE, option("statement", "Spark SQL over the views that the tables command lists"), OUTPUT)
+def sql(warehouse: Warehouse, statement: str, output: str | None) -> DataFrame:
+    """Run a SQL query on the stored tables."""
+    catalog.register_views(warehouse)
+    return _written_to(output, warehouse.spark.sql(statement))
+
+
+@command(WAREHOUSE, option("name", "the report to make", choices=REPORTS), OUTPUT)
+def report(warehouse: Warehouse, name: str, output: str | None) -> DataFrame:
+    """Report on the stored raw, feature or prediction table."""
+    read, summarise = REPORTS[name]
+    result = _written_to(output, summarise(read(warehouse)))
+    return result.orderBy(result.columns[:2])
+
+
+@command(WAREHOUSE, CUTOFF)
+def periods(warehouse: Warehouse, cutoff: date) -> DataFrame:
+    """Show the size, fraud rate and dates of the training and test periods that a cutoff gives."""
+    return splits.split_summary(stored.staged(warehouse), cutoff, BASELINE_TEST_START)
+
 
 @command(WAREHOUSE, option("log", "the log to show", choices=LOGS))
 def history(warehouse: Warehouse, log: str) -> DataFrame:
@@ -27,15 +100,11 @@ def history(warehouse: Warehouse, log: str) -> DataFrame:
 @command(
     option("name", "a name that the queries command lists", choices=all_queries(), metavar="NAME"),
     option("--data", "folder of the input tables, one TABLE.parquet each", required=True, metavar="FOLDER"),
-    option("--output", "write the whole result as Parquet into this new folder", metavar="FOLDER"),
+    OUTPUT,
 )
 def query(spark: SparkSession, name: str, data: str, output: str | None) -> DataFrame:
     """Run one named query on a folder of input tables."""
-    result = all_queries()[name](spark, data)
-    if not output:
-        return result
-    result.write.parquet(output)
-    return spark.read.parquet(output)
+    return _written_to(output, all_queries()[name](spark, data))
 
 
 @command()
@@ -45,4 +114,11 @@ def queries(spark: SparkSession) -> None:
         print(f"{name}: {inspect.getdoc(function)}")
 
 
-COMMANDS = (history, query, queries)
+def _written_to(folder: str | None, result: DataFrame) -> DataFrame:
+    if not folder:
+        return result
+    result.write.parquet(folder)
+    return result.sparkSession.read.parquet(folder)
+
+
+COMMANDS = (tables, sql, report, periods, history, query, queries)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Means differ in their last bits with the order of summing; a grid of about a millionth hides that.
+GRID_POINTS_PER_UNIT = 2**20
+
 
 def sample_deviation(value: str) -> Column:
     """Aggregate: the sample standard deviation, exactly 0 when all values are equal.

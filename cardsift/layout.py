@@ -47,6 +47,29 @@ HOURLY_VOLUME = "live/hourly_volume"
 SPENDING_BURSTS = "live/spending_bursts"
 ROLLING_PERFORMANCE = "live/rolling_performance"
 
+LAYERS = ("raw", "quarantine", "marts", "logs", "outbox", "live")
+
+# A table is replaced as a whole, unless it only grows or is kept current by key.
+OUTBOXES = (CRITICAL_ALERT_OUTBOX, DRIFT_OUTBOX, LIVE_ALERT_OUTBOX, LIVE_SCORE_OUTBOX)
+LOGS = (
+    LANDED_MESSAGES,
+    UNLANDED_MESSAGES,
+    MODEL_REGISTRY,
+    EXPERIMENT_LOG,
+    RUN_LOG,
+    LIVE_VELOCITY,
+    LIVE_ENRICHED,
+    LIVE_PREDICTIONS,
+)
+KEYS = {
+    LIVE_PROFILES: ("customer_id",),
+    OPEN_ALERTS: ("transaction_id",),
+    UNDELIVERED_ALERTS: ("transaction_id", "transaction_timestamp"),
+    HOURLY_VOLUME: ("hour_start", "category"),
+    SPENDING_BURSTS: ("customer_id", "burst_start"),
+    ROLLING_PERFORMANCE: ("window_start",),
+}
+
 
 def training_table(experiment_id: str) -> str:
     return f"marts/training_{experiment_id}"

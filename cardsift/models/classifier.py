@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardsift.errors import InsufficientDataError
 from cardsift.functions import risk
 from cardsift.functions.metrics import is_binary
+from cardsift.functions.spending import GRID_POINTS_PER_UNIT
 from cardsift.models.feature_sets import CATEGORY, LABEL
 from cardsift.sources.warehouse import Commit, Location
 
@@ -84,7 +85,7 @@ class FraudModel:
 
 def require_both_classes(honest: int, frauds: int) -> None:
     if not (honest and frauds):
-        raise InsufficientDataError(f"Training needs both classes, but has {honest} honest and {frauds} fraudulent rows")
+        raise InsufficientDataError(f"Training needs both classes; found {honest} honest and {frauds} fraudulent rows")
 
 
 def fit(rows: DataFrame, inputs: Sequence[str], settings: Settings = DEFAULT_SETTINGS) -> FraudModel:
@@ -142,8 +143,7 @@ def _census(labelled: DataFrame) -> tuple[int, int, list[str]]:
 
 
 def _number_encoder(names: Sequence[str]) -> SQLTransformer:
-    # Means differ in their last bits with the order of summing; a grid of about a millionth hides that.
-    grid = 2**20
+    grid = GRID_POINTS_PER_UNIT
     columns = [f"coalesce(rint(double({name}) * {grid}) / {grid}, {MISSING}D) AS {_ENCODED}{name}" for name in names]
     return SQLTransformer(statement=f"SELECT {', '.join(['*', *columns])} FROM __THIS__")
 

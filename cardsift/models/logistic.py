@@ -34,7 +34,7 @@ def balanced_linear_weights(training: DataFrame, inputs: Sequence[str], penalty:
     It minimises half the mean log loss of each class plus ``penalty``/2 times the squared input
     weights. Without both classes there are no rows.
     """
-    labelled = training.where(is_binary(LABEL))
+    labelled = materialize(training.where(is_binary(LABEL)).select(*inputs, LABEL))
     class_rows = dict(labelled.groupBy(LABEL).count().collect())
     records = []
     if len(class_rows) == 2:
@@ -87,11 +87,11 @@ def fit_logistic(
     """Per named group, the weights that minimise the log loss plus half of each penalty times its weight squared.
 
     A row counts ``positives`` times as class 1 and ``negatives`` times as class 0. Groups are models,
-    so there are few.
+    so there are few. Every pass reads ``rows`` again, so they should be a stored table.
     """
     size = len(terms)
     named_terms = [term.alias(f"x{i}") for i, term in enumerate(terms)]
-    design = materialize(rows.select(group.alias("name"), positives.alias("yes"), negatives.alias("no"), *named_terms))
+    design = rows.select(group.alias("name"), positives.alias("yes"), negatives.alias("no"), *named_terms)
 
     upper = np.triu_indices(size)
     margin = F.expr(" + ".join(f"weights[{i}] * x{i}" for i in range(size)))

@@ -16,6 +16,7 @@ from cardsift.models.classifier import require_both_classes
 from cardsift.models.feature_sets import LABEL
 from cardsift.operators.ranking import ranking_quality
 from cardsift.schemas import VERDICT_COLUMNS
+from cardsift.sources import scratch
 
 FOLDS = 5
 HOLDOUT_SEED = 7
@@ -64,10 +65,10 @@ def measure(scored_by_model: Mapping[Item, DataFrame]) -> dict[Item, dict]:
         return {}
     models = {str(position): model for position, model in enumerate(scored_by_model)}
     verdicts = stack_verdicts({name: scored_by_model[model] for name, model in models.items()})
-    results = ranking_quality(verdicts, ["model_name"], DECISION_THRESHOLD).withColumns(
-        rates(*HEADLINE_RATES, undefined_as_zero=True)
-    )
-    found = {row.model_name: {name: row[name] for name in _WITHOUT_ROWS} for row in results.collect()}
+    with scratch.scope(verdicts.sparkSession):
+        quality = ranking_quality(verdicts, ["model_name"], DECISION_THRESHOLD)
+        results = quality.withColumns(rates(*HEADLINE_RATES, undefined_as_zero=True)).collect()
+    found = {row.model_name: {name: row[name] for name in _WITHOUT_ROWS} for row in results}
     return {model: found.get(name, _WITHOUT_ROWS) for name, model in models.items()}
 
 

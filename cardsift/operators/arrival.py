@@ -66,7 +66,8 @@ def _relevant_past(arrivals: DataFrame, past: DataFrame) -> DataFrame:
     """The past of the arriving cards. What is too old to be counted shrinks to its latest time."""
     horizon = F.min("micros") - max(VELOCITY_SPANS.values())
     cards = arrivals.groupBy("customer_id").agg(horizon.alias("horizon"))
-    rows = lookup(past.select("customer_id", clock.epoch_micros(_TIME).alias("micros")), cards, ["customer_id"], "inner")
+    times = past.select("customer_id", clock.epoch_micros(_TIME).alias("micros"))
+    rows = lookup(times, cards, ["customer_id"], "inner")
     return (
         rows.groupBy("customer_id", F.when(F.col("micros") >= F.col("horizon"), F.col("micros")).alias("instant"))
         .agg(F.max("micros").alias("micros"), F.count("*").alias("weight"))

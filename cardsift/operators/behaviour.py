@@ -1,4 +1,4 @@
-"""Patterns in how a card is used: pace, distance and sequences of purchases."""
+"""Patterns in how a card is used: pace, haunts, distance and sequences of purchases."""
 
 from collections.abc import Mapping
 
@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions import clock, geo
-from cardsift.operators.history import Trailing, with_history, with_previous
+from cardsift.operators.history import Earlier, Trailing, with_history, with_previous
 from cardsift.operators.lookup import lookup
-from cardsift.operators.measures import Count
-from cardsift.operators.staging import card_timeline
+from cardsift.operators.measures import Count, Highest
+from cardsift.operators.staging import card_timeline, with_known
 from cardsift.sources.scratch import materialize
 
 MORE_VELOCITY_SPANS = {
@@ -57,6 +57,21 @@ def velocity_acceleration(staged: DataFrame) -> DataFrame:
     return days.withColumns(changes).withColumn("surge_ratio", F.try_divide(7 * today, "prior_week_count"))
 
 
+def merchant_familiarity(staged: DataFrame) -> DataFrame:
+    """Each transaction with its card's strictly earlier payments at the same merchant, and the days since the last.
+
+    A thief doesn't know where the cardholder usually shops, so fraud is mostly a first visit.
+    """
+    rows = with_known(card_timeline(staged), "merchant_name").select(*_IDENTITY, "merchant_name")
+    frames = {"prior_visits": Earlier(Count()), "last_visit": Earlier(Highest(clock.day_of(_TIME)))}
+    return with_history(rows, ["customer_id", "merchant_name"], [clock.epoch_micros(_TIME)], frames).select(
+        *rows.columns,
+        "prior_visits",
+        (F.col("prior_visits") == 0).alias("is_first_visit"),
+        F.date_diff(clock.day_of(_TIME), "last_visit").alias("days_since_last_visit"),
+    )
+
+
 def merchant_distance(staged: DataFrame) -> DataFrame:
     """Each transaction's distance from the cardholder's place to the merchant, against the card's mean."""
     distance = geo.distance_km("transaction_lat", "transaction_long", *MERCHANT_POINT)
@@ -94,7 +109,8 @@ def category_sequences(staged: DataFrame, within: int = clock.DAY) -> DataFrame:
         .agg(F.bool_or(F.col("is_fraud") == 1).alias("fraudulent"))
     )
     order = ["micros", "transaction_id", "merchant_category"]
-    runs = with_previous(purchases, ["customer_id"], order, F.struct("micros", "merchant_category"), ["middle", "start"])
+    purchase = F.struct("micros", "merchant_category")
+    runs = with_previous(purchases, ["customer_id"], order, purchase, ["middle", "start"])
     return (
         runs.where(F.col("micros") - F.col("start.micros") <= within)
         .groupBy(

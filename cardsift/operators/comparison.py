@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.metrics import CELLS, HEADLINE_RATES, REPORT_DIGITS, rate, rates
@@ -18,7 +19,7 @@ def compare_models(scores: DataFrame, preference: Sequence[str]) -> DataFrame:
     """
     position = F.nullif(F.array_position(F.lit(list(preference)), F.col("model_name")), F.lit(0))
 
-    def is_best(score: str):
+    def is_best(score: str) -> Column:
         # One row per model.
         return F.row_number().over(Window.orderBy(F.desc(score), position.asc_nulls_last(), "model_name")) == 1
 
@@ -49,7 +50,7 @@ def disagreement(scores: DataFrame) -> DataFrame:
         "count", "a", F.explode(F.slice("pattern", F.col("position") + 2, F.size("pattern"))).alias("b")
     )
 
-    def transactions_where(condition: str):
+    def transactions_where(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
 
     mcnemar = F.expr("try_divide(pow(only_a_right - only_b_right, 2), only_a_right + only_b_right)")
@@ -74,15 +75,20 @@ def f1_intervals(
     multinomial. Drawing matrices is thus the very same bootstrap, for one pass over the data.
     """
 
-    @F.udf("array<double>", useArrow=False)
-    def interval(cells: list[int]) -> list[float]:
-        rows = sum(cells)
-        tp, fp, fn, _ = np.random.default_rng(seed).multinomial(rows, np.array(cells) / rows, resamples).T
+    def interval(cells: np.ndarray) -> np.ndarray:
+        tp, fp, fn, _ = np.random.default_rng(seed).multinomial(cells.sum(), cells / cells.sum(), resamples).T
         f1 = 2 * tp / np.maximum(2 * tp + fp + fn, 1)
-        return np.quantile(f1, [(1 - confidence) / 2, (1 + confidence) / 2]).tolist()
-
-    return (
-        confusion_matrix(labelled_verdicts(scores), ["model_name"])
-        .withColumns({"f1_score": rate("f1_score", undefined_as_zero=True), "ends": interval(F.array(*CELLS))})
-        .selectExpr("model_name", "tp + fp + fn + tn AS row_count", "f1_score", "ends[0] AS f1_low", "ends[1] AS f1_high")
+        return np.quantile(f1, [(1 - confidence) / 2, (1 + confidence) / 2])
+
+    @F.pandas_udf("array<double>")
+    def intervals(matrices: pd.Series) -> pd.Series:
+        return matrices.map(interval)
+
+    matrices = confusion_matrix(labelled_verdicts(scores), ["model_name"])
+    return matrices.withColumn("ends", intervals(F.array(*CELLS))).select(
+        "model_name",
+        F.expr("tp + fp + fn + tn").alias("row_count"),
+        rate("f1_score", undefined_as_zero=True).alias("f1_score"),
+        F.col("ends")[0].alias("f1_low"),
+        F.col("ends")[1].alias("f1_high"),
     )

@@ -62,10 +62,9 @@ def metrics_with_total(scored: DataFrame, by: str) -> DataFrame:
 
 def per_class_metrics(matrix: DataFrame) -> DataFrame:
     """From a one-row matrix: precision, recall and F1 with each label in turn as the positive class."""
-    return (
-        matrix.selectExpr("stack(2, 0, tn, fn, fp, 1, tp, fp, fn) AS (label, tp, fp, fn)")
-        .withColumns(rates(*HEADLINE_RATES, undefined_as_zero=True))
-        .selectExpr("label", "tp + fn AS actual_rows", "tp + fp AS predicted_rows", "tp AS correct_rows", *HEADLINE_RATES)
+    classes = matrix.selectExpr("stack(2, 0, tn, fn, fp, 1, tp, fp, fn) AS (label, tp, fp, fn)")
+    return classes.withColumns(rates(*HEADLINE_RATES, undefined_as_zero=True)).selectExpr(
+        "label", "tp + fn AS actual_rows", "tp + fp AS predicted_rows", "tp AS correct_rows", *HEADLINE_RATES
     )
 
 
@@ -84,7 +83,12 @@ def probability_distribution(scored: DataFrame) -> DataFrame:
     """Per label: the exact quartiles, range and mean of the probabilities."""
     quartiles = {"q1": 0.25, "median_prob": 0.5, "q3": 0.75}
     return describe(scored, ["actual_fraud"], "fraud_probability", quartiles).selectExpr(
-        "actual_fraud", "value_count AS scored_rows", "min AS min_prob", *quartiles, "max AS max_prob", "mean AS avg_prob"
+        "actual_fraud",
+        "value_count AS scored_rows",
+        "min AS min_prob",
+        *quartiles,
+        "max AS max_prob",
+        "mean AS avg_prob",
     )
 
 
@@ -180,7 +184,8 @@ def calibration_bins(scored: DataFrame, by: Sequence[str], bounds: Sequence[floa
 def errors_by_segment(scored: DataFrame, cardholders: DataFrame) -> DataFrame:
     """False alarms and missed frauds per gender and age band of the cardholder."""
     # Counting per card and year first leaves no hot key for the join.
-    per_card = confusion_matrix(labelled_verdicts(scored), ["customer_id", F.year("transaction_timestamp").alias("year")])
+    year = F.year("transaction_timestamp").alias("year")
+    per_card = confusion_matrix(labelled_verdicts(scored), ["customer_id", year])
     age = F.col("year") - F.year("customer_dob")
     age_band = F.when(age < 30, "under_30").when(age < 50, "30_49").when(age < 70, "50_69").when(age >= 70, "70_plus")
     return (

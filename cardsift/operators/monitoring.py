@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import clock
 from cardsift.functions.metrics import HEADLINE_RATES, RATES, is_binary, rates, sum_or_zero
+from cardsift.functions.spending import GRID_POINTS_PER_UNIT
 from cardsift.operators.evaluation import confusion_matrix, labelled_verdicts
 from cardsift.operators.quantiles import describe
 from cardsift.operators.ranking import ranking_quality
@@ -56,10 +57,10 @@ def single_input_auc(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Per numeric input: the area under the ROC curve of ranking by it alone, over its non-null values.
 
     Below 0.5, low values are the suspicious ones. An input that does surprisingly well by itself is
-    the first place to look for a leaked label.
+    the first place to look for a leaked label. Values tie if the classifier cannot tell them apart.
     """
     as_scores = _input_values(features, inputs).selectExpr(
-        "feature", "is_fraud AS actual_fraud", "value AS fraud_probability"
+        "feature", "is_fraud AS actual_fraud", f"rint(value * {GRID_POINTS_PER_UNIT}) AS fraud_probability"
     )
     return ranking_quality(as_scores, ["feature"]).drop("average_precision")
 
@@ -87,7 +88,11 @@ def monthly_drift(staged: DataFrame, cutoff: date) -> DataFrame:
     bins that the month has.
     """
     amount_bin = sum((F.col("transaction_amount") >= bound).cast("int") for bound in AMOUNT_BIN_BOUNDS)
-    bins = {"transaction_amount": amount_bin, "hour_of_day": F.hour(_TIME), "merchant_category": F.col("merchant_category")}
+    bins = {
+        "transaction_amount": amount_bin,
+        "hour_of_day": F.hour(_TIME),
+        "merchant_category": F.col("merchant_category"),
+    }
     # A partition holds one row per month.
     same_bin = Window.partitionBy("feature", "bin")
     cells = materialize(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import risk
+from cardsift.functions.metrics import sum_or_zero
 from cardsift.operators.merge import last_per_key, upsert
 from cardsift.schemas import TRANSACTION_COLUMNS, VERDICT_COLUMNS
 
@@ -54,6 +55,13 @@ def outcomes(scored: DataFrame) -> DataFrame:
     )
 
 
+def outcome_summary(scored: DataFrame) -> DataFrame:
+    """Per outcome: the transactions and the money in them. The outcome is null without a usable label or class."""
+    return scored.groupBy(risk.outcome().alias("outcome")).agg(
+        F.count("*").alias("transaction_count"), sum_or_zero("transaction_amount").alias("total_amount")
+    )
+
+
 def preview(rows: DataFrame, size: int = 20) -> DataFrame:
     """The first rows in the order of their columns: the same few on every run, without a full sort."""
     return rows.orderBy([F.asc_nulls_last(name) for name in rows.columns]).limit(size)

@@ -92,7 +92,9 @@ def rule_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     results = [
         F.struct(
-            F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule"), violations(rule).alias("violations")
+            F.lit(rule.column).alias("column_name"),
+            F.lit(rule.name).alias("rule"),
+            violations(rule).alias("violations"),
         )
         for rule in rules
     ]

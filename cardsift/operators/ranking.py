@@ -11,6 +11,9 @@ from cardsift.operators.history import Overall, Preceding, with_history
 from cardsift.operators.measures import Total
 from cardsift.sources.scratch import materialize
 
+# What looking into one flagged payment may cost, in dollars.
+REVIEW_COSTS = (1.0, 5.0, 25.0, 100.0)
+
 
 def score_levels(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct probability (``threshold``): the ``frauds`` and ``honest`` rows that have
@@ -42,7 +45,7 @@ def precision_recall_curve(scored: DataFrame) -> DataFrame:
     return counts.withColumns(rates(*HEADLINE_RATES, "false_positive_rate"))
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str], cutoff: float | None = None) -> DataFrame:
+def ranking_quality(scored: DataFrame, by: Sequence[str] = (), cutoff: float | None = None) -> DataFrame:
     """Per group: the area under the ROC curve, ties counting half, and the average precision.
 
     With a ``cutoff``, also the confusion matrix of flagging everything from that probability on.
@@ -81,3 +84,38 @@ def gains_table(scored: DataFrame) -> DataFrame:
             (captured_share / (flagged / everything)).alias("lift"),
         )
     )
+
+
+def cheapest_thresholds(scored: DataFrame, review_costs: Sequence[float] = REVIEW_COSTS) -> DataFrame:
+    """Per cost of a review: the cutoff, of all possible ones, that saves the most money (Bahnsen et al., 2013).
+
+    F1 weighs a missed coffee like a missed television. Here a caught fraud saves its amount and every
+    flagged payment costs a review. Ties go to the higher cutoff. Only positive amounts count, in whole
+    cents, so that the order of summing cannot move the choice. A negative ``net_saving`` says that
+    reviewing doesn't pay at all.
+    """
+    cents = F.col("actual_fraud") * F.round(F.col("transaction_amount") * 100).cast("long")
+    totals = {"flagged_rows": F.count("*"), "caught_frauds": F.sum("actual_fraud"), "cents": F.sum(cents)}
+    levels = materialize(
+        labelled_scores(scored)
+        .where("transaction_amount > 0")
+        .groupBy(F.col("fraud_probability").alias("threshold"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
+    frames = {"at_stake": Overall(Total("cents")), **{f"{name}_above": Preceding(Total(name)) for name in totals}}
+    figures = {
+        "threshold": F.col("threshold"),
+        "flagged_rows": F.col("flagged_rows"),
+        "caught_frauds": F.col("caught_frauds"),
+        "caught_amount": F.col("cents") / 100,
+        "missed_amount": (F.col("at_stake") - F.col("cents")) / 100,
+        "net_saving": (F.col("cents") - 100 * F.col("review_cost") * F.col("flagged_rows")) / 100,
+    }
+    preference = F.struct(figures["net_saving"], "threshold")
+    return (
+        with_history(levels, [], [-F.col("threshold")], frames)
+        .withColumns({name: F.col(f"{name}_above") + F.col(name) for name in totals})
+        .withColumn("review_cost", F.explode(F.lit(list(review_costs))))
+        .groupBy("review_cost")
+        .agg(*(F.max_by(figure, preference).alias(name) for name, figure in figures.items()))
+    )

@@ -24,7 +24,9 @@ def fraud_rings(staged: DataFrame) -> DataFrame:
     cards = frauds.groupBy("customer_id").agg(F.count_distinct("transaction_id").alias("card_frauds"))
     members = materialize(with_components(cards, "customer_id", links))
     rings = members.groupBy("component").agg(
-        F.min("customer_id").alias("ring_id"), F.count("*").alias("ring_size"), F.sum("card_frauds").alias("ring_frauds")
+        F.min("customer_id").alias("ring_id"),
+        F.count("*").alias("ring_size"),
+        F.sum("card_frauds").alias("ring_frauds"),
     )
     return lookup(members, rings, ["component"]).select(
         "customer_id", "ring_id", "ring_size", "card_frauds", "ring_frauds"

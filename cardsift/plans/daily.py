@@ -3,6 +3,7 @@
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -68,7 +69,7 @@ class DailyRun:
             "alert": Outcome(SKIPPED),
         }
 
-        def attempt(name: str, step, *arguments) -> bool:
+        def attempt(name: str, step: Callable[..., Outcome], *arguments: DataFrame) -> bool:
             try:
                 steps[name] = step(*arguments)
             except Exception as error:
@@ -125,7 +126,8 @@ class DailyRun:
 
     def _alert(self) -> Outcome:
         predictions = self.warehouse.table(layout.PREDICTIONS).read()
-        alerting.mark_alerted(self.warehouse, alerting.send_critical_alert(self.warehouse, predictions, self.alert_limit))
+        alert = alerting.send_critical_alert(self.warehouse, predictions, self.alert_limit)
+        alerting.mark_alerted(self.warehouse, alert)
         return Outcome(SUCCESS)
 
     def _log(self, status: str, seconds: float, steps: dict[str, Outcome]) -> None:

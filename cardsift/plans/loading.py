@@ -64,7 +64,8 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert the feed into the raw table, which then also tells each row's ``origin`` in this merge."""
     warehouse.table(layout.UNMERGED_MESSAGES).replace(feed.where("trans_num IS NULL"))
     table = warehouse.table(layout.RAW_TRANSACTIONS)
-    return table.replace(merge.upsert(table.read().select(schemas.RAW_COLUMNS), merge.current_messages(feed), "trans_num"))
+    raw = table.read().select(schemas.RAW_COLUMNS)
+    return table.replace(merge.upsert(raw, merge.current_messages(feed), "trans_num"))
 
 
 def quarantine_transactions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

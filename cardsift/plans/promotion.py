@@ -111,7 +111,11 @@ def _train(warehouse: Warehouse, rows: DataFrame, cutoff: date) -> _Version:
 
 
 def _put_in_service(warehouse: Warehouse, version: _Version) -> None:
-    record = {"model_name": SERVING_MODEL, "model_version": version.model_version, "trained_before": version.trained_before}
+    record = {
+        "model_name": SERVING_MODEL,
+        "model_version": version.model_version,
+        "trained_before": version.trained_before,
+    }
     warehouse.table(layout.MODEL_IN_SERVICE).replace(from_records(warehouse.spark, [record], _IN_SERVICE))
 
 

@@ -71,8 +71,9 @@ def publish_predictions(warehouse: Warehouse, scored: DataFrame, tag: str | None
 
 def publish_high_risk(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
     """Replace the investigators' table of predicted frauds, stored most probable first."""
-    ordered = predictions.high_risk(scored).orderBy(F.desc_nulls_last("fraud_probability"), "transaction_id")
-    return warehouse.table(layout.HIGH_RISK).replace(ordered)
+    # The input partition comes last, so that even a mass of identical rows is spread over many tasks.
+    order = [F.desc_nulls_last("fraud_probability"), "transaction_id", F.spark_partition_id()]
+    return warehouse.table(layout.HIGH_RISK).replace(predictions.high_risk(scored).orderBy(order))
 
 
 def publish_parsed_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def backtest(staged: DataFrame, bounds: Sequence[date] = BACKTEST_BOUNDS) -> Dat
     ends = dict(pairwise(bounds))
     train = {start: is_before(start) for start in ends}
     test = {start: is_from(start) & is_before(end) for start, end in ends.items()}
-    periods = {f"{side} {start}": within[start] for side, within in (("train", train), ("test", test)) for start in ends}
+    sides = {"train": train, "test": test}
+    periods = {f"{side} {start}": within[start] for side, within in sides.items() for start in ends}
     sizes = {row.split_name: row for row in period_summary(rows, periods).collect()}
 
     def score_fold(start: date) -> DataFrame:
@@ -86,7 +87,7 @@ def backtest(staged: DataFrame, bounds: Sequence[date] = BACKTEST_BOUNDS) -> Dat
 
     def record(start: date) -> dict:
         counts = {}
-        for side in ("train", "test"):
+        for side in sides:
             size = sizes[f"{side} {start}"]
             counts |= {f"{side}_rows": size.total_records, f"{side}_frauds": size.fraud_count}
         return {"fold_start": start, **counts}
@@ -104,9 +105,8 @@ def ablate(
     """The test quality of the full model ('none' removed), and of one without each group of inputs."""
     rows = features.where(is_binary(LABEL))
     training, test = rows.where(is_before(cutoff)), rows.where(is_from(cutoff))
-    kept = {
-        group: [name for name in FULL.inputs if name not in removed] for group, removed in {"none": (), **groups}.items()
-    }
+    removals = {"none": (), **groups}
+    kept = {group: [name for name in FULL.inputs if name not in removed] for group, removed in removals.items()}
     scored = in_parallel(features.sparkSession, lambda inputs: fit(training, inputs).score(test), kept.values())
     results = measure(dict(zip(kept, scored)))
 

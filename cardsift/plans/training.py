@@ -60,11 +60,11 @@ def write_training_table(
 def write_training_tables(
     warehouse: Warehouse, features: DataFrame, cutoff: date = TRAINING_CUTOFF
 ) -> dict[FeatureSet, DataFrame]:
-    """``write_training_table`` for every feature set."""
-    tables = in_parallel(
-        warehouse.spark, lambda each: write_training_table(warehouse, features, each, cutoff), FEATURE_SETS
-    )
-    return dict(zip(FEATURE_SETS, tables))
+    """``write_training_table`` for every feature set. The smaller tables are cut from the full one."""
+    full = write_training_table(warehouse, features, FULL, cutoff)
+    smaller = [each for each in FEATURE_SETS if each != FULL]
+    tables = in_parallel(warehouse.spark, lambda each: write_training_table(warehouse, full, each, cutoff), smaller)
+    return {**dict(zip(smaller, tables)), FULL: full}
 
 
 def write_training_sample(warehouse: Warehouse, rows: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -79,8 +79,15 @@ def train_model(
     cutoff: date = TRAINING_CUTOFF,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> Training:
-    """Write the set's training table, fit on four fifths of it, and store the model under the set's name."""
-    holdout = hold_out(write_training_table(warehouse, features, feature_set, cutoff))
+    """Write the set's training table and ``train_on`` it."""
+    return train_on(warehouse, write_training_table(warehouse, features, feature_set, cutoff), feature_set, settings)
+
+
+def train_on(
+    warehouse: Warehouse, table: DataFrame, feature_set: FeatureSet, settings: Settings = DEFAULT_SETTINGS
+) -> Training:
+    """Fit on four fifths of a training table, and store the model under the set's name."""
+    holdout = hold_out(table)
     logger.info(
         "Training %s on %s honest and %s fraudulent rows (%.3f%% fraud)",
         feature_set.model_name,
@@ -107,13 +114,17 @@ def train_and_report(
     return train_model(warehouse, features, feature_set, cutoff, settings).class_report()
 
 
+def stored_model(warehouse: Warehouse, name: str) -> FraudModel:
+    """The latest model stored under a name."""
+    return FraudModel.load(warehouse.location(layout.model(name)).latest())
+
+
 def stored_or_trained(
     warehouse: Warehouse, features: DataFrame, feature_set: FeatureSet, cutoff: date = TRAINING_CUTOFF
 ) -> FraudModel:
     """The set's stored model; it is trained and stored first if there is none."""
-    location = warehouse.location(layout.model(feature_set.model_name))
-    if location.exists():
-        return FraudModel.load(location.latest())
+    if warehouse.location(layout.model(feature_set.model_name)).exists():
+        return stored_model(warehouse, feature_set.model_name)
     return train_model(warehouse, features, feature_set, cutoff).model
 
 
@@ -122,7 +133,8 @@ def run_experiments(
 ) -> DataFrame:
     """Train every feature set, measure all on the same held-out rows, and return the new log entries."""
     spark = warehouse.spark
-    trainings = in_parallel(spark, lambda each: train_model(warehouse, features, each, cutoff, settings), FEATURE_SETS)
+    tables = write_training_tables(warehouse, features, cutoff)
+    trainings = in_parallel(spark, lambda each: train_on(warehouse, tables[each], each, settings), FEATURE_SETS)
     quality = measure({each: training.held_out_scores() for each, training in zip(FEATURE_SETS, trainings)})
 
     holdout, now = trainings[0].holdout, utc_now()
@@ -172,4 +184,6 @@ def learn_encoding(warehouse: Warehouse, features: DataFrame, cutoff: date = TRA
 
 def stored_encoding(warehouse: Warehouse) -> scaling.InputEncoding:
     """What ``learn_encoding`` stored, to encode later transactions the same way."""
-    return scaling.InputEncoding(warehouse.table(layout.INPUT_SCALES).read(), warehouse.table(layout.CATEGORY_CODES).read())
+    return scaling.InputEncoding(
+        warehouse.table(layout.INPUT_SCALES).read(), warehouse.table(layout.CATEGORY_CODES).read()
+    )

@@ -7,7 +7,7 @@ from cardsift.models.feature_sets import FEATURE_SETS
 from cardsift.operators import comparison, detection, evaluation, profiles, ranking, splits
 from cardsift.periods import TRAINING_CUTOFF
 from cardsift.plans import evaluation as evaluation_jobs
-from cardsift.queries.inputs import staged_transactions, warehouse_with_features
+from cardsift.queries.inputs import model_inputs, staged_transactions
 from cardsift.sources.tables import read_table
 from cardsift.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ def evaluate_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four feature sets' models on the same test period, with the best one and its best cutoff marked."""
-    return evaluation_jobs.compare_trained_models(*warehouse_with_features(spark, data_dir))
+    return evaluation_jobs.compare_trained_models(Warehouse.transient(spark), model_inputs(spark, data_dir))
 
 
 def registry_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,11 @@ def business_impact_by_threshold(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.business_impact(read_table(spark, data_dir, "scored_transactions"))
 
 
+def cheapest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For review costs from $1 to $100, the cutoff at which the fraud money caught most exceeds the cost of reviews."""
+    return ranking.cheapest_thresholds(read_table(spark, data_dir, "scored_transactions"))
+
+
 def errors_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """False alarms and missed frauds by the cardholder's gender and age."""
     holders = profiles.cardholders(read_table(spark, data_dir, "card_transactions"))

@@ -5,21 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.operators import behaviour, compromise, point_in_time, profiles, rings
 from cardsift.operators.features import PROFILE_COLUMNS, VELOCITY_SPANS
 from cardsift.periods import TRAINING_CUTOFF
-from cardsift.plans.features import refresh_feature_table
-from cardsift.queries.inputs import staged_transactions, warehouse_with_features
+from cardsift.plans.features import build_feature_table, refresh_feature_table
+from cardsift.queries.inputs import staged_transactions
 from cardsift.schemas import TRANSACTION_COLUMNS
 from cardsift.sources.tables import read_table
+from cardsift.sources.warehouse import Warehouse
 
 
 def build_fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-column feature table: card and merchant statistics, velocity, and behaviour flags."""
-    _, features = warehouse_with_features(spark, data_dir)
-    return features
+    return build_feature_table(Warehouse.transient(spark), read_table(spark, data_dir, "card_transactions"))
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the feed changes, after refreshing only the cards and merchants it touches."""
-    warehouse, _ = warehouse_with_features(spark, data_dir)
+    warehouse = Warehouse.transient(spark)
+    build_feature_table(warehouse, read_table(spark, data_dir, "card_transactions"))
     refreshed = refresh_feature_table(warehouse, read_table(spark, data_dir, "transaction_feed"))
     return refreshed.select(
         *TRANSACTION_COLUMNS, "customer_avg_amount", "amount_z_score", "merchant_fraud_rate", *VELOCITY_SPANS
@@ -62,6 +63,11 @@ def training_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time.training_window_features(staged_transactions(spark, data_dir), TRAINING_CUTOFF)
 
 
+def merchant_familiarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with how often, and how lately, its card had paid at that merchant before."""
+    return behaviour.merchant_familiarity(staged_transactions(spark, data_dir))
+
+
 def merchant_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's distance to its merchant, against the card's usual distance."""
     return behaviour.merchant_distance(staged_transactions(spark, data_dir, *behaviour.MERCHANT_POINT))

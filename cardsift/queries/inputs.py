@@ -2,17 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.models.feature_sets import FULL, LABEL
+from cardsift.operators.features import build_features
+from cardsift.operators.point_in_time import FrozenCardStatistics
 from cardsift.operators.staging import stage
-from cardsift.plans.features import build_feature_table
+from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_table
-from cardsift.sources.warehouse import Warehouse
 
 
 def staged_transactions(spark: SparkSession, data_dir: str, *also_keep: str) -> DataFrame:
     return stage(read_table(spark, data_dir, "card_transactions"), *also_keep)
 
 
-def warehouse_with_features(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
-    """A transient warehouse and the feature table that has just been built in it."""
-    warehouse = Warehouse.transient(spark)
-    return warehouse, build_feature_table(warehouse, read_table(spark, data_dir, "card_transactions"))
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the feature table, unstored: for a job that computes them once, and only the columns it uses."""
+    return build_features(staged_transactions(spark, data_dir))
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature columns that any model needs, stored: for a job that reads them several times."""
+    return materialize(feature_rows(spark, data_dir).select(*FULL.identifiers, *FULL.inputs, LABEL))
+
+
+def baseline_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline model's feature columns. They need no window, so the transactions aren't sorted for them."""
+    staged = staged_transactions(spark, data_dir)
+    return FrozenCardStatistics(staged).apply(staged)

@@ -23,7 +23,8 @@ REPLAY_ORDER = {
 
 def _backfill(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *tables: str) -> Warehouse:
     warehouse = Warehouse.transient(spark)
-    replay(partial(job, warehouse), *(Recording(read_table(spark, data_dir, name), REPLAY_ORDER[name]) for name in tables))
+    recordings = [Recording(read_table(spark, data_dir, name), REPLAY_ORDER[name]) for name in tables]
+    replay(partial(job, warehouse), *recordings)
     return warehouse
 
 

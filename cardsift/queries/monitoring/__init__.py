@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift import layout
 from cardsift.models.feature_sets import NUMERIC_INPUTS
 from cardsift.operators import monitoring, point_in_time, splits
-from cardsift.operators.features import build_features
 from cardsift.periods import TRAINING_CUTOFF
 from cardsift.plans.alerting import watch_weekly_performance
-from cardsift.queries.inputs import staged_transactions
+from cardsift.queries.inputs import feature_rows, staged_transactions
 from cardsift.sources.tables import read_table
 from cardsift.sources.warehouse import Warehouse
 
@@ -20,12 +19,12 @@ def weekly_performance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_distribution_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every numeric model input among fraudulent and among honest transactions."""
-    return monitoring.feature_distribution(build_features(staged_transactions(spark, data_dir)), NUMERIC_INPUTS)
+    return monitoring.feature_distribution(feature_rows(spark, data_dir), NUMERIC_INPUTS)
 
 
 def single_input_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric input tells fraud from honest payments on its own, in the training period."""
-    training = build_features(staged_transactions(spark, data_dir)).where(splits.is_before(TRAINING_CUTOFF))
+    training = feature_rows(spark, data_dir).where(splits.is_before(TRAINING_CUTOFF))
     return monitoring.single_input_auc(training, NUMERIC_INPUTS)
 
 

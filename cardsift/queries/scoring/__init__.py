@@ -6,24 +6,24 @@ from cardsift import layout
 from cardsift.operators import predictions
 from cardsift.plans import scoring
 from cardsift.plans.daily import DailyRun
-from cardsift.queries.inputs import warehouse_with_features
+from cardsift.queries.inputs import baseline_inputs, model_inputs
 from cardsift.sources.tables import read_table
 from cardsift.sources.warehouse import Warehouse
 
 
 def score_test_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction table after the full model has scored everything from October 2020 on."""
-    return scoring.score_test_period(*warehouse_with_features(spark, data_dir))
+    return scoring.score_test_period(Warehouse.transient(spark), model_inputs(spark, data_dir))
 
 
 def score_baseline_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's predictions and risk levels for everything from June 2020 on."""
-    return scoring.score_baseline_period(*warehouse_with_features(spark, data_dir))
+    return scoring.score_baseline_period(Warehouse.transient(spark), baseline_inputs(spark, data_dir))
 
 
 def explain_critical_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each critical prediction of the test period, the three inputs that raised its probability most."""
-    return scoring.explain_critical(*warehouse_with_features(spark, data_dir))
+    return scoring.explain_critical(Warehouse.transient(spark), model_inputs(spark, data_dir))
 
 
 def daily_run_gated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,11 @@ def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.outcomes(read_table(spark, data_dir, "scored_transactions"))
 
 
+def prediction_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transactions, and how much money, were caught, normal, missed or falsely flagged."""
+    return predictions.outcome_summary(read_table(spark, data_dir, "scored_transactions"))
+
+
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A look at 20 of the ``prediction_outcomes``: those with the lowest ids."""
     return predictions.preview(prediction_outcomes(spark, data_dir))

@@ -9,7 +9,7 @@ from cardsift.operators import splits
 from cardsift.operators.staging import with_known
 from cardsift.periods import BASELINE_TEST_START, TRAINING_CUTOFF, VALIDATION_START
 from cardsift.plans import promotion, studies, training
-from cardsift.queries.inputs import staged_transactions, warehouse_with_features
+from cardsift.queries.inputs import baseline_inputs, feature_rows, model_inputs, staged_transactions
 from cardsift.schemas import TRANSACTION_COLUMNS
 from cardsift.sources.tables import read_table
 from cardsift.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full training table, after writing those of all four feature sets."""
-    return training.write_training_tables(*warehouse_with_features(spark, data_dir))[FULL]
+    return training.write_training_tables(Warehouse.transient(spark), feature_rows(spark, data_dir))[FULL]
 
 
 def stratified_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def stratified_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null-free standardised inputs, with scales and category codes learned from the training period."""
-    warehouse, features = warehouse_with_features(spark, data_dir)
-    encoded = training.learn_encoding(warehouse, features).apply(with_known(features, "transaction_timestamp"))
+    dated = with_known(model_inputs(spark, data_dir), "transaction_timestamp")
+    encoded = training.learn_encoding(Warehouse.transient(spark), dated).apply(dated)
     return encoded.select(
         "transaction_id",
         splits.split_name(TRAINING_CUTOFF).alias("split_name"),
@@ -52,31 +52,31 @@ def standardize_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out quality per class of a freshly trained five-input model."""
-    return training.train_and_report(*warehouse_with_features(spark, data_dir), BASELINE)
+    return training.train_and_report(Warehouse.transient(spark), baseline_inputs(spark, data_dir), BASELINE)
 
 
 def train_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out quality per class of a freshly trained fifteen-input model."""
-    return training.train_and_report(*warehouse_with_features(spark, data_dir), FULL)
+    return training.train_and_report(Warehouse.transient(spark), feature_rows(spark, data_dir), FULL)
 
 
 def train_feature_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged experiments of training on four growing feature sets, with their held-out ROC area."""
-    return training.run_experiments(*warehouse_with_features(spark, data_dir)).selectExpr(
+    return training.run_experiments(Warehouse.transient(spark), feature_rows(spark, data_dir)).selectExpr(
         "experiment_id", "model_name", "num_features AS input_count", "training_rows", "fraud_rate", "holdout_auc"
     )
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen inputs, ranked by how much the full model depends on them."""
-    model = training.stored_or_trained(*warehouse_with_features(spark, data_dir), FULL)
+    model = training.stored_or_trained(Warehouse.transient(spark), feature_rows(spark, data_dir), FULL)
     return explain.ranked_importances(spark, model)
 
 
 def standardized_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a linear fraud model on standardised inputs: a yardstick that can be read."""
-    _, features = warehouse_with_features(spark, data_dir)
-    return logistic.balanced_linear_weights(splits.training_rows(features, TRAINING_CUTOFF), LINEAR_INPUTS)
+    rows = splits.training_rows(feature_rows(spark, data_dir), TRAINING_CUTOFF)
+    return logistic.balanced_linear_weights(rows, LINEAR_INPUTS)
 
 
 def train_leak_free_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,7 @@ def rolling_fold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's test quality without each group of inputs."""
-    _, features = warehouse_with_features(spark, data_dir)
-    return studies.ablate(features)
+    return studies.ablate(model_inputs(spark, data_dir))
 
 
 def tune_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +103,9 @@ def tune_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ever smaller models on point-in-time inputs, until validation quality suffers; marks the simplest good one."""
-    staged = staged_transactions(spark, data_dir)
-    return studies.eliminate_inputs(training.build_leak_free_table(Warehouse.transient(spark), staged, VALIDATION_START))
+    warehouse = Warehouse.transient(spark)
+    features = training.build_leak_free_table(warehouse, staged_transactions(spark, data_dir), VALIDATION_START)
+    return studies.eliminate_inputs(features)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:

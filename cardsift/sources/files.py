@@ -22,6 +22,13 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
 
 
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of the folders directly under ``parent``, which need not exist."""
+    file_system, location = _locate(spark, parent)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def folders_with(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders directly under ``parent`` that contain ``file_name``."""
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift import layout
 from cardsift.operators.lookup import Lookup
 from cardsift.operators.merge import last_per_key
 from cardsift.sources.warehouse import Commit, Warehouse
@@ -24,6 +25,11 @@ class KeyedTable:
         self._location = warehouse.location(name)
         self._keys = list(keys)
 
+    @classmethod
+    def named(cls, warehouse: Warehouse, name: str) -> "KeyedTable":
+        """One of the tables whose keys ``layout.KEYS`` declares."""
+        return cls(warehouse, name, layout.KEYS[name])
+
     def exists(self) -> bool:
         return self._location.exists()
 
@@ -53,6 +59,11 @@ class KeyedTable:
             changes = only.join(changes, "semi")
         return last_per_key(changes, self._keys, [_SEQUENCE, _PRESENT]).where(_PRESENT).select(columns)
 
+    def superseded(self) -> list[str]:
+        """Folders that a snapshot has replaced, except the last: its tag tells a restarted job that it was written."""
+        commits = self._location.commits()
+        return [commit.path for commit in commits[: -len(_since_snapshot(commits)) - 1]]
+
     def _write(self, changes: DataFrame, tag: str) -> None:
         sequence = F.lit(self._location.next_sequence()).cast("long")
         self._location.commit(changes.withColumn(_SEQUENCE, sequence).write.parquet, tag)

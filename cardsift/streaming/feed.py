@@ -53,7 +53,7 @@ def ingest(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
 
 
 def profile_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, layout.LIVE_PROFILES, ["customer_id"])
+    return KeyedTable.named(warehouse, layout.LIVE_PROFILES)
 
 
 def maintain_profiles(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
@@ -67,7 +67,8 @@ def maintain_profiles(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter
     def update(batch: DataFrame, tag: str) -> None:
         arrived = messages.append(batch, tag).select("transaction_id").distinct()
         past = messages.read()
-        cards = Lookup(lookup(past, arrived, ["transaction_id"], "semi").select("customer_id").distinct(), ["customer_id"])
+        versions = lookup(past, arrived, ["transaction_id"], "semi")
+        cards = Lookup(versions.select("customer_id").distinct(), ["customer_id"])
         their_ids = cards.join(past, "semi").select("transaction_id").distinct()
         current = last_per_key(lookup(past, their_ids, ["transaction_id"], "semi"), ["transaction_id"], ARRIVAL_ORDER)
         profiles = spending_profiles(cards.join(current, "semi", keys_like=past)).selectExpr(
@@ -105,7 +106,7 @@ def count_velocity(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
 
 
 def hourly_volume_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, layout.HOURLY_VOLUME, ["hour_start", "category"])
+    return KeyedTable.named(warehouse, layout.HOURLY_VOLUME)
 
 
 def track_hourly_volume(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
@@ -126,7 +127,7 @@ def track_hourly_volume(warehouse: Warehouse, feed: DataFrame) -> DataStreamWrit
 
 
 def burst_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, layout.SPENDING_BURSTS, ["customer_id", "burst_start"])
+    return KeyedTable.named(warehouse, layout.SPENDING_BURSTS)
 
 
 def detect_bursts(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
@@ -142,7 +143,8 @@ def detect_bursts(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
 
     def update(batch: DataFrame, tag: str) -> None:
         arrived = messages.append(batch, tag)
-        periods.upsert(bursts.period_totals(lookup(messages.read(), arrived.select(keys).distinct(), keys, "semi")), tag)
+        touched = lookup(messages.read(), arrived.select(keys).distinct(), keys, "semi")
+        periods.upsert(bursts.period_totals(touched), tag)
         cards = Lookup(arrived.select("customer_id").distinct(), ["customer_id"])
         outdated = table.read(only=cards) if table.exists() else None
         table.upsert(bursts.find_bursts(periods.read(only=cards)), tag, replacing=outdated)

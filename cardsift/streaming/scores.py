@@ -22,7 +22,7 @@ def _needing_alert(scores: DataFrame) -> DataFrame:
 
 
 def open_alert_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, layout.OPEN_ALERTS, ["transaction_id"])
+    return KeyedTable.named(warehouse, layout.OPEN_ALERTS)
 
 
 def raise_alerts(warehouse: Warehouse, scores: DataFrame) -> DataStreamWriter:
@@ -49,7 +49,7 @@ def raise_alerts(warehouse: Warehouse, scores: DataFrame) -> DataStreamWriter:
 
 
 def undelivered_alert_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, layout.UNDELIVERED_ALERTS, _ALERT_KEY)
+    return KeyedTable.named(warehouse, layout.UNDELIVERED_ALERTS)
 
 
 def track_deliveries(warehouse: Warehouse, scores: DataFrame, receipts: DataFrame) -> DataStreamWriter:
@@ -63,7 +63,8 @@ def track_deliveries(warehouse: Warehouse, scores: DataFrame, receipts: DataFram
     def update(batch: DataFrame, tag: str) -> None:
         ids = events.append(batch, tag).select("transaction_id").distinct()
         touched = lookup(events.read(), ids, ["transaction_id"], "semi")
-        alerts = touched.where("sent_at IS NULL").groupBy(_ALERT_KEY).agg(F.max("fraud_probability").alias("fraud_probability"))
+        highest = F.max("fraud_probability").alias("fraud_probability")
+        alerts = touched.where("sent_at IS NULL").groupBy(_ALERT_KEY).agg(highest)
         status = delivery_status(alerts, touched.where("sent_at IS NOT NULL"))
         undelivered = status.where("deliveries = 0").select(*alerts.columns, F.col("attempts").alias("failed_attempts"))
         undelivered_alert_table(warehouse).upsert(undelivered, tag, replacing=status)
@@ -74,7 +75,7 @@ def track_deliveries(warehouse: Warehouse, scores: DataFrame, receipts: DataFram
 
 
 def rolling_performance_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, layout.ROLLING_PERFORMANCE, ["window_start"])
+    return KeyedTable.named(warehouse, layout.ROLLING_PERFORMANCE)
 
 
 def track_performance(warehouse: Warehouse, scores: DataFrame, window_days: int = 7) -> DataStreamWriter:

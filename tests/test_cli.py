@@ -6,9 +6,11 @@ import pytest
 
 from cardsift import Warehouse, layout
 from cardsift.cli import main
+from cardsift.cli.reports import REPORTS
+from cardsift.plans.scoring import publish_predictions
 from cardsift.queries import all_queries
 from cardsift.schemas import RAW_COLUMNS
-from tests.support import csv_line, learnable_payments, payment
+from tests.support import csv_line, learnable_payments, payment, scored_table, values, verdict
 
 
 @pytest.fixture
@@ -36,8 +38,10 @@ def test_from_files_to_an_alert(cardsift, warehouse, delivery, tmp_path, capsys)
     assert cardsift("alert", "--dry-run") == 0
     assert not outbox.exists()
     assert cardsift("alert", "--limit", 2) == 0
-    assert outbox.read().first().alert_count == warehouse.table(layout.PREDICTIONS).read().where("alert_sent").count() == 2
+    marked = warehouse.table(layout.PREDICTIONS).read().where("alert_sent")
+    assert outbox.read().first().alert_count == marked.count() == 2
 
+    assert cardsift("importance") == 0
     assert cardsift("evaluate", "--skip-registry") == cardsift("evaluate") == cardsift("watch-drift") == 0
     assert warehouse.log(layout.MODEL_REGISTRY).read().count() == 1
     capsys.readouterr()
@@ -58,6 +62,27 @@ def test_the_feed_updates_raw_rows_features_and_a_stream(spark, cardsift, wareho
     assert warehouse.log(layout.LIVE_ENRICHED).read().count() == with_id.count()
 
 
+def test_sql_and_every_report_read_the_stored_tables(spark, cardsift, warehouse, delivery, tmp_path):
+    assert cardsift("init") == cardsift("load", delivery) == cardsift("build-features") == 0
+    publish_predictions(warehouse, scored_table(spark, [verdict("caught", 0.9, 1), verdict("refund", 0.2)]))
+    for name in REPORTS:
+        assert cardsift("report", name) == 0
+    assert cardsift("periods") == cardsift("tables") == cardsift("tables", "--superseded") == 0
+
+    statement = "SELECT amt FROM raw_transactions JOIN marts_fraud_predictions ON trans_num = transaction_id"
+    assert cardsift("sql", statement, "--output", tmp_path / "result") == 0
+    assert values(spark.read.parquet(str(tmp_path / "result"))) == [(-5.0,)]
+    assert cardsift("sql", "SELECT * FROM no_such_table") == 1
+
+
+def test_studies_take_their_periods_from_the_options(cardsift, delivery, capsys, caplog):
+    assert cardsift("load", delivery) == 0
+    assert cardsift("backtest", "--bounds", "2020-02-01", "2020-05-01") == 0
+    assert "|2020-02-01|" in capsys.readouterr().out
+    assert cardsift("tune", "--validation-start", "2030-01-01", "--cutoff", "2031-01-01") == 1
+    assert "no fraud between 2030-01-01 and 2031-01-01" in caplog.text
+
+
 def test_a_missing_table_is_reported_without_a_traceback(cardsift, caplog):
     assert cardsift("score") == 1
     assert "Nothing is stored at" in caplog.text

@@ -12,11 +12,13 @@ SKEW_SENSITIVE = [
     "multi_window_velocity",
     "point_in_time_customer_features",
     "training_window_features",
+    "merchant_familiarity",
     "impossible_travel",
     "category_sequences",
     "fraud_ring_components",
     "leakage_audit",
     "roc_auc_by_model",
+    "cheapest_threshold",
     "probability_distribution",
     "rate_limited_alerts",
     "merge_new_predictions",

@@ -110,7 +110,8 @@ def test_each_input_is_ranked_on_its_own(spark):
 
 def test_exact_percentiles_of_a_cut_group(spark, oversized):
     rows = [*noisy_scores(600, seed=2), *[verdict("tie", 0.25)] * 300, verdict("t", None, None)]
-    found = by_key(describe(scored_table(spark, rows), ["actual_fraud"], "fraud_probability", {"p": 0.37}), "actual_fraud")
+    described = describe(scored_table(spark, rows), ["actual_fraud"], "fraud_probability", {"p": 0.37})
+    found = by_key(described, "actual_fraud")
     for label in (0, 1):
         numbers = [row["fraud_probability"] for row in rows if row["actual_fraud"] == label]
         expected = (np.mean(numbers), np.std(numbers, ddof=1), min(numbers), max(numbers), np.quantile(numbers, 0.37))
@@ -165,7 +166,8 @@ def test_ties_between_models_go_to_the_preferred_one(spark):
 
 def test_recalibration_is_the_minimum_of_its_objective(spark):
     groups = {"model": noisy_scores(800, seed=4), "one class": [verdict("t", p) for p in (0.0, 0.3, 1.0)]}
-    table = candidates(spark, [{**row, "model_name": name} for name, rows in groups.items() for row in rows] + ODD_VERDICTS)
+    named = [{**row, "model_name": name} for name, rows in groups.items() for row in rows]
+    table = candidates(spark, named + ODD_VERDICTS)
     fitted = by_key(logistic.recalibrate(table), "model_name")
     assert set(fitted) == set(groups)
     for name, rows in groups.items():
@@ -189,7 +191,8 @@ def test_evaluation_appends_one_entry_unless_told_not_to(spark, warehouse):
     assert evaluate_and_register(warehouse, scored, training).first().registry_rows == 3
     entry = registry.entries().where(F.col("model_name") == "FRAUD_MODEL").first()
     assert entry[3:10] == (3, 0.333333, 0.75, 0.5, 0.6, None, 0.5)
-    assert timedelta(0) <= entry.training_date - datetime.strptime(entry.model_version, "%Y%m%d_%H%M%S") < timedelta(0, 1)
+    versioned_at = datetime.strptime(entry.model_version, "%Y%m%d_%H%M%S")
+    assert timedelta(0) <= entry.training_date - versioned_at < timedelta(seconds=1)
 
 
 def test_a_pause_of_exactly_two_days_continues_an_episode(spark):

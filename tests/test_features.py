@@ -70,7 +70,8 @@ def test_velocity_counts_the_boundary_and_the_same_instant(features):
 
 
 def test_differences_count_boundaries_crossed(features):
-    assert (features["after the minute"].minutes_since_last_txn, features["after the minute"].account_age_days) == (1, 1)
+    just_after = features["after the minute"]
+    assert (just_after.minutes_since_last_txn, just_after.account_age_days) == (1, 1)
     assert features["new year"].customer_age == 1
 
 
@@ -92,9 +93,8 @@ def test_home_is_the_lowest_of_the_commonest_known_cities(features):
 
 
 def test_equal_amounts_have_no_deviation_at_all(features):
-    assert {(features[f"equal {n}"].customer_stddev_amount, features[f"equal {n}"].amount_z_score) for n in range(7)} == {
-        (0.0, 0.0)
-    }
+    equal = [features[f"equal {n}"] for n in range(7)]
+    assert {(row.customer_stddev_amount, row.amount_z_score) for row in equal} == {(0.0, 0.0)}
 
 
 def test_undated_rows_come_last_and_count_only_each_other(features):
@@ -127,7 +127,8 @@ def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, warehouse):
         payment("late, no card", after(hours=-1), cc_num=None, merchant=None),
         payment("new card", cc_num=500, merchant="New Shop"),
     ]
-    feed = feed_table(spark, [message(0, "moved", amt=1.0), *({**message(n + 1, ""), **row} for n, row in enumerate(changes))])
+    later = [{**message(n + 1, ""), **row} for n, row in enumerate(changes)]
+    feed = feed_table(spark, [message(0, "moved", amt=1.0), *later])
     changed_ids = {row["trans_num"] for row in changes}
     current = [row for row in stored if row["trans_num"] not in changed_ids] + changes
     rebuilt = build_features(staged_table(spark, current)).collect()
@@ -200,7 +201,10 @@ def test_a_long_chain_of_links_is_one_ring(spark):
         for day in range(len(cards) - 1)
         for card in cards[day : day + 2]
     ]
-    others = [payment("lone", cc_num=5, merchant="Kiosk", is_fraud=1), payment("nameless", cc_num=6, merchant="", is_fraud=1)]
+    others = [
+        payment("lone", cc_num=5, merchant="Kiosk", is_fraud=1),
+        payment("nameless", cc_num=6, merchant="", is_fraud=1),
+    ]
     found = by_key(rings.fraud_rings(staged_table(spark, chain + chain[:1] + others)), "customer_id")
     assert tuple(found.pop(5)) == (5, 5, 1, 1, 1)
     assert set(found) == set(cards)

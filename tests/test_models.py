@@ -120,7 +120,8 @@ def test_every_later_row_is_scored_with_the_stored_model(trained, features):
     assert len(trained.location(layout.model(FULL.model_name)).commits()) == 1
     rows = published.collect()
     assert len(rows) == count(start=TRAINING_CUTOFF)
-    assert all(0 <= row.fraud_probability <= 1 and row.predicted_fraud == (row.fraud_probability >= 0.5) for row in rows)
+    assert all(0 <= row.fraud_probability <= 1 for row in rows)
+    assert all(row.predicted_fraud == (row.fraud_probability >= 0.5) for row in rows)
     assert len({row for row in rows if row.transaction_id == "new category"}) <= 2
     assert auc(published) > 0.95
 
@@ -240,7 +241,8 @@ def test_elimination_keeps_the_input_that_matters(features):
 def test_only_a_better_challenger_is_promoted_and_a_stop_promotes_nothing(spark, warehouse, monkeypatch):
     # The few labels from before June 2020 are upside down, so the first champion is useless.
     rows = learnable_payments(1200, seed=2)
-    early = [{**row, "is_fraud": 1 - row["is_fraud"]} for row in rows if row["trans_date_trans_time"] < datetime(2019, 2, 1)]
+    january = [row for row in rows if row["trans_date_trans_time"] < datetime(2019, 2, 1)]
+    early = [{**row, "is_fraud": 1 - row["is_fraud"]} for row in january]
     staged = staged_table(spark, early + [row for row in rows if row["trans_date_trans_time"] >= datetime(2020, 6, 1)])
 
     def serving_since() -> date:

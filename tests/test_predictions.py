@@ -67,7 +67,8 @@ def test_outcomes_need_a_usable_label_and_class(spark):
 def test_high_risk_table_is_stored_most_probable_first(spark, warehouse):
     rows = [verdict("b", 0.6), verdict("unsure", None, predicted_fraud=1), verdict("a", 0.99), verdict("honest", 0.1)]
     stored = scoring.publish_high_risk(warehouse, scored_table(spark, rows))
-    in_file_order = [row.transaction_id for uri in sorted(stored.inputFiles()) for row in spark.read.parquet(uri).collect()]
+    parts = [spark.read.parquet(uri) for uri in sorted(stored.inputFiles())]
+    in_file_order = [row.transaction_id for part in parts for row in part.collect()]
     assert in_file_order == ["a", "b", "unsure"]
 
 

@@ -83,7 +83,11 @@ def test_corrections_leave_no_trace_in_profiles(spark, warehouse, run):
         message(4, "untouched", cc_num=4, amt=None),
         message(5, "loses its card", cc_num=5),
     ]
-    second = [message(6, "lowered", amt=5.0), message(7, "moved", None, cc_num=3), message(8, "loses its card", cc_num=None)]
+    second = [
+        message(6, "lowered", amt=5.0),
+        message(7, "moved", None, cc_num=3),
+        message(8, "loses its card", cc_num=None),
+    ]
     run(feed.maintain_profiles, feed_table(spark, first), feed_table(spark, second))
     assert values(feed.profile_table(warehouse).read()) == [
         (1, 2, 5.0, 0.0, 5.0, NOON),
@@ -125,13 +129,21 @@ def test_late_messages_are_counted_apart_and_never_dropped(spark, warehouse, run
 def test_a_late_purchase_joins_two_bursts(spark, warehouse, run):
     first = [message(n, f"t{n}", after(minutes=minute)) for n, minute in enumerate([0, 1, 2, 62, 63, 64, 95])]
     other_card = [message(10 + n, f"t{n}", cc_num=2, amt=None) for n in range(3)]
-    second = [message(20, "bridge", after(minutes=32)), message(21, "t0", amt=15.0), message(22, "t1", after(minutes=1))]
+    second = [
+        message(20, "bridge", after(minutes=32)),
+        message(21, "t0", amt=15.0),
+        message(22, "t1", after(minutes=1)),
+    ]
     run(feed.detect_bursts, feed_table(spark, first + other_card), feed_table(spark, second))
-    assert values(feed.burst_table(warehouse).read()) == [(1, NOON, after(minutes=64), 7, 75.0), (2, NOON, NOON, 3, 0.0)]
+    assert values(feed.burst_table(warehouse).read()) == [
+        (1, NOON, after(minutes=64), 7, 75.0),
+        (2, NOON, NOON, 3, 0.0),
+    ]
 
 
 def test_enrichment_uses_the_history_alone(spark, warehouse, run):
-    history = staged_table(spark, [payment("h1", amt=10.0, is_fraud=1), payment("h2", amt=30.0), payment("h3", amt=20.0)])
+    earlier = [payment("h1", amt=10.0, is_fraud=1), payment("h2", amt=30.0), payment("h3", amt=20.0)]
+    history = staged_table(spark, earlier)
     first = [message(1, "big", amt=50.0, city="Elsewhere")]
     second = [message(2, "smaller", amt=40.0), message(3, "stranger", cc_num=9, merchant=None), message(4, None)]
     run(partial(scoring.enrich, history=history), feed_table(spark, first), feed_table(spark, second))
