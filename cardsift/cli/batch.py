@@ -1,6 +1,7 @@
 """Commands that run a batch job on a warehouse, in the order in which a new user needs them."""
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from cardsift.cli import stored
 from cardsift.cli.command import CUTOFF, WAREHOUSE, command, day, flag, option, show
 from cardsift.errors import CheckFailedError
 from cardsift.functions.metrics import CELLS
+from cardsift.models.classifier import Settings
 from cardsift.models.feature_sets import FEATURE_SETS, FULL
 from cardsift.operators import predictions, quality, splits
 from cardsift.operators.alerts import DEFAULT_ALERT_LIMIT
@@ -23,6 +25,12 @@ FEATURE_SET_BY_TITLE = {feature_set.title: feature_set for feature_set in FEATUR
 
 FEED = option("--feed", "Parquet folder of feed messages", required=True)
 LIMIT = option("--limit", "transactions per alert (default: %(default)s)", type=int, default=DEFAULT_ALERT_LIMIT)
+SETTINGS = (
+    option("--algorithm", "kind of ensemble (default: %(default)s)", choices=["forest", "boosting"], default="forest"),
+    option("--trees", "size of the ensemble (default: %(default)s)", type=int, default=Settings.trees),
+    option("--max-depth", "levels of each tree (default: %(default)s)", type=int, default=Settings.max_depth),
+    option("--min-leaf-frauds", "smallest leaf (default: %(default)s)", type=int, default=Settings.min_leaf_frauds),
+)
 
 
 @command(WAREHOUSE)
@@ -92,16 +100,18 @@ def export_training_sets(warehouse: Warehouse, cutoff: date) -> DataFrame:
     return splits.class_balance(training.write_training_tables(warehouse, stored.features(warehouse), cutoff)[FULL])
 
 
-@command(WAREHOUSE, option("feature_set", "the inputs to learn from", choices=FEATURE_SET_BY_TITLE), CUTOFF)
-def train(warehouse: Warehouse, feature_set: str, cutoff: date) -> DataFrame:
+@command(WAREHOUSE, option("feature_set", "the inputs to learn from", choices=FEATURE_SET_BY_TITLE), CUTOFF, *SETTINGS)
+def train(warehouse: Warehouse, feature_set: str, cutoff: date, **settings: Any) -> DataFrame:
     """Train and store one model, and show its held-out quality per class."""
-    return training.train_and_report(warehouse, stored.features(warehouse), FEATURE_SET_BY_TITLE[feature_set], cutoff)
+    inputs = FEATURE_SET_BY_TITLE[feature_set]
+    return training.train_and_report(warehouse, stored.features(warehouse), inputs, cutoff, Settings(**settings))
 
 
-@command(WAREHOUSE, CUTOFF)
-def experiments(warehouse: Warehouse, cutoff: date) -> DataFrame:
+@command(WAREHOUSE, CUTOFF, *SETTINGS)
+def experiments(warehouse: Warehouse, cutoff: date, **settings: Any) -> DataFrame:
     """Train a model on every feature set and log the experiments."""
-    return training.run_experiments(warehouse, stored.features(warehouse), cutoff).drop("feature_set", "notes")
+    entries = training.run_experiments(warehouse, stored.features(warehouse), cutoff, Settings(**settings))
+    return entries.drop("feature_set", "notes")
 
 
 @command(WAREHOUSE, CUTOFF)

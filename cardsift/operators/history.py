@@ -138,8 +138,10 @@ def with_history(
     else:
         rows = _with_exits(segments.assign(rows), segments, leaves_after)
         carry = materialize(_carry_measures(rows, segments, frames))
-        # A single-value slot learns of its exits from the carry, however many they are.
-        own = rows.where(~(F.col(_IS_EXIT) & is_single_value_slot())).withColumns(within_segments)
+        if segments.part_cuts:
+            # The exits of a crowded value would crowd a single-value slot, which learns of them from the carry.
+            rows = rows.where(~(F.col(_IS_EXIT) & is_single_value_slot()))
+        own = rows.withColumns(within_segments)
         merged = {
             name: F.when(F.col(IS_CUT), frame.merge(F.col(_CARRY)[name], F.col(name))).otherwise(F.col(name))
             for name, frame in frames.items()
@@ -191,23 +193,28 @@ def with_previous(
 
 def _with_exits(rows: DataFrame, segments: Segments, leaves_after: Mapping[str, int]) -> DataFrame:
     """Add the rows that take values out of trailing totals again, where that happens in a later slot."""
-    rows = rows.withColumn(_IS_EXIT, F.lit(False))
     if not leaves_after:
-        return rows
-    rows = rows.withColumn(_SLOT_END, F.coalesce(segments.next_cut(), F.lit(2**63 - 1)))
+        return rows.withColumn(_IS_EXIT, F.lit(False))
     lead, distance = segments.order[0], F.col("_distance")
-    exits = (
-        rows.where(IS_CUT)
-        .withColumn("_distance", F.explode(F.lit(sorted(set(leaves_after.values())))))
-        .where(F.col(lead) + distance >= F.col(_SLOT_END))
-        .select(
-            *segments.keys,
-            (F.col(lead) + distance).alias(lead),
-            *(F.when(distance == after, -F.col(name)).alias(name) for name, after in leaves_after.items()),
-        )
+    # At distance 0 lies the row itself.
+    distances = F.when(F.col(IS_CUT), F.lit(sorted({0, *leaves_after.values()}))).otherwise(F.lit([0]))
+    is_exit, time = distance > 0, F.col(lead) + distance
+    columns = {
+        **{name: F.when(~is_exit, F.col(name)) for name in rows.columns if name not in segments.keys},
+        **{name: F.when(is_exit, 0).otherwise(F.col(name)) for name in segments.position},
+        **{
+            name: F.when(~is_exit, F.col(name)).when(distance == after, -F.col(name))
+            for name, after in leaves_after.items()
+        },
+        lead: time,
+        _IS_EXIT: is_exit,
+    }
+    return segments.assign_slots(
+        rows.withColumn(_SLOT_END, F.coalesce(segments.next_cut(), F.lit(2**63 - 1)))
+        .withColumn("_distance", F.explode(distances))
+        .where(~is_exit | (time >= F.col(_SLOT_END)))
+        .withColumns(columns)
     )
-    marks = {_IS_EXIT: F.lit(True), **{name: F.lit(0) for name in segments.position if name != SLOT}}
-    return rows.unionByName(segments.assign_slots(exits).withColumns(marks), allowMissingColumns=True)
 
 
 def _carry_measures(rows: DataFrame, segments: Segments, frames: Mapping[str, Frame]) -> DataFrame:

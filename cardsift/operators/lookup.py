@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators.segments import group_hash, large_groups
@@ -42,8 +42,7 @@ class Lookup:
         key = group_hash(self.keys)
         tasks_of = F.create_map([F.lit(number).cast("long") for number in chain(*tasks_per_key.items())])
         tasks = F.when(key.isin(list(tasks_per_key)), tasks_of[key]).otherwise(1)
-        # The input partition spreads even identical rows, and is the same when a task is retried.
-        salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), tasks))
+        salted = rows.withColumn(_SALT, F.pmod(_scatter(rows), tasks))
         copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
         return salted.join(copies, [*self.keys, _SALT], how).drop(_SALT)
 
@@ -55,6 +54,15 @@ def lookup(
     return Lookup(table, keys).join(rows, how, keys_like)
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs between a key's rows and, unlike a random one, is the same when a task is retried.
+
+    A row's time spreads a busy key, and its input partition spreads even identical rows.
+    """
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    return F.xxhash64(F.spark_partition_id(), *times[:1])
+
+
 def _fits_broadcast(stored: DataFrame) -> bool:
     spark = stored.sparkSession
     limit = _broadcast_limit(spark)

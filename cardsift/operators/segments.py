@@ -195,8 +195,8 @@ def _with_slot(rows: DataFrame, value: Column, cuts: Sequence[int | float], data
     found = search.transform(rows.withColumn("_double", value + 0.0))
     # Large integers are rounded as doubles, so the last cut that was passed is compared exactly.
     passed = F.col("_passed").cast("int")
-    last = F.get(_array_literal(cuts, data_type), passed - 1)
-    slot = 2 * passed - F.when(value > last, 0).when(value == last, 1).when(value < last, 2).otherwise(0)
+    side = F.signum(value - F.get(_array_literal(cuts, data_type), passed - 1)).cast("int")
+    slot = 2 * passed - 1 + F.coalesce(side, F.lit(1))
     return found.withColumn(SLOT, F.coalesce(slot, F.lit(0))).drop("_double", "_passed")
 
 

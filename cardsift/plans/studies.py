@@ -28,7 +28,7 @@ SETTINGS_GRID = (
     Settings(max_depth=4),
     Settings(max_depth=7, min_leaf_frauds=10),
     Settings(max_depth=7),
-    Settings(max_depth=10),
+    Settings(max_depth=9),
     Settings("boosting", trees=15, max_depth=4),
 )
 

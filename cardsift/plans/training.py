@@ -80,13 +80,14 @@ def train_model(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> Training:
     """Write the set's training table and ``train_on`` it."""
-    return train_on(warehouse, write_training_table(warehouse, features, feature_set, cutoff), feature_set, settings)
+    table = write_training_table(warehouse, features, feature_set, cutoff)
+    return train_on(warehouse, table, feature_set, cutoff, settings)
 
 
 def train_on(
-    warehouse: Warehouse, table: DataFrame, feature_set: FeatureSet, settings: Settings = DEFAULT_SETTINGS
+    warehouse: Warehouse, table: DataFrame, feature_set: FeatureSet, cutoff: date, settings: Settings
 ) -> Training:
-    """Fit on four fifths of a training table, and store the model under the set's name."""
+    """Fit on four fifths of a training table that ends at ``cutoff``, and store the model under the set's name."""
     holdout = hold_out(table)
     logger.info(
         "Training %s on %s honest and %s fraudulent rows (%.3f%% fraud)",
@@ -96,7 +97,7 @@ def train_on(
         100 * holdout.frauds / (holdout.honest + holdout.frauds),
     )
     model = fit(holdout.fit_rows, feature_set.inputs, settings)
-    model.save(warehouse.location(layout.model(feature_set.model_name)))
+    model.save(warehouse.location(layout.model(feature_set.model_name)), _period_tag(cutoff))
     return Training(model, holdout)
 
 
@@ -123,9 +124,13 @@ def stored_or_trained(
     warehouse: Warehouse, features: DataFrame, feature_set: FeatureSet, cutoff: date = TRAINING_CUTOFF
 ) -> FraudModel:
     """The set's stored model; it is trained and stored first if there is none."""
-    if warehouse.location(layout.model(feature_set.model_name)).exists():
-        return stored_model(warehouse, feature_set.model_name)
-    return train_model(warehouse, features, feature_set, cutoff).model
+    location = warehouse.location(layout.model(feature_set.model_name))
+    if not location.exists():
+        return train_model(warehouse, features, feature_set, cutoff).model
+    latest = location.latest()
+    if latest.tag != _period_tag(cutoff):
+        logger.warning("%s was trained for another cutoff (%s) than %s", feature_set.model_name, latest.tag, cutoff)
+    return FraudModel.load(latest)
 
 
 def run_experiments(
@@ -134,7 +139,7 @@ def run_experiments(
     """Train every feature set, measure all on the same held-out rows, and return the new log entries."""
     spark = warehouse.spark
     tables = write_training_tables(warehouse, features, cutoff)
-    trainings = in_parallel(spark, lambda each: train_on(warehouse, tables[each], each, settings), FEATURE_SETS)
+    trainings = in_parallel(spark, lambda each: train_on(warehouse, tables[each], each, cutoff, settings), FEATURE_SETS)
     quality = measure({each: training.held_out_scores() for each, training in zip(FEATURE_SETS, trainings)})
 
     holdout, now = trainings[0].holdout, utc_now()
@@ -187,3 +192,7 @@ def stored_encoding(warehouse: Warehouse) -> scaling.InputEncoding:
     return scaling.InputEncoding(
         warehouse.table(layout.INPUT_SCALES).read(), warehouse.table(layout.CATEGORY_CODES).read()
     )
+
+
+def _period_tag(cutoff: date) -> str:
+    return f"before-{cutoff:%Y-%m-%d}"

@@ -16,6 +16,9 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # The tests run much generated code once each, on few rows, so optimising it never pays.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -83,6 +83,15 @@ def test_studies_take_their_periods_from_the_options(cardsift, delivery, capsys,
     assert "no fraud between 2030-01-01 and 2031-01-01" in caplog.text
 
 
+def test_scoring_warns_of_a_model_from_another_cutoff(cardsift, warehouse, delivery, caplog):
+    assert cardsift("load", delivery) == cardsift("build-features") == 0
+    assert cardsift("train", "full_features", "--trees", 1, "--max-depth", 1) == cardsift("score") == 0
+    assert "another cutoff" not in caplog.text
+    assert warehouse.table(layout.PREDICTIONS).read().select("fraud_probability").distinct().count() <= 2
+    assert cardsift("score", "--cutoff", "2020-06-01") == 0
+    assert "another cutoff (before-2020-10-01) than 2020-06-01" in caplog.text
+
+
 def test_a_missing_table_is_reported_without_a_traceback(cardsift, caplog):
     assert cardsift("score") == 1
     assert "Nothing is stored at" in caplog.text

@@ -12,7 +12,7 @@ from cardsift.operators.measures import Count, Highest, Lowest, Moments, Total
 from cardsift.operators.segments import large_groups, plan_segments
 from cardsift.schemas import BIGINT, DOUBLE, STRING, schema_of
 from cardsift.sources.tables import from_records
-from tests.support import assert_same_rows, values
+from tests.support import after, assert_same_rows, payment, raw_table, session_settings, values
 
 SCHEMA = schema_of(card=STRING, time=BIGINT, id=BIGINT, amount=DOUBLE, weight=BIGINT)
 
@@ -160,6 +160,14 @@ def test_salted_lookup_equals_a_plain_join(spark, oversized, how):
     assert_same_rows(lookup(rows, table, ["card"], how).collect(), rows.join(table, "card", how).collect())
 
 
+def test_salting_spreads_a_hot_key_that_lies_in_one_partition(spark, oversized):
+    rows = raw_table(spark, [payment(f"t{n}", after(seconds=n)) for n in range(900)]).coalesce(1)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, rows.groupBy("cc_num").agg(F.max("amt")), ["cc_num"])
+        per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < (450,)
+
+
 def test_lookup_is_broadcast_only_within_the_limit(spark, request):
     table = spark.range(100).withColumnRenamed("id", "key")
     assert Lookup(table, ["key"]).is_small

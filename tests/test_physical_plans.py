@@ -7,11 +7,11 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from cardsift.operators.features import build_features
+from cardsift.models.feature_sets import BASELINE, FULL, LABEL
 from cardsift.operators.segments import SMALL_GROUP_SETTING
 from cardsift.queries import all_queries
-from cardsift.queries.inputs import staged_transactions
-from tests.support import session_settings
+from cardsift.queries.inputs import baseline_inputs, feature_rows
+from tests.support import assert_same_rows, session_settings, values
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -28,16 +28,28 @@ def assert_shuffled_once_for_all_windows(features: DataFrame) -> None:
 
 
 def test_feature_rows_are_shuffled_once(spark, data_dir):
-    assert_shuffled_once_for_all_windows(build_features(staged_transactions(spark, data_dir)))
+    assert_shuffled_once_for_all_windows(feature_rows(spark, data_dir))
 
 
 def test_feature_rows_are_shuffled_once_when_a_card_is_cut(spark, data_dir):
     with session_settings(spark, {SMALL_GROUP_SETTING: "1"}):
-        features = build_features(staged_transactions(spark, data_dir))
+        features = feature_rows(spark, data_dir)
     assert "_slot" in plan_of(features)
     assert_shuffled_once_for_all_windows(features)
 
 
+def test_trailing_counts_of_a_cut_card_take_one_compiled_scan(spark, data_dir, oversized):
+    plan = plan_of(all_queries()["multi_window_velocity"](spark, data_dir))
+    assert len(re.findall(r"FileScan parquet \[trans_num", plan)) == 1
+    assert "_slot" in plan and "lambdafunction" not in plan
+
+
+def test_baseline_inputs_equal_the_features_without_a_window(spark, data_dir):
+    inputs, columns = baseline_inputs(spark, data_dir), [*FULL.identifiers, *BASELINE.inputs, LABEL]
+    assert "Window" not in plan_of(inputs)
+    assert_same_rows(values(inputs, *columns), values(feature_rows(spark, data_dir), *columns))
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_of(all_queries()["class_balance_weights"](spark, data_dir), "formatted")
     assert "LessThan(trans_date_trans_time,2020-10-01T00:00)" in plan
