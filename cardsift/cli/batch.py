@@ -46,12 +46,15 @@ def init(warehouse: Warehouse) -> DataFrame:
     option("--table", "table to replace (default: %(default)s)", default=layout.RAW_TRANSACTIONS),
     option("--sample-to", "also write 100 random rows as a CSV file into this new folder", metavar="FOLDER"),
 )
-def load(warehouse: Warehouse, folder: str, table: str, sample_to: str | None) -> DataFrame:
-    """Replace the raw table by the good lines of a folder of CSV files."""
+def load(warehouse: Warehouse, folder: str, table: str, sample_to: str | None) -> None:
+    """Replace the raw table by the good lines of a folder of CSV files; fails if every file is refused."""
     loaded = loading.load_delivery(warehouse, read_lines(warehouse.spark, folder), table)
+    report = warehouse.table(layout.FILE_REPORT).read()
+    show(report.orderBy("accepted", "file_name"))
+    if report.where("accepted").isEmpty():
+        raise CheckFailedError(f"No file in {folder} has all required columns")
     if sample_to:
         loading.export_sample(loaded, sample_to)
-    return warehouse.table(layout.FILE_REPORT).read().orderBy("file_name")
 
 
 @command(WAREHOUSE, FEED)

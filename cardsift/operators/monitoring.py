@@ -136,6 +136,9 @@ def fraud_cube(staged: DataFrame) -> DataFrame:
     """Volume and fraud at every combination of month, state and category.
 
     ``rollup_level`` adds 4 where the month is left out, 2 for the state and 1 for the category.
+
+    To count distinct cards, ``cube`` would shuffle every row eight times. Here each card's totals,
+    no more than the cube has cells, meet in one task, and are multiplied by eight only there.
     """
     fraud, amount = F.col("is_fraud") == 1, F.col("transaction_amount")
     dimensions = {
@@ -143,20 +146,35 @@ def fraud_cube(staged: DataFrame) -> DataFrame:
         "state": F.col("transaction_state"),
         "category": F.col("merchant_category"),
     }
-    figures = {
-        "transaction_count": F.count("*"),
-        "customer_count": F.count_distinct("customer_id"),
-        "fraud_count": F.count_if(fraud),
-        "total_amount": sum_or_zero(amount),
-        "fraud_amount": sum_or_zero(F.when(fraud, amount)),
-        "fraud_rate": F.try_divide(F.count_if(fraud), F.count_if(is_binary("is_fraud"))),
-    }
-    return (
+    card_cells = (
         with_known(staged, _TIME)
         .withColumns(dimensions)
-        .cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rollup_level"), *(value.alias(name) for name, value in figures.items()))
-        .select("rollup_level", *dimensions, *figures)
+        .groupBy("customer_id", *dimensions)
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_binary("is_fraud")).alias("labelled"),
+            F.count_if(fraud).alias("frauds"),
+            F.sum(amount).alias("amount"),
+            F.sum(F.when(fraud, amount)).alias("fraud_amount"),
+        )
+    )
+    kept = {
+        name: F.when(F.col("rollup_level").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in zip(dimensions, (4, 2, 1))
+    }
+    return (
+        card_cells.repartition("customer_id")
+        .withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
+        .withColumns(kept)
+        .groupBy("rollup_level", *dimensions)
+        .agg(
+            F.sum("rows").alias("transaction_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("frauds").alias("fraud_count"),
+            sum_or_zero("amount").alias("total_amount"),
+            sum_or_zero("fraud_amount").alias("fraud_amount"),
+            F.try_divide(F.sum("frauds"), F.sum("labelled")).alias("fraud_rate"),
+        )
     )
 
 

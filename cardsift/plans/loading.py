@@ -28,7 +28,10 @@ CSV_OPTIONS = {
 
 
 def load_delivery(warehouse: Warehouse, lines: DataFrame, target: str = layout.RAW_TRANSACTIONS) -> DataFrame:
-    """Replace the raw table by the good lines of a delivery; store the bad lines and a report per file."""
+    """Replace the raw table by the good lines of a delivery; store the bad lines and a report per file.
+
+    If no file at all is accepted, the delivery is the wrong one, and the table keeps its rows.
+    """
     table = warehouse.table(target)
     table.create_if_absent(schemas.RAW_TRANSACTIONS)
 
@@ -37,6 +40,9 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, target: str = layout.R
     report = warehouse.table(layout.FILE_REPORT).replace(delivery.file_report())
     for refused in report.where("NOT accepted").orderBy("file_name").head(REFUSALS_TO_LOG):
         logger.warning("Refused %s: it lacks the columns %s", refused.file_name, refused.missing_columns)
+    if report.where("accepted").isEmpty():
+        logger.warning("No file was accepted, so %s stays as it was", target)
+        return table.read()
 
     loaded = table.replace(delivery.rows())
     summary = load_summary(loaded).first()

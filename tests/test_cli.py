@@ -92,6 +92,16 @@ def test_scoring_warns_of_a_model_from_another_cutoff(cardsift, warehouse, deliv
     assert "another cutoff (before-2020-10-01) than 2020-06-01" in caplog.text
 
 
+def test_a_wrong_delivery_leaves_the_raw_table_alone(cardsift, warehouse, delivery, tmp_path):
+    wrong = tmp_path / "wrong"
+    wrong.mkdir()
+    assert cardsift("load", delivery) == 0
+    assert cardsift("load", wrong) == 1
+    (wrong / "stock.csv").write_text("item,count\nbolt,3")
+    assert cardsift("load", wrong) == 1
+    assert warehouse.table(layout.RAW_TRANSACTIONS).read().count() == 601
+
+
 def test_a_missing_table_is_reported_without_a_traceback(cardsift, caplog):
     assert cardsift("score") == 1
     assert "Nothing is stored at" in caplog.text

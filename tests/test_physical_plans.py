@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cardsift.models.feature_sets import BASELINE, FULL, LABEL
+from cardsift.operators.monitoring import fraud_cube
 from cardsift.operators.segments import SMALL_GROUP_SETTING
 from cardsift.queries import all_queries
-from cardsift.queries.inputs import baseline_inputs, feature_rows
+from cardsift.queries.inputs import baseline_inputs, feature_rows, staged_transactions
 from tests.support import assert_same_rows, session_settings, values
 
 
@@ -50,6 +51,12 @@ def test_baseline_inputs_equal_the_features_without_a_window(spark, data_dir):
     assert_same_rows(values(inputs, *columns), values(feature_rows(spark, data_dir), *columns))
 
 
+def test_the_cube_shuffles_no_cards_once_it_has_multiplied_them(spark, data_dir):
+    above, _, _ = plan_of(fraud_cube(staged_transactions(spark, data_dir))).partition("Generate")
+    (exchange,) = re.findall(r"Exchange .*", above)
+    assert "customer_id" not in exchange
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_of(all_queries()["class_balance_weights"](spark, data_dir), "formatted")
     assert "LessThan(trans_date_trans_time,2020-10-01T00:00)" in plan
