@@ -94,7 +94,7 @@ def cheapest_thresholds(scored: DataFrame, review_costs: Sequence[float] = REVIE
     cents, so that the order of summing cannot move the choice. A negative ``net_saving`` says that
     reviewing doesn't pay at all.
     """
-    cents = F.col("actual_fraud") * F.round(F.col("transaction_amount") * 100).cast("long")
+    cents = F.col("actual_fraud") * F.round(F.col("transaction_amount") * 100)
     totals = {"flagged_rows": F.count("*"), "caught_frauds": F.sum("actual_fraud"), "cents": F.sum(cents)}
     levels = materialize(
         labelled_scores(scored)

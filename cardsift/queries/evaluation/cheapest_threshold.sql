@@ -1,6 +1,6 @@
 WITH levels AS (
     SELECT fraud_probability AS threshold, count(*) AS n, sum(actual_fraud) AS frauds,
-           sum(actual_fraud * round(transaction_amount * 100)::BIGINT) AS cents
+           sum(actual_fraud * round(transaction_amount * 100)) AS cents
     FROM scored_transactions
     WHERE actual_fraud IN (0, 1) AND fraud_probability IS NOT NULL AND transaction_amount > 0
     GROUP BY threshold

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cardsift.sources.tables import spread
 
-_ANSWERS = "array<struct<class: string, prediction: string, probability: variant>>"
+_ANSWERS = "array<struct<class: string, prediction: string, probability: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*+\z"
+_QUOTE_BEFORE_BRACKET = r'"(?=[\[{]|\\u00[57][bB])'
 
 
 def parse_responses(responses: DataFrame, column: str = "prediction_result") -> DataFrame:
@@ -21,15 +22,13 @@ def parse_responses(responses: DataFrame, column: str = "prediction_result") ->
     # The parser ignores whatever follows the first value. So the answer is read as the first of two
     # array elements: reaching the second, which no answer can forge, shows that it is one complete object.
     seal = F.xxhash64(column).cast("string")
-    pair = F.from_json(F.concat(F.lit("["), column, F.lit(',{"class":"'), seal, F.lit('"}]')), _ANSWERS, _STRICT_JSON)
+    # Members are read as text, in which a string could pass for an array or object; a leading space prevents that.
+    text = F.regexp_replace(column, _QUOTE_BEFORE_BRACKET, '" ')
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"class":"'), seal, F.lit('"}]')), _ANSWERS, _STRICT_JSON)
     answer = F.when(F.get("_pair", 1)["class"] == seal, F.get("_pair", 0))
-
-    def member(path: str) -> Column:
-        return F.try_variant_get("_answer.probability", path, "string")
-
     numbers = {
         "_class": _number(F.coalesce("_answer.class", "_answer.prediction")),
-        "_probability": _number(F.coalesce(member("$['1']"), member("$[1]"))),
+        "_probability": _number(_of_fraud(F.col("_answer.probability"))),
     }
     verdict = {
         "predicted_fraud": F.when(F.col("_class").isin(0.0, 1.0), F.col("_class").cast("int")),
@@ -46,5 +45,12 @@ def parse_responses(responses: DataFrame, column: str = "prediction_result") ->
     )
 
 
+def _of_fraud(probabilities: Column) -> Column:
+    """From JSON text: the member "1" of an object or the second element of an array."""
+    member = F.from_json(probabilities, "`1` string")["1"]
+    element = F.get(F.from_json(probabilities, "array<string>"), 1)
+    return F.when(probabilities.startswith("{"), member).when(probabilities.startswith("["), element)
+
+
 def _number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
