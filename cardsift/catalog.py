@@ -34,7 +34,7 @@ def stored_tables(warehouse: Warehouse) -> dict[str, Table | Log | KeyedTable]:
     names = [
         f"{layer}/{folder}"
         for layer in layout.LAYERS
-        for folder in files.subfolders(warehouse.spark, warehouse.path(layer))
+        for folder in files.list_names(warehouse.spark, warehouse.path(layer))
     ]
     return {name: _open(warehouse, name) for name in names if warehouse.location(name).exists()}
 

@@ -5,11 +5,10 @@ limit it is broadcast. Beyond it both sides are shuffled, and keys that hold too
 task are salted.
 """
 
-import re
 from collections.abc import Sequence
-from itertools import accumulate, chain
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.segments import group_hash, large_groups
@@ -25,7 +24,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = materialize(table)
-        self.is_small = _fits_broadcast(self.table)
+        self.is_small = files.fits_within(self.table, "spark.sql.autoBroadcastJoinThreshold")
 
     def join(self, rows: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``semi`` or ``anti``. Null keys match nothing.
@@ -61,16 +60,3 @@ def _scatter(rows: DataFrame) -> Column:
     """
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     return F.xxhash64(F.spark_partition_id(), *times[:1])
-
-
-def _fits_broadcast(stored: DataFrame) -> bool:
-    spark = stored.sparkSession
-    limit = _broadcast_limit(spark)
-    sizes = (files.file_size(spark, uri) for uri in stored.inputFiles())
-    return all(total <= limit for total in accumulate(sizes))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -1,13 +1,10 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import re
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import DataFrame, SparkSession
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -16,24 +13,23 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file named by a percent-encoded URI, as ``DataFrame.inputFiles`` lists them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
-
-
-def subfolders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders directly under ``parent``, which need not exist."""
-    file_system, location = _locate(spark, parent)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder, which need not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # A call into the JVM for each entry would be slow, so all come as one text: "{hdfs:/a/x,hdfs:/a/y}".
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(re.findall(r"/([^/]+)(?:,[\w+.-]+:(?=/)|}\Z)", text))
 
 
-def folders_with(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The sorted names of the folders directly under ``parent`` that contain ``file_name``."""
-    literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
-    file_system, pattern = _locate(spark, f"{literal_parent}/*/{file_name}")
-    return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
+def fits_within(stored: DataFrame, size_setting: str, times: int = 1) -> bool:
+    """Whether the files of a stored table are together at most ``times`` the size in a session setting."""
+    spark = stored.sparkSession
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(size_setting).strip().lower()).groups()
+    limit = times * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return all(total <= limit for total in accumulate(_file_size(spark, uri) for uri in stored.inputFiles()))
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:
@@ -50,3 +46,13 @@ def release_transient_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if file_system.cancelDeleteOnExit(location):
         file_system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _file_size(spark: SparkSession, uri: str) -> int:
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()

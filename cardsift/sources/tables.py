@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsift import schemas
+from cardsift.sources import files
 
 INPUT_TABLES = {
     "card_transactions": schemas.RAW_TRANSACTIONS,
@@ -39,10 +40,11 @@ def from_records(spark: SparkSession, records: Iterable[Mapping], schema: Struct
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Before costly parsing: share out an input that is read in a single wave of tasks.
+    """Before costly parsing: share out files that are read in a single wave of tasks.
 
     A compressed file or a Parquet row group can't be split, so most of those tasks may be idle.
     Larger inputs keep every core busy as they are, and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    is_one_wave = rows.inputFiles() and files.fits_within(rows, "spark.sql.files.maxPartitionBytes", times=cores)
+    return rows.repartition(cores) if is_one_wave else rows

@@ -1,8 +1,8 @@
 """Stored results: plain Parquet folders under one root, written so that a stop does no harm.
 
 Each write goes to a new folder, ``<root>/<name>/<sequence>.<tag>.<nonce>``, and counts once a marker
-file is in it. Readers ignore folders without the marker, so they see the old contents until the new
-are complete, and a job may replace the very table that it reads. The tag names the run or batch
+file lies beside it. Readers ignore folders without a marker, so they see the old contents until the
+new are complete, and a job may replace the very table that it reads. The tag names the run or batch
 that wrote, which lets a restarted job skip what it already did. Nothing is ever overwritten or
 deleted. One job at a time may write a given name.
 """
@@ -20,7 +20,7 @@ from cardsift.errors import NotStoredError
 from cardsift.sources import files, scratch
 from cardsift.sources.tables import from_records
 
-_MARKER = "_COMMITTED"
+_MARKER = ".committed"
 _UNTAGGED = "any"
 
 
@@ -38,8 +38,10 @@ class Location:
     path: str
 
     def commits(self) -> list[Commit]:
+        names = files.list_names(self.spark, self.path)
+        marked = {name.removesuffix(_MARKER) for name in names if name.endswith(_MARKER)}
         found = []
-        for name in files.folders_with(self.spark, self.path, _MARKER):
+        for name in sorted(marked.intersection(names)):
             sequence, tag, _ = name.split(".")
             found.append(Commit(int(sequence), tag, f"{self.path}/{name}"))
         return found
@@ -67,7 +69,7 @@ class Location:
         sequence = self.next_sequence()
         folder = f"{self.path}/{sequence:010d}.{tag}.{uuid.uuid4().hex[:8]}"
         write(folder)
-        files.touch(self.spark, f"{folder}/{_MARKER}")
+        files.touch(self.spark, folder + _MARKER)
         return Commit(sequence, tag, folder)
 
 

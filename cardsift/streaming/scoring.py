@@ -1,4 +1,4 @@
-"""Jobs that judge the live feed by what the batch runs have learned."""
+"""Jobs that assess the live feed by what the batch runs have learned."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter

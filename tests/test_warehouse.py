@@ -80,7 +80,20 @@ def test_only_folders_of_this_run_are_ever_removed(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_a_listing_keeps_odd_names_whole(spark, tmp_path):
+    folder, names = tmp_path / "north, {south}", ["a b", "c,d", "e}"]
+    assert files.list_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert files.list_names(spark, str(folder)) == []
+    for name in names:
+        (folder / name).touch()
+    assert files.list_names(spark, str(folder)) == names
+
+
 def test_root_may_hold_pattern_characters(spark, tmp_path: Path):
     table = Warehouse(spark, str(tmp_path / "fraud team 100%")).table("numbers")
     table.replace(spark.range(2))
     assert table.read().count() == 2
+    assert files.fits_within(table.read(), "spark.sql.files.maxPartitionBytes")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10b"}):
+        assert not files.fits_within(table.read(), "spark.sql.autoBroadcastJoinThreshold")
