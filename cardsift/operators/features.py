@@ -91,7 +91,7 @@ def refresh_features(features: DataFrame, changes: DataFrame) -> DataFrame:
 
     # Rows without a card are one group in the windows, so here they must match each other.
     card = {"_card": F.struct("customer_id")}
-    cards = Lookup(touched.withColumns(card).select("_card").distinct(), ["_card"])
+    cards = Lookup.of_keys(touched.withColumns(card), ["_card"])
     all_cards = features.withColumns(card)
     unaffected = cards.join(kept.withColumns(card), "anti", keys_like=all_cards).drop("_card")
     affected = cards.join(kept.withColumns(card), "semi", keys_like=all_cards)
@@ -101,7 +101,7 @@ def refresh_features(features: DataFrame, changes: DataFrame) -> DataFrame:
     current = unaffected.unionByName(_card_features(materialize(to_rebuild)))
 
     labels = kept.select(COPIED_COLUMNS).unionByName(changed.table)
-    at_touched = lookup(labels, touched.select("merchant_name").distinct(), ["merchant_name"], "semi", features)
+    at_touched = Lookup.of_keys(touched, ["merchant_name"]).join(labels, "semi", keys_like=features)
     # Inside a struct, a rate that has become null differs from no new rate.
     new_rates = merchant_rates(at_touched).select("merchant_name", F.struct("merchant_fraud_rate").alias("_new"))
     rate = F.coalesce("_new", F.struct("merchant_fraud_rate"))["merchant_fraud_rate"]

@@ -15,16 +15,22 @@ from cardsift.operators.segments import group_hash, large_groups
 from cardsift.sources import files
 from cardsift.sources.scratch import materialize
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 _SALT = "_salt"
 
 
 class Lookup:
     """A table with one row per key, stored once to be joined any number of times."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], *, known_small: bool = False):
         self.keys = list(keys)
-        self.table = materialize(table)
-        self.is_small = files.fits_within(self.table, "spark.sql.autoBroadcastJoinThreshold")
+        self.table = table if known_small else materialize(table)
+        self.is_small = known_small or files.fits_within(self.table, _BROADCAST_LIMIT)
+
+    @classmethod
+    def of_keys(cls, stored: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """The distinct keys of a stored table. If all of it is small, they need not be stored to be measured."""
+        return cls(stored.select(*keys).distinct(), keys, known_small=files.fits_within(stored, _BROADCAST_LIMIT))
 
     def join(self, rows: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``semi`` or ``anti``. Null keys match nothing.

@@ -15,24 +15,33 @@ from cardsift.sources.warehouse import Warehouse
 
 _BATCH_TIME = "_batch_time"
 
+Handler = Callable[[DataFrame, str], None]
 
-def for_each_batch(
-    warehouse: Warehouse, job: str, stream: DataFrame, handle: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
-    """Call ``handle`` with each batch's new or updated rows, and the tag to write them under."""
+
+def for_each_batch(warehouse: Warehouse, job: str, stream: DataFrame, handle: Handler) -> DataStreamWriter:
+    """Call ``handle`` with each batch of a stream that keeps no state, and the tag to write it under."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope(warehouse.spark):
+            handle(batch, f"batch-{batch_id}")
+
+    checkpoint = warehouse.path(layout.stream_state(job, "checkpoint"))
+    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
+
+
+def for_each_update(warehouse: Warehouse, job: str, aggregates: DataFrame, handle: Handler) -> DataStreamWriter:
+    """``for_each_batch`` for a stream that aggregates: ``handle`` gets the groups that the batch changed."""
+
+    def run(changes: DataFrame, tag: str) -> None:
         # Counting computes the batch, and so commits its state, exactly once: also if ``handle``
         # reads it several times, or not at all because it was written before a restart.
-        batch.persist().count()
         try:
-            with scratch.scope(warehouse.spark):
-                handle(batch, f"batch-{batch_id}")
+            changes.persist().count()
+            handle(changes, tag)
         finally:
-            batch.unpersist()
+            changes.unpersist()
 
-    checkpoint = warehouse.path(layout.stream_state(job, "checkpoint"))
-    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
+    return for_each_batch(warehouse, job, aggregates, run)
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

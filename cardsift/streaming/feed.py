@@ -17,7 +17,7 @@ from cardsift.operators.staging import card_timeline, stage, with_known
 from cardsift.schemas import TRANSACTION_COLUMNS
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.warehouse import Warehouse
-from cardsift.streaming.batches import for_each_batch, is_new_key, with_batch_time
+from cardsift.streaming.batches import for_each_batch, for_each_update, is_new_key, with_batch_time
 
 LATE_AFTER = clock.DAY
 
@@ -49,7 +49,7 @@ def ingest(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
         new_versions = messages.join(batch.selectExpr("first_delivery AS feed_id"), "feed_id", "semi")
         warehouse.log(layout.LANDED_MESSAGES).append(new_versions.withColumn("is_late", is_late()), tag)
 
-    return for_each_batch(warehouse, "ingest", feed.unionByName(firsts, allowMissingColumns=True), land)
+    return for_each_update(warehouse, "ingest", feed.unionByName(firsts, allowMissingColumns=True), land)
 
 
 def profile_table(warehouse: Warehouse) -> KeyedTable:
@@ -65,10 +65,9 @@ def maintain_profiles(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter
     messages = warehouse.log(layout.stream_state("profiles", "messages"))
 
     def update(batch: DataFrame, tag: str) -> None:
-        arrived = messages.append(batch, tag).select("transaction_id").distinct()
+        arrived = Lookup.of_keys(messages.append(batch, tag), ["transaction_id"])
         past = messages.read()
-        versions = lookup(past, arrived, ["transaction_id"], "semi")
-        cards = Lookup(versions.select("customer_id").distinct(), ["customer_id"])
+        cards = Lookup(arrived.join(past, "semi").select("customer_id").distinct(), ["customer_id"])
         their_ids = cards.join(past, "semi").select("transaction_id").distinct()
         current = last_per_key(lookup(past, their_ids, ["transaction_id"], "semi"), ["transaction_id"], ARRIVAL_ORDER)
         profiles = spending_profiles(cards.join(current, "semi", keys_like=past)).selectExpr(
@@ -102,7 +101,7 @@ def count_velocity(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
         if not output.tagged(tag):
             output.append(velocity_on_arrival(batch, output.read()), tag)
 
-    return for_each_batch(warehouse, "velocity", firsts, append)
+    return for_each_update(warehouse, "velocity", firsts, append)
 
 
 def hourly_volume_table(warehouse: Warehouse) -> KeyedTable:
@@ -123,7 +122,7 @@ def track_hourly_volume(warehouse: Warehouse, feed: DataFrame) -> DataStreamWrit
             F.count_if(~late & (F.col("is_fraud") == 1)).alias("on_time_frauds"),
         )
     )
-    return for_each_batch(warehouse, "hourly_volume", hours, hourly_volume_table(warehouse).upsert)
+    return for_each_update(warehouse, "hourly_volume", hours, hourly_volume_table(warehouse).upsert)
 
 
 def burst_table(warehouse: Warehouse) -> KeyedTable:
@@ -143,9 +142,9 @@ def detect_bursts(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
 
     def update(batch: DataFrame, tag: str) -> None:
         arrived = messages.append(batch, tag)
-        touched = lookup(messages.read(), arrived.select(keys).distinct(), keys, "semi")
+        touched = Lookup.of_keys(arrived, keys).join(messages.read(), "semi")
         periods.upsert(bursts.period_totals(touched), tag)
-        cards = Lookup(arrived.select("customer_id").distinct(), ["customer_id"])
+        cards = Lookup.of_keys(arrived, ["customer_id"])
         outdated = table.read(only=cards) if table.exists() else None
         table.upsert(bursts.find_bursts(periods.read(only=cards)), tag, replacing=outdated)
 

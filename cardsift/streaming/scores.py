@@ -8,11 +8,11 @@ from cardsift import layout
 from cardsift.functions import clock, risk
 from cardsift.functions.metrics import confusion_counts, rates
 from cardsift.operators.alerts import delivery_status
-from cardsift.operators.lookup import lookup
+from cardsift.operators.lookup import Lookup
 from cardsift.schemas import TRANSACTION_COLUMNS
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.warehouse import Warehouse
-from cardsift.streaming.batches import for_each_batch, is_new_key, with_batch_time
+from cardsift.streaming.batches import for_each_batch, for_each_update, is_new_key, with_batch_time
 
 _ALERT_KEY = ["transaction_id", "transaction_timestamp"]
 
@@ -45,7 +45,7 @@ def raise_alerts(warehouse: Warehouse, scores: DataFrame) -> DataStreamWriter:
         warehouse.outbox(layout.LIVE_ALERT_OUTBOX).append(notices, tag)
         open_alert_table(warehouse).upsert(batch.drop("is_new"), tag)
 
-    return for_each_batch(warehouse, "alerts", alerts, update)
+    return for_each_update(warehouse, "alerts", alerts, update)
 
 
 def undelivered_alert_table(warehouse: Warehouse) -> KeyedTable:
@@ -61,8 +61,8 @@ def track_deliveries(warehouse: Warehouse, scores: DataFrame, receipts: DataFram
     events = warehouse.log(layout.stream_state("deliveries", "events"))
 
     def update(batch: DataFrame, tag: str) -> None:
-        ids = events.append(batch, tag).select("transaction_id").distinct()
-        touched = lookup(events.read(), ids, ["transaction_id"], "semi")
+        ids = Lookup.of_keys(events.append(batch, tag), ["transaction_id"])
+        touched = ids.join(events.read(), "semi")
         highest = F.max("fraud_probability").alias("fraud_probability")
         alerts = touched.where("sent_at IS NULL").groupBy(_ALERT_KEY).agg(highest)
         status = delivery_status(alerts, touched.where("sent_at IS NOT NULL"))
@@ -88,4 +88,4 @@ def track_performance(warehouse: Warehouse, scores: DataFrame, window_days: int
         .withColumns({**rates("precision_score", "recall_score"), "avg_probability": F.col("mean")})
         .drop("mean")
     )
-    return for_each_batch(warehouse, "performance", windows, rolling_performance_table(warehouse).upsert)
+    return for_each_update(warehouse, "performance", windows, rolling_performance_table(warehouse).upsert)
