@@ -20,7 +20,10 @@ _SALT = "_salt"
 
 
 class Lookup:
-    """A table with one row per key, stored once to be joined any number of times."""
+    """A table with one row per key, stored once to be joined any number of times.
+
+    ``known_small`` skips storing it, for a table that is no larger than one already measured as small.
+    """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, known_small: bool = False):
         self.keys = list(keys)

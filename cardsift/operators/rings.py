@@ -57,7 +57,9 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     final = moves.pop()
     for move in reversed(moves):
         onward = final.join(move.table.selectExpr("component AS origin", "target AS component"))
-        final = Lookup(onward.selectExpr("origin AS component", "coalesce(target, component) AS target"), ["component"])
+        composed = onward.selectExpr("origin AS component", "coalesce(target, component) AS target")
+        # It has exactly the rows of ``move``, whose size is known.
+        final = Lookup(composed, ["component"], known_small=move.is_small)
     joined = labelled.join(final.table, "component", "left")
     return joined.select(*nodes.columns, F.coalesce("target", "component").alias("component"))
 

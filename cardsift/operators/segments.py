@@ -102,6 +102,8 @@ class Segments:
         marked = rows.withColumns({_GROUP: group, IS_CUT: group.isin(sorted(self.groups))})
         values = sorted({value for _, value in self.slot_cuts})
         placed = _with_slot(marked, F.when(F.col(IS_CUT), F.col(self.order[0])), values, self._lead_type)
+        if len(self.groups) == 1:
+            return placed
 
         places = 2 * len(values) + 1
         place_of = {value: 2 * index + 1 for index, value in enumerate(values)}
