@@ -44,8 +44,8 @@ class Settings:
     """
 
     algorithm: Literal["forest", "boosting"] = "forest"
-    trees: int = 15
-    max_depth: int = 9
+    trees: int = 30
+    max_depth: int = 7
     min_leaf_frauds: int = 2
     seed: int = 42
 
