@@ -8,6 +8,9 @@ from cardsift.operators.lookup import Lookup, lookup
 from cardsift.operators.staging import card_timeline
 from cardsift.sources.scratch import materialize
 
+# Under one hash, a star collapses in two steps; chains need a new hash now and then.
+_STEPS_PER_HASH = 3
+
 
 def fraud_rings(staged: DataFrame) -> DataFrame:
     """Per defrauded card: its ring, named by the lowest card in it, and the frauds of both."""
@@ -43,7 +46,7 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     moves: list[Lookup] = []
     while not (links := _simplified(links)).isEmpty():
         neighbourhoods = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (component, neighbour)")
-        chosen = F.min_by("neighbour", F.xxhash64(F.lit(len(moves)), "neighbour"))
+        chosen = F.min_by("neighbour", F.xxhash64(F.lit(len(moves) // _STEPS_PER_HASH), "neighbour"))
         move = Lookup(neighbourhoods.groupBy("component").agg(chosen.alias("target")), ["component"])
         moves.append(move)
         # Both ends are moved in turn; the second is sampled for hot nodes from the stored links.

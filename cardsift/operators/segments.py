@@ -89,7 +89,7 @@ class Segments:
         rows = self.assign_slots(rows)
         if not self.part_cuts:
             return rows
-        part = _count_below(F.struct(_GROUP, *self.order), self.part_cuts, self.key_schema)
+        part = count_below(F.struct(_GROUP, *self.order), self.part_cuts, self.key_schema)
         return rows.withColumn(PART, F.when(is_single_value_slot(), part).otherwise(0))
 
     def assign_slots(self, rows: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def _with_slot(rows: DataFrame, value: Column, cuts: Sequence[int | float], data
     return found.withColumn(SLOT, F.coalesce(slot, F.lit(0))).drop("_double", "_passed")
 
 
-def _count_below(key: Column, cuts: Sequence[tuple], schema: T.StructType) -> Column:
+def count_below(key: Column, cuts: Sequence[tuple], schema: T.StructType) -> Column:
     """Binary search: how many of the sorted ``cuts`` lie below a struct."""
     entries = _array_literal([dict(zip(schema.fieldNames(), cut)) for cut in cuts], schema)
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])

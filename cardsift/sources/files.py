@@ -1,8 +1,6 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import re
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +22,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(re.findall(r"/([^/]+)(?:,[\w+.-]+:(?=/)|}\Z)", text))
 
 
+def size_on_disk(rows: DataFrame) -> int:
+    """The bytes of the files that ``rows`` reads, from the plan's statistics; 0 if it reads none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in sources if leaf.nodeName() == "LogicalRelation")
+
+
 def fits_within(stored: DataFrame, size_setting: str, times: int = 1) -> bool:
     """Whether the files of a stored table are together at most ``times`` the size in a session setting."""
     spark = stored.sparkSession
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(size_setting).strip().lower()).groups()
-    limit = times * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return all(total <= limit for total in accumulate(_file_size(spark, uri) for uri in stored.inputFiles()))
+    return size_on_disk(stored) <= times * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:
@@ -51,8 +55,3 @@ def release_transient_folder(spark: SparkSession, path: str) -> None:
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _file_size(spark: SparkSession, uri: str) -> int:
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()

@@ -46,5 +46,5 @@ def spread(rows: DataFrame) -> DataFrame:
     Larger inputs keep every core busy as they are, and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_one_wave = rows.inputFiles() and files.fits_within(rows, "spark.sql.files.maxPartitionBytes", times=cores)
+    is_one_wave = files.size_on_disk(rows) and files.fits_within(rows, "spark.sql.files.maxPartitionBytes", times=cores)
     return rows.repartition(cores) if is_one_wave else rows
