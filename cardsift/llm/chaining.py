@@ -1,9 +1,11 @@
 """From the seeds that two documents share to aligned passages. Positions count words."""
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 # An alignment gives up after this many edits that don't pay off.
 _PATIENCE = 8
 
@@ -32,16 +34,14 @@ class Alignment(NamedTuple):
     edits: int
 
 
-def merge_matches(matches: Iterable[Match]) -> list[Match]:
-    """Join the matches that touch on one diagonal."""
-    merged: list[Match] = []
-    for match in sorted(matches, key=lambda match: (match.source_at - match.at, match.at)):
-        last = merged[-1] if merged else None
-        if last and last.source_at - last.at == match.source_at - match.at and match.at <= last.end:
-            merged[-1] = Match(last.at, last.source_at, max(last.end, match.end) - last.at)
-        else:
-            merged.append(match)
-    return sorted(merged)
+def merge_matches(at: np.ndarray, source_at: np.ndarray, lengths: np.ndarray) -> list[Match]:
+    """Sorted matches, with those that touch on one diagonal joined. The diagonals are laid end to end for that."""
+    starts = ((source_at - at) << 32) + at
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate((starts + lengths)[order])
+    opens = np.concatenate([[True], starts[1:] > ends[:-1], [True]])
+    spans = zip(starts[opens[:-1]].tolist(), ends[opens[1:]].tolist())
+    return sorted(Match(start % 2**32, start % 2**32 + (start >> 32), end - start) for start, end in spans)
 
 
 def best_chains(matches: Sequence[Match], gap_cost: float) -> list[list[Match]]:
@@ -103,8 +103,8 @@ def align_chain(
 ) -> Iterator[Alignment]:
     """Align the gaps of a chain and extend its ends, by ``reach`` words at most.
 
-    An edit replaces, inserts or deletes a word. Where a gap would take the edits beyond
-    ``max_edit_share`` of the words, the passage ends and another starts.
+    An edit replaces, inserts or deletes a word. Where a gap is mostly other text, or would take the edits
+    beyond ``max_edit_share`` of the words, the passage ends and another starts.
     """
 
     def ahead(at: int, source_at: int) -> tuple[Sequence[int], Sequence[int]]:
@@ -128,7 +128,8 @@ def align_chain(
         if core:
             overlap = max(core.end - match.at, core.source_end - match.source_at, 0)
             gap = words[core.end : match.at + overlap], source[core.source_end : match.source_at + overlap]
-            allowed = min(int(max_edit_share * (own.end - core.start)) - core.edits, reach)
+            in_all, in_gap = (int(max_edit_share * size) for size in (own.end - core.start, len(gap[0])))
+            allowed = min(in_all - core.edits, in_gap + _PATIENCE, reach)
             if (edits := _edit_distance(*gap, allowed)) is None:
                 yield extended(core)
             else:
@@ -146,6 +147,11 @@ def _edit_distance(words: Sequence[int], source: Sequence[int], at_most: int) ->
 
 def _extend(words: Sequence[int], source: Sequence[int], max_edit_share: float) -> tuple[int, int, int]:
     """The words, source words and edits of the common beginning whose words outweigh its edits the most."""
+    exact, run = _common_prefix(words, source, 0, 0), max(int(1 / max(max_edit_share, 0.1)) - 1, 1)
+    # An edit pays only with a run of equal words after it, and mostly there is none.
+    runs, source_runs = (zip(*(side[exact + shift :] for shift in range(run))) for side in (words, source))
+    if set(runs).isdisjoint(source_runs):
+        return exact, exact, 0
     best, best_score = (0, 0, 0), 0.0
     for edits, front in enumerate(_wavefronts(words, source)):
         diagonal = max(front, key=front.get)

@@ -6,7 +6,8 @@ The matches of a pair are chained and the chains aligned, as ``chaining`` descri
 
 A seed may first occur in a text that shares little else. So an occurrence is also joined to the first one
 that goes on with the same ``min_words`` words. An exact repeat of ``min_words + window - 1`` words is thus
-always found; a shorter or edited one if its source is the first to hold two of its seeds.
+always found; a shorter or edited one if its source is the first to hold two of its seeds. Where one word
+is merely said over and over, the ends of a repeat may be missed by half of ``min_words``.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,10 @@ from cardsift.llm.chaining import Alignment, Match, align_chain, best_chains, me
 from cardsift.llm.corpus import stored_result, texts_by_id, with_new_texts
 from cardsift.sources.scratch import materialize
 
-_SEEDS = pa.schema({"seed": pa.int64(), "context": pa.int32(), "doc_id": pa.int64(), "at": pa.int32()})
+# ``context`` hashes the ``min_words`` words from a seed on; ``leads`` marks its first occurrence in a text.
+_SEEDS = pa.schema(
+    {"seed": pa.int64(), "context": pa.int32(), "doc_id": pa.int64(), "at": pa.int32(), "leads": pa.bool_()}
+)
 _CHAINS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -74,14 +78,22 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     texts = texts_by_id(docs)
     seeds = materialize(texts.mapInArrow(partial(_seed_batches, rules=rules), from_arrow_schema(_SEEDS)))
-    spans = seeds.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
-    shared = materialize(seeds.join(materialize(spans.where("is_shared")), "seed", "semi"))
-
-    matches = _with_first(shared, ["seed"], rules.seed_words).union(
-        _with_first(shared.where(F.col("context").isNotNull()), ["seed", "context"], rules.min_words)
+    linked = materialize(_with_first(seeds, ["seed"], F.when(F.col("leads"), F.col("doc_id"))))
+    strays = linked.where("NOT context <=> source_context AND context IS NOT NULL").select(seeds.columns)
+    linked = linked.unionByName(_with_first(strays, ["seed", "context"], F.struct("doc_id", "at")))
+
+    # A match is one number: its place in either text, and whether it goes on for ``min_words``.
+    is_long = F.coalesce(F.col("context") == F.col("source_context"), F.lit(False))
+    match = F.col("at").cast("long") * 2**32 + F.col("source_at").cast("long") * 2 + is_long.cast("long")
+    pair = ["doc_id", "source_doc_id"]
+    pairs = materialize(
+        linked.where("source_doc_id < doc_id")
+        .select(*pair, match.alias("match"))
+        .repartition(*pair)
+        .groupBy(pair)
+        .agg(F.collect_list("match").alias("matches"))
+        .where("size(matches) > 1 OR matches[0] % 2 = 1")
     )
-    pairs = matches.groupBy("doc_id", "source_doc_id").agg(F.collect_list("match").alias("matches"))
-    pairs = materialize(pairs.where(F.size("matches") > 1))
 
     sources = texts.withColumnRenamed("doc_id", "source_doc_id")
     chain = partial(_chain_batches, rules=rules)
@@ -103,15 +115,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return with_new_texts(docs, cuts, without)
 
 
-def _with_first(seeds: DataFrame, keys: list[str], length: int) -> DataFrame:
-    """Match each occurrence with the first that agrees in ``keys``, if that lies in an earlier document."""
-    firsts = seeds.groupBy(keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    match = F.array("at", "first.at", F.lit(length)).alias("match")
-    return (
-        seeds.join(materialize(firsts.where("first.doc_id < last")), keys)
-        .where("first.doc_id < doc_id")
-        .select("doc_id", F.col("first.doc_id").alias("source_doc_id"), match)
+def _with_first(seeds: DataFrame, keys: list[str], order: Column) -> DataFrame:
+    """The occurrences that agree in ``keys`` with one of another document, each with the first as its source."""
+    firsts = seeds.groupBy(keys).agg(
+        F.min("doc_id").alias("source_doc_id"),
+        F.max("doc_id").alias("last"),
+        *(F.min_by(name, order).alias(f"source_{name}") for name in ("at", "context")),
     )
+    return seeds.join(materialize(firsts.where("source_doc_id < last").drop("last")).hint("shuffle_hash"), keys)
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
@@ -121,11 +132,14 @@ def _seed_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Ite
             at, seeds = _minimizers(words, rules)
             context = arrays.ngram_hashes(words, rules.min_words, at).astype(np.int32)
             row = arrays.row_numbers(words.offsets)[at]
+            leads = np.zeros(len(at), bool)
+            leads[np.unique(seeds ^ arrays.mix(row), return_index=True)[1]] = True
             columns = [
                 seeds.view(np.int64),
                 pa.array(context, mask=words.offsets[row + 1] - at < rules.min_words),
                 batch["doc_id"][rows].take(row),
                 at - words.offsets[row],
+                leads,
             ]
             yield pa.record_batch(columns, _SEEDS)
 
@@ -141,6 +155,12 @@ def _minimizers(words: arrays.Words, rules: PassageRules) -> tuple[np.ndarray, n
     lowest = over_windows(np.concatenate([hashes, padding]), np.minimum)
     lowest[arrays.words_left(words) < rules.seed_words + rules.window - 1] = 0
     at = np.flatnonzero(over_windows(np.concatenate([padding, lowest]), np.maximum) == hashes)
+
+    # In a run of one word every place ties. Its first stays, and a few that are counted from its end.
+    goes_on = (np.diff(at, append=-1) == 1) & (hashes[at] == hashes[np.minimum(at + 1, n_words - 1)])
+    run_ends = at[~goes_on]
+    to_end = run_ends[np.searchsorted(run_ends, at)] - at
+    at = at[~np.roll(goes_on, 1) | (to_end % max(rules.min_words // 2, 1) == 0)]
     return at, hashes[at]
 
 
@@ -153,8 +173,10 @@ def _chain_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> It
             pairs = (batch[name][rows].to_pylist() for name in ("doc_id", "source_doc_id"))
             for *pair, listed, code in zip(*pairs, batch["matches"][rows], sources.indices.to_pylist()):
                 source = words.hashes[words.offsets[code] : words.offsets[code + 1]]
-                matches = map(Match._make, listed.values.flatten().to_numpy().reshape(-1, 3).tolist())
-                for chain in best_chains(merge_matches(matches), rules.gap_cost):
+                packed = listed.values.to_numpy()
+                lengths = np.where(packed & 1, rules.min_words, rules.seed_words)
+                matches = merge_matches(packed >> 32, packed % 2**32 >> 1, lengths)
+                for chain in best_chains(matches, rules.gap_cost):
                     start = max(chain[0].source_at - rules.reach, 0)
                     stretch = source[start : chain[-1].source_end + rules.reach]
                     chains.append((*pair, chain, start, stretch.astype(np.uint32).tobytes()))
