@@ -19,6 +19,8 @@ from cardsift.llm import arrays
 
 # A token's level is the rounded-up log2 of the number of sets that hold it. Classes 2 and 3 start at these.
 CLASS_LEVELS = (5, 9)
+# Below this similarity a prefix is most of its set, and has no room to be extended.
+_MIN_PERCENT_FOR_COMBINATIONS = 50
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,13 @@ def signatures(
 
 
 def _cell_bits(size: int, similarity: Similarity) -> int:
-    """Log2 of the cells per class; -1 for sets too small for combinations.
+    """Log2 of the cells per class; -1 where all tokens stand alone, as in very small sets.
 
     Cells grow in number with the prefix, so each holds a few tokens however long a text is. They stay
     few enough that the extended prefix fits into the set.
     """
+    if similarity.percent < _MIN_PERCENT_FOR_COMBINATIONS:
+        return -1
     overlap = similarity.least_overlap(size)
     spare_per_cell = math.comb(len(CLASS_LEVELS) + 1, 2)
     return min((size * (100 - similarity.percent) // 100 + 1) // 2, (overlap - 1) // spare_per_cell).bit_length() - 1
