@@ -7,6 +7,8 @@ original of that run, and all others are copies.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +80,7 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
     """Each line that isn't blank: its ``position`` among those, ``line_number``, ``chars`` and a 128-bit hash."""
     numbered = F.transform(
         F.split("text", "\n"),
-        lambda line, number: F.struct(F.btrim(line, F.lit(_WHITE_SPACE)).alias("text"), number.alias("number")),
+        lambda line, number: F.struct(_trimmed(line).alias("text"), number.alias("number")),
     )
     filled = F.filter(numbered, lambda line: line["text"] != "")
     return texts.select("doc_id", F.posexplode(filled).alias("position", "line")).select(
@@ -91,6 +93,12 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _trimmed(line: Column) -> Column:
+    """Trimming decodes the whole line, so it is left to the few lines that need it."""
+    is_padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in _WHITE_SPACE))
+    return F.when(is_padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
+
+
 def _copied_lengths(array: SuffixArray, deepest: int) -> DataFrame:
     """Per suffix: the lines that it shares with any other, ``repeat``, and with an earlier one, ``copied``.
 

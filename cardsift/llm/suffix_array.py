@@ -9,13 +9,15 @@ have gaps. A sequence leaves as soon as a level covers it whole.
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.operators.history import with_previous
 from cardsift.sources.scratch import materialize
 
 _PAST_THE_END = -1
+# Common prefixes are refined by this many bits per pair of joins.
+_BITS_PER_STEP = 3
 
 
 class SuffixArray(NamedTuple):
@@ -48,7 +50,10 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
 
 
 def _rank_levels(symbols: DataFrame) -> list[DataFrame]:
-    """Level k holds the suffixes of the sequences whose ``span`` exceeds 2^(k-1), with their ``ranks`` so far."""
+    """Level k holds the suffixes of the sequences whose ``span`` exceeds 2^(k-1), with their ``ranks`` so far.
+
+    ``ahead`` starts with a suffix's rank and goes on with those 2^k, 2 * 2^k, ... symbols further.
+    """
     in_document = Window.partitionBy("doc_id").orderBy("position")
     sequence = Window.partitionBy("doc_id", "sequence")
     level = symbols.withColumn("sequence", F.col("position") - F.row_number().over(in_document)).select(
@@ -60,20 +65,22 @@ def _rank_levels(symbols: DataFrame) -> list[DataFrame]:
         F.array("symbol").alias("ranks"),
     )
 
+    def rank_after(symbols: int) -> Column:
+        return F.when(F.col("length") > symbols, F.lead("rank", symbols).over(in_document)).otherwise(_PAST_THE_END)
+
     levels: list[DataFrame] = []
     longest = None
     while True:
-        width = 2 ** len(levels)
-        goes_on = F.col("length") > width
-        further = F.when(goes_on, F.lead("rank", width).over(in_document)).otherwise(_PAST_THE_END)
-        levels.append(materialize(level.withColumn("further", further)))
+        width, steps = 2 ** len(levels), 2 if len(levels) % _BITS_PER_STEP else 2**_BITS_PER_STEP - 1
+        ahead = F.array("rank", *(rank_after(step * width) for step in range(1, steps)))
+        levels.append(materialize(level.withColumn("ahead", ahead)))
         longest = longest or levels[0].agg(F.max("span")).first()[0] or 1
         if longest <= width:
             return levels
-        unfinished = levels[-1].where(F.col("span") > width)
+        unfinished = levels[-1].where(F.col("span") > width).withColumn("further", F.col("ahead")[1])
         pairs = unfinished.select("rank", "further").distinct().orderBy("rank", "further")
         numbered = materialize(pairs.withColumn("doubled", F.monotonically_increasing_id()))
-        ranks = F.when(goes_on, F.array_append("ranks", F.col("doubled"))).otherwise(F.col("ranks"))
+        ranks = F.when(F.col("length") > width, F.array_append("ranks", F.col("doubled"))).otherwise(F.col("ranks"))
         level = unfinished.join(numbered, ["rank", "further"]).select(
             "doc_id", "position", "span", "length", F.col("doubled").alias("rank"), ranks.alias("ranks")
         )
@@ -98,13 +105,14 @@ def _with_common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFr
     is_open = (F.col("lcp") > 1) & (F.col("lcp") < F.col("limit"))
     highest = paired.where(is_open).agg(F.max("lcp")).first()[0] or 1
     refined = paired.where(is_open).select("order", "first", "previous", "lcp", "limit")
-    for k in reversed(range(highest.bit_length() - 1)):
+    for k in reversed(range(0, highest.bit_length() - 1, _BITS_PER_STEP)):
         for place in ("first", "previous"):
-            ranks = levels[k].select("doc_id", "position", F.col("rank").alias(f"rank_after_{place}"))
+            ranks = levels[k].select("doc_id", "position", F.col("ahead").alias(f"after_{place}"))
             after = {"doc_id": F.col(f"{place}.doc_id"), "position": F.col(f"{place}.position") + F.col("lcp")}
             refined = refined.withColumns(after).join(ranks, list(after), "left")
-        agrees = (F.col("lcp") + 2**k <= F.col("limit")) & (F.col("rank_after_first") == F.col("rank_after_previous"))
-        lcp = F.col("lcp") + F.when(agrees, 2**k).otherwise(0)
+        equal = F.zip_with("after_first", "after_previous", lambda one, other: one == other)
+        steps = F.when(F.col("lcp") < F.col("limit"), F.array_position(F.array_append(equal, False), False) - 1)
+        lcp = F.col("lcp") + 2**k * steps.otherwise(0).cast("int")
         refined = refined.select("order", "first", "previous", lcp.alias("lcp"), "limit")
     exact = refined.select("order", F.col("lcp").alias("exact"))
     return paired.join(exact, "order", "left").withColumn("lcp", F.coalesce("exact", "lcp")).drop("exact", "limit")
