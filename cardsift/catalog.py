@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardsift import layout, schemas
 from cardsift.sources import files
+from cardsift.sources.feature_table import FeatureTable
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.tables import from_records
 from cardsift.sources.warehouse import Log, Table, Warehouse
@@ -29,7 +30,7 @@ def initialize(warehouse: Warehouse) -> None:
         warehouse.log(name, schema).create_if_absent()
 
 
-def stored_tables(warehouse: Warehouse) -> dict[str, Table | Log | KeyedTable]:
+def stored_tables(warehouse: Warehouse) -> dict[str, Table | Log | KeyedTable | FeatureTable]:
     """Every table, log and outbox that has been written to."""
     names = [
         f"{layer}/{folder}"
@@ -65,7 +66,9 @@ def superseded_folders(warehouse: Warehouse) -> list[str]:
     return [folder for table in replaceable for folder in table.superseded()]
 
 
-def _open(warehouse: Warehouse, name: str) -> Table | Log | KeyedTable:
+def _open(warehouse: Warehouse, name: str) -> Table | Log | KeyedTable | FeatureTable:
+    if name == layout.FEATURES:
+        return FeatureTable(warehouse)
     if name in layout.KEYS:
         return KeyedTable.named(warehouse, name)
     if name in layout.OUTBOXES:

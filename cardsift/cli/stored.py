@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardsift import layout, schemas
 from cardsift.operators.staging import stage
+from cardsift.sources.feature_table import FeatureTable
 from cardsift.sources.warehouse import Warehouse
 
 
@@ -16,7 +17,7 @@ def staged(warehouse: Warehouse) -> DataFrame:
 
 
 def features(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(layout.FEATURES).read()
+    return FeatureTable(warehouse).read(with_month=True)
 
 
 def predictions(warehouse: Warehouse) -> DataFrame:

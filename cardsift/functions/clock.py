@@ -15,6 +15,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The day that ``day_number`` counts from, and the number of an unknown day or month.
+FIRST_DAY = date(1970, 1, 1)
+UNDATED = -(10**9)
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -51,6 +55,15 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def day_number(time: str) -> Column:
+    return F.coalesce(F.unix_date(day_of(time)), F.lit(UNDATED))
+
+
+def month_number(time: str) -> Column:
+    """Such as 202010."""
+    return F.coalesce(100 * F.year(time) + F.month(time), F.lit(UNDATED))
+
+
 def hour_start(time: str) -> Column:
     return from_epoch_micros(span_number(epoch_micros(time), HOUR) * HOUR)
 

@@ -10,10 +10,17 @@ QUARANTINED_TRANSACTIONS = "quarantine/transactions"
 UNMERGED_MESSAGES = "quarantine/unmerged_messages"
 UNLANDED_MESSAGES = "quarantine/unlanded_messages"
 UNUSABLE_RESPONSES = "quarantine/unusable_responses"
+UNREADABLE_ANSWERS = "quarantine/unreadable_answers"
+RUN_QUARANTINE = "quarantine/scheduled_runs"
 
 FEATURES = "marts/fraud_features"
+FEATURE_CHANGES = "changes/fraud_features"
 DATA_TEST_RESULTS = "marts/data_test_results"
 PREDICTIONS = "marts/fraud_predictions"
+PREDICTION_TEST_RESULTS = "marts/prediction_test_results"
+RUN_PREDICTIONS = "marts/scheduled_predictions"
+VALIDATION_SCORES = "marts/validation_scores"
+INVESTIGATION = "marts/alert_investigation"
 PARSED_RESPONSES = "marts/parsed_responses"
 HIGH_RISK = "marts/high_risk_transactions"
 BASELINE_TEST_DATA = "marts/baseline_test_data"
@@ -36,11 +43,13 @@ CRITICAL_ALERT_OUTBOX = "outbox/critical_alerts"
 DRIFT_OUTBOX = "outbox/performance_drift"
 LIVE_ALERT_OUTBOX = "outbox/live_alerts"
 LIVE_SCORE_OUTBOX = "outbox/live_critical_scores"
+DISPATCH_OUTBOX = "outbox/dispatched_alerts"
 
 LIVE_PROFILES = "live/customer_profiles"
 LIVE_VELOCITY = "live/velocity"
 LIVE_ENRICHED = "live/enriched_transactions"
 LIVE_PREDICTIONS = "live/predictions"
+ALERT_DECISIONS = "live/alert_decisions"
 OPEN_ALERTS = "live/open_alerts"
 UNDELIVERED_ALERTS = "live/undelivered_alerts"
 HOURLY_VOLUME = "live/hourly_volume"
@@ -49,11 +58,20 @@ ROLLING_PERFORMANCE = "live/rolling_performance"
 
 LAYERS = ("raw", "quarantine", "marts", "logs", "outbox", "live")
 
-# A table is replaced as a whole, unless it only grows or is kept current by key.
-OUTBOXES = (CRITICAL_ALERT_OUTBOX, DRIFT_OUTBOX, LIVE_ALERT_OUTBOX, LIVE_SCORE_OUTBOX)
+# A table is replaced as a whole, unless it is partitioned by a time column, only grows, or is kept current by key.
+PERIOD = "_period"
+BY_MONTH = {
+    RAW_TRANSACTIONS: "trans_date_trans_time",
+    FEATURES: "transaction_timestamp",
+    PREDICTIONS: "transaction_timestamp",
+}
+BY_DAY = {RUN_PREDICTIONS: "run_date", RUN_QUARANTINE: "run_date"}
+OUTBOXES = (CRITICAL_ALERT_OUTBOX, DRIFT_OUTBOX, LIVE_ALERT_OUTBOX, LIVE_SCORE_OUTBOX, DISPATCH_OUTBOX)
 LOGS = (
     LANDED_MESSAGES,
     UNLANDED_MESSAGES,
+    UNREADABLE_ANSWERS,
+    ALERT_DECISIONS,
     MODEL_REGISTRY,
     EXPERIMENT_LOG,
     RUN_LOG,

@@ -5,6 +5,7 @@ on them looks better than it is. ``point_in_time`` has the same inputs without t
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from cardsift.functions import clock
 from cardsift.functions.hashing import null_mask
 from cardsift.functions.spending import is_away_from, is_new_maximum, z_score
+from cardsift.layout import PERIOD
 from cardsift.operators.history import Preceding, Trailing, with_history
 from cardsift.operators.lookup import Lookup, lookup
 from cardsift.operators.measures import Count, Highest
@@ -78,35 +80,58 @@ def with_calendar_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def refresh_features(features: DataFrame, changes: DataFrame) -> DataFrame:
-    """What ``build_features`` would give after ``changes`` replace the rows with their ids.
+class FeatureChanges(NamedTuple):
+    """What a refresh changes: all ``rows`` that some ``cards`` now have, and the new ``rates`` of some merchants.
 
-    ``changes`` holds one staged row per new or corrected id. Only the cards that gain or lose a row
-    go through the windows again, and only the merchants that do get a new rate.
+    Cards and rates are wrapped in structs. So rows without a card match each other, as they do in the
+    windows, and a rate that has become null differs from no new rate.
     """
-    changed = Lookup(changes.select(COPIED_COLUMNS), ["transaction_id"])
-    kept = changed.join(features, "anti")
-    replaced = changed.join(features, "semi").select(COPIED_COLUMNS)
-    touched = materialize(replaced.unionByName(changed.table).select("customer_id", "merchant_name"))
-
-    # Rows without a card are one group in the windows, so here they must match each other.
-    card = {"_card": F.struct("customer_id")}
-    cards = Lookup.of_keys(touched.withColumns(card), ["_card"])
-    all_cards = features.withColumns(card)
-    unaffected = cards.join(kept.withColumns(card), "anti", keys_like=all_cards).drop("_card")
-    affected = cards.join(kept.withColumns(card), "semi", keys_like=all_cards)
-    to_rebuild = affected.select(*COPIED_COLUMNS, "merchant_fraud_rate").unionByName(
-        changed.table, allowMissingColumns=True
-    )
-    current = unaffected.unionByName(_card_features(materialize(to_rebuild)))
 
-    labels = kept.select(COPIED_COLUMNS).unionByName(changed.table)
-    at_touched = Lookup.of_keys(touched, ["merchant_name"]).join(labels, "semi", keys_like=features)
-    # Inside a struct, a rate that has become null differs from no new rate.
-    new_rates = merchant_rates(at_touched).select("merchant_name", F.struct("merchant_fraud_rate").alias("_new"))
+    cards: DataFrame
+    rows: DataFrame
+    rates: DataFrame
+
+    def after(self, earlier: "FeatureChanges") -> "FeatureChanges":
+        """These changes together with what they leave of earlier ones."""
+        rows = lookup(_with_card(earlier.rows), self.cards, ["_card"], "anti").drop("_card")
+        rates = earlier.rates.join(self.rates, "merchant_name", "anti")
+        cards = self.cards.union(earlier.cards).distinct()
+        return FeatureChanges(cards, self.rows.unionByName(rows), self.rates.unionByName(rates))
+
+
+def find_changes(features: DataFrame, transactions: DataFrame) -> FeatureChanges:
+    """How ``features`` change when ``transactions`` replace the rows with their ids.
+
+    ``transactions`` holds one staged row per new or corrected id. Only the cards that gain or lose a row
+    go through the windows again, and only the merchants that do get a new rate.
+    """
+    changed = Lookup(transactions.select(COPIED_COLUMNS), ["transaction_id"])
+    stored, arrived = _with_card(features.select(COPIED_COLUMNS)), _with_card(changed.table)
+    touched = materialize(changed.join(stored, "semi").unionByName(arrived).select("_card", "merchant_name"))
+    cards, merchants = (Lookup.of_stored(touched.select(key).distinct(), [key]) for key in touched.columns)
+
+    def current_rows(of: Lookup, columns: list[str]) -> DataFrame:
+        kept = changed.join(of.join(_with_card(features), "semi"), "anti", keys_like=stored)
+        return kept.unionByName(arrived, allowMissingColumns=True).select(columns)
+
+    rows = _card_features(materialize(current_rows(cards, [*COPIED_COLUMNS, "merchant_fraud_rate"])))
+    rates = merchant_rates(current_rows(merchants, ["merchant_name", "is_fraud"]))
+    wrapped = rates.select("merchant_name", F.struct("merchant_fraud_rate").alias("_new"))
+    return FeatureChanges(cards.table, rows.select(FEATURE_COLUMNS), wrapped)
+
+
+def apply_changes(features: DataFrame, stored: FeatureChanges) -> DataFrame:
+    """What ``build_features`` would give now. A column ``PERIOD`` of months is kept."""
+    unaffected = Lookup.of_stored(stored.cards, ["_card"]).join(_with_card(features), "anti")
+    rebuilt = stored.rows.withColumn(PERIOD, clock.month_number(_TIME))
+    current = unaffected.select(features.columns).union(rebuilt.select(features.columns))
+    rated = Lookup.of_stored(stored.rates, ["merchant_name"]).join(current, keys_like=features)
     rate = F.coalesce("_new", F.struct("merchant_fraud_rate"))["merchant_fraud_rate"]
-    refreshed = lookup(current, new_rates, ["merchant_name"], keys_like=features)
-    return refreshed.withColumn("merchant_fraud_rate", rate).select(FEATURE_COLUMNS)
+    return rated.withColumn("merchant_fraud_rate", rate).select(features.columns)
+
+
+def _with_card(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_card", F.struct("customer_id"))
 
 
 def _card_features(rows: DataFrame) -> DataFrame:
@@ -116,7 +141,14 @@ def _card_features(rows: DataFrame) -> DataFrame:
         F.coalesce(micros, F.lit(_UNDATED)),
         "transaction_id",
         F.coalesce("transaction_amount", F.lit(math.inf)),
-        # Of two bookings of one purchase the more complete comes first, and on every run the same.
+        # Two bookings of one purchase follow their label, merchant, city and birth date, nulls last.
+        F.coalesce(F.col("is_fraud").cast("double"), F.lit(math.inf)),
+        F.isnull("merchant_name").cast("int"),
+        "merchant_name",
+        F.isnull("transaction_city").cast("int"),
+        "transaction_city",
+        F.coalesce(F.unix_date("customer_dob").cast("double"), F.lit(math.inf)),
+        # Beyond that the more complete comes first, and on every run the same.
         null_mask(COPIED_COLUMNS),
         F.xxhash64(*COPIED_COLUMNS),
     ]

@@ -31,9 +31,9 @@ class Lookup:
         self.is_small = known_small or files.fits_within(self.table, _BROADCAST_LIMIT)
 
     @classmethod
-    def of_keys(cls, stored: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """The distinct keys of a stored table. If all of it is small, they need not be stored to be measured."""
-        return cls(stored.select(*keys).distinct(), keys, known_small=files.fits_within(stored, _BROADCAST_LIMIT))
+    def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """For a table that is no larger than the files it reads. If they are small, it need not be stored."""
+        return cls(table, keys, known_small=files.fits_within(table, _BROADCAST_LIMIT))
 
     def join(self, rows: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``semi`` or ``anti``. Null keys match nothing.

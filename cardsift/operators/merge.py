@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.operators.lookup import Lookup
 from cardsift.operators.staging import with_known
 from cardsift.schemas import RAW_COLUMNS
 
@@ -24,21 +23,16 @@ def current_messages(feed: DataFrame) -> DataFrame:
     return last_per_key(with_known(feed, "trans_num"), ["trans_num"], ARRIVAL_ORDER).select(RAW_COLUMNS)
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: str, sticky_flags: Sequence[str] = ()) -> DataFrame:
-    """Merge ``changes``, one row per key, into ``target``.
+def replacements(changes: DataFrame, replaced: DataFrame, key: str) -> DataFrame:
+    """``changes``, one row per key, with what they inherit from the rows that they replace.
 
-    A change replaces all target rows with its key or is added. ``origin`` says 'updated', 'inserted'
-    or 'kept'. A flag in ``sticky_flags`` stays true if it was true in any replaced row.
+    Each other column of ``replaced`` gets its highest value, the change's own included, so a flag that
+    was true stays true. ``origin`` says 'updated' or 'inserted'.
     """
-    changed = Lookup(changes.select(target.columns), [key])
-    kept = changed.join(target, "anti").withColumn("origin", F.lit("kept"))
-
-    before = F.struct(F.count("*").alias("rows"), *(F.bool_or(flag).alias(flag) for flag in sticky_flags))
-    replaced = changed.join(target.select(key, *sticky_flags), "semi").groupBy(key).agg(before.alias("_before"))
-    written = changed.table.join(replaced, key, "left").withColumns(
-        {
-            **{flag: F.col(flag) | F.coalesce(F.col("_before")[flag], F.lit(False)) for flag in sticky_flags},
-            "origin": F.when(F.col("_before").isNull(), "inserted").otherwise("updated"),
-        }
-    )
-    return kept.unionByName(written.drop("_before")).select(*target.columns, "origin")
+    inherited = [name for name in replaced.columns if name != key]
+    before = F.struct(F.count("*"), *(F.max(name).alias(name) for name in inherited)).alias("_before")
+    values = {name: F.col("_before")[name] for name in inherited}
+    values |= {name: F.greatest(name, values[name]) for name in inherited if name in changes.columns}
+    origin = F.when(F.col("_before").isNull(), "inserted").otherwise("updated")
+    joined = changes.join(replaced.groupBy(key).agg(before), key, "left")
+    return joined.withColumns({**values, "origin": origin}).drop("_before")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import risk
 from cardsift.functions.metrics import sum_or_zero
-from cardsift.operators.merge import last_per_key, upsert
+from cardsift.operators.merge import last_per_key
 from cardsift.schemas import TRANSACTION_COLUMNS, VERDICT_COLUMNS
 
 
@@ -20,10 +20,9 @@ def fresh_predictions(scored: DataFrame) -> DataFrame:
     return prediction_table(scored.withColumn("alert_sent", F.lit(False)))
 
 
-def merge_responses(predictions: DataFrame, parsed_responses: DataFrame) -> DataFrame:
-    """Upsert each transaction's last usable response, without forgetting that it was alerted."""
-    latest = last_per_key(parsed_responses.where("parsed"), ["transaction_id"], ["response_id"])
-    return upsert(prediction_table(predictions), fresh_predictions(latest), "transaction_id", ["alert_sent"])
+def latest_answers(parsed_responses: DataFrame) -> DataFrame:
+    """Each transaction's last usable response, as a row of the prediction table."""
+    return fresh_predictions(last_per_key(parsed_responses.where("parsed"), ["transaction_id"], ["response_id"]))
 
 
 def high_risk(scored: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Dividing transactions by time into training and test periods, and describing the periods."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import clock
 from cardsift.functions.metrics import is_binary, sum_or_zero
+from cardsift.layout import PERIOD
 
 _TIME = "transaction_timestamp"
 
@@ -19,13 +20,27 @@ def is_from(start: date) -> Column:
     return F.col(_TIME) >= clock.moment(start)
 
 
+def before(rows: DataFrame, cutoff: date) -> DataFrame:
+    """The rows before ``cutoff``. Of a table read with its months, later months are never opened."""
+    if PERIOD in rows.columns:
+        rows = rows.where(F.col(PERIOD) <= _month_number(cutoff - timedelta(days=1)))
+    return rows.where(is_before(cutoff))
+
+
+def since(rows: DataFrame, start: date) -> DataFrame:
+    """The rows from ``start`` on. Of a table read with its months, earlier months are never opened."""
+    if PERIOD in rows.columns:
+        rows = rows.where(F.col(PERIOD) >= _month_number(start))
+    return rows.where(is_from(start))
+
+
 def split_name(cutoff: date) -> Column:
     return F.when(is_before(cutoff), "train").when(is_from(cutoff), "test")
 
 
 def training_rows(rows: DataFrame, cutoff: date) -> DataFrame:
     """The rows before the cutoff that have a label, whatever its value."""
-    return rows.where(is_before(cutoff) & F.col("is_fraud").isNotNull())
+    return before(rows, cutoff).where(F.col("is_fraud").isNotNull())
 
 
 def period_summary(rows: DataFrame, periods: dict[str, Column], label: str = "is_fraud") -> DataFrame:
@@ -78,3 +93,7 @@ def class_balance(training: DataFrame) -> DataFrame:
         (100 * rows / F.col("total.rows")).alias("percentage"),
         F.when(usable, F.col("total.usable") / (2 * rows)).alias("class_weight"),
     )
+
+
+def _month_number(day: date) -> int:
+    return 100 * day.year + day.month

@@ -2,13 +2,14 @@
 
 import hashlib
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsift import layout
-from cardsift.operators import alerts, monitoring
+from cardsift.operators import alerts, investigation, monitoring
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import from_records
 from cardsift.sources.warehouse import Warehouse
@@ -50,14 +51,18 @@ def send_critical_alert(
 def mark_alerted(warehouse: Warehouse, alert: Alert) -> None:
     """Set ``alert_sent`` in the prediction table for the transactions of an alert."""
     if alert.message is not None:
-        table = warehouse.table(layout.PREDICTIONS)
-        table.replace(alerts.mark_alerted(table.read(), alert.transactions))
+        _update_predictions(warehouse, lambda rows: alerts.mark_alerted(rows, alert.transactions), ["alert_sent"])
 
 
 def apply_receipts(warehouse: Warehouse, receipts: DataFrame) -> DataFrame:
     """Record in the prediction table which alerts were delivered, when, and in how many attempts."""
-    table = warehouse.table(layout.PREDICTIONS)
-    return table.replace(alerts.apply_receipts(table.read(), receipts))
+    columns = ["alert_sent", "attempts", "first_delivered_at"]
+    return _update_predictions(warehouse, lambda rows: alerts.apply_receipts(rows, receipts), columns)
+
+
+def publish_investigation_context(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
+    """Replace the table that investigators open from an alert."""
+    return warehouse.table(layout.INVESTIGATION).replace(investigation.alert_context(scored))
 
 
 def watch_weekly_performance(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
@@ -75,3 +80,16 @@ def watch_weekly_performance(warehouse: Warehouse, scored: DataFrame) -> DataFra
     if not unsent.isEmpty():
         outbox.append(unsent)
     return weeks
+
+
+def _update_predictions(
+    warehouse: Warehouse, update: Callable[[DataFrame], DataFrame], columns: list[str]
+) -> DataFrame:
+    """Rewrite the months in which ``update`` changes one of ``columns``; all of them if it adds one."""
+    table = warehouse.table(layout.PREDICTIONS)
+    stored = table.read()
+    if not set(columns) <= set(stored.columns):
+        return table.replace(update(stored))
+    compared = update(stored.withColumn("_before", F.struct(columns)))
+    months = table.periods_of(compared.where(F.col("_before") != F.struct(columns)))
+    return table.replace_periods(update(table.read_periods(months)), months) if months else stored

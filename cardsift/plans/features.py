@@ -1,5 +1,6 @@
 """Building, refreshing and testing the feature table."""
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 
 from cardsift import layout, schemas
 from cardsift.operators import quality
-from cardsift.operators.features import build_features, refresh_features
+from cardsift.operators.features import build_features
 from cardsift.operators.merge import current_messages
 from cardsift.operators.staging import stage
+from cardsift.sources.feature_table import FeatureTable
 from cardsift.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 STAGED_VIEW = "staged_transactions"
 
 
@@ -31,8 +35,9 @@ def build_feature_table(warehouse: Warehouse, raw: DataFrame, tag: str | None =
 
 def refresh_feature_table(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Bring the stored features up to date with new, late and corrected transactions."""
-    table = warehouse.table(layout.FEATURES)
-    return table.replace(refresh_features(table.read(), stage(current_messages(feed))))
+    table = FeatureTable(warehouse)
+    table.refresh(stage(current_messages(feed)))
+    return table.read()
 
 
 def data_test_report(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,3 +47,15 @@ def data_test_report(layers: Mapping[str, DataFrame]) -> DataFrame:
         for layer, rows in layers.items()
     ]
     return reduce(DataFrame.union, reports)
+
+
+def check_predictions(warehouse: Warehouse, predictions: DataFrame, tag: str | None = None) -> None:
+    """Run the tests of the prediction layer, store their results and warn of each that fails."""
+    results = data_test_report({"predictions": predictions})
+    for failed in warehouse.table(layout.PREDICTION_TEST_RESULTS).replace(results, tag).where("NOT passed").collect():
+        logger.warning("Predictions: %s violations of '%s' on %s", failed.violations, failed.rule, failed.column_name)
+
+
+def warn_of_repeated_ids(duplicate_rows: int) -> None:
+    if duplicate_rows:
+        logger.warning("%s rows repeat a transaction id", duplicate_rows)

@@ -22,7 +22,7 @@ FROM payments LEFT JOIN cards ON cc_num = cards.customer_id
 WINDOW by_time AS (PARTITION BY cc_num ORDER BY t),
        before_row AS (
            PARTITION BY cc_num
-           ORDER BY t NULLS LAST, trans_num, amt NULLS LAST, merchant IS NULL, category IS NULL, city IS NULL,
-                    state IS NULL, lat IS NULL, long IS NULL, dob IS NULL, is_fraud IS NULL
+           ORDER BY t NULLS LAST, trans_num, amt NULLS LAST, is_fraud, merchant, city, dob,
+                    category IS NULL, state IS NULL, lat IS NULL, long IS NULL
            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
        )

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift import layout
 from cardsift.models.feature_sets import FULL, LABEL
 from cardsift.operators.features import build_features
 from cardsift.operators.point_in_time import FrozenCardStatistics
 from cardsift.operators.staging import stage
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_table
+from cardsift.sources.warehouse import Warehouse
 
 
 def staged_transactions(spark: SparkSession, data_dir: str, *also_keep: str) -> DataFrame:
@@ -24,6 +26,13 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(feature_rows(spark, data_dir).select(*FULL.identifiers, *FULL.inputs, LABEL))
 
 
+def monthly_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``model_inputs`` in a folder per month: for a job that reads each period by itself."""
+    table = Warehouse.transient(spark).table(layout.FEATURES)
+    table.replace(feature_rows(spark, data_dir).select(*FULL.identifiers, *FULL.inputs, LABEL))
+    return table.read(with_period=True)
+
+
 def baseline_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's feature columns. They need no window, so the transactions aren't sorted for them."""
     staged = staged_transactions(spark, data_dir)

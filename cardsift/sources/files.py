@@ -1,6 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,25 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; fails if it exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in a path once it is absolute."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in a folder, which need not exist."""
     file_system, location = _locate(spark, folder)

@@ -7,21 +7,27 @@ that wrote, which lets a restarted job skip what it already did. Nothing is ever
 deleted. One job at a time may write a given name.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cardsift import layout
 from cardsift.errors import NotStoredError
+from cardsift.functions import clock
+from cardsift.layout import PERIOD
 from cardsift.sources import files, scratch
 from cardsift.sources.tables import from_records
 
 _MARKER = ".committed"
 _UNTAGGED = "any"
+_CONTENTS = "_contents.json"
 
 
 class Commit(NamedTuple):
@@ -94,6 +100,74 @@ class Table(Location):
         return [commit.path for commit in self.commits()[:-1]]
 
 
+@dataclass(frozen=True)
+class PartitionedTable(Table):
+    """A table with a folder per period of its ``time`` column, of which a write may replace just some.
+
+    Each write lists, for every period, the write that holds its rows. The others' files stay untouched.
+    """
+
+    time: str
+    period_number: Callable[[str], Column]
+
+    def read(self, commit: Commit | None = None, with_period: bool = False) -> DataFrame:
+        """As ``Table.read``. ``with_period`` keeps the column ``PERIOD``, on which filters skip whole folders."""
+        rows = self._load(*self._contents(commit or self.latest()))
+        return rows if with_period else rows.drop(PERIOD)
+
+    def read_periods(self, periods: Collection[int]) -> DataFrame:
+        schema, holders = self._contents(self.latest())
+        return self._load(schema, {period: holders[period] for period in periods if period in holders}).drop(PERIOD)
+
+    def periods(self) -> set[int]:
+        """The periods that have rows."""
+        return set(self._contents(self.latest())[1]) if self.exists() else set()
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods that some rows fall into; the calendar bounds their number."""
+        return {period for (period,) in rows.select(self.period_number(self.time)).distinct().collect()}
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        return self._write(rows.withColumn(PERIOD, self.period_number(self.time)), {}, tag)
+
+    def replace_periods(self, rows: DataFrame, periods: Collection[int], tag: str | None = None) -> DataFrame:
+        """Publish ``rows``, which lie in ``periods``, as all that those hold. Returns the whole table."""
+        holders = self._contents(self.latest())[1] if self.exists() else {}
+        untouched = {period: holders[period] for period in holders.keys() - set(periods)}
+        # Repeated updates would otherwise leave ever smaller files.
+        balanced = rows.withColumn(PERIOD, self.period_number(self.time)).hint("rebalance", PERIOD)
+        return self._write(balanced, untouched, tag)
+
+    def superseded(self) -> list[str]:
+        needed = {f"{self.path}/{holder}" for holder in self._contents(self.latest())[1].values()}
+        return [path for path in super().superseded() if path not in needed]
+
+    def _write(self, rows: DataFrame, untouched: dict[int, str], tag: str | None) -> DataFrame:
+        def write(folder: str) -> None:
+            rows.write.partitionBy(PERIOD).parquet(folder)
+            names = (name.partition("=") for name in files.list_names(self.spark, folder))
+            written = {int(period): folder.rpartition("/")[2] for column, _, period in names if column == PERIOD}
+            contents = {"schema": rows.schema.jsonValue(), "holders": untouched | written}
+            files.write_text(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents))
+
+        return self.read(self.commit(write, tag))
+
+    def _contents(self, commit: Commit) -> tuple[StructType, dict[int, str]]:
+        contents = json.loads(files.read_text(self.spark, f"{commit.path}/{_CONTENTS}"))
+        holders = {int(period): holder for period, holder in contents["holders"].items()}
+        return StructType.fromJson(contents["schema"]), holders
+
+    def _load(self, schema: StructType, holders: dict[int, str]) -> DataFrame:
+        def part(holder: str) -> DataFrame:
+            base = f"{self.path}/{holder}"
+            folders = [f"{base}/{PERIOD}={period}" for period in holders if holders[period] == holder]
+            return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+
+        if not holders:
+            return from_records(self.spark, [], schema)
+        return reduce(DataFrame.union, map(part, sorted(set(holders.values()))))
+
+
 @dataclass(frozen=True)
 class Log(Location):
     """A table that only grows."""
@@ -140,7 +214,11 @@ class Warehouse:
     def location(self, name: str) -> Location:
         return Location(self.spark, self.path(name))
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> Table | PartitionedTable:
+        """The table of that name, partitioned if ``layout`` says so."""
+        for times, period_number in ((layout.BY_MONTH, clock.month_number), (layout.BY_DAY, clock.day_number)):
+            if name in times:
+                return PartitionedTable(self.spark, self.path(name), times[name], period_number)
         return Table(self.spark, self.path(name))
 
     def log(self, name: str, schema: StructType | None = None) -> Log:

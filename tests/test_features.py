@@ -11,6 +11,7 @@ from cardsift.operators import behaviour, point_in_time, rings
 from cardsift.operators.features import FEATURE_COLUMNS, build_features
 from cardsift.periods import TRAINING_CUTOFF
 from cardsift.plans.features import build_feature_table, refresh_feature_table
+from cardsift.sources import feature_table
 from tests.support import (
     after,
     assert_same_rows,
@@ -113,7 +114,7 @@ def test_building_keeps_existing_predictions_and_repeated_rows(spark, warehouse)
     assert len(predictions.commits()) == 1
 
 
-def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, warehouse):
+def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, warehouse, monkeypatch):
     stored = [
         *learnable_payments(120),
         payment("moved", cc_num=1, merchant="Only Shop", is_fraud=1),
@@ -134,8 +135,14 @@ def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, warehouse):
     rebuilt = build_features(staged_table(spark, current)).collect()
 
     build_feature_table(warehouse, raw_table(spark, stored))
-    for _ in range(2):
-        assert_same_rows(refresh_feature_table(warehouse, feed).collect(), rebuilt)
+    monkeypatch.setattr(feature_table, "COMPACT_AT", 100)
+    refresh_feature_table(warehouse, feed.where("feed_id IN (0, 2)"))
+    assert_same_rows(refresh_feature_table(warehouse, feed.where("feed_id != 2")).collect(), rebuilt)
+    assert len(warehouse.location(layout.FEATURES).commits()) == 1
+
+    monkeypatch.setattr(feature_table, "COMPACT_AT", 0)
+    assert_same_rows(refresh_feature_table(warehouse, feed).collect(), rebuilt)
+    assert len(warehouse.location(layout.FEATURES).commits()) == 2
 
 
 def test_leak_free_inputs_ignore_later_rows_and_test_labels(spark):

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cardsift.models.feature_sets import BASELINE, FULL, LABEL
+from cardsift.operators import splits
 from cardsift.operators.monitoring import fraud_cube
 from cardsift.operators.segments import SMALL_GROUP_SETTING
+from cardsift.periods import TRAINING_CUTOFF
 from cardsift.queries import all_queries
-from cardsift.queries.inputs import baseline_inputs, feature_rows, staged_transactions
+from cardsift.queries.inputs import baseline_inputs, feature_rows, monthly_model_inputs, staged_transactions
 from tests.support import assert_same_rows, session_settings, values
 
 
@@ -65,6 +67,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     }
 
 
+def test_the_test_period_opens_only_its_months(spark, data_dir):
+    plan = plan_of(splits.since(monthly_model_inputs(spark, data_dir), TRAINING_CUTOFF), "formatted")
+    assert re.search(r"PartitionFilters: .*_period#\d+ >= 202010", plan)
+
+
 def test_the_top_alerts_need_no_full_sort(spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(all_queries()["critical_alert_message"](spark, data_dir))
 

@@ -3,10 +3,10 @@
 from cardsift import layout, schemas
 from cardsift.functions import risk
 from cardsift.operators import predictions
-from cardsift.plans import scoring
+from cardsift.plans import alerting, scoring
 from cardsift.sources.responses import parse_responses
 from cardsift.sources.tables import from_records
-from tests.support import scored_table, values, verdict
+from tests.support import NOON, after, scored_table, values, verdict
 
 # Each answer with the class and the probability that it states.
 ANSWERS = [
@@ -92,3 +92,25 @@ def test_merging_keeps_alerts_and_sets_unusable_answers_aside(spark, warehouse):
     ]
     assert values(warehouse.table(layout.UNUSABLE_RESPONSES).read(), "prediction_result") == [("cut off",)]
     assert values(scoring.merge_responses(warehouse, answers).drop("origin")) == values(merged.drop("origin"))
+
+
+def test_merging_keeps_the_delivery_record_even_if_a_row_changes_its_month(spark, warehouse):
+    stored = [verdict("rescored", 0.9, transaction_timestamp=after(days=-40)), verdict("other", 0.9)]
+    scoring.publish_predictions(warehouse, scored_table(spark, stored))
+    receipts = [{"transaction_id": name, "sent_at": NOON, "http_status": 200} for name in ("rescored", "other")]
+    alerting.apply_receipts(warehouse, from_records(spark, receipts, schemas.ALERT_RECEIPTS))
+    merged = scoring.merge_responses(warehouse, responses(spark, ("rescored", answer(0.2))))
+    assert values(merged, "transaction_id", "fraud_probability", "alert_sent", "attempts", "first_delivered_at") == [
+        ("other", 0.9, True, 1, NOON),
+        ("rescored", 0.2, True, 1, NOON),
+    ]
+
+
+def test_marking_an_alert_leaves_the_files_of_other_months_alone(spark, warehouse):
+    stored = [verdict("march", 0.95), verdict("april", 0.2, transaction_timestamp=after(days=40))]
+    published = scoring.publish_predictions(warehouse, scored_table(spark, stored))
+    alerting.mark_alerted(warehouse, alerting.send_critical_alert(warehouse, published))
+    table = warehouse.table(layout.PREDICTIONS)
+    assert values(table.read(), "transaction_id", "alert_sent") == [("april", False), ("march", True)]
+    (untouched,) = set(published.inputFiles()) & set(table.read().inputFiles())
+    assert "=202004/" in untouched and table.superseded() == []
