@@ -23,3 +23,7 @@ class InsufficientDataError(CardsiftError, ValueError):
 
 class CheckFailedError(CardsiftError):
     """A command ran to its end, but the data did not pass."""
+
+
+class DeliveryRefusedError(CheckFailedError):
+    """Not one file of a delivery could be loaded."""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift import layout, schemas
+from cardsift.errors import DeliveryRefusedError
 from cardsift.operators import merge, quality
 from cardsift.operators.sampling import DEFAULT_SEED, sample_rows
+from cardsift.plans.merging import merge_into
 from cardsift.sources.csv_delivery import Delivery
 from cardsift.sources.scratch import materialize
 from cardsift.sources.warehouse import Warehouse
@@ -30,7 +32,7 @@ CSV_OPTIONS = {
 def load_delivery(warehouse: Warehouse, lines: DataFrame, target: str = layout.RAW_TRANSACTIONS) -> DataFrame:
     """Replace the raw table by the good lines of a delivery; store the bad lines and a report per file.
 
-    If no file at all is accepted, the delivery is the wrong one, and the table keeps its rows.
+    If no file at all is accepted, the delivery is the wrong one: the table keeps its rows, and this raises.
     """
     table = warehouse.table(target)
     table.create_if_absent(schemas.RAW_TRANSACTIONS)
@@ -41,8 +43,7 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, target: str = layout.R
     for refused in report.where("NOT accepted").orderBy("file_name").head(REFUSALS_TO_LOG):
         logger.warning("Refused %s: it lacks the columns %s", refused.file_name, refused.missing_columns)
     if report.where("accepted").isEmpty():
-        logger.warning("No file was accepted, so %s stays as it was", target)
-        return table.read()
+        raise DeliveryRefusedError(f"No delivered file has all required columns, so {target} stays as it was")
 
     loaded = table.replace(delivery.rows())
     summary = load_summary(loaded).first()
@@ -67,11 +68,9 @@ def export_sample(raw: DataFrame, folder: str, size: int = 100, seed: int = DEFA
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Upsert the feed into the raw table, which then also tells each row's ``origin`` in this merge."""
+    """Upsert the feed into the raw table; returns that with each row's ``origin`` in this merge."""
     warehouse.table(layout.UNMERGED_MESSAGES).replace(feed.where("trans_num IS NULL"))
-    table = warehouse.table(layout.RAW_TRANSACTIONS)
-    raw = table.read().select(schemas.RAW_COLUMNS)
-    return table.replace(merge.upsert(raw, merge.current_messages(feed), "trans_num"))
+    return merge_into(warehouse.table(layout.RAW_TRANSACTIONS), merge.current_messages(feed), "trans_num")
 
 
 def quarantine_transactions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

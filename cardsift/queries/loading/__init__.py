@@ -1,18 +1,27 @@
 """Getting transactions in: delivered files, the feed, staging and samples."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import layout
+from cardsift.errors import DeliveryRefusedError
 from cardsift.plans import loading
 from cardsift.plans.features import publish_staged_view
-from cardsift.sources.csv_delivery import Delivery
+from cardsift.sources.csv_delivery import Delivery, read_lines, restore_files
 from cardsift.sources.tables import read_table
 from cardsift.sources.warehouse import Warehouse
 
 
 def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after a full refresh from the delivered CSV files, without bad files and lines."""
-    return loading.load_delivery(Warehouse.transient(spark), read_table(spark, data_dir, "landing_csv_lines"))
+    warehouse = Warehouse.transient(spark)
+    folder = warehouse.path("delivery")
+    restore_files(read_table(spark, data_dir, "landing_csv_lines"), folder)
+    # The table starts out empty, so it is the right answer even if every file is refused.
+    with suppress(DeliveryRefusedError):
+        loading.load_delivery(warehouse, read_lines(spark, folder))
+    return warehouse.table(layout.RAW_TRANSACTIONS).read()
 
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from cardsift import schemas
 from cardsift.operators.lookup import Lookup, lookup
+from cardsift.sources import files
 from cardsift.sources.scratch import materialize
-from cardsift.sources.tables import spread
+from cardsift.sources.tables import from_records, spread
 
 _INTEGER = r"[+-]?[0-9]+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -28,28 +29,60 @@ VALUE_PATTERNS = {
 # What becomes of a line. Headers and empty lines are skipped; a refused line lies in a refused file.
 LOADED, BAD_STRUCTURE, BAD_VALUE, REFUSED, SKIPPED = "loaded", "bad_structure", "bad_value", "refused", "skipped"
 
+# An archived file with more lines is restored as several, each under the same header.
+LINES_PER_RESTORED_FILE = 1_000_000
+
 # A field and its comma. Possessive, so that long fields need no backtracking stack.
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line_text`` of every CSV file in a folder, compressed or not.
+    """The ``file_name``, ``line_no`` and ``line_text`` of every file in and below a folder, compressed or not.
+
+    Names are relative to the folder. What lies in it but gives no line, as it is empty or Spark takes its
+    name for a hidden one, gets an empty header, so that it is reported as refused.
 
-    Large files are read in splits. Within a split, row ids are consecutive, so a first pass that
-    counts the lines of each split is enough to number them all without shuffling any text.
+    Large files are read in splits, within which row ids are consecutive. The ids differ from scan to scan,
+    so the text is scanned once and stored with them. Counting each split's lines then numbers them all.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.{csv,csv.*}").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line_text"),
+    relative_path = F.regexp_extract("_metadata.file_path", _below_depth(files.depth(spark, folder)), 1)
+    file_name = F.coalesce(F.nullif(relative_path, F.lit("")), "_metadata.file_name")
+    lines = materialize(
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line_text"),
+        )
     )
     # One row per split of a file.
     earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum(F.count("*")).over(earlier_splits), F.lit(0))
-    offsets = lines.groupBy("file_name", "split").agg((lines_before + 1 - F.min("row_id")).alias("offset"))
-    numbered = lookup(lines, offsets, ["file_name", "split"])
-    return numbered.select("file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line_text")
+    offset = F.coalesce(F.sum(F.count("*")).over(earlier_splits), F.lit(0)) + 1 - F.min("row_id")
+    offsets = Lookup(lines.groupBy("file_name", "split").agg(offset.alias("offset")), ["file_name", "split"])
+    numbered = offsets.join(lines).selectExpr("file_name", "row_id + offset AS line_no", "line_text")
+
+    names = [name for name in files.list_names(spark, folder) if name != "_SUCCESS"]
+    listed = from_records(spark, [{"file_name": n, "line_no": 1, "line_text": ""} for n in names], schemas.CSV_LINES)
+    read = offsets.table.select(F.substring_index("file_name", "/", 1).alias("file_name"))
+    return numbered.unionByName(listed.join(read, "file_name", "anti"))
+
+
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Write the archived lines of a delivery as CSV files into a new folder, so that it can be loaded again."""
+    piece = F.floor(F.col("line_no") / LINES_PER_RESTORED_FILE)
+    placed = lines.withColumn("file", F.concat_ws("-", F.md5("file_name"), piece))
+    headers = lookup(placed.select("file", "file_name").distinct(), lines.where("line_no = 1"), ["file_name"])
+    # Headers get a null number, which sorts first. A file without one starts with an empty line.
+    first_lines = headers.select("file", F.coalesce("line_text", F.lit("")).alias("line_text"))
+    (
+        placed.where("line_no != 1")
+        .unionByName(first_lines, allowMissingColumns=True)
+        .repartition("file")
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "line_text")
+        .write.partitionBy("file")
+        .text(folder)
+    )
 
 
 def split_fields(line: str) -> Column:
@@ -111,6 +144,11 @@ class Delivery:
         return report.select("file_name", accepted, *no_header, *results.columns[1:])
 
 
+def _below_depth(depth: int) -> str:
+    """A pattern for what follows the scheme, the host and the first ``depth`` names of a URI."""
+    return rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/(.+)"
+
+
 def _header_layouts(lines: DataFrame) -> DataFrame:
     """Per file with a readable header: what it lacks and adds, its width, and where each raw column is."""
     required, names = F.lit(schemas.RAW_COLUMNS), F.col("names")

@@ -7,12 +7,13 @@ from datetime import date, datetime
 import pytest
 
 from cardsift import layout, schemas
-from cardsift.errors import MissingColumnsError
+from cardsift.errors import DeliveryRefusedError, MissingColumnsError
 from cardsift.operators.sampling import sample_rows, thin_honest_rows
 from cardsift.operators.staging import stage
 from cardsift.plans import loading
 from cardsift.plans.features import STAGED_VIEW, publish_staged_view
 from cardsift.schemas import RAW_COLUMNS
+from cardsift.sources import csv_delivery
 from cardsift.sources.csv_delivery import Delivery, read_lines
 from cardsift.sources.tables import from_records
 from tests.support import (
@@ -113,15 +114,38 @@ def test_report_covers_refused_and_empty_files(spark):
     ]
 
 
-def test_lines_are_numbered_across_splits_and_compressed_files(spark, tmp_path):
+def test_every_file_is_numbered_across_splits_even_if_the_cluster_changes(spark, tmp_path):
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 501)]
-    (tmp_path / "big file+1.csv").write_text("\r\n".join(texts) + "\r\n")
+    (tmp_path / "big file+1.CSV").write_text("\r\n".join(texts) + "\r\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a\nb\n"))
-    (tmp_path / "notes.txt").write_text("not a delivery")
+    (tmp_path / "more").mkdir()
+    for name, text in {"more/notes.txt": "c", "_hidden.csv": "d", "empty.csv": "", "_SUCCESS": ""}.items():
+        (tmp_path / name).write_text(text)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        found = values(read_lines(spark, str(tmp_path)))
-    expected = [("big file+1.csv", number, text) for number, text in enumerate(texts, start=1)]
-    assert found == [*expected, ("packed.csv.gz", 1, "a"), ("packed.csv.gz", 2, "b")]
+        lines = read_lines(spark, str(tmp_path))
+    assert values(lines) == [
+        ("_hidden.csv", 1, ""),
+        *(("big file+1.CSV", number, text) for number, text in enumerate(texts, start=1)),
+        ("empty.csv", 1, ""),
+        ("more/notes.txt", 1, "c"),
+        ("packed.csv.gz", 1, "a"),
+        ("packed.csv.gz", 2, "b"),
+    ]
+
+
+def test_restored_files_load_like_their_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_delivery, "LINES_PER_RESTORED_FILE", 3)
+    rows = [csv_line(payment(f"t{n}")) for n in range(7)]
+    lines = lines_of(spark, long=[HEADER, *rows], headless=["lost", HEADER, *rows]).where("line_text != 'lost'")
+    csv_delivery.restore_files(lines, str(tmp_path / "restored"))
+    assert values(Delivery(read_lines(spark, str(tmp_path / "restored"))).rows(), "trans_num") == [
+        (f"t{n}",) for n in range(7)
+    ]
+
+
+def test_a_wholly_refused_delivery_raises(spark, warehouse):
+    with pytest.raises(DeliveryRefusedError):
+        loading.load_delivery(warehouse, lines_of(spark, bad=["trans_num", "t"]))
 
 
 def test_loading_again_adds_nothing(spark, warehouse, caplog):
