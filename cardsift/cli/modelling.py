@@ -51,8 +51,7 @@ def ablate(warehouse: Warehouse, cutoff: date) -> DataFrame:
 @command(WAREHOUSE, VALIDATION, CUTOFF)
 def tune(warehouse: Warehouse, validation_start: date, cutoff: date) -> DataFrame:
     """Search classifier settings on point-in-time inputs; refit, store and test the best."""
-    features = training.build_leak_free_table(warehouse, stored.staged(warehouse), validation_start)
-    return studies.tune(warehouse, features, validation_start=validation_start, cutoff=cutoff)
+    return studies.tune(warehouse, stored.staged(warehouse), validation_start=validation_start, cutoff=cutoff)
 
 
 @command(WAREHOUSE, VALIDATION, CUTOFF)

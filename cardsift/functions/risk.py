@@ -40,8 +40,8 @@ def risk_level(probability: str = "fraud_probability") -> Column:
     return tier(probability, RISK_LEVELS, "LOW", inclusive=True)
 
 
-def predicted_class(probability: str = "fraud_probability") -> Column:
-    return (F.col(probability) >= DECISION_THRESHOLD).cast("int")
+def predicted_class(probability: str = "fraud_probability", threshold: float = DECISION_THRESHOLD) -> Column:
+    return (F.col(probability) >= threshold).cast("int")
 
 
 def is_critical(probability: str = "fraud_probability") -> Column:

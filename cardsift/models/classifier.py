@@ -6,28 +6,30 @@ from typing import Literal
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.errors import InsufficientDataError
 from cardsift.functions import risk
 from cardsift.functions.metrics import is_binary
 from cardsift.functions.spending import GRID_POINTS_PER_UNIT
+from cardsift.models.categories import RISK, CategoryRisks, learn_category_risks
 from cardsift.models.feature_sets import CATEGORY, LABEL
 from cardsift.sources.warehouse import Commit, Location
 
-# Split candidates per input. The commonest categories get a code each; one more is for the rest.
+# Split candidates per input.
 MAX_BINS = 32
-# Rarer categories, mostly misspellings, say nothing about fraud and share that last code.
-MIN_CATEGORY_ROWS = 10
 # Stands for null: far below any real value, so that a tree can split it off.
 MISSING = -1e15
 
 ROWS_PER_TRAINING_TASK = 1_000_000
 MIN_TRAINING_TASKS = 8
 
+# Where a stored model keeps its table of category risks.
+CATEGORY_FOLDER = "categories"
+
 _ENCODED = "_input_"
 _VECTOR, _WEIGHT, _PROBABILITY = "_inputs", "_weight", "_probabilities"
 # Column metadata that spares Spark ML a pass to count the classes.
@@ -54,27 +56,36 @@ DEFAULT_SETTINGS = Settings()
 
 
 class FraudModel:
-    """A fitted classifier. Its ``PipelineModel`` includes the encoding, so plain Spark can load and use it."""
+    """A fitted classifier: a plain ``PipelineModel`` and, if the category is an input, a table to join first."""
 
-    def __init__(self, stages: PipelineModel):
-        self._stages = stages
+    def __init__(self, stages: PipelineModel, categories: CategoryRisks | None = None):
+        self._stages, self._categories = stages, categories
         *_, assembler, self._ensemble = stages.stages
         self.inputs = [name.removeprefix(_ENCODED) for name in assembler.getInputCols()]
 
     @classmethod
     def load(cls, commit: Commit) -> "FraudModel":
-        return cls(PipelineModel.load(commit.path))
+        model = cls(PipelineModel.load(commit.path))
+        if CATEGORY in model.inputs:
+            model._categories = CategoryRisks(SparkSession.active().read.parquet(f"{commit.path}/{CATEGORY_FOLDER}"))
+        return model
 
     def save(self, location: Location, tag: str | None = None) -> Commit:
-        return location.commit(self._stages.save, tag)
+        def write(folder: str) -> None:
+            self._stages.save(folder)
+            if self._categories:
+                self._categories.table.write.parquet(f"{folder}/{CATEGORY_FOLDER}")
+
+        return location.commit(write, tag)
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, threshold: float = risk.DECISION_THRESHOLD) -> DataFrame:
         """Add ``predicted_fraud`` and ``fraud_probability``; the label, if any, becomes ``actual_fraud``."""
         probability = F.least(vector_to_array(F.col(_PROBABILITY))[1], F.lit(1.0))
+        predicted = risk.predicted_class(threshold=threshold).alias("predicted_fraud")
         return (
-            self._stages.transform(rows)
+            self._stages.transform(self._categories.apply(rows) if self._categories else rows)
             .withColumn("fraud_probability", probability)
-            .select(*rows.columns, risk.predicted_class().alias("predicted_fraud"), "fraud_probability")
+            .select(*rows.columns, predicted, "fraud_probability")
             .withColumnRenamed(LABEL, "actual_fraud")
         )
 
@@ -90,19 +101,18 @@ def require_both_classes(honest: int, frauds: int) -> None:
 
 def fit(rows: DataFrame, inputs: Sequence[str], settings: Settings = DEFAULT_SETTINGS) -> FraudModel:
     """Learn the label from ``inputs``, with both classes weighing the same. Other labels are skipped."""
-    labelled = rows.where(is_binary(LABEL)).select(*inputs, LABEL)
-    honest, frauds, categories = _census(labelled)
+    labelled = rows.where(is_binary(LABEL)).select("transaction_id", *inputs, LABEL)
+    honest, frauds = labelled.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
     require_both_classes(honest, frauds)
 
-    encoders = [_number_encoder([name for name in inputs if name != CATEGORY])]
-    if CATEGORY in inputs:
-        encoders.append(StringIndexerModel.from_labels(categories, CATEGORY, _ENCODED + CATEGORY, "keep"))
+    categories, labelled = learn_category_risks(labelled) if CATEGORY in inputs else (None, labelled)
+    encoder = _number_encoder(inputs)
     encoded_inputs = [_ENCODED + name for name in inputs]
     assembler = VectorAssembler(inputCols=encoded_inputs, outputCol=_VECTOR)
 
     # Spark draws its bootstrap and split samples by position. Laying the rows out by their values
     # makes the model depend on the rows alone: not on files, cluster size or retried tasks.
-    encoded = PipelineModel(encoders).transform(labelled).select(*encoded_inputs, LABEL)
+    encoded = encoder.transform(labelled).select(*encoded_inputs, LABEL)
     tasks = max(MIN_TRAINING_TASKS, (honest + frauds) // ROWS_PER_TRAINING_TASK)
     distinct_rows = encoded.groupBy(encoded.columns).count()
     laid_out = distinct_rows.repartition(tasks, *encoded.columns).sortWithinPartitions(encoded.columns)
@@ -119,32 +129,13 @@ def fit(rows: DataFrame, inputs: Sequence[str], settings: Settings = DEFAULT_SET
         ensemble = _estimator(settings, frauds).fit(training)
     finally:
         training.unpersist()
-    return FraudModel(PipelineModel([*encoders, assembler, ensemble]))
-
-
-def _census(labelled: DataFrame) -> tuple[int, int, list[str]]:
-    """The honest rows, the frauds, and the categories that get a code of their own."""
-    category = F.col(CATEGORY) if CATEGORY in labelled.columns else F.lit(None).cast("string")
-    tallies = (
-        labelled.withColumn(CATEGORY, category)
-        .rollup(CATEGORY)
-        .agg(F.grouping(CATEGORY).alias("is_total"), F.count("*").alias("rows"), F.sum(LABEL).alias("frauds"))
-        .where(f"is_total = 1 OR ({CATEGORY} IS NOT NULL AND rows >= {MIN_CATEGORY_ROWS})")
-        .orderBy(F.desc("is_total"), F.desc("rows"), CATEGORY)
-        .head(MAX_BINS)
-    )
-    if not tallies:
-        return 0, 0, []
-    total, *commonest = tallies
-    if sum(row.rows for row in commonest) == total.rows:
-        # Spark refuses more codes than rows, so the code for the rest must not stay unused.
-        commonest.pop()
-    return total.rows - total.frauds, total.frauds, [row[CATEGORY] for row in commonest]
+    return FraudModel(PipelineModel([encoder, assembler, ensemble]), categories)
 
 
 def _number_encoder(names: Sequence[str]) -> SQLTransformer:
     grid = GRID_POINTS_PER_UNIT
-    columns = [f"coalesce(rint(double({name}) * {grid}) / {grid}, {MISSING}D) AS {_ENCODED}{name}" for name in names]
+    numbers = {name: f"rint(double({RISK if name == CATEGORY else name}) * {grid}) / {grid}" for name in names}
+    columns = [f"coalesce({number}, {MISSING}D) AS {_ENCODED}{name}" for name, number in numbers.items()]
     return SQLTransformer(statement=f"SELECT {', '.join(['*', *columns])} FROM __THIS__")
 
 

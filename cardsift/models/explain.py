@@ -67,7 +67,10 @@ def contributions(model: FraudModel, rows: DataFrame, typical: dict[str, Column]
 
 
 def top_reasons(model: FraudModel, explained: DataFrame, keep: list[str], reasons: int = 3) -> DataFrame:
-    """From ``contributions``: per row, the inputs that raise its probability most, with their values."""
+    """From ``contributions``: per row, the inputs that raise its probability most, with their values.
+
+    An input that doesn't raise it is no reason, so a row may have fewer than ``reasons``.
+    """
     entries = [
         F.struct(
             # Rounded so that the order of summing cannot reorder equal contributions.
@@ -77,7 +80,8 @@ def top_reasons(model: FraudModel, explained: DataFrame, keep: list[str], reason
         )
         for position, name in enumerate(model.inputs)
     ]
-    strongest = F.slice(F.sort_array(F.array(entries)), 1, reasons)
+    raising = F.filter(F.array(entries), lambda entry: entry["decrease"] < 0)
+    strongest = F.slice(F.sort_array(raising), 1, reasons)
     return explained.select(*keep, F.posexplode(strongest).alias("position", "reason")).select(
         *keep,
         (F.col("position") + 1).alias("reason_rank"),

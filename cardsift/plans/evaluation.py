@@ -45,7 +45,7 @@ def evaluate_and_register(
 def compare_trained_models(warehouse: Warehouse, features: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Score every feature set's model from ``cutoff`` on, and recommend one model and its threshold."""
     spark = warehouse.spark
-    later = features.where(splits.is_from(cutoff))
+    later = splits.since(features, cutoff)
 
     def predict(feature_set: FeatureSet) -> DataFrame:
         scored = stored_or_trained(warehouse, features, feature_set, cutoff).score(later)

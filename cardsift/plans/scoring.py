@@ -10,9 +10,12 @@ from cardsift import layout
 from cardsift.errors import InsufficientDataError
 from cardsift.functions import risk
 from cardsift.models import explain
+from cardsift.models.classifier import FraudModel, fit
 from cardsift.models.feature_sets import BASELINE, FULL, LABEL
 from cardsift.operators import predictions, splits
+from cardsift.operators.point_in_time import FrozenCardStatistics
 from cardsift.periods import BASELINE_TEST_START, TRAINING_CUTOFF
+from cardsift.plans.merging import merge_into
 from cardsift.plans.training import stored_or_trained
 from cardsift.schemas import TRANSACTION_COLUMNS, VERDICT_COLUMNS
 from cardsift.sources.responses import parse_responses
@@ -21,15 +24,35 @@ from cardsift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+LIVE_MODEL = "FRAUD_MODEL_LIVE"
+
+
+class ArrivalScorer:
+    """Scores new transactions, each by itself, against the card statistics of the staged ``history``.
+
+    The stored live model is used; if there is none, it is first trained on that history.
+    """
+
+    def __init__(self, warehouse: Warehouse, history: DataFrame):
+        self._statistics = FrozenCardStatistics(history)
+        location = warehouse.location(layout.model(LIVE_MODEL))
+        if not location.exists():
+            fit(self._statistics.apply(history), BASELINE.inputs).save(location)
+        self._model = FraudModel.load(location.latest())
+
+    def score(self, staged: DataFrame, *keep: str) -> DataFrame:
+        scored = self._model.score(self._statistics.apply(staged))
+        return scored.select(*keep, *TRANSACTION_COLUMNS, *VERDICT_COLUMNS, risk.risk_category().alias("risk_category"))
+
 
 def score_test_period(
     warehouse: Warehouse, features: DataFrame, cutoff: date = TRAINING_CUTOFF, tag: str | None = None
 ) -> DataFrame:
     """Score the rows from ``cutoff`` on with the full model and replace the prediction table."""
-    later = features.where(splits.is_from(cutoff))
+    later = splits.since(features, cutoff)
     if later.isEmpty():
         raise InsufficientDataError(f"There are no transactions from {cutoff} on to score")
-    if features.where(splits.is_before(cutoff)).isEmpty():
+    if splits.before(features, cutoff).isEmpty():
         raise InsufficientDataError(f"There are no transactions before {cutoff} to learn from")
     return publish_predictions(warehouse, stored_or_trained(warehouse, features, FULL, cutoff).score(later), tag)
 
@@ -42,7 +65,7 @@ def score_baseline_period(
     If ``start`` lies before ``cutoff``, the model has seen some of the rows; ``in_training_period`` marks them.
     """
     columns = dict.fromkeys([*TRANSACTION_COLUMNS, *BASELINE.inputs])
-    period = features.where(splits.is_from(start)).select(*columns, F.col(LABEL).alias("actual_fraud"))
+    period = splits.since(features, start).select(*columns, F.col(LABEL).alias("actual_fraud"))
     test_data = warehouse.table(layout.BASELINE_TEST_DATA).replace(period)
     summary = splits.period_summary(test_data, {"baseline_test": F.lit(True)}, label="actual_fraud")
     logger.info("Baseline test period: %s", summary.first().asDict())
@@ -83,13 +106,16 @@ def publish_parsed_responses(warehouse: Warehouse, responses: DataFrame) -> Data
 
 
 def merge_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Upsert an outside classifier's answers into the prediction table; set the unusable ones aside."""
+    """Upsert an outside classifier's answers into the prediction table; set the unusable ones aside.
+
+    A rescored transaction keeps its alert flag and its delivery record.
+    """
     parsed = parse_responses(responses)
     # Parsed once for both uses; the long text is needed only where it could not be read.
     parsed = materialize(parsed.withColumn("prediction_result", F.when(~F.col("parsed"), F.col("prediction_result"))))
     warehouse.table(layout.UNUSABLE_RESPONSES).replace(parsed.where("NOT parsed").select(responses.columns))
     table = warehouse.table(layout.PREDICTIONS)
-    return table.replace(predictions.merge_responses(table.read(), parsed))
+    return merge_into(table, predictions.latest_answers(parsed), "transaction_id", ["alert_sent"])
 
 
 def explain_critical(
@@ -98,7 +124,7 @@ def explain_critical(
     """Store, for every critical prediction of the full model from ``cutoff`` on, its strongest reasons."""
     model = stored_or_trained(warehouse, features, FULL, cutoff)
     identity = [*TRANSACTION_COLUMNS, "fraud_probability"]
-    critical = model.score(features.where(splits.is_from(cutoff))).where(risk.is_critical())
+    critical = model.score(splits.since(features, cutoff)).where(risk.is_critical())
     typical = explain.typical_inputs(splits.training_rows(features, cutoff), model.inputs)
     explained = explain.contributions(model, critical.select(*dict.fromkeys([*identity, *model.inputs])), typical)
     return warehouse.table(layout.EXPLANATIONS).replace(explain.top_reasons(model, explained, identity, reasons))

@@ -15,8 +15,9 @@ from cardsift.models.classifier import FraudModel, Settings, fit
 from cardsift.models.feature_sets import BASELINE, FULL, INPUT_GROUPS, LABEL
 from cardsift.models.validation import in_parallel, measure
 from cardsift.operators.point_in_time import FrozenCardStatistics
-from cardsift.operators.splits import is_before, is_from, period_summary
+from cardsift.operators.splits import before, is_before, is_from, period_summary, since
 from cardsift.periods import BACKTEST_BOUNDS, TRAINING_CUTOFF, VALIDATION_START
+from cardsift.plans.training import build_leak_free_table
 from cardsift.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
 from cardsift.sources.tables import from_records
 from cardsift.sources.warehouse import Warehouse
@@ -104,7 +105,7 @@ def ablate(
 ) -> DataFrame:
     """The test quality of the full model ('none' removed), and of one without each group of inputs."""
     rows = features.where(is_binary(LABEL))
-    training, test = rows.where(is_before(cutoff)), rows.where(is_from(cutoff))
+    training, test = before(rows, cutoff), since(rows, cutoff)
     removals = {"none": (), **groups}
     kept = {group: [name for name in FULL.inputs if name not in removed] for group, removed in removals.items()}
     scored = in_parallel(features.sparkSession, lambda inputs: fit(training, inputs).score(test), kept.values())
@@ -127,7 +128,7 @@ def ablate(
 
 def tune(
     warehouse: Warehouse,
-    features: DataFrame,
+    staged: DataFrame,
     grid: Sequence[Settings] = SETTINGS_GRID,
     validation_start: date = VALIDATION_START,
     cutoff: date = TRAINING_CUTOFF,
@@ -136,12 +137,15 @@ def tune(
 
     The best has the highest average precision, which unlike the ROC area notices false alarms when
     fraud is rare. It is refitted on all rows before ``cutoff`` and stored. The test period has no say.
+    Inputs are point-in-time ones, whose merchant rates know all labels up to the period being judged.
     """
+    features = build_leak_free_table(warehouse, staged, validation_start)
     training, validation = _validation_split(features, validation_start, cutoff)
     scored = in_parallel(warehouse.spark, lambda settings: fit(training, FULL.inputs, settings).score(validation), grid)
     results = measure(dict(zip(grid, scored)))
     best = max(grid, key=lambda settings: results[settings]["average_precision"])
 
+    features = build_leak_free_table(warehouse, staged, cutoff)
     model = fit(features.where(is_before(cutoff)), FULL.inputs, best)
     model.save(warehouse.location(layout.model(TUNED_MODEL)))
     tested = _quality_of(model, features.where(is_from(cutoff)))

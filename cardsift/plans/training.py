@@ -123,14 +123,12 @@ def stored_model(warehouse: Warehouse, name: str) -> FraudModel:
 def stored_or_trained(
     warehouse: Warehouse, features: DataFrame, feature_set: FeatureSet, cutoff: date = TRAINING_CUTOFF
 ) -> FraudModel:
-    """The set's stored model; it is trained and stored first if there is none."""
-    location = warehouse.location(layout.model(feature_set.model_name))
-    if not location.exists():
-        return train_model(warehouse, features, feature_set, cutoff).model
-    latest = location.latest()
-    if latest.tag != _period_tag(cutoff):
-        logger.warning("%s was trained for another cutoff (%s) than %s", feature_set.model_name, latest.tag, cutoff)
-    return FraudModel.load(latest)
+    """The set's newest model for this cutoff; it is trained and stored first if there is none.
+
+    A model for another cutoff won't do: it may have learned from the very rows that are to be scored.
+    """
+    stored = warehouse.location(layout.model(feature_set.model_name)).tagged(_period_tag(cutoff))
+    return FraudModel.load(stored) if stored else train_model(warehouse, features, feature_set, cutoff).model
 
 
 def run_experiments(
@@ -171,16 +169,16 @@ def train_leak_free(
 ) -> DataFrame:
     """Train and store the full model on point-in-time inputs; store and return its later predictions."""
     features = build_leak_free_table(warehouse, staged, cutoff)
-    model = fit(features.where(splits.is_before(cutoff)), FULL.inputs, settings)
+    model = fit(splits.before(features, cutoff), FULL.inputs, settings)
     model.save(warehouse.location(layout.model(LEAK_FREE_MODEL)))
-    scored = model.score(features.where(splits.is_from(cutoff)))
+    scored = model.score(splits.since(features, cutoff))
     predictions = scored.select(*schemas.TRANSACTION_COLUMNS, *schemas.VERDICT_COLUMNS)
     return warehouse.table(layout.LEAK_FREE_PREDICTIONS).replace(predictions)
 
 
 def learn_encoding(warehouse: Warehouse, features: DataFrame, cutoff: date = TRAINING_CUTOFF) -> scaling.InputEncoding:
     """Learn and store the scales and category codes of the rows before ``cutoff``."""
-    training = features.where(splits.is_before(cutoff))
+    training = splits.before(features, cutoff)
     return scaling.InputEncoding(
         warehouse.table(layout.INPUT_SCALES).replace(scaling.learn_scales(training, SCALED_INPUTS)),
         warehouse.table(layout.CATEGORY_CODES).replace(scaling.learn_category_codes(training)),

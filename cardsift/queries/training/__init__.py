@@ -96,9 +96,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate settings with their validation quality on point-in-time inputs, and the best one's test quality."""
-    warehouse = Warehouse.transient(spark)
-    features = training.build_leak_free_table(warehouse, staged_transactions(spark, data_dir), VALIDATION_START)
-    return studies.tune(warehouse, features)
+    return studies.tune(Warehouse.transient(spark), staged_transactions(spark, data_dir))
 
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:

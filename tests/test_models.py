@@ -110,9 +110,30 @@ def test_the_model_depends_on_the_rows_and_not_on_their_layout(features, full_mo
     assert values(refitted.score(features), *columns) == values(full_model.score(features), *columns)
 
 
-def test_plain_spark_can_apply_a_stored_model_to_its_inputs_alone(trained, features):
-    stages = PipelineModel.load(trained.location(layout.model(BASELINE.model_name)).latest().path)
-    assert stages.transform(features.select(*BASELINE.inputs)).agg(F.max("_prediction")).first()[0] == 1.0
+def test_plain_spark_can_apply_a_stored_model_to_its_inputs_alone(spark, trained, features):
+    folder = trained.location(layout.model(BASELINE.model_name)).latest().path
+    inputs = features.select(*BASELINE.inputs).join(spark.read.parquet(f"{folder}/categories"), "merchant_category")
+    assert PipelineModel.load(folder).transform(inputs).agg(F.max("_prediction")).first()[0] == 1.0
+
+
+def test_fraud_in_a_few_rare_categories_of_many_is_told_apart(spark):
+    sizes = {f"category {n}": 100 if n < 35 else 12 for n in range(60)}
+    fraudulent = {f"category {n}" for n in range(55, 60)}
+    rows = [
+        payment(f"{name} {n}", category=name, is_fraud=int(name in fraudulent))
+        for name, size in sizes.items()
+        for n in range(size)
+    ]
+    split = hold_out(staged_table(spark, rows))
+    model = fit(split.fit_rows, ["merchant_category"])
+    assert auc(model.score(split.held_out)) == 1
+    strangers = staged_table(spark, [payment("a", category=None), payment("b", category="never seen")])
+    assert all(0 <= probability <= 1 for (probability,) in values(model.score(strangers), "fraud_probability"))
+
+
+def test_a_constant_category_has_no_importance(features):
+    model = fit(features.withColumn("merchant_category", F.lit("only")), ["hour_of_day", "merchant_category"])
+    assert model.importances()["merchant_category"] == 0
 
 
 def test_every_later_row_is_scored_with_the_stored_model(trained, features):
@@ -122,10 +143,21 @@ def test_every_later_row_is_scored_with_the_stored_model(trained, features):
     assert len(rows) == count(start=TRAINING_CUTOFF)
     assert all(0 <= row.fraud_probability <= 1 for row in rows)
     assert all(row.predicted_fraud == (row.fraud_probability >= 0.5) for row in rows)
-    assert len({row for row in rows if row.transaction_id == "new category"}) <= 2
     assert auc(published) > 0.95
 
 
+def test_equal_inputs_get_equal_probabilities(features, full_model):
+    disguised = features.withColumns({"transaction_id": F.lit("other"), "is_fraud": F.lit(1), "customer_id": F.lit(0)})
+    scored = full_model.score(features.union(disguised.repartition(3)))
+    answers = scored.groupBy(*FULL.inputs).agg(F.count_distinct("fraud_probability").alias("different"))
+    assert set(values(answers, "different")) == {(1,)}
+
+
+def test_an_input_that_lowers_the_probability_is_no_reason(features, full_model):
+    explained = features.limit(1).withColumn("contributions", F.lit([0.9, 0.0, *[-0.01] * 13]))
+    assert values(explain.top_reasons(full_model, explained, []), "feature") == [("transaction_amount",)]
+
+
 def test_baseline_scoring_marks_the_overlap_and_stores_its_tables(trained, features):
     scored = scoring.score_baseline_period(trained, features)
     assert scored.where("in_training_period").count() == count(start=date(2020, 6, 1), end=TRAINING_CUTOFF)
@@ -223,9 +255,11 @@ def test_ablation_shows_which_group_matters(features):
     assert rows["none"].auc_change == 0
 
 
-def test_tuning_picks_on_validation_and_tests_only_the_best(warehouse, features):
+def test_tuning_picks_on_validation_and_refits_with_all_known_labels(spark, warehouse):
     grid = [Settings(trees=1, max_depth=0), Settings("boosting", trees=3, max_depth=3)]
-    guess, best = studies.tune(warehouse, features, grid).collect()
+    summer = [payment(f"month {n}", datetime(2020, n, 1), merchant="Beach Bar", amt=700.0, is_fraud=1) for n in (8, 11)]
+    guess, best = studies.tune(warehouse, staged_table(spark, PAYMENTS + summer), grid).collect()
+    assert by_key(warehouse.table(layout.LEAK_FREE_FEATURES).read())["month 11"].merchant_fraud_rate == 1
     assert (guess.is_best, guess.validation_auc_roc, guess.test_auc_roc) == (False, 0.5, None)
     assert best.is_best and best.test_auc_roc > 0.95
     assert warehouse.location(layout.model(studies.TUNED_MODEL)).exists()

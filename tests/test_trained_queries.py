@@ -1,5 +1,6 @@
 """The queries that train a model, on the dirty tables: every row is accounted for, and unseen rows are ranked well."""
 
+import os
 from collections.abc import Callable
 
 import pytest
@@ -58,3 +59,13 @@ def test_every_message_of_the_feed_is_scored_once(spark, data_dir):
     expected = sql_over(data_dir).sql("SELECT feed_id FROM transaction_feed WHERE trans_num IS NOT NULL")
     assert_same_rows(values(scored, "feed_id"), expected.fetchall())
     assert pair_auc(values(scored, "actual_fraud", "fraud_probability")) > 0.8
+
+
+def test_models_hold_their_quality_with_a_thousand_training_frauds(spark):
+    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    areas = dict(values(training.feature_ablation(spark, larger), "removed_group", "auc_roc"))
+    assert areas["none"] >= 0.85 and min(areas.values()) >= 0.75
+    for model in evaluation.compare_trained_models(spark, larger).collect():
+        assert model.recall_score >= 0.5 and model.accuracy >= 0.8
+    leading = set(by_key(training.feature_importance(spark, larger).where("importance_rank <= 3"), "feature"))
+    assert leading & {"transaction_amount", "amount_z_score", "merchant_fraud_rate"}
