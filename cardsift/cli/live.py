@@ -9,7 +9,7 @@ from cardsift.cli import stored
 from cardsift.cli.command import WAREHOUSE, command, option
 from cardsift.errors import CardsiftError
 from cardsift.sources.warehouse import Warehouse
-from cardsift.streaming import feed, scores, scoring
+from cardsift.streaming import dispatch, feed, scores, scoring
 
 FEED_JOBS = {
     "ingest": feed.ingest,
@@ -21,34 +21,44 @@ FEED_JOBS = {
 # These also read the raw table, as the history to compare each message with.
 HISTORY_JOBS = {"enrich": scoring.enrich, "score": scoring.score}
 SCORE_JOBS = {"alerts": scores.raise_alerts, "performance": scores.track_performance}
-DELIVERIES_JOB = "deliveries"
+DELIVERIES_JOB, DISPATCH_JOB = "deliveries", "dispatch"
+JOBS_WITH_OUTBOX = ("score", "alerts", DISPATCH_JOB)
 
 
 @command(
     WAREHOUSE,
-    option("job", "the job to run", choices=[*FEED_JOBS, *HISTORY_JOBS, *SCORE_JOBS, DELIVERIES_JOB]),
-    option("folder", "where feed messages arrive; for alerts, performance and deliveries, where scores do"),
+    option("job", "the job to run", choices=[*FEED_JOBS, *HISTORY_JOBS, *SCORE_JOBS, DELIVERIES_JOB, DISPATCH_JOB]),
+    option("folder", "where messages arrive; scores for alerts, performance and deliveries; answers for dispatch"),
     option("--receipts", "for deliveries: where delivery receipts arrive", metavar="FOLDER"),
     option("--every", "keep running, with a batch this often, such as '1 minute'", metavar="INTERVAL"),
+    option("--per-day", "most notices per card and day (default: 2 for dispatch, else no limit)", type=int),
 )
-def stream(warehouse: Warehouse, job: str, folder: str, receipts: str | None, every: str | None) -> None:
+def stream(
+    warehouse: Warehouse, job: str, folder: str, receipts: str | None, every: str | None, per_day: int | None
+) -> None:
     """Run a streaming job from where it last stopped; by default, until it has caught up."""
-    writer = _writer(warehouse, job, folder, receipts)
+    if per_day is not None and job not in JOBS_WITH_OUTBOX:
+        raise CardsiftError(f"The {job} job sends no notices, so it takes no --per-day")
+    writer = _writer(warehouse, job, folder, receipts, {} if per_day is None else {"per_day": per_day})
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
 
-def _writer(warehouse: Warehouse, job: str, folder: str, receipts: str | None) -> DataStreamWriter:
+def _writer(warehouse: Warehouse, job: str, folder: str, receipts: str | None, limit: dict) -> DataStreamWriter:
     def arriving(path: str, schema: StructType) -> DataFrame:
         return warehouse.spark.readStream.schema(schema).parquet(path)
 
     if job in FEED_JOBS:
         return FEED_JOBS[job](warehouse, arriving(folder, schemas.TRANSACTION_FEED))
     if job in HISTORY_JOBS:
-        return HISTORY_JOBS[job](warehouse, arriving(folder, schemas.TRANSACTION_FEED), stored.staged(warehouse))
+        messages = arriving(folder, schemas.TRANSACTION_FEED)
+        return HISTORY_JOBS[job](warehouse, messages, stored.staged(warehouse), **limit)
+    if job == DISPATCH_JOB:
+        answers = arriving(folder, schemas.CLASSIFIER_RESPONSES)
+        return dispatch.dispatch_alerts(warehouse, answers, stored.predictions(warehouse), **limit)
     scored = arriving(folder, schemas.SCORED_TRANSACTIONS)
     if job in SCORE_JOBS:
-        return SCORE_JOBS[job](warehouse, scored)
+        return SCORE_JOBS[job](warehouse, scored, **limit)
     if not receipts:
         raise CardsiftError(f"The {DELIVERIES_JOB} job needs --receipts")
     return scores.track_deliveries(warehouse, scored, arriving(receipts, schemas.ALERT_RECEIPTS))

@@ -10,17 +10,21 @@ from cardsift.operators.lookup import lookup
 from cardsift.operators.measures import Count, Highest, Total
 from cardsift.sources.scratch import materialize
 
+LOOKBACK = max(VELOCITY_SPANS.values())
+
 _TIME = "transaction_timestamp"
 _PAST_LEVEL = -1
 
 
-def velocity_on_arrival(arrivals: DataFrame, past: DataFrame) -> DataFrame:
+def velocity_on_arrival(arrivals: DataFrame, past: DataFrame, pauses: DataFrame) -> DataFrame:
     """For each of ``arrivals``: the card's recent transactions among ``past`` and the earlier arrivals.
 
     "Arrived earlier and is not dated later" is a condition on two orders, and a window has one. So
     a card's arrivals are numbered, and at level k fall into blocks of 2^(k+1): the second half of a
     block counts the first half, by time alone. Every earlier arrival is met at exactly one level, and
     ``past`` is one level more. That is n log n rows for a card with n arrivals, where a self-join has n^2.
+
+    ``past`` needs to reach back only ``LOOKBACK`` from each arrival; beyond that, ``pauses`` stands in.
     """
     numbering = {"position": Preceding(Count()), "arrivals": Overall(Count())}
     numbered = materialize(
@@ -43,10 +47,10 @@ def velocity_on_arrival(arrivals: DataFrame, past: DataFrame) -> DataFrame:
             (~asks).cast("long").alias("weight"),
         )
     )
-    timeline = materialize(meetings.unionByName(_relevant_past(numbered, past), allowMissingColumns=True))
+    timeline = materialize(meetings.unionByName(_relevant_past(numbered, past, pauses), allowMissingColumns=True))
 
     frames = {
-        "latest": Preceding(Highest(F.when(F.col("weight") > 0, F.col("micros")))),
+        "latest": Preceding(Highest(F.when(F.isnull("feed_id"), F.col("micros")))),
         **{name: Trailing(Total("weight"), span) for name, span in VELOCITY_SPANS.items()},
     }
     # At equal times, the rows to be counted have no feed id and so sort first.
@@ -62,14 +66,24 @@ def velocity_on_arrival(arrivals: DataFrame, past: DataFrame) -> DataFrame:
     )
 
 
-def _relevant_past(arrivals: DataFrame, past: DataFrame) -> DataFrame:
-    """The past of the arriving cards. What is too old to be counted shrinks to its latest time."""
-    horizon = F.min("micros") - max(VELOCITY_SPANS.values())
-    cards = arrivals.groupBy("customer_id").agg(horizon.alias("horizon"))
-    times = past.select("customer_id", clock.epoch_micros(_TIME).alias("micros"))
-    rows = lookup(times, cards, ["customer_id"], "inner")
+def updated_pauses(pauses: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per card, ``paused_at``: its times after which it may have rested for longer than ``LOOKBACK``.
+
+    Only these can be the latest earlier time of a message that has nothing to count. There is one a week at most.
+    """
+    days = arrivals.groupBy("customer_id", clock.day_of(_TIME)).agg(F.max(clock.epoch_micros(_TIME)).alias("micros"))
+    known = days.select("customer_id", "micros").union(pauses.select("customer_id", F.explode("paused_at")))
+    times = known.groupBy("customer_id").agg(F.sort_array(F.collect_set("micros")).alias("times"))
+    kept = F.filter("times", lambda time, at: F.coalesce(F.get("times", at + 1) - time > LOOKBACK, F.lit(True)))
+    return times.select("customer_id", kept.alias("paused_at"))
+
+
+def _relevant_past(arrivals: DataFrame, past: DataFrame, pauses: DataFrame) -> DataFrame:
+    """The past of the arriving cards, one row per time. A pause tells a time but counts for nothing."""
+    counted = past.select("customer_id", clock.epoch_micros(_TIME).alias("micros"), F.lit(1).alias("weight"))
     return (
-        rows.groupBy("customer_id", F.when(F.col("micros") >= F.col("horizon"), F.col("micros")).alias("instant"))
-        .agg(F.max("micros").alias("micros"), F.count("*").alias("weight"))
-        .select("customer_id", F.lit(_PAST_LEVEL).alias("level"), "micros", "weight")
+        lookup(counted, arrivals.select("customer_id").distinct(), ["customer_id"], "semi")
+        .union(pauses.select("customer_id", F.explode("paused_at"), F.lit(0)))
+        .groupBy("customer_id", "micros")
+        .agg(F.sum("weight").alias("weight"), F.lit(_PAST_LEVEL).alias("level"))
     )

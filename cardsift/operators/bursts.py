@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions import clock
-from cardsift.functions.metrics import sum_or_zero
+from cardsift.schemas import BIGINT, DOUBLE, TIME, schema_of
 
 MAX_GAP = 30 * clock.MINUTE
 MIN_PURCHASES = 3
 
+RUNS = schema_of(customer_id=BIGINT, first_time=TIME, last_time=TIME, purchases=BIGINT, amount=DOUBLE)
+
 _TIME = "transaction_timestamp"
+_TOTALS = ("purchases", "amount")
 
 
 def period_number(gap: int = MAX_GAP) -> Column:
@@ -17,45 +20,65 @@ def period_number(gap: int = MAX_GAP) -> Column:
     return clock.span_number(clock.epoch_micros(_TIME), gap)
 
 
-def period_totals(messages: DataFrame) -> DataFrame:
-    """Per card and ``period``: its first and last time, purchases and amount.
+def added_purchases(messages: DataFrame, past: DataFrame) -> DataFrame:
+    """Per card and period, as a run: the purchases and the amount that ``messages`` add to those of ``past``.
 
     Messages equal in id, card and time are one purchase, at the highest amount that they state.
     """
-    purchases = messages.groupBy("customer_id", "period", "transaction_id", _TIME).agg(
-        F.max("transaction_amount").alias("amount")
-    )
-    return purchases.groupBy("customer_id", "period").agg(
-        F.min(_TIME).alias("first_time"),
-        F.max(_TIME).alias("last_time"),
-        F.count("*").alias("purchases"),
-        sum_or_zero("amount").alias("amount"),
+    is_past, amount = F.col("is_past"), F.col("transaction_amount")
+    raised_by = F.coalesce(F.max(amount), F.lit(0)) - F.coalesce(F.max(F.when(is_past, amount)), F.lit(0))
+    return (
+        messages.withColumn("is_past", F.lit(False))
+        .unionByName(past.withColumn("is_past", F.lit(True)))
+        .groupBy("customer_id", "transaction_id", _TIME)
+        .agg((~F.bool_or(is_past)).alias("is_new"), raised_by.alias("amount"))
+        .where("is_new OR amount != 0")
+        .groupBy("customer_id", period_number().alias("period"))
+        .agg(
+            F.min(_TIME).alias("first_time"),
+            F.max(_TIME).alias("last_time"),
+            F.count_if("is_new").alias("purchases"),
+            F.sum("amount").alias("amount"),
+        )
+        .drop("period")
     )
 
 
+def withdrawn(runs: DataFrame) -> DataFrame:
+    """Entries that cancel ``runs`` in a ledger."""
+    return runs.withColumns({name: -F.col(name) for name in _TOTALS})
+
+
+def standing_runs(ledger: DataFrame) -> DataFrame:
+    """The runs of a ledger that have not been withdrawn."""
+    totals = (F.sum(name).alias(name) for name in _TOTALS)
+    return ledger.groupBy("customer_id", "first_time", "last_time").agg(*totals).where("purchases > 0")
+
+
 def with_run_number(periods: DataFrame, gap: int) -> DataFrame:
-    """Add ``run``, equal for a card's periods that no pause longer than ``gap`` divides.
+    """Add ``run``, equal for a card's rows that no pause longer than ``gap`` divides.
 
-    ``periods`` has a ``first_time`` and a ``last_time`` per card and ``period_number``.
+    ``periods`` has a ``first_time`` and a ``last_time``, in a row or two per card and ``period_number``.
     """
-    # One row per period of the calendar at most, however busy the card.
-    timeline = Window.partitionBy("customer_id").orderBy("period")
-    pause = clock.epoch_micros("first_time") - F.lag(clock.epoch_micros("last_time")).over(timeline)
-    marked = periods.withColumn("_opens_run", pause > gap)
+    # The calendar bounds a partition, however busy the card.
+    timeline = Window.partitionBy("customer_id").orderBy("first_time")
+    reached = F.max(clock.epoch_micros("last_time")).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    marked = periods.withColumn("_opens_run", clock.epoch_micros("first_time") - reached > gap)
     return marked.withColumn("run", F.count_if("_opens_run").over(timeline)).drop("_opens_run")
 
 
-def find_bursts(periods: DataFrame, gap: int = MAX_GAP, min_purchases: int = MIN_PURCHASES) -> DataFrame:
-    """Chain the rows of ``period_totals`` into bursts. A pause of exactly ``gap`` continues one."""
-    return (
-        with_run_number(periods, gap)
-        .groupBy("customer_id", "run")
-        .agg(
-            F.min("first_time").alias("burst_start"),
-            F.max("last_time").alias("burst_end"),
-            F.sum("purchases").alias("purchase_count"),
-            F.sum("amount").alias("total_amount"),
-        )
-        .where(F.col("purchase_count") >= min_purchases)
-        .drop("run")
+def joined_runs(runs: DataFrame, gap: int = MAX_GAP) -> DataFrame:
+    """Join the runs of a card that overlap or follow closely. A pause of exactly ``gap`` continues one."""
+    ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    totals = (F.sum(name).alias(name) for name in _TOTALS)
+    return with_run_number(runs, gap).groupBy("customer_id", "run").agg(*ends, *totals).drop("run")
+
+
+def as_bursts(runs: DataFrame, min_purchases: int = MIN_PURCHASES) -> DataFrame:
+    return runs.where(F.col("purchases") >= min_purchases).selectExpr(
+        "customer_id",
+        "first_time AS burst_start",
+        "last_time AS burst_end",
+        "purchases AS purchase_count",
+        "amount AS total_amount",
     )

@@ -1,8 +1,11 @@
 """One row per card or merchant: what is usual for it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions import clock
 from cardsift.functions.spending import is_away_from, is_new_maximum, sample_deviation, z_score
 from cardsift.operators.lookup import Lookup
 from cardsift.operators.staging import with_known
@@ -35,6 +38,43 @@ def spending_profiles(staged: DataFrame) -> DataFrame:
     )
 
 
+def daily_spending(purchases: DataFrame) -> DataFrame:
+    """Per card and ``day``: the ``totals`` from which ``profile_of_days`` needs no purchase again."""
+    amount = F.col("transaction_amount")
+    totals = F.struct(
+        "day",
+        F.count("*").alias("rows"),
+        F.count(amount).alias("amounts"),
+        F.avg(amount).alias("mean"),
+        F.var_pop(amount).alias("variance"),
+        F.min(amount).alias("lowest"),
+        F.max(amount).alias("highest"),
+        F.max("transaction_timestamp").alias("last_time"),
+    )
+    dated = purchases.withColumn("day", clock.day_of("transaction_timestamp"))
+    return dated.groupBy("customer_id", "day").agg(totals.alias("totals"))
+
+
+def profile_of_days(cards: DataFrame) -> DataFrame:
+    """Each card's profile from ``days``, an array of its ``daily_spending`` totals."""
+
+    def total(of_day: Callable[[Column], Column]) -> Column:
+        return F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.coalesce(of_day(day), F.lit(0)))
+
+    amounts, highest = total(lambda day: day["amounts"]), F.array_max("days.highest")
+    mean = F.try_divide(total(lambda day: day["amounts"] * day["mean"]), amounts)
+    squares = total(lambda day: day["amounts"] * (day["variance"] + (day["mean"] - F.col("avg_amount")) ** 2))
+    deviation = F.when(F.array_min("days.lowest") == highest, 0.0).otherwise(F.sqrt(squares / (amounts - 1)))
+    return cards.withColumn("avg_amount", mean).select(
+        "customer_id",
+        total(lambda day: day["rows"]).cast("long").alias("transaction_count"),
+        "avg_amount",
+        F.when(amounts > 1, deviation).alias("stddev_amount"),
+        highest.alias("max_amount"),
+        F.array_max("days.last_time").alias("last_transaction_time"),
+    )
+
+
 def customer_profiles(staged: DataFrame) -> DataFrame:
     """``spending_profiles`` with the card's home, which is the city it is used in most."""
     homes = commonest(with_known(staged, "customer_id"), "customer_id", "transaction_city", "customer_home_city")

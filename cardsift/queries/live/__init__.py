@@ -10,14 +10,15 @@ from cardsift import layout
 from cardsift.queries.inputs import staged_transactions
 from cardsift.sources.tables import read_table
 from cardsift.sources.warehouse import Warehouse
-from cardsift.streaming import feed, scores, scoring
+from cardsift.streaming import dispatch, feed, scores, scoring
 from cardsift.streaming.batches import Recording, replay
 
-# The time column in whose order each table is replayed.
+# The column in whose order each table is replayed.
 REPLAY_ORDER = {
     "transaction_feed": "arrived_at",
     "scored_transactions": "transaction_timestamp",
     "alert_receipts": "sent_at",
+    "classifier_responses": "response_id",
 }
 
 
@@ -70,6 +71,12 @@ def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.open_alert_table(_backfill(spark, data_dir, scores.raise_alerts, "scored_transactions")).read()
 
 
+def stream_alert_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision on each transaction's first critical answer: send, suppress beyond two a card and day, or known."""
+    job = partial(dispatch.dispatch_alerts, predictions=read_table(spark, data_dir, "scored_transactions"))
+    return _backfill(spark, data_dir, job, "classifier_responses").log(layout.ALERT_DECISIONS).read()
+
+
 def stream_undelivered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that no receipt shows as delivered within 24 hours."""
     warehouse = _backfill(spark, data_dir, scores.track_deliveries, "scored_transactions", "alert_receipts")

@@ -5,5 +5,6 @@ Each job takes a warehouse and streaming DataFrames from any source, and returns
 is tagged with its batch, so a restart neither loses nor doubles rows.
 
 Messages come months late and must still count, so no job sets a watermark. Aggregation state
-therefore grows with the number of keys; use the RocksDB state store on a cluster.
+therefore grows with the number of keys, and lies in RocksDB. Jobs that need their past messages file
+them by day and read only the days that a batch can affect, plus one summary row per card.
 """

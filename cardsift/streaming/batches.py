@@ -13,6 +13,14 @@ from cardsift.functions import clock
 from cardsift.sources import scratch
 from cardsift.sources.warehouse import Warehouse
 
+# Without watermarks the state keeps every key, so it belongs on disk. A session's own choices stand.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _BATCH_TIME = "_batch_time"
 
 Handler = Callable[[DataFrame, str], None]
@@ -41,6 +49,8 @@ def for_each_update(warehouse: Warehouse, job: str, aggregates: DataFrame, handl
         finally:
             changes.unpersist()
 
+    for name, value in STATE_SETTINGS.items():
+        warehouse.spark.conf.set(name, warehouse.spark.conf.get(name, value))
     return for_each_batch(warehouse, job, aggregates, run)
 
 
@@ -55,10 +65,10 @@ def is_new_key() -> Column:
 
 
 class Recording(NamedTuple):
-    """A stored table to be replayed in the order of a time column that is never null."""
+    """A stored table to be replayed in the order of a column of times or integers that is never null."""
 
     rows: DataFrame
-    time: str
+    order: str
 
 
 def replay(job: Callable[..., DataStreamWriter], *recordings: Recording, batches: int = 3) -> None:
@@ -78,8 +88,9 @@ def replay(job: Callable[..., DataStreamWriter], *recordings: Recording, batches
 
 
 def _periods(recording: Recording, count: int) -> Sequence[DataFrame]:
-    micros = clock.epoch_micros(recording.time)
+    is_time = dict(recording.rows.dtypes)[recording.order] == "timestamp_ntz"
+    place = clock.epoch_micros(recording.order) if is_time else F.col(recording.order)
     shares = [position / count for position in range(count)]
-    _, *starts = recording.rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] or [0] * count
-    bounds = [-(2**63), *starts, 2**63 - 1]
-    return [recording.rows.where((micros >= start) & (micros < end)) for start, end in pairwise(bounds)]
+    _, *starts = recording.rows.agg(F.percentile_approx(place, shares, 100)).first()[0] or [0] * count
+    reached = [F.lit(True), *(place >= start for start in starts), F.lit(False)]
+    return [recording.rows.where(start & ~end) for start, end in pairwise(reached)]

@@ -9,18 +9,22 @@ from cardsift.functions import clock
 from cardsift.functions.hashing import fingerprint
 from cardsift.functions.metrics import sum_or_zero
 from cardsift.operators import bursts
-from cardsift.operators.arrival import velocity_on_arrival
-from cardsift.operators.lookup import Lookup, lookup
+from cardsift.operators.arrival import LOOKBACK, updated_pauses, velocity_on_arrival
+from cardsift.operators.lookup import Lookup
 from cardsift.operators.merge import ARRIVAL_ORDER, last_per_key
-from cardsift.operators.profiles import spending_profiles
+from cardsift.operators.profiles import daily_spending, profile_of_days
 from cardsift.operators.staging import card_timeline, stage, with_known
 from cardsift.schemas import TRANSACTION_COLUMNS
+from cardsift.sources.daily_log import DailyLog
 from cardsift.sources.keyed_table import KeyedTable
+from cardsift.sources.scratch import materialize
 from cardsift.sources.warehouse import Warehouse
 from cardsift.streaming.batches import for_each_batch, for_each_update, is_new_key, with_batch_time
 
 LATE_AFTER = clock.DAY
 
+_TIME = "transaction_timestamp"
+
 
 def is_late() -> Column:
     """Whether a message arrived more than ``LATE_AFTER`` after its purchase; false if it is undated."""
@@ -60,28 +64,41 @@ def maintain_profiles(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter
     """Keep ``profile_table`` current: each card's spending, by the last message of every id.
 
     A correction can take away a card's highest amount or move a purchase to another card, which no
-    running total can undo. So the cards that a batch's ids name, or ever named, are recomputed.
+    running total can undo. So the stream's state holds each id's last message and the card-days that it
+    ever named. A batch recounts just those card-days, and combines them with each card's other days.
     """
-    messages = warehouse.log(layout.stream_state("profiles", "messages"))
-
-    def update(batch: DataFrame, tag: str) -> None:
-        arrived = Lookup.of_keys(messages.append(batch, tag), ["transaction_id"])
-        past = messages.read()
-        cards = Lookup(arrived.join(past, "semi").select("customer_id").distinct(), ["customer_id"])
-        their_ids = cards.join(past, "semi").select("transaction_id").distinct()
-        current = last_per_key(lookup(past, their_ids, ["transaction_id"], "semi"), ["transaction_id"], ARRIVAL_ORDER)
-        profiles = spending_profiles(cards.join(current, "semi", keys_like=past)).selectExpr(
-            "customer_id",
-            "transaction_count",
-            "customer_avg_amount AS avg_amount",
-            "customer_stddev_amount AS stddev_amount",
-            "customer_max_amount AS max_amount",
-            "last_transaction_time",
+    card_day = F.struct("customer_id", clock.day_of(_TIME).alias("day"))
+    ids = (
+        stage(feed, *ARRIVAL_ORDER)
+        .groupBy("transaction_id")
+        .agg(
+            F.max(F.struct(*ARRIVAL_ORDER, "customer_id", _TIME, "transaction_amount")).alias("last"),
+            F.collect_set(card_day).alias("named"),
         )
-        profile_table(warehouse).upsert(profiles, tag, replacing=cards.table)
+    )
+    # Under a card-day that it no longer names, the last message shows that the purchase has left.
+    entries = ids.select("transaction_id", "last.*", F.explode("named").alias("card_day"))
+    entries = entries.where("card_day.customer_id IS NOT NULL")
+    log = DailyLog(warehouse, layout.stream_state("profiles", "entries"), entries.schema, "card_day.day")
+    summaries = KeyedTable(warehouse, layout.stream_state("profiles", "cards"), ["customer_id"])
 
-    purchases = stage(feed, *ARRIVAL_ORDER).select(*TRANSACTION_COLUMNS, *ARRIVAL_ORDER)
-    return for_each_batch(warehouse, "profiles", purchases, update)
+    def update(batch: DataFrame, tag: str) -> None:
+        touched = Lookup(batch.select("card_day").distinct(), ["card_day"])
+        cards = Lookup.of_stored(touched.table.select("card_day.customer_id").distinct(), ["customer_id"])
+        known = touched.join(log.read(log.days_of(batch)), "semi").unionByName(batch)
+        current = last_per_key(known, ["card_day", "transaction_id"], ARRIVAL_ORDER)
+        days = daily_spending(current.where(F.col("card_day") == card_day)).drop("day")
+        if summaries.exists():
+            stored = summaries.read(only=cards).select("customer_id", F.explode("days").alias("totals"))
+            others = stored.withColumn("card_day", F.struct("customer_id", "totals.day"))
+            days = days.unionByName(others.join(touched.table, "card_day", "anti").drop("card_day"))
+        # One entry per calendar day at most, however busy the card.
+        updated = materialize(days.groupBy("customer_id").agg(F.sort_array(F.collect_list("totals")).alias("days")))
+        profile_table(warehouse).upsert(profile_of_days(updated), tag, replacing=cards.table)
+        summaries.upsert(updated, tag, replacing=cards.table)
+        log.append(batch, tag)
+
+    return for_each_update(warehouse, "profiles", entries, update)
 
 
 def count_velocity(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
@@ -93,13 +110,21 @@ def count_velocity(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
         .where("is_new")
         .select("customer_id", "transaction_id", "first.*")
     )
-    # The output so far is also the record of what has been counted.
-    counted = schemas.schema_of(customer_id=schemas.BIGINT, transaction_timestamp=schemas.TIME)
-    output = warehouse.log(layout.LIVE_VELOCITY, counted)
+    output = warehouse.log(layout.LIVE_VELOCITY)
+    times = schemas.schema_of(customer_id=schemas.BIGINT, transaction_timestamp=schemas.TIME)
+    counted = DailyLog(warehouse, layout.stream_state("velocity", "counted"), times, _TIME)
+    summaries = KeyedTable(warehouse, layout.stream_state("velocity", "cards"), ["customer_id"])
 
     def append(batch: DataFrame, tag: str) -> None:
+        pauses = batch.selectExpr("customer_id", "array(0L) AS paused_at").limit(0)
+        if summaries.exists():
+            pauses = materialize(summaries.read(only=_cards_of(batch)))
+        # The output is written first, while the job's memory still lacks this batch.
         if not output.tagged(tag):
-            output.append(velocity_on_arrival(batch, output.read()), tag)
+            past = counted.read(counted.days_of(batch, range(-LOOKBACK // clock.DAY, 1)))
+            output.append(velocity_on_arrival(batch, past, pauses), tag)
+        summaries.upsert(updated_pauses(pauses, batch), tag)
+        counted.append(batch, tag)
 
     return for_each_update(warehouse, "velocity", firsts, append)
 
@@ -133,20 +158,28 @@ def detect_bursts(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     """Keep ``burst_table`` current. A late purchase may extend a burst or join two into one.
 
     ``session_window`` would need a watermark to emit, and would hold a busy card in one task.
-    Instead a batch recounts the half hours that it touches, then chains its cards' half hours anew.
+    Instead a batch works out what it adds to each half hour, and joins that to its cards' stored runs. Runs
+    are filed under the day on which they end, so those that ended before the batch's purchases aren't read.
     """
-    keys = ["customer_id", "period"]
-    messages = warehouse.log(layout.stream_state("bursts", "messages"))
-    periods = KeyedTable(warehouse, layout.stream_state("bursts", "periods"), keys)
-    table = burst_table(warehouse)
+    purchases = card_timeline(stage(feed)).select(TRANSACTION_COLUMNS)
+    messages = DailyLog(warehouse, layout.stream_state("bursts", "messages"), purchases.schema, _TIME)
+    ledger = DailyLog(warehouse, layout.stream_state("bursts", "runs"), bursts.RUNS, "last_time")
 
     def update(batch: DataFrame, tag: str) -> None:
-        arrived = messages.append(batch, tag)
-        touched = Lookup.of_keys(arrived, keys).join(messages.read(), "semi")
-        periods.upsert(bursts.period_totals(touched), tag)
-        cards = Lookup.of_keys(arrived, ["customer_id"])
-        outdated = table.read(only=cards) if table.exists() else None
-        table.upsert(bursts.find_bursts(periods.read(only=cards)), tag, replacing=outdated)
-
-    purchases = card_timeline(stage(feed)).select(*TRANSACTION_COLUMNS, bursts.period_number().alias("period"))
+        batch = materialize(batch)
+        cards, days = _cards_of(batch), messages.days_of(batch)
+        added = bursts.added_purchases(batch, cards.join(messages.read(days), "semi"))
+        nearby = ledger.read_since(min(days) - 1) if days else ledger.read(days)
+        before = materialize(bursts.standing_runs(cards.join(nearby, "semi")))
+        after = materialize(bursts.joined_runs(before.unionByName(added)))
+        new, gone = after.subtract(before), before.subtract(after)
+        # Each write depends only on what is written after it, so a restart repeats it exactly.
+        burst_table(warehouse).upsert(bursts.as_bursts(new), tag, replacing=bursts.as_bursts(gone))
+        ledger.append(new.unionByName(bursts.withdrawn(gone)), tag)
+        messages.append(batch, tag)
+
     return for_each_batch(warehouse, "bursts", purchases, update)
+
+
+def _cards_of(batch: DataFrame) -> Lookup:
+    return Lookup(batch.select("customer_id").distinct(), ["customer_id"])

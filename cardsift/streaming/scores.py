@@ -8,11 +8,14 @@ from cardsift import layout
 from cardsift.functions import clock, risk
 from cardsift.functions.metrics import confusion_counts, rates
 from cardsift.operators.alerts import delivery_status
-from cardsift.operators.lookup import Lookup
+from cardsift.operators.lookup import lookup
 from cardsift.schemas import TRANSACTION_COLUMNS
+from cardsift.sources.daily_log import DailyLog
 from cardsift.sources.keyed_table import KeyedTable
+from cardsift.sources.scratch import materialize
 from cardsift.sources.warehouse import Warehouse
 from cardsift.streaming.batches import for_each_batch, for_each_update, is_new_key, with_batch_time
+from cardsift.streaming.dispatch import AlertLimiter
 
 _ALERT_KEY = ["transaction_id", "transaction_timestamp"]
 
@@ -25,8 +28,11 @@ def open_alert_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable.named(warehouse, layout.OPEN_ALERTS)
 
 
-def raise_alerts(warehouse: Warehouse, scores: DataFrame) -> DataStreamWriter:
-    """Send one notice per critical transaction, however often it is rescored, and keep ``open_alert_table``."""
+def raise_alerts(warehouse: Warehouse, scores: DataFrame, per_day: int | None = None) -> DataStreamWriter:
+    """Send one notice per critical transaction, however often it is rescored, and keep ``open_alert_table``.
+
+    With ``per_day``, a card gets at most that many notices a day; within a batch, the most probable first.
+    """
     alerts = (
         with_batch_time(_needing_alert(scores))
         .groupBy("transaction_id")
@@ -42,6 +48,9 @@ def raise_alerts(warehouse: Warehouse, scores: DataFrame) -> DataStreamWriter:
 
     def update(batch: DataFrame, tag: str) -> None:
         notices = batch.where("is_new").select(*TRANSACTION_COLUMNS, "fraud_probability")
+        if per_day is not None:
+            order = [-F.col("fraud_probability"), "transaction_id"]
+            notices = AlertLimiter(warehouse, "alerts", per_day).admitted(notices, order, tag)
         warehouse.outbox(layout.LIVE_ALERT_OUTBOX).append(notices, tag)
         open_alert_table(warehouse).upsert(batch.drop("is_new"), tag)
 
@@ -58,19 +67,28 @@ def track_deliveries(warehouse: Warehouse, scores: DataFrame, receipts: DataFram
     A stream-stream outer join would report an alert only once a watermark had passed it, and drop
     whatever came later. Here an alert is listed at once and taken off when its receipt arrives.
     """
-    events = warehouse.log(layout.stream_state("deliveries", "events"))
+    both = (
+        _needing_alert(scores)
+        .select(*_ALERT_KEY, "fraud_probability")
+        .unionByName(receipts.select("transaction_id", "sent_at", "http_status"), allowMissingColumns=True)
+        .withColumn("time", F.coalesce("sent_at", "transaction_timestamp"))
+    )
+    events = DailyLog(warehouse, layout.stream_state("deliveries", "events"), both.schema, "time")
 
     def update(batch: DataFrame, tag: str) -> None:
-        ids = Lookup.of_keys(events.append(batch, tag), ["transaction_id"])
-        touched = ids.join(events.read(), "semi")
+        batch = materialize(batch)
+        # A receipt concerns the alerts of its day and the day before, whose receipts reach a day further.
+        alert_days = events.days_of(batch, (-1, 0))
+        past = events.read(alert_days | {day + 1 for day in alert_days})
+        touched = lookup(past, batch.select("transaction_id").distinct(), ["transaction_id"], "semi").unionByName(batch)
+        is_affected = F.isnull("sent_at") & clock.day_number("time").isin(list(alert_days))
         highest = F.max("fraud_probability").alias("fraud_probability")
-        alerts = touched.where("sent_at IS NULL").groupBy(_ALERT_KEY).agg(highest)
+        alerts = touched.where(is_affected).groupBy(_ALERT_KEY).agg(highest)
         status = delivery_status(alerts, touched.where("sent_at IS NOT NULL"))
         undelivered = status.where("deliveries = 0").select(*alerts.columns, F.col("attempts").alias("failed_attempts"))
         undelivered_alert_table(warehouse).upsert(undelivered, tag, replacing=status)
+        events.append(batch, tag)
 
-    both = _needing_alert(scores).select(*_ALERT_KEY, "fraud_probability")
-    both = both.unionByName(receipts.select("transaction_id", "sent_at", "http_status"), allowMissingColumns=True)
     return for_each_batch(warehouse, "deliveries", both, update)
 
 

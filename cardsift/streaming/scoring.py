@@ -5,16 +5,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardsift import layout
 from cardsift.functions import risk
-from cardsift.models.classifier import FraudModel, fit
-from cardsift.models.feature_sets import BASELINE
-from cardsift.operators.point_in_time import FrozenCardStatistics
 from cardsift.operators.profiles import Enricher
 from cardsift.operators.staging import stage
-from cardsift.schemas import TRANSACTION_COLUMNS, VERDICT_COLUMNS
+from cardsift.plans.scoring import ArrivalScorer
 from cardsift.sources.warehouse import Warehouse
 from cardsift.streaming.batches import for_each_batch
-
-LIVE_MODEL = "FRAUD_MODEL_LIVE"
+from cardsift.streaming.dispatch import AlertLimiter
 
 ENRICHED_COLUMNS = [
     "feed_id",
@@ -40,23 +36,18 @@ def enrich(warehouse: Warehouse, feed: DataFrame, history: DataFrame) -> DataStr
     return for_each_batch(warehouse, "enrich", stage(feed, "feed_id"), append)
 
 
-def score(warehouse: Warehouse, feed: DataFrame, history: DataFrame) -> DataStreamWriter:
-    """Append a prediction for every message, and copy the critical ones to an outbox.
+def score(warehouse: Warehouse, feed: DataFrame, history: DataFrame, per_day: int | None = None) -> DataStreamWriter:
+    """Append the prediction of an ``ArrivalScorer`` for every message, and copy the critical ones to an outbox.
 
-    The stored live model is used; if there is none, it is trained on the staged ``history``, which
-    also supplies the card statistics.
+    With ``per_day``, only a card's first so many of a day reach the outbox.
     """
-    statistics = FrozenCardStatistics(history)
-    location = warehouse.location(layout.model(LIVE_MODEL))
-    if not location.exists():
-        fit(statistics.apply(history), BASELINE.inputs).save(location)
-    model = FraudModel.load(location.latest())
+    scorer = ArrivalScorer(warehouse, history)
 
     def append(batch: DataFrame, tag: str) -> None:
-        scored = model.score(statistics.apply(batch)).select(
-            "feed_id", *TRANSACTION_COLUMNS, *VERDICT_COLUMNS, risk.risk_category().alias("risk_category")
-        )
-        stored = warehouse.log(layout.LIVE_PREDICTIONS).append(scored, tag)
-        warehouse.outbox(layout.LIVE_SCORE_OUTBOX).append(stored.where(risk.is_critical()), tag)
+        stored = warehouse.log(layout.LIVE_PREDICTIONS).append(scorer.score(batch, "feed_id"), tag)
+        notices = stored.where(risk.is_critical())
+        if per_day is not None:
+            notices = AlertLimiter(warehouse, "score", per_day).admitted(notices, ["feed_id"], tag)
+        warehouse.outbox(layout.LIVE_SCORE_OUTBOX).append(notices, tag)
 
     return for_each_batch(warehouse, "score", stage(feed, "feed_id"), append)

@@ -10,9 +10,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from cardsift import layout, schemas
-from cardsift.sources import files
+from cardsift.plans.scoring import LIVE_MODEL
+from cardsift.sources import daily_log, files
+from cardsift.sources.daily_log import DailyLog
 from cardsift.sources.tables import from_records
-from cardsift.streaming import feed, scores, scoring
+from cardsift.streaming import dispatch, feed, scores, scoring
 from tests.support import (
     NOON,
     after,
@@ -172,7 +174,7 @@ def test_live_scores_are_accurate_and_critical_ones_reach_the_outbox(spark, ware
     assert pair_auc(values(predictions, "actual_fraud", "fraud_probability")) > 0.95
     critical = [(feed_id,) for feed_id, p in probability.items() if p >= 0.9]
     assert critical and values(warehouse.outbox(layout.LIVE_SCORE_OUTBOX).read(), "feed_id") == critical
-    assert len(warehouse.location(layout.model(scoring.LIVE_MODEL)).commits()) == 1
+    assert len(warehouse.location(layout.model(LIVE_MODEL)).commits()) == 1
 
 
 def test_a_rescored_transaction_gets_one_notice(spark, warehouse, run):
@@ -210,3 +212,60 @@ def test_a_late_score_reaches_all_seven_of_its_windows(spark, warehouse, run):
     run(scores.track_performance, scored_table(spark, [verdict("caught", 0.9, 1)]), scored_table(spark, [late]))
     windows = values(scores.rolling_performance_table(warehouse).read(), "window_start", "row_count", "recall_score")
     assert [row[1:] for row in windows] == [(1, 0.0)] * 6 + [(2, 0.5)] + [(1, 1.0)] * 6
+
+
+def test_each_transaction_is_decided_once_and_a_card_gets_two_notices_a_day(spark, warehouse, run):
+    def answers(first_id: int, *rows: dict) -> DataFrame:
+        # The classifier's answers are made up; one without a probability is unreadable.
+        texts = [f'{{"probability": [0, {row["fraud_probability"]}]}}' for row in rows]
+        records = [{**row, "response_id": first_id + n, "prediction_result": texts[n]} for n, row in enumerate(rows)]
+        return from_records(spark, records, schemas.CLASSIFIER_RESPONSES)
+
+    first = answers(0, *map(verdict, ["known", "a", "b", "a", "c"], [0.99, 0.9, 0.89, 1.0, None]))
+    second = answers(
+        10,
+        verdict("a", 0.95),
+        verdict("b", 0.91),
+        verdict("third", 1.0),
+        verdict("late", 0.9, transaction_timestamp=after(days=-1)),
+        *(verdict(f"no card {n}", 0.9, customer_id=None) for n in range(3)),
+    )
+    known = scored_table(spark, [verdict("known", 0.1, alert_sent=True), verdict("known", 0.1), verdict("a", 0.1)])
+    run(partial(dispatch.dispatch_alerts, predictions=known), first, second)
+    sent = [1, 11, 13, 14, 15, 16]
+    decisions = values(warehouse.log(layout.ALERT_DECISIONS).read(), "response_id", "decision")
+    assert decisions == sorted([(0, "already_alerted"), (12, "suppress"), *((n, "send") for n in sent)])
+    assert values(warehouse.outbox(layout.DISPATCH_OUTBOX).read(), "response_id") == list(zip(sent))
+    assert values(warehouse.log(layout.UNREADABLE_ANSWERS).read(), "transaction_id") == [("c",)]
+
+
+def test_live_alerts_can_be_limited_and_keep_their_state_in_rocksdb(spark, warehouse, run, tmp_path):
+    run(partial(scores.raise_alerts, per_day=1), scored_table(spark, [verdict("likely", 0.9), verdict("sure", 1.0)]))
+    assert values(warehouse.outbox(layout.LIVE_ALERT_OUTBOX).read(), "transaction_id") == [("sure",)]
+    assert scores.open_alert_table(warehouse).read().count() == 2
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
+
+
+@pytest.mark.parametrize(
+    "job", [feed.maintain_profiles, feed.count_velocity, feed.detect_bursts, scores.track_deliveries]
+)
+def test_a_batch_reads_no_more_of_the_past_after_more_batches(spark, run, monkeypatch, job):
+    rows_read, with_filed = [], DailyLog._with_filed
+
+    def counting(log: DailyLog, *arguments) -> DataFrame:
+        rows = with_filed(log, *arguments)
+        rows_read.append(rows.count())
+        return rows
+
+    def batch(number: int) -> list[DataFrame]:
+        time = after(days=10 * number)
+        if job is scores.track_deliveries:
+            alert = verdict("same id", 0.9, transaction_timestamp=time)
+            return [scored_table(spark, [alert]), from_records(spark, [], schemas.ALERT_RECEIPTS)]
+        return [feed_table(spark, [message(number, f"t{number}", time)])]
+
+    monkeypatch.setattr(DailyLog, "_with_filed", counting)
+    monkeypatch.setattr(daily_log, "COMPACT_AFTER", 1)
+    run(job, *map(batch, range(3)))
+    # Filing a batch reads its own row; nothing reads a row of the card or the id from ten days before.
+    assert max(rows_read) == 1 and sum(rows_read) == (6 if job is feed.detect_bursts else 3)

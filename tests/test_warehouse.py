@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardsift import Warehouse
+from cardsift import Warehouse, layout
 from cardsift.errors import NotStoredError
 from cardsift.schemas import BIGINT, schema_of
-from cardsift.sources import files, keyed_table, scratch
+from cardsift.sources import daily_log, files, keyed_table, scratch
 from cardsift.sources.keyed_table import KeyedTable
-from tests.support import session_settings, values
+from tests.support import after, scored_table, session_settings, values, verdict
 
 
 def test_a_failed_write_leaves_the_old_contents(spark, warehouse):
@@ -30,6 +30,29 @@ def test_a_table_can_be_replaced_from_itself(spark, warehouse):
     assert values(spark.read.parquet(*table.superseded())) == [(0,), (1,)]
 
 
+def test_a_stopped_update_of_a_month_leaves_the_old_table(spark, warehouse):
+    table = warehouse.table(layout.PREDICTIONS)
+    rows = scored_table(spark, [verdict("dated", 0.1), verdict("undated", 0.2, transaction_timestamp=None)])
+    table.replace(rows)
+    with pytest.raises(PySparkException, match="stopped"):
+        table.replace_periods(table.read().where("assert_true(alert_sent, 'stopped') IS NULL"), [202003])
+    assert values(table.read()) == values(rows)
+    assert values(table.replace_periods(rows.limit(0), [202003]), "transaction_id") == [("undated",)]
+
+
+def test_a_daily_log_opens_only_the_wanted_days_and_the_latest_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(daily_log, "COMPACT_AFTER", 2)
+    times = [after(days=day) for day in (0, 1, 0, 2, 3)]
+    batches = [scored_table(spark, [verdict(str(n), 0.1, transaction_timestamp=time)]) for n, time in enumerate(times)]
+    log = daily_log.DailyLog(warehouse, "past", batches[0].schema, "transaction_timestamp")
+    for number in (0, 1, 1, 2, 3, 4):
+        log.append(batches[number], f"batch-{number}")
+    first_day = log.read(log.days_of(batches[0]))
+    assert values(first_day, "transaction_id") == [("0",), ("2",)]
+    assert len({uri.rpartition("/")[0] for uri in first_day.inputFiles()}) == 2
+    assert values(log.read_since(*log.days_of(batches[3])), "transaction_id") == [("3",), ("4",)]
+
+
 def test_reading_what_was_never_stored(warehouse):
     with pytest.raises(NotStoredError):
         warehouse.table("numbers").read()
