@@ -13,6 +13,7 @@ from cardsift.sources.scratch import materialize
 
 DEFAULT_ALERT_LIMIT = 10
 DETAIL_LINES = 5
+ALERTS_PER_DAY = 2
 
 
 def top_critical(scored: DataFrame, limit: int = DEFAULT_ALERT_LIMIT) -> DataFrame:
@@ -56,7 +57,7 @@ def alert_message(alerts: DataFrame) -> DataFrame:
     )
 
 
-def rate_limit(scored: DataFrame, per_day: int = 2) -> DataFrame:
+def rate_limit(scored: DataFrame, per_day: int = ALERTS_PER_DAY) -> DataFrame:
     """Each critical transaction once, with the decision to send or suppress its alert.
 
     A card gets its ``per_day`` most probable alerts of a day. Transactions without a card are
@@ -94,7 +95,10 @@ def is_delivered() -> Column:
 
 
 def delivery_report(receipts: DataFrame) -> DataFrame:
-    """Per day: the attempts to deliver alerts, how they ended, and how many alerts got through that day."""
+    """Per day: the attempts to deliver alerts, how they ended, and how many alerts got through that day.
+
+    ``delivered_alerts`` arrived for the first time; ``repeated_alerts`` arrived again, whenever they first did.
+    """
     status = F.col("http_status")
     totals = {
         "attempts": F.count("*"),
@@ -105,11 +109,14 @@ def delivery_report(receipts: DataFrame) -> DataFrame:
     alerts = receipts.groupBy(clock.day_of("sent_at").alias("day"), "transaction_id").agg(
         *(total.alias(name) for name, total in totals.items())
     )
+    # A partition holds one row per calendar day at most.
+    first_day = F.min(F.when(F.col("deliveries") > 0, F.col("day"))).over(Window.partitionBy("transaction_id"))
+    alerts = alerts.withColumn("is_first", F.col("day").eqNullSafe(first_day))
     return alerts.groupBy("day").agg(
         *(F.sum(name).alias(name) for name in totals),
         F.count("*").alias("alerts"),
-        F.count_if(F.col("deliveries") > 0).alias("delivered_alerts"),
-        F.count_if(F.col("deliveries") > 1).alias("repeated_alerts"),
+        F.count_if("is_first").alias("delivered_alerts"),
+        F.count_if(F.col("deliveries") > F.col("is_first").cast("int")).alias("repeated_alerts"),
     )
 
 

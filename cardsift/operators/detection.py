@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions import clock
-from cardsift.functions.metrics import sum_or_zero
+from cardsift.functions.metrics import is_binary, sum_or_zero
 from cardsift.operators.bursts import period_number, with_run_number
-from cardsift.operators.evaluation import labelled_scores
-from cardsift.operators.staging import card_timeline
+from cardsift.operators.staging import card_timeline, with_known
 
 # Frauds on one card belong to one episode while each follows the one before by at most this long.
 EPISODE_GAP = 2 * clock.DAY
@@ -21,24 +20,28 @@ def daily_card_precision(scored: DataFrame, cards_checked: int = CARDS_CHECKED_P
 
     Analysts can phone only so many cardholders a day, and one call covers all of a card's payments.
     A card is as suspicious as its most suspicious payment; ties go to the lower card number.
+    Labels play no part in the choice. A checked card without a usable one counts in ``unknown_cards``,
+    and precision is taken over the others.
     """
+    label = F.when(is_binary("actual_fraud"), F.col("actual_fraud"))
     cards = (
-        card_timeline(labelled_scores(scored))
+        card_timeline(with_known(scored, "fraud_probability"))
         .groupBy(clock.day_of(_TIME).alias("day"), "customer_id")
-        .agg(F.max("fraud_probability").alias("suspicion"), F.max("actual_fraud").alias("defrauded"))
+        .agg(F.max("fraud_probability").alias("suspicion"), F.max(label).alias("defrauded"))
     )
-    days = cards.groupBy("day").agg(F.count("*").alias("active_cards"), F.sum("defrauded").alias("defrauded_cards"))
+    defrauded, unknown = sum_or_zero("defrauded"), F.count_if(F.isnull("defrauded"))
+    days = cards.groupBy("day").agg(F.count("*").alias("active_cards"), defrauded.alias("defrauded_cards"))
     # Spark applies the limit in every task before the shuffle, so a busy day never meets in one.
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("suspicion"), "customer_id"))
     checked = (
         cards.withColumn("rank", rank)
         .where(F.col("rank") <= cards_checked)
         .groupBy("day")
-        .agg(F.count("*").alias("checked_cards"), F.sum("defrauded").alias("found_cards"))
+        .agg(F.count("*").alias("checked_cards"), defrauded.alias("found_cards"), unknown.alias("unknown_cards"))
     )
     return days.join(checked, "day").withColumns(
         {
-            "card_precision": F.col("found_cards") / F.col("checked_cards"),
+            "card_precision": F.try_divide("found_cards", F.col("checked_cards") - F.col("unknown_cards")),
             "card_recall": F.try_divide("found_cards", "defrauded_cards"),
         }
     )

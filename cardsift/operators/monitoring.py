@@ -1,7 +1,9 @@
 """Watching the data and the model over time."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from cardsift.sources.scratch import materialize
 AMOUNT_BIN_BOUNDS = (0, 10, 25, 50, 100, 250, 500)
 # Shares are raised to this before the logarithm, so that an empty bin has a finite effect.
 MIN_BIN_SHARE = 0.0001
+# A correlation this close to 0 is the noise of summing.
+NO_CORRELATION = 1e-9
 
 _TIME = "transaction_timestamp"
 
@@ -65,6 +69,37 @@ def single_input_auc(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return ranking_quality(as_scores, ["feature"]).drop("average_precision")
 
 
+def input_correlations(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Per pair of numeric inputs: the labelled rows that have both, and Pearson's correlation over them.
+
+    It is null if either input is constant there. One scan feeds all pairs, and only their sums are shuffled.
+    """
+    names = sorted(inputs)
+    firsts, seconds = (F.lit(list(side))[F.col("pair")] for side in zip(*combinations(range(len(names)), 2)))
+    values = F.array([F.col(name).cast("double") for name in names])
+    # A row of nulls keeps every pair in the result of an empty table.
+    nulls = features.sparkSession.range(1, numPartitions=1).selectExpr("CAST(NULL AS array<double>) AS values")
+    a, b = F.col("values")[firsts], F.col("values")[seconds]
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    tidied = F.when(F.abs(pearson) <= NO_CORRELATION, 0.0).when(F.abs(pearson) > 1, F.signum(pearson))
+    return (
+        features.where(is_binary("is_fraud"))
+        .select(values.alias("values"))
+        .union(nulls)
+        .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(math.comb(len(names), 2) - 1))))
+        .select("pair", F.when(b.isNotNull(), a).alias("a"), F.when(a.isNotNull(), b).alias("b"))
+        .groupBy("pair")
+        .agg(
+            F.lit(names)[firsts].alias("feature_a"),
+            F.lit(names)[seconds].alias("feature_b"),
+            F.count("a").alias("pair_rows"),
+            F.when(both_vary, tidied.otherwise(pearson)).alias("correlation"),
+        )
+        .drop("pair")
+    )
+
+
 def feed_lateness(feed: DataFrame) -> DataFrame:
     """Per day of arrival: the exact median, 95th percentile and range of the hours that messages took."""
     delay = (clock.epoch_micros("arrived_at") - clock.epoch_micros("trans_date_trans_time")) / clock.HOUR

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.metrics import CELLS, HEADLINE_RATES, rates, sum_or_zero
@@ -91,8 +91,8 @@ def cheapest_thresholds(scored: DataFrame, review_costs: Sequence[float] = REVIE
 
     F1 weighs a missed coffee like a missed television. Here a caught fraud saves its amount and every
     flagged payment costs a review. Ties go to the higher cutoff. Only positive amounts count, in whole
-    cents, so that the order of summing cannot move the choice. A negative ``net_saving`` says that
-    reviewing doesn't pay at all.
+    cents, so that the order of summing cannot move the choice. Where no cutoff saves anything, the
+    ``threshold`` is null and nothing is flagged.
     """
     cents = F.col("actual_fraud") * F.round(F.col("transaction_amount") * 100)
     totals = {"flagged_rows": F.count("*"), "caught_frauds": F.sum("actual_fraud"), "cents": F.sum(cents)}
@@ -112,10 +112,16 @@ def cheapest_thresholds(scored: DataFrame, review_costs: Sequence[float] = REVIE
         "net_saving": (F.col("cents") - 100 * F.col("review_cost") * F.col("flagged_rows")) / 100,
     }
     preference = F.struct(figures["net_saving"], "threshold")
+    flagging_nothing = {**dict.fromkeys(figures, 0), "threshold": None, "missed_amount": F.max("at_stake") / 100}
+
+    def best(name: str) -> Column:
+        pays = F.max(figures["net_saving"]) > 0
+        return F.when(pays, F.max_by(figures[name], preference)).otherwise(flagging_nothing[name]).alias(name)
+
     return (
         with_history(levels, [], [-F.col("threshold")], frames)
         .withColumns({name: F.col(f"{name}_above") + F.col(name) for name in totals})
         .withColumn("review_cost", F.explode(F.lit(list(review_costs))))
         .groupBy("review_cost")
-        .agg(*(F.max_by(figure, preference).alias(name) for name, figure in figures.items()))
+        .agg(*map(best, figures))
     )

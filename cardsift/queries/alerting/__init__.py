@@ -26,6 +26,12 @@ def rate_limited_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.rate_limit(read_table(spark, data_dir, "scored_transactions"))
 
 
+def alert_investigation_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The investigators' table: each critical transaction, and its card's others within a day of it."""
+    scored = read_table(spark, data_dir, "scored_transactions")
+    return alerting.publish_investigation_context(Warehouse.transient(spark), scored)
+
+
 def mark_alerts_sent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction table after flagging every transaction whose alert was delivered."""
     warehouse = Warehouse.transient(spark)

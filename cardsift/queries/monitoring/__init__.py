@@ -28,6 +28,12 @@ def single_input_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.single_input_auc(training, NUMERIC_INPUTS)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each pair of numeric inputs moves together in the training period, to find redundant ones."""
+    training = feature_rows(spark, data_dir).where(splits.is_before(TRAINING_CUTOFF))
+    return monitoring.input_correlations(training, NUMERIC_INPUTS)
+
+
 def feed_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours after their purchase the feed's messages arrive, day by day."""
     return monitoring.feed_lateness(read_table(spark, data_dir, "transaction_feed"))
