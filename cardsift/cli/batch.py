@@ -14,8 +14,9 @@ from cardsift.models.classifier import Settings
 from cardsift.models.feature_sets import FEATURE_SETS, FULL
 from cardsift.operators import predictions, quality, splits
 from cardsift.operators.alerts import DEFAULT_ALERT_LIMIT
-from cardsift.periods import BASELINE_TEST_START
-from cardsift.plans import alerting, evaluation, features, loading, promotion, scoring, training
+from cardsift.periods import BASELINE_TEST_START, SELECTION_START
+from cardsift.plans import alerting, evaluation, features, loading, promotion, scoring, service, training
+from cardsift.plans.backfill import backfill_runs
 from cardsift.plans.daily import SUCCESS, DailyRun, new_run_id
 from cardsift.sources.csv_delivery import read_lines
 from cardsift.sources.tables import read_parquet
@@ -49,10 +50,7 @@ def init(warehouse: Warehouse) -> DataFrame:
 def load(warehouse: Warehouse, folder: str, table: str, sample_to: str | None) -> None:
     """Replace the raw table by the good lines of a folder of CSV files; fails if every file is refused."""
     loaded = loading.load_delivery(warehouse, read_lines(warehouse.spark, folder), table)
-    report = warehouse.table(layout.FILE_REPORT).read()
-    show(report.orderBy("accepted", "file_name"))
-    if report.where("accepted").isEmpty():
-        raise CheckFailedError(f"No file in {folder} has all required columns")
+    show(warehouse.table(layout.FILE_REPORT).read().orderBy("accepted", "file_name"))
     if sample_to:
         loading.export_sample(loaded, sample_to)
 
@@ -129,6 +127,18 @@ def score(warehouse: Warehouse, cutoff: date) -> DataFrame:
     return scoring.score_test_period(warehouse, stored.features(warehouse), cutoff).groupBy("risk_category").count()
 
 
+@command(
+    WAREHOUSE,
+    day("--validation-start", "the choice is made on the rows from this day to the cutoff", SELECTION_START),
+    CUTOFF,
+    flag("--keep-choice", "score with what is in service instead of choosing anew"),
+)
+def serve(warehouse: Warehouse, validation_start: date, cutoff: date, keep_choice: bool) -> DataFrame:
+    """Put the best model and threshold into service, and replace the prediction table by their verdicts."""
+    scored = service.serve(warehouse, stored.staged(warehouse), not keep_choice, validation_start, cutoff)
+    return scored.groupBy("period", "model_name", "threshold").sum("predicted_fraud")
+
+
 @command(WAREHOUSE, day("--start", "first day to score", BASELINE_TEST_START), CUTOFF)
 def score_baseline(warehouse: Warehouse, start: date, cutoff: date) -> DataFrame:
     """Score with the baseline model; store its test, prediction and high-risk tables."""
@@ -178,6 +188,12 @@ def alert(warehouse: Warehouse, limit: int, dry_run: bool) -> DataFrame:
     return sent.transactions
 
 
+@command(WAREHOUSE)
+def investigate(warehouse: Warehouse) -> DataFrame:
+    """Replace the investigators' table: each critical prediction with its card's transactions within a day."""
+    return alerting.publish_investigation_context(warehouse, stored.predictions(warehouse))
+
+
 @command(WAREHOUSE, option("--receipts", "Parquet folder of all delivery receipts", required=True))
 def apply_receipts(warehouse: Warehouse, receipts: str) -> DataFrame:
     """Record in the prediction table which alerts were delivered."""
@@ -193,6 +209,7 @@ def apply_receipts(warehouse: Warehouse, receipts: str) -> DataFrame:
     flag("--quarantine", "set aside the rows that would fail the gate, instead of stopping"),
     flag("--skip-features", "use the stored feature table"),
     flag("--skip-alerts", "send no alert"),
+    flag("--in-service", "score with the model and threshold that serve or retrain put into service"),
 )
 def daily(
     warehouse: Warehouse,
@@ -202,15 +219,28 @@ def daily(
     quarantine: bool,
     skip_features: bool,
     skip_alerts: bool,
+    in_service: bool,
 ) -> None:
     """The scheduled run: build features, test, gate, score, alert and log; fails unless it scored."""
-    run = DailyRun(warehouse, run_id or new_run_id(), cutoff, quarantine, skip_alerts, limit)
+    run = DailyRun(warehouse, run_id or new_run_id(), cutoff, quarantine, skip_alerts, limit, in_service)
     outcomes = run.execute(None if skip_features else stored.raw(warehouse))
     show(run.report(outcomes))
     if outcomes["run"].status != SUCCESS:
         raise CheckFailedError(f"Run {run.run_id} published no predictions")
 
 
+@command(
+    WAREHOUSE,
+    FEED,
+    option("--first", "first run date (default: the feed's first)", type=date.fromisoformat, metavar="YYYY-MM-DD"),
+    option("--last", "last run date (default: the feed's last)", type=date.fromisoformat, metavar="YYYY-MM-DD"),
+)
+def backfill(warehouse: Warehouse, feed: str, first: date | None, last: date | None) -> DataFrame:
+    """Catch up on scheduled runs: check, score and store each day's arrivals under its run date."""
+    messages = read_parquet(warehouse.spark, feed, schemas.TRANSACTION_FEED)
+    return backfill_runs(warehouse, messages, stored.staged(warehouse), first, last)
+
+
 COMMANDS = (
     init,
     load,
@@ -224,6 +254,7 @@ COMMANDS = (
     experiments,
     compare,
     score,
+    serve,
     score_baseline,
     explain,
     merge_responses,
@@ -231,6 +262,8 @@ COMMANDS = (
     watch_drift,
     retrain,
     alert,
+    investigate,
     apply_receipts,
     daily,
+    backfill,
 )

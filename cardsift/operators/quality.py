@@ -123,16 +123,38 @@ def quarantine(rows: DataFrame, rules: Mapping[str, Rule]) -> tuple[DataFrame, D
     return checked.where(clean).drop("broken_rules"), checked.where(~clean)
 
 
-def count_failing_rows(features: DataFrame) -> int:
-    """How many feature rows have a repeated id or break another rule of the staged or the feature layer."""
-    conditions = {rule.broken_by for rule in (*DATA_TESTS["staged"], *DATA_TESTS["features"]) if rule.broken_by}
-    failing = F.when(F.count("*") > 1, F.count("*")).otherwise(F.count_if(F.expr(" OR ".join(sorted(conditions)))))
-    return features.groupBy("transaction_id").agg(failing.alias("failing")).agg(sum_or_zero("failing")).first()[0]
+class Findings(NamedTuple):
+    """What one pass over a table shows.
 
+    ``violations`` counts as ``rule_report`` does. A row is failing if it breaks any of the rules or its id
+    repeats, and blocking if it breaks one of ``GATE_RULES``. ``duplicate_rows`` lie beyond one per id.
+    """
+
+    violations: dict[Rule, int]
+    failing_rows: int
+    blocking_rows: int
+    duplicate_rows: int
 
-def blocking_rows(features: DataFrame) -> DataFrame:
-    """The rows that make ``gate`` fail, with their ``broken_rules``."""
-    return quarantine(features, GATE_RULES)[1]
+
+def examine(rows: DataFrame, rules: Sequence[Rule]) -> Findings:
+    """Check staged or feature rows against the rules and the gate in a single aggregation by id."""
+    conditions = sorted({rule.broken_by for rule in rules if rule.broken_by})
+    per_id = rows.groupBy("transaction_id").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.expr(" OR ".join(conditions))).alias("failing"),
+        F.count_if(F.expr(" OR ".join(rule.broken_by for rule in GATE_RULES.values()))).alias("blocking"),
+        F.array([F.count_if(F.expr(condition)) for condition in conditions]).alias("broken"),
+    )
+    is_repeated = F.expr("transaction_id IS NOT NULL AND rows > 1")
+    failing, blocking, duplicates, repeated_ids, *broken = per_id.agg(
+        sum_or_zero(F.when(is_repeated, F.col("rows")).otherwise(F.col("failing"))),
+        sum_or_zero("blocking"),
+        sum_or_zero("rows") - F.count("transaction_id"),
+        F.count_if(is_repeated),
+        *(sum_or_zero(F.col("broken")[position]) for position in range(len(conditions))),
+    ).first()
+    counts = {None: repeated_ids, **dict(zip(conditions, broken))}
+    return Findings({rule: counts[rule.broken_by] for rule in rules}, failing, blocking, duplicates)
 
 
 def gate(features: DataFrame) -> DataFrame:

@@ -11,6 +11,12 @@ BASELINE_TEST_START = date(2020, 6, 1)
 # Settings and inputs are chosen on the rows from this day up to the training cutoff.
 VALIDATION_START = date(2020, 7, 1)
 
+# The model and threshold for service are chosen on the rows from this day up to the training cutoff.
+SELECTION_START = date(2020, 6, 1)
+
+# The scheduled run starts at this hour of every day.
+RUN_HOUR = 6
+
 # Successive test periods of a backtest: the quarters of 2020.
 BACKTEST_BOUNDS = (date(2020, 1, 1), date(2020, 4, 1), date(2020, 7, 1), date(2020, 10, 1), date(2021, 1, 1))
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,12 @@ from pyspark.sql import DataFrame
 from cardsift import layout, schemas
 from cardsift.operators import quality
 from cardsift.operators.alerts import DEFAULT_ALERT_LIMIT
+from cardsift.operators.features import COPIED_COLUMNS
+from cardsift.operators.staging import stage
 from cardsift.periods import TRAINING_CUTOFF, utc_now, version_stamp
-from cardsift.plans import alerting, scoring
-from cardsift.plans.features import build_feature_table, data_test_report
+from cardsift.plans import alerting, scoring, service
+from cardsift.plans.features import build_feature_table, check_predictions, warn_of_repeated_ids
+from cardsift.sources.feature_table import FeatureTable
 from cardsift.sources.tables import from_records
 from cardsift.sources.warehouse import Warehouse
 
@@ -24,6 +28,9 @@ logger = logging.getLogger(__name__)
 SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 
 _STEPS = schemas.schema_of(step=schemas.STRING, status=schemas.STRING, row_count=schemas.BIGINT)
+_TEST_RESULTS = schemas.schema_of(
+    **dict.fromkeys(["layer", "column_name", "rule"], schemas.STRING), violations=schemas.BIGINT, passed=schemas.BOOLEAN
+)
 
 
 def new_run_id() -> str:
@@ -44,6 +51,7 @@ class DailyRun:
     """One run. Executing it again under the same ``run_id`` reuses what it has already stored.
 
     With ``quarantine``, the rows that would fail the gate are set aside first and influence nothing.
+    With ``in_service``, the model and threshold in service score, rather than the full model at 0.5.
     Earlier predictions stay in place unless scoring completes.
     """
 
@@ -53,6 +61,7 @@ class DailyRun:
     quarantine: bool = False
     skip_alerts: bool = False
     alert_limit: int = DEFAULT_ALERT_LIMIT
+    in_service: bool = False
 
     def execute(self, raw: DataFrame | None) -> dict[str, Outcome]:
         """Run every step and return their outcomes; failures are returned and logged, not raised.
@@ -69,18 +78,23 @@ class DailyRun:
             "alert": Outcome(SKIPPED),
         }
 
-        def attempt(name: str, step: Callable[..., Outcome], *arguments: DataFrame) -> bool:
+        def attempt(name: str, step: Callable[[], Outcome]) -> bool:
             try:
-                steps[name] = step(*arguments)
+                steps[name] = step()
             except Exception as error:
                 logger.exception("Run %s: step %s failed", self.run_id, name)
                 steps[name] = steps[name]._replace(status=FAILED, error=error)
             return steps[name].status == SUCCESS
 
-        if raw is None or attempt("features", self._build_features, raw):
+        @cache
+        def findings() -> quality.Findings:
+            """The one pass over the feature table that its tests and the gate share."""
+            return quality.examine(self._features(), [*quality.DATA_TESTS["staged"], *quality.DATA_TESTS["features"]])
+
+        if raw is None or attempt("features", lambda: self._build_features(raw)):
             # Failed tests and a failed alert are reported but don't stop or fail the run.
-            attempt("tests", self._test)
-            if attempt("gate", self._gate) and attempt("score", self._score) and not self.skip_alerts:
+            attempt("tests", lambda: self._test(raw, findings()))
+            if attempt("gate", lambda: _gate(findings())) and attempt("score", self._score) and not self.skip_alerts:
                 attempt("alert", self._alert)
 
         status = SUCCESS if steps["score"].status == SUCCESS else FAILED
@@ -94,34 +108,47 @@ class DailyRun:
 
     def _features(self) -> DataFrame:
         table = self.warehouse.table(layout.FEATURES)
-        return table.read(table.tagged(self.run_id))
+        own = table.tagged(self.run_id)
+        return table.read(own, with_period=True) if own else FeatureTable(self.warehouse).read(with_month=True)
+
+    def _admit(self, raw: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The raw rows that the run works on, and those that it sets aside."""
+        if not self.quarantine:
+            return raw, None
+        return quality.quarantine(raw.where("trans_num IS NOT NULL"), quality.GATE_REASONS)
 
     def _build_features(self, raw: DataFrame) -> Outcome:
         if not self.warehouse.table(layout.FEATURES).tagged(self.run_id):
-            if self.quarantine:
-                raw, broken = quality.quarantine(raw.where("trans_num IS NOT NULL"), quality.GATE_REASONS)
+            admitted, broken = self._admit(raw)
+            if broken is not None:
                 self.warehouse.table(layout.QUARANTINED_TRANSACTIONS).replace(broken, self.run_id)
-            build_feature_table(self.warehouse, raw, self.run_id)
+            build_feature_table(self.warehouse, admitted, self.run_id)
         return Outcome(SUCCESS, self._features().count())
 
-    def _test(self) -> Outcome:
-        # The feature table has exactly the staged rows, so it can answer for both layers.
-        features = self._features()
-        report = data_test_report({"staged": features, "features": features})
-        stored = self.warehouse.table(layout.DATA_TEST_RESULTS).replace(report, self.run_id)
-        if stored.where("NOT passed").isEmpty():
-            return Outcome(SUCCESS, 0)
-        return Outcome(FAILED, quality.count_failing_rows(features))
-
-    def _gate(self) -> Outcome:
-        blocking = quality.blocking_rows(self._features()).count()
-        return Outcome(FAILED if blocking else SUCCESS, blocking)
+    def _test(self, raw: DataFrame | None, features: quality.Findings) -> Outcome:
+        layers = {"features": features}
+        if raw is not None:
+            layers["staged"] = quality.examine(stage(self._admit(raw)[0]), quality.DATA_TESTS["staged"])
+        results = [
+            (layer, rule.column, rule.name, found.violations[rule], not found.violations[rule])
+            for layer, found in layers.items()
+            for rule in quality.DATA_TESTS[layer]
+        ]
+        records = (dict(zip(_TEST_RESULTS.names, result)) for result in results)
+        report = from_records(self.warehouse.spark, records, _TEST_RESULTS)
+        self.warehouse.table(layout.DATA_TEST_RESULTS).replace(report.coalesce(1), self.run_id)
+        has_failed = any(found.failing_rows for found in layers.values())
+        return Outcome(FAILED if has_failed else SUCCESS, features.failing_rows)
 
     def _score(self) -> Outcome:
-        table = self.warehouse.table(layout.PREDICTIONS)
+        table, features = self.warehouse.table(layout.PREDICTIONS), self._features()
         if published := table.tagged(self.run_id):
-            return Outcome(SUCCESS, table.read(published).count())
-        scored = scoring.score_test_period(self.warehouse, self._features(), self.cutoff, self.run_id)
+            scored = table.read(published)
+        elif self.in_service:
+            scored = service.score_in_service(self.warehouse, features.select(COPIED_COLUMNS), self.cutoff, self.run_id)
+        else:
+            scored = scoring.score_test_period(self.warehouse, features, self.cutoff, self.run_id)
+        check_predictions(self.warehouse, scored, self.run_id)
         return Outcome(SUCCESS, scored.count())
 
     def _alert(self) -> Outcome:
@@ -145,3 +172,8 @@ class DailyRun:
         }
         logger.info("Run finished: %s", entry)
         self.warehouse.log(layout.RUN_LOG).append(from_records(self.warehouse.spark, [entry], schemas.RUN_LOG))
+
+
+def _gate(findings: quality.Findings) -> Outcome:
+    warn_of_repeated_ids(findings.duplicate_rows)
+    return Outcome(FAILED if findings.blocking_rows else SUCCESS, findings.blocking_rows)

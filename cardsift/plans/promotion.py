@@ -1,21 +1,20 @@
 """Retraining on newer data, and putting the new model into service only if it is better."""
 
 import logging
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from cardsift import layout
 from cardsift.functions.metrics import CELLS, HEADLINE_RATES, is_binary
-from cardsift.models.classifier import FraudModel, fit
+from cardsift.models.classifier import fit
 from cardsift.models.feature_sets import BASELINE, LABEL
 from cardsift.models.registry import ModelRegistry
 from cardsift.models.validation import measure
-from cardsift.operators.point_in_time import FrozenCardStatistics
-from cardsift.operators.splits import is_before, is_from, period_summary
+from cardsift.operators.splits import before, is_before, period_summary, since
 from cardsift.periods import BASELINE_TEST_START, TRAINING_CUTOFF, utc_now, version_stamp
-from cardsift.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, schema_of
+from cardsift.plans.service import Version, in_service, put_in_service
+from cardsift.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of
 from cardsift.sources.tables import from_records
 from cardsift.sources.warehouse import Warehouse
 
@@ -23,7 +22,6 @@ logger = logging.getLogger(__name__)
 
 SERVING_MODEL = "FRAUD_MODEL_SERVING"
 
-_IN_SERVICE = schema_of(model_name=STRING, model_version=STRING, trained_before=DATE)
 _CONTEST = schema_of(
     model_role=STRING,
     **dict.fromkeys(["train_rows", "test_rows", "test_frauds", *CELLS], BIGINT),
@@ -33,19 +31,6 @@ _CONTEST = schema_of(
 )
 
 
-@dataclass(frozen=True)
-class _Version:
-    """A stored baseline model with the card statistics of its own training period."""
-
-    model_version: str
-    trained_before: date
-    model: FraudModel
-    statistics: FrozenCardStatistics
-
-    def score(self, staged: DataFrame) -> DataFrame:
-        return self.model.score(self.statistics.apply(staged))
-
-
 def retrain_and_promote(
     warehouse: Warehouse, staged: DataFrame, cutoff: date = TRAINING_CUTOFF, first_cutoff: date = BASELINE_TEST_START
 ) -> DataFrame:
@@ -56,7 +41,8 @@ def retrain_and_promote(
     """
     rows = staged.where(is_binary(LABEL))
     versions = {"champion": _champion(warehouse, rows, first_cutoff), "challenger": _train(warehouse, rows, cutoff)}
-    quality = measure({role: version.score(rows.where(is_from(cutoff))) for role, version in versions.items()})
+    scores = {role: each.load(warehouse).score(since(each.inputs(rows), cutoff)) for role, each in versions.items()}
+    quality = measure(scores)
     periods = {role: is_before(version.trained_before) for role, version in versions.items()}
     sizes = {row.split_name: row for row in period_summary(rows, periods).collect()}
 
@@ -73,7 +59,7 @@ def retrain_and_promote(
         **{name: quality["challenger"][name] for name in (*HEADLINE_RATES, "auc_roc")},
     )
     if promoted:
-        _put_in_service(warehouse, versions["challenger"])
+        put_in_service(warehouse, versions["challenger"])
 
     registry_rows = registry.entries().count()
     records = [
@@ -91,33 +77,13 @@ def retrain_and_promote(
     return from_records(warehouse.spark, records, _CONTEST)
 
 
-def _champion(warehouse: Warehouse, rows: DataFrame, first_cutoff: date) -> _Version:
-    in_service = warehouse.table(layout.MODEL_IN_SERVICE)
-    if not in_service.exists():
-        first = _train(warehouse, rows, first_cutoff)
-        _put_in_service(warehouse, first)
-        return first
-    _, version, trained_before = in_service.read().first()
-    model = FraudModel.load(warehouse.location(layout.model(SERVING_MODEL)).tagged(_tag(version, trained_before)))
-    return _Version(version, trained_before, model, FrozenCardStatistics(rows.where(is_before(trained_before))))
-
-
-def _train(warehouse: Warehouse, rows: DataFrame, cutoff: date) -> _Version:
-    training = rows.where(is_before(cutoff))
-    statistics = FrozenCardStatistics(training)
-    model, version = fit(statistics.apply(training), BASELINE.inputs), version_stamp(utc_now())
-    model.save(warehouse.location(layout.model(SERVING_MODEL)), _tag(version, cutoff))
-    return _Version(version, cutoff, model, statistics)
-
-
-def _put_in_service(warehouse: Warehouse, version: _Version) -> None:
-    record = {
-        "model_name": SERVING_MODEL,
-        "model_version": version.model_version,
-        "trained_before": version.trained_before,
-    }
-    warehouse.table(layout.MODEL_IN_SERVICE).replace(from_records(warehouse.spark, [record], _IN_SERVICE))
+def _champion(warehouse: Warehouse, rows: DataFrame, first_cutoff: date) -> Version:
+    if not warehouse.table(layout.MODEL_IN_SERVICE).exists():
+        put_in_service(warehouse, _train(warehouse, rows, first_cutoff))
+    return in_service(warehouse)
 
 
-def _tag(version: str, trained_before: date) -> str:
-    return f"{version}-before-{trained_before}"
+def _train(warehouse: Warehouse, rows: DataFrame, cutoff: date) -> Version:
+    version = Version(SERVING_MODEL, version_stamp(utc_now()), cutoff)
+    version.save(warehouse, fit(before(version.inputs(rows), cutoff), BASELINE.inputs))
+    return version

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import quality
+from cardsift.operators.features import build_features
 from cardsift.operators.staging import stage
 from cardsift.plans.features import data_test_report
 from cardsift.plans.loading import quarantine_transactions
@@ -14,8 +15,7 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every declared test on the staged, feature and prediction layers."""
     staged = stage(read_table(spark, data_dir, "card_transactions"))
     scored = read_table(spark, data_dir, "scored_transactions")
-    # The feature table copies the tested columns row for row, so it need not be built to be tested.
-    return data_test_report({"staged": staged, "features": staged, "predictions": scored})
+    return data_test_report({"staged": staged, "features": build_features(staged), "predictions": scored})
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

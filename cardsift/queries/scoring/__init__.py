@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import layout
 from cardsift.operators import predictions
-from cardsift.plans import scoring
+from cardsift.plans import backfill, scoring, service
 from cardsift.plans.daily import DailyRun
-from cardsift.queries.inputs import baseline_inputs, model_inputs
+from cardsift.queries.inputs import baseline_inputs, model_inputs, monthly_model_inputs, staged_transactions
 from cardsift.sources.tables import read_table
 from cardsift.sources.warehouse import Warehouse
 
 
 def score_test_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction table after the full model has scored everything from October 2020 on."""
-    return scoring.score_test_period(Warehouse.transient(spark), model_inputs(spark, data_dir))
+    return scoring.score_test_period(Warehouse.transient(spark), monthly_model_inputs(spark, data_dir))
+
+
+def score_with_model_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four models' scores of June to September 2020, and the later verdicts of the best at its best threshold."""
+    return service.serve(Warehouse.transient(spark), staged_transactions(spark, data_dir))
 
 
 def score_baseline_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +48,12 @@ def daily_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.table(layout.PREDICTIONS).read()
 
 
+def backfill_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per missed 06:00 run: the feed's messages that it quarantined, scored and flagged, and the repeated ids."""
+    feed = read_table(spark, data_dir, "transaction_feed")
+    return backfill.backfill_runs(Warehouse.transient(spark), feed, staged_transactions(spark, data_dir))
+
+
 def parse_classifier_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outside classifier's JSON answers as a typed table."""
     responses = read_table(spark, data_dir, "classifier_responses")

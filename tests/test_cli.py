@@ -10,6 +10,7 @@ from cardsift.cli.reports import REPORTS
 from cardsift.plans.scoring import publish_predictions
 from cardsift.queries import all_queries
 from cardsift.schemas import RAW_COLUMNS
+from cardsift.sources.feature_table import FeatureTable
 from tests.support import csv_line, learnable_payments, payment, scored_table, values, verdict
 
 
@@ -55,7 +56,7 @@ def test_the_feed_updates_raw_rows_features_and_a_stream(spark, cardsift, wareho
     spark.read.parquet(f"{data_dir}/transaction_feed.parquet").write.parquet(str(feed))
     assert cardsift("load", delivery) == cardsift("build-features") == 0
     assert cardsift("merge-feed", "--feed", feed) == cardsift("refresh-features", "--feed", feed) == 0
-    assert warehouse.table(layout.FEATURES).read().count() == warehouse.table(layout.RAW_TRANSACTIONS).read().count()
+    assert FeatureTable(warehouse).read().count() == warehouse.table(layout.RAW_TRANSACTIONS).read().count()
     for _ in range(2):
         assert cardsift("stream", "enrich", feed) == 0
     with_id = spark.read.parquet(str(feed)).where("trans_num IS NOT NULL")
@@ -83,13 +84,15 @@ def test_studies_take_their_periods_from_the_options(cardsift, delivery, capsys,
     assert "no fraud between 2030-01-01 and 2031-01-01" in caplog.text
 
 
-def test_scoring_warns_of_a_model_from_another_cutoff(cardsift, warehouse, delivery, caplog):
+def test_scoring_never_uses_a_model_from_another_cutoff(cardsift, warehouse, delivery):
+    def different_probabilities(*options: str) -> int:
+        assert cardsift("score", *options) == 0
+        return warehouse.table(layout.PREDICTIONS).read().select("fraud_probability").distinct().count()
+
     assert cardsift("load", delivery) == cardsift("build-features") == 0
-    assert cardsift("train", "full_features", "--trees", 1, "--max-depth", 1) == cardsift("score") == 0
-    assert "another cutoff" not in caplog.text
-    assert warehouse.table(layout.PREDICTIONS).read().select("fraud_probability").distinct().count() <= 2
-    assert cardsift("score", "--cutoff", "2020-06-01") == 0
-    assert "another cutoff (before-2020-10-01) than 2020-06-01" in caplog.text
+    assert cardsift("train", "full_features", "--trees", 1, "--max-depth", 1) == 0
+    assert different_probabilities("--cutoff", "2020-06-01") > 2
+    assert different_probabilities() <= 2
 
 
 def test_a_wrong_delivery_leaves_the_raw_table_alone(cardsift, warehouse, delivery, tmp_path):

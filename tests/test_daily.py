@@ -6,7 +6,7 @@ import pytest
 
 from cardsift import layout
 from cardsift.models.feature_sets import FULL
-from cardsift.plans import alerting, scoring
+from cardsift.plans import alerting, features, scoring
 from cardsift.plans.daily import DailyRun
 from tests.support import learnable_payments, payment, raw_table, scored_table, values, verdict
 
@@ -23,7 +23,7 @@ def logged(warehouse) -> list[str]:
     return [row.status for row in warehouse.log(layout.RUN_LOG).read().orderBy("run_timestamp").collect()]
 
 
-def test_a_failed_gate_keeps_the_earlier_predictions(spark, warehouse):
+def test_a_failed_gate_keeps_the_earlier_predictions(spark, warehouse, caplog):
     scoring.publish_predictions(warehouse, scored_table(spark, [verdict("yesterday", 0.95)]))
     outcomes = DailyRun(warehouse).execute(raw_table(spark, [*BLOCKING, payment("twice"), payment("twice")]))
     assert statuses(outcomes) == {
@@ -37,6 +37,14 @@ def test_a_failed_gate_keeps_the_earlier_predictions(spark, warehouse):
     assert values(warehouse.table(layout.PREDICTIONS).read(), "transaction_id") == [("yesterday",)]
     assert not warehouse.outbox(layout.CRITICAL_ALERT_OUTBOX).exists()
     assert logged(warehouse) == ["FAILED"]
+    assert "1 rows repeat a transaction id" in caplog.text
+
+
+def test_a_build_that_doubles_rows_shows_as_a_difference_between_the_layers(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(features, "build_features", lambda staged: staged.union(staged))
+    DailyRun(warehouse).execute(raw_table(spark, BLOCKING))
+    results = warehouse.table(layout.DATA_TEST_RESULTS).read().where("rule = 'unique'")
+    assert values(results, "layer", "violations") == [("features", 2), ("staged", 0)]
 
 
 def test_scoring_fails_without_a_test_period(spark, warehouse):
@@ -49,6 +57,7 @@ def test_failed_tests_and_a_failed_alert_do_not_fail_the_run(spark, warehouse, m
     outcomes = statuses(DailyRun(warehouse).execute(raw_table(spark, [*CLEAN, payment("odd", is_fraud=2)])))
     assert [outcomes[step] for step in ("tests", "score")] == [("FAILED", 1), ("SUCCESS", LATER_ROWS)]
     assert [outcomes[step][0] for step in ("alert", "run")] == ["FAILED", "SUCCESS"]
+    assert values(warehouse.table(layout.PREDICTION_TEST_RESULTS).read(), "passed") == [(True,)] * 2
 
     outcomes = statuses(DailyRun(warehouse, skip_alerts=True).execute(None))
     assert [outcomes[step][0] for step in ("features", "score", "alert")] == ["SKIPPED", "SUCCESS", "SKIPPED"]

@@ -31,7 +31,8 @@ def test_every_rule_reports_its_own_violations(spark):
         ("transaction_id", "not_null", 0, True),
         ("transaction_id", "unique", 1, False),
     ]
-    assert quality.count_failing_rows(staged) == 8
+    rules = [*quality.DATA_TESTS["staged"], *quality.DATA_TESTS["features"]]
+    assert quality.examine(staged, rules).failing_rows == 8
 
 
 def test_empty_tables_pass_everything(spark):
