@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm import simhash
 from cardsift.llm.corpus import stored_result, texts_by_id, unique_documents
+from cardsift.llm.simhash import VOTES
 from cardsift.operators.lookup import lookup
 from cardsift.sources.scratch import materialize
 
@@ -123,35 +124,43 @@ def _item_windows(items: DataFrame, stride: int) -> DataFrame:
         .withColumn("feature", _word_pair(F.col("at")))
         .select(*keys, *simhash.votes([F.col("feature")]))
         .groupBy(keys)
-        .agg(simhash.fingerprint([F.sum(name) for name in simhash.VOTES], size).alias("item_print"))
+        .agg(simhash.fingerprint([F.sum(name) for name in VOTES], size).alias("item_print"))
     )
 
 
 def _document_windows(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
     """Per window: ``doc_id``, ``start``, ``size`` and ``window_print``.
 
-    Votes are counted once per stride and summed over frames. The texts are partitioned before they are
-    taken apart, so the far larger table of strides is never shuffled.
+    Votes are counted once per stride. Two and three neighbouring windows of one size then make those of
+    the next two sizes. The texts are partitioned before they are taken apart, so the far larger table of
+    strides is never shuffled.
     """
     start, last_start = F.col("start"), F.size("words") - stride - 1
     features = {f"feature_{ahead}": _word_pair(start + ahead) for ahead in range(stride)}
-    strides = (
+    own = [F.col(name) for name in VOTES]
+    rows = (
         texts.repartition("doc_id")
         .select("doc_id", _words(F.col("text")).alias("words"))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(stride)))))
-        .withColumns({**features, "pairs_left": F.size("words") - start - 1})
-        .select("doc_id", "start", "pairs_left", *simhash.votes([F.col(name) for name in features]))
+        .withColumns(features)
+        .select("doc_id", "start", *simhash.votes([F.col(name) for name in features]))
+        .withColumn(f"print_{stride}", simhash.fingerprint(own, F.lit(stride)))
     )
 
-    def print_of(size: int) -> Column:
-        frame = Window.partitionBy("doc_id").orderBy("start").rowsBetween(0, size // stride - 1)
-        return simhash.fingerprint([F.sum(name).over(frame) for name in simhash.VOTES], F.lit(size))
-
+    in_text, size = Window.partitionBy("doc_id").orderBy("start"), stride
+    while 2 * size <= max(sizes):
+        ahead = {f"{name}_{k}": F.lead(name, k * size // stride).over(in_text) for name in VOTES for k in (1, 2)}
+        doubled = [F.col(name) + F.col(f"{name}_1") for name in VOTES]
+        tripled = [total + F.col(f"{name}_2") for name, total in zip(VOTES, doubled)]
+        larger = {2 * size: doubled, 3 * size: tripled}
+        prints = {f"print_{pairs}": simhash.fingerprint(totals, F.lit(pairs)) for pairs, totals in larger.items()}
+        rows = rows.withColumns(ahead).withColumns({**prints, **dict(zip(VOTES, doubled))})
+        size *= 2
+    # A window that runs past the end of its text has no fingerprint.
     return (
-        strides.withColumn("prints", F.array([print_of(size) for size in sizes]))
-        .select("doc_id", "start", "pairs_left", F.posexplode_outer("prints").alias("rung", "window_print"))
-        .withColumn("size", F.lit(sizes)[F.col("rung")])
-        .where("size <= pairs_left")
+        rows.select("doc_id", "start", F.posexplode(F.array([f"print_{size}" for size in sizes])))
+        .where(F.col("col").isNotNull())
+        .select("doc_id", "start", F.lit(sizes)[F.col("pos")].alias("size"), F.col("col").alias("window_print"))
     )
 
 
