@@ -1,6 +1,6 @@
 """Studies that fit many models to answer one question about the modelling."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 from itertools import pairwise
@@ -17,7 +17,6 @@ from cardsift.models.validation import in_parallel, measure
 from cardsift.operators.point_in_time import FrozenCardStatistics
 from cardsift.operators.splits import before, is_before, is_from, period_summary, since
 from cardsift.periods import BACKTEST_BOUNDS, TRAINING_CUTOFF, VALIDATION_START
-from cardsift.plans.training import build_leak_free_table
 from cardsift.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
 from cardsift.sources.tables import from_records
 from cardsift.sources.warehouse import Warehouse
@@ -128,7 +127,7 @@ def ablate(
 
 def tune(
     warehouse: Warehouse,
-    staged: DataFrame,
+    features_as_of: Callable[[date], DataFrame],
     grid: Sequence[Settings] = SETTINGS_GRID,
     validation_start: date = VALIDATION_START,
     cutoff: date = TRAINING_CUTOFF,
@@ -137,15 +136,14 @@ def tune(
 
     The best has the highest average precision, which unlike the ROC area notices false alarms when
     fraud is rare. It is refitted on all rows before ``cutoff`` and stored. The test period has no say.
-    Inputs are point-in-time ones, whose merchant rates know all labels up to the period being judged.
+    ``features_as_of`` gives the features with the labels before a day, so the refit knows all up to ``cutoff``.
     """
-    features = build_leak_free_table(warehouse, staged, validation_start)
-    training, validation = _validation_split(features, validation_start, cutoff)
+    training, validation = _validation_split(features_as_of(validation_start), validation_start, cutoff)
     scored = in_parallel(warehouse.spark, lambda settings: fit(training, FULL.inputs, settings).score(validation), grid)
     results = measure(dict(zip(grid, scored)))
     best = max(grid, key=lambda settings: results[settings]["average_precision"])
 
-    features = build_leak_free_table(warehouse, staged, cutoff)
+    features = features_as_of(cutoff)
     model = fit(features.where(is_before(cutoff)), FULL.inputs, best)
     model.save(warehouse.location(layout.model(TUNED_MODEL)))
     tested = _quality_of(model, features.where(is_from(cutoff)))

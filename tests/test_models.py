@@ -15,7 +15,7 @@ from cardsift.models.feature_sets import BASELINE, FEATURE_SETS, FULL, LINEAR_IN
 from cardsift.models.registry import ModelRegistry
 from cardsift.models.validation import hold_out
 from cardsift.operators.splits import is_before, is_from
-from cardsift.periods import TRAINING_CUTOFF
+from cardsift.periods import TRAINING_CUTOFF, VALIDATION_START
 from cardsift.plans import evaluation, promotion, scoring, studies, training
 from cardsift.plans.features import build_feature_table
 from tests.support import by_key, learnable_payments, pair_auc, payment, raw_table, staged_table, values
@@ -255,11 +255,12 @@ def test_ablation_shows_which_group_matters(features):
     assert rows["none"].auc_change == 0
 
 
-def test_tuning_picks_on_validation_and_refits_with_all_known_labels(spark, warehouse):
+def test_tuning_picks_on_validation_and_refits_with_all_known_labels(warehouse, features):
+    # The features of the search lack the later amounts, so reusing them would spoil the test quality.
+    hidden = {name: F.when(is_before(TRAINING_CUTOFF), F.col(name)) for name in studies.INPUT_GROUPS["amount"]}
+    as_of = {VALIDATION_START: features.withColumns(hidden), TRAINING_CUTOFF: features}
     grid = [Settings(trees=1, max_depth=0), Settings("boosting", trees=3, max_depth=3)]
-    summer = [payment(f"month {n}", datetime(2020, n, 1), merchant="Beach Bar", amt=700.0, is_fraud=1) for n in (8, 11)]
-    guess, best = studies.tune(warehouse, staged_table(spark, PAYMENTS + summer), grid).collect()
-    assert by_key(warehouse.table(layout.LEAK_FREE_FEATURES).read())["month 11"].merchant_fraud_rate == 1
+    guess, best = studies.tune(warehouse, as_of.get, grid).collect()
     assert (guess.is_best, guess.validation_auc_roc, guess.test_auc_roc) == (False, 0.5, None)
     assert best.is_best and best.test_auc_roc > 0.95
     assert warehouse.location(layout.model(studies.TUNED_MODEL)).exists()
