@@ -24,7 +24,7 @@ def test_initializing_creates_empty_tables_and_keeps_full_ones(spark, warehouse)
 def test_each_kind_of_table_shows_its_current_rows_in_sql(spark, warehouse):
     for version in (1, 2):
         rows = spark.sql(f"SELECT 7L AS customer_id, {version}L AS version")
-        warehouse.table(layout.FEATURES).replace(rows)
+        warehouse.table(layout.FEATURES).replace(rows.selectExpr("*", "localtimestamp() transaction_timestamp"))
         warehouse.log(layout.RUN_LOG).append(rows)
         warehouse.outbox(layout.DRIFT_OUTBOX).append(rows)
         KeyedTable.named(warehouse, layout.LIVE_PROFILES).upsert(rows, f"batch-{version}")
@@ -42,7 +42,7 @@ def test_superseded_folders_are_those_that_nothing_needs(spark, warehouse, monke
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
     rows = spark.sql("SELECT 7L AS customer_id, 1 AS purchases")
     for tag in ("first", "second", "third"):
-        warehouse.table(layout.FEATURES).replace(rows, tag)
+        warehouse.table(layout.FEATURES).replace(rows.selectExpr("*", "localtimestamp() transaction_timestamp"), tag)
         warehouse.log(layout.RUN_LOG).append(rows, tag)
         KeyedTable.named(warehouse, layout.LIVE_PROFILES).upsert(rows, tag)
     oldest_two = [warehouse.location(name).commits()[:2] for name in (layout.FEATURES, layout.LIVE_PROFILES)]
