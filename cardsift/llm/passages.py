@@ -6,8 +6,8 @@ The matches of a pair are chained and the chains aligned, as ``chaining`` descri
 
 A seed may first occur in a text that shares little else. So an occurrence is also joined to the first one
 that goes on with the same ``min_words`` words. An exact repeat of ``min_words + window - 1`` words is thus
-always found; a shorter or edited one if its source is the first to hold two of its seeds. Where one word
-is merely said over and over, the ends of a repeat may be missed by half of ``min_words``.
+always found; a shorter or edited one if its source is the first to hold two of its seeds. Where a few words
+are merely said over and over, the ends of a repeat may be missed by half of ``min_words``.
 """
 
 from collections.abc import Iterator
@@ -30,11 +30,11 @@ from cardsift.sources.scratch import materialize
 _SEEDS = pa.schema(
     {"seed": pa.int64(), "context": pa.int32(), "doc_id": pa.int64(), "at": pa.int32(), "leads": pa.bool_()}
 )
-_CHAINS = pa.schema(
+_STRETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
         "source_doc_id": pa.int64(),
-        "matches": pa.list_(pa.list_(pa.int32())),
+        "chains": pa.list_(pa.list_(pa.list_(pa.int32()))),
         "source_from": pa.int32(),
         "source_words": pa.binary(),
     }
@@ -97,8 +97,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
     sources = texts.withColumnRenamed("doc_id", "source_doc_id")
     chain = partial(_chain_batches, rules=rules)
-    chains = materialize(pairs.join(sources, "source_doc_id").mapInArrow(chain, from_arrow_schema(_CHAINS)))
-    by_document = chains.groupBy("doc_id").agg(F.collect_list(F.struct(*_CHAINS.names[1:])).alias("chains"))
+    stretches = materialize(pairs.join(sources, "source_doc_id").mapInArrow(chain, from_arrow_schema(_STRETCHES)))
+    by_document = stretches.groupBy("doc_id").agg(F.collect_list(F.struct(*_STRETCHES.names[1:])).alias("stretches"))
     align = partial(_passage_batches, rules=rules)
     return by_document.join(texts, "doc_id").mapInArrow(align, from_arrow_schema(_PASSAGES))
 
@@ -153,34 +153,45 @@ def _minimizers(words: arrays.Words, rules: PassageRules) -> tuple[np.ndarray, n
         return reduce(pick, (values[shift : shift + n_words] for shift in range(rules.window)))
 
     lowest = over_windows(np.concatenate([hashes, padding]), np.minimum)
-    lowest[arrays.words_left(words) < rules.seed_words + rules.window - 1] = 0
+    left = arrays.words_left(words)
+    lowest[left < rules.seed_words + rules.window - 1] = 0
     at = np.flatnonzero(over_windows(np.concatenate([padding, lowest]), np.maximum) == hashes)
 
-    # In a run of one word every place ties. Its first stays, and a few that are counted from its end.
-    goes_on = (np.diff(at, append=-1) == 1) & (hashes[at] == hashes[np.minimum(at + 1, n_words - 1)])
+    # Where a few words go round and round, every turn ties. The first stays, and some counted from the end.
+    step = np.diff(at, append=n_words + rules.window)
+    goes_on = (step <= rules.window) & (step < left[at]) & (hashes[at] == np.roll(hashes[at], -1))
     run_ends = at[~goes_on]
     to_end = run_ends[np.searchsorted(run_ends, at)] - at
-    at = at[~np.roll(goes_on, 1) | (to_end % max(rules.min_words // 2, 1) == 0)]
+    at = at[~np.roll(goes_on, 1) | (to_end % max(rules.min_words // 2, 1) < step)]
     return at, hashes[at]
 
 
 def _chain_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
-    """Chain each pair's matches. A chain takes along only the stretch of its source that it may align with."""
+    """Chain each pair's matches, and give each stretch of the source once, with the chains that may align with it."""
     for batch in batches:
         for rows, texts in arrays.text_slices(batch["text"]):
             sources = texts.dictionary_encode()
-            words, chains = arrays.find_words(pc.ascii_lower(sources.dictionary)), []
+            words, stretches = arrays.find_words(pc.ascii_lower(sources.dictionary)), []
             pairs = (batch[name][rows].to_pylist() for name in ("doc_id", "source_doc_id"))
             for *pair, listed, code in zip(*pairs, batch["matches"][rows], sources.indices.to_pylist()):
                 source = words.hashes[words.offsets[code] : words.offsets[code + 1]]
                 packed = listed.values.to_numpy()
                 lengths = np.where(packed & 1, rules.min_words, rules.seed_words)
                 matches = merge_matches(packed >> 32, packed % 2**32 >> 1, lengths)
-                for chain in best_chains(matches, rules.gap_cost):
-                    start = max(chain[0].source_at - rules.reach, 0)
-                    stretch = source[start : chain[-1].source_end + rules.reach]
-                    chains.append((*pair, chain, start, stretch.astype(np.uint32).tobytes()))
-            yield pa.RecordBatch.from_struct_array(pa.array(chains, pa.struct(_CHAINS)))
+                for start, end, chains in _stretches(best_chains(matches, rules.gap_cost), rules.reach):
+                    stretches.append((*pair, chains, start, source[start:end].astype(np.uint32).tobytes()))
+            yield pa.RecordBatch.from_struct_array(pa.array(stretches, pa.struct(_STRETCHES)))
+
+
+def _stretches(chains: list[list[Match]], reach: int) -> list[tuple[int, int, list[list[Match]]]]:
+    stretches = []
+    for chain in sorted(chains, key=lambda chain: chain[0].source_at):
+        start, end, members = max(chain[0].source_at - reach, 0), 0, []
+        if stretches and start <= stretches[-1][1]:
+            start, end, members = stretches.pop()
+        members.append(chain)
+        stretches.append((start, max(end, chain[-1].source_end + reach), members))
+    return stretches
 
 
 def _passage_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
@@ -189,9 +200,9 @@ def _passage_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) ->
             words, passages = arrays.find_words(pc.ascii_lower(texts)), []
             data, offsets = arrays.text_bytes(texts)
             characters = arrays.offsets_of(arrays.starts_character(data))
-            for row, doc in enumerate(batch.select(["doc_id", "chains"])[rows].to_pylist()):
+            for row, doc in enumerate(batch.select(["doc_id", "stretches"])[rows].to_pylist()):
                 first, last = words.offsets[row : row + 2]
-                for found, source in _aligned(doc["chains"], words.hashes[first:last], rules):
+                for found, source in _aligned(doc["stretches"], words.hashes[first:last], rules):
                     in_bytes = [words.starts[first + found.start], words.ends[first + found.end - 1]]
                     span = characters[in_bytes] - characters[offsets[row]]
                     in_words = found.start, found.end - found.start
@@ -199,23 +210,22 @@ def _passage_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) ->
             yield pa.RecordBatch.from_struct_array(pa.array(passages, pa.struct(_PASSAGES)))
 
 
-def _aligned(chains: list[dict], hashes: np.ndarray, rules: PassageRules) -> Iterator[tuple[Alignment, int]]:
+def _aligned(stretches: list[dict], hashes: np.ndarray, rules: PassageRules) -> Iterator[tuple[Alignment, int]]:
     """One document's passages with their sources. Chains inside a passage already found are skipped."""
     words, found = hashes.astype(np.uint32).tolist(), []
     passage_end = np.zeros(len(words), np.int64)
+    chains = []
+    for stretch in stretches:
+        source = stretch["source_from"], np.frombuffer(stretch["source_words"], np.uint32).tolist()
+        chains += [(-sum(n for *_, n in chain), stretch["source_doc_id"], chain, source) for chain in stretch["chains"]]
 
-    def precedence(entry: dict) -> tuple:
-        return -sum(length for *_, length in entry["matches"]), entry["source_doc_id"], entry["matches"][0]
-
-    for entry in sorted(chains, key=precedence):
-        shift = entry["source_from"]
-        chain = [Match(at, source_at - shift, length) for at, source_at, length in entry["matches"]]
+    for _, source_doc_id, matches, (shift, source) in sorted(chains):
+        chain = [Match(at, source_at - shift, length) for at, source_at, length in matches]
         if passage_end[chain[0].at] >= chain[-1].end:
             continue
-        source = np.frombuffer(entry["source_words"], np.uint32).tolist()
         for passage in align_chain(chain, words, source, rules.max_edit_share, rules.reach):
             if passage.end - passage.start >= rules.min_words:
-                found.append((passage._replace(source_start=passage.source_start + shift), entry["source_doc_id"]))
+                found.append((passage._replace(source_start=passage.source_start + shift), source_doc_id))
                 inside = passage_end[passage.start : passage.end]
                 np.maximum(inside, passage.end, out=inside)
 
