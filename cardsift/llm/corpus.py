@@ -47,10 +47,14 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 
 def with_new_texts(docs: DataFrame, changes: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:
     """The unique documents, with ``rewrite(text, change)`` as the text of those in ``changes`` (doc_id, change)."""
-    rows = unique_documents(docs).select("doc_id", F.struct("*").alias("row")).join(changes, "doc_id", "left")
+    # The changes grow with the corpus, so they are not broadcast. A hash join spares sorting the texts.
+    rows = unique_documents(docs).select("doc_id", F.struct("*").alias("row"))
+    rows = rows.join(changes.hint("shuffle_hash"), "doc_id", "left")
     text, change = F.col("row.text"), F.col("change")
     new_text = F.when(change.isNull(), text).otherwise(rewrite(text, change))
-    return rows.select(F.col("row").withField("text", new_text).alias("row")).select("row.*")
+    # With the id taken from outside the struct, Spark knows that the rows are still partitioned by it.
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"doc_id": F.col("doc_id"), "text": new_text}
+    return rows.select([column.alias(name) for name, column in columns.items()])
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -57,7 +57,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, min_percent: int
     """Of each of the ``similar_groups``, the document with the lowest id, unchanged."""
     docs = unique_documents(docs)
     later = similar_groups(docs, shingle_words, min_percent).where("doc_id != component_id")
-    return docs.join(later.select("doc_id"), "doc_id", "anti")
+    return docs.join(later.select("doc_id").hint("shuffle_hash"), "doc_id", "anti")
 
 
 class _Linker:

@@ -87,7 +87,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     repeated = lines.repeated_lines(docs)
     figures = repeated.select("doc_id", F.size("deleted_lines").alias("n_deleted_lines"), "longest_repeat")
-    return lines.remove_lines(docs, repeated).join(figures, "doc_id", "left").fillna(0, figures.columns[1:])
+    remaining = lines.remove_lines(docs, repeated)
+    return remaining.join(figures.hint("shuffle_hash"), "doc_id", "left").fillna(0, figures.columns[1:])
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
