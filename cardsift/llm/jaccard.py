@@ -74,9 +74,8 @@ class _Linker:
         holders, open_before = holders.withColumn("component", F.col("doc_id")), float("inf")
         for attempt in count():
             self._verify(_pivot_pairs(holders, attempt))
-            holders = _unsettled(holders, self._labelled)
-            n_holders, open_pairs = holders.selectExpr("count(*)", "sum(if(in_main, 0, holders))").first()
-            if not n_holders:
+            holders, n_holders = _unsettled(holders, self._labelled)
+            if not (open_pairs := holders.where("NOT in_main").agg(F.sum("holders")).first()[0]):
                 return self._labelled
             if open_pairs <= _PAIRS_PER_HOLDER * n_holders or 2 * open_pairs > open_before:
                 break
@@ -117,19 +116,34 @@ def _pivot_pairs(holders: DataFrame, attempt: int) -> DataFrame:
     return holders.select("signature", _holder().alias("one")).join(shared, "signature").where(_may_link())
 
 
-def _unsettled(holders: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The holders of signatures that span components, with how many they are and who is in the main one."""
-    holders = holders.select("signature", "doc_id", "size", "largest_partner")
-    holders = holders.join(labelled.select("doc_id", "component"), "doc_id")
+def _unsettled(holders: DataFrame, labelled: DataFrame) -> tuple[DataFrame, int | None]:
+    """The holders that may still link to another component, and how many the signatures that span components have.
+
+    Each comes with the number of its signature's ``holders`` and whether it is ``in_main``, their largest
+    component. Sizes rule out most holders outside it, and those inside need to suit one of the rest.
+    """
+    columns = ["signature", "doc_id", "size", "largest_partner"]
+    holders = holders.select(columns).join(labelled.select("doc_id", "component"), "doc_id")
+    extremes = [F.min("size").alias("smallest"), F.max("largest_partner").alias("largest")]
     spanning = materialize(
         holders.groupBy("signature", "component")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner"))
         .groupBy("signature")
-        .agg(F.sum("n").alias("holders"), F.max("n").alias("most"), F.max_by("component", "n").alias("main"))
+        .agg(F.sum("n").alias("holders"), F.max("n").alias("most"), F.max_by("component", "n").alias("main"), *extremes)
         .where("most < holders")
     )
-    in_main = F.col("component") == F.col("main")
-    return materialize(holders.join(spanning, "signature").withColumn("in_main", in_main).drop("main", "most"))
+
+    def suiting(partners: DataFrame, in_main: bool) -> DataFrame:
+        return (
+            holders.join(partners, "signature")
+            .where((F.col("component") == F.col("main")) == in_main)
+            .where("smallest <= largest_partner AND size <= largest")
+            .select(*columns, "component", "main", "holders", F.lit(in_main).alias("in_main"))
+        )
+
+    outsiders = materialize(suiting(spanning, in_main=False))
+    insiders = materialize(suiting(materialize(outsiders.groupBy("signature", "main", "holders").agg(*extremes)), True))
+    return outsiders.union(insiders), spanning.agg(F.sum("holders")).first()[0]
 
 
 def _pairs_across_components(holders: DataFrame) -> DataFrame:
