@@ -66,7 +66,7 @@ class _Program:
     def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int):
         self._lengths, self._capacity = lengths, capacity
         self._fewest = float(lengths @ demand) / capacity
-        self.columns = np.zeros((len(lengths), len(lengths)), np.int32)
+        self.columns = np.zeros((len(lengths), len(lengths)), np.int64)
         self.uses = np.zeros(len(lengths))
 
         # Each greedy pattern is used until one of its lengths runs out, so the patterns are independent.
