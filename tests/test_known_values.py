@@ -241,6 +241,16 @@ def test_drift_counts_a_bin_that_a_month_lacks(spark):
     assert_same_rows(drift.collect(), [(date(2020, 10, 1), "merchant_category", 1, psi)])
 
 
+def test_the_cube_tells_a_null_state_from_all_states(spark):
+    rows = [payment("a", is_fraud=1), payment("b", state=None, is_fraud=2, amt=None), payment("undated", None)]
+    cube = monitoring.fraud_cube(staged_table(spark, rows)).where("rollup_level IN (5, 7)")
+    assert values(cube.drop("month_start", "category")) == [
+        (5, None, 1, 1, 0, 0.0, 0.0, None),
+        (5, "TX", 1, 1, 1, 10.0, 10.0, 1.0),
+        (7, None, 2, 1, 1, 10.0, 10.0, 1.0),
+    ]
+
+
 def test_versions_of_one_second_are_ordered_by_name(spark):
     entries = [("m", "1", NOON, 0.5), ("m", "1", NOON, 0.5), ("m", "2", NOON, 0.75), ("m", "0", after(days=1), None)]
     registry = table(spark, schemas.MODEL_REGISTRY, "model_name model_version training_date f1_score", *entries)
