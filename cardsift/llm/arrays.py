@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in slices of about this size, which bounds memory and stays in the processor's cache.
-SLICE_BYTES = 2**19
+SLICE_BYTES = 2**17
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # The constants of the SplitMix64 generator.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
@@ -74,7 +74,7 @@ def ngram_hashes(words: Words, size: int, at: np.ndarray) -> np.ndarray:
     padded = np.concatenate([words.hashes, np.zeros(size, np.uint64)])
     hashes = np.zeros(len(at), np.uint64)
     for ahead in range(size):
-        hashes *= _GOLDEN
+        hashes *= GOLDEN
         hashes += padded[ahead:][at] * (left > ahead)
     return mix(hashes)
 
@@ -86,7 +86,7 @@ def words_left(words: Words) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64-bit hashes, one to one."""
-    mixed = values.astype(np.uint64) + _GOLDEN
+    mixed = values.astype(np.uint64) + GOLDEN
     mixed = (mixed ^ (mixed >> 30)) * _MIX_1
     mixed = (mixed ^ (mixed >> 27)) * _MIX_2
     return mixed ^ (mixed >> 31)
@@ -120,9 +120,15 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Spans of any length are hashed in pieces of eight bytes, all pieces at once."""
-    pieces = (ends - starts + 7) >> 3
-    at = np.repeat(starts, pieces) + 8 * ranges(np.zeros_like(starts), pieces)
-    left = np.repeat(ends, pieces) - at
-    values = eight_bytes_from(data)[at] & _LOW_BYTES[np.minimum(left, 8)]
-    return np.add.reduceat(mix(values ^ mix(left)), offsets_of(pieces)[:-1])
+    """Spans are hashed in pieces of eight bytes: the first piece of each, then all further pieces at once."""
+    eights = eight_bytes_from(data)
+
+    def hash_pieces(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix((eights[at] & _LOW_BYTES.take(left, mode="clip")) + left.view(np.uint64) * _MIX_1)
+
+    lengths = ends - starts
+    hashes, long = hash_pieces(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    at = np.repeat(starts[long], further) + 8 * ranges(np.ones_like(long), further)
+    hashes[long] += np.add.reduceat(hash_pieces(at, np.repeat(ends[long], further) - at), offsets_of(further)[:-1])
+    return hashes

@@ -15,19 +15,18 @@ a 1, the bits decided so far, and its context in that order, so dropping its low
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardsift.llm import arrays
-from cardsift.llm.corpus import shuffle_partitions, stored_result, texts_by_id
-from cardsift.llm.token_tables import Tokenizer, count_tokens, sum_by_document
+from cardsift.llm.corpus import shuffle_partitions, stored_result
+from cardsift.llm.token_tables import TokenBlocks
 from cardsift.sources.scratch import materialize
 
 SHARD_DEPTH, MAX_DEPTH = 2, 6
@@ -40,57 +39,47 @@ _NODES = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class ContextTree:
-    """``nodes`` holds the levels from ``SHARD_DEPTH`` down to ``depth``. It is a plain table, to be stored as any."""
-
-    nodes: DataFrame
-    depth: int
-
-
-def train_context_tree(docs: DataFrame, depth: int = 4) -> ContextTree:
-    """Learn from every byte of the texts, with A-Z lowered, in contexts of up to ``depth`` bytes."""
-    if not SHARD_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"The depth must be from {SHARD_DEPTH} to {MAX_DEPTH} bytes")
-    return ContextTree(_lower_levels(docs, depth), depth)
-
-
 @stored_result
-def score_texts(docs: DataFrame, model: ContextTree) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, depth: int = 4) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``score`` and ``bits_per_byte``.
 
-    ``score`` is the log10 probability of the whole text and its end. The end counts as a byte, so a
-    null or empty text has one. A model trained on nothing spends eight bits on every byte.
+    The model learns from every byte of the documents that meet the condition ``training``, with A-Z
+    lowered, in contexts of up to ``depth`` bytes. ``score`` is the log10 probability of a whole text and its
+    end. The end counts as a byte, so a null or empty text has one. Without training, a byte costs eight bits.
     """
-    texts, depth, grams = texts_by_id(docs), model.depth, _grams(model.depth)
-    top = _top_levels(model.nodes)
+    if not SHARD_DEPTH <= depth <= MAX_DEPTH:
+        raise ValueError(f"The depth must be from {SHARD_DEPTH} to {MAX_DEPTH} bytes")
+    blocks = TokenBlocks(docs, training, partial(_grams, depth=depth))
+    grams = _sharded(blocks.counts(), F.shiftright("token", 8 * (depth - SHARD_DEPTH)))
+    nodes = materialize(_lower_levels(grams, depth))
+    top = _top_levels(nodes)
 
     def predict(wanted: pa.Table, subtrees: pa.Table) -> pa.Table:
-        nodes = pa.concat_tables([top, subtrees.select(_NODES.names)]).sort_by("node")
-        return pa.table({"token": wanted["token"], "score": _log10_of(wanted["token"].to_numpy(), nodes, depth)})
+        tree = pa.concat_tables([top, subtrees.select(_NODES.names)]).sort_by("node")
+        tokens = np.sort(wanted["token"].to_numpy())
+        return pa.table({"token": tokens, "score": _log10_of(tokens, tree, depth)})
 
-    wanted = _sharded(count_tokens(texts, grams), F.shiftright("token", 8 * (depth - SHARD_DEPTH)))
-    subtrees = _sharded(model.nodes, F.expr(f"shiftright(node, 8 * (depth - {SHARD_DEPTH}))"))
-    scores = materialize(wanted.cogroup(subtrees).applyInArrow(predict, "token long, score double"))
+    subtrees = _sharded(nodes, F.expr(f"shiftright(node, 8 * (depth - {SHARD_DEPTH}))"))
+    scores = materialize(grams.cogroup(subtrees).applyInArrow(predict, "token long, score double"))
     bits_per_byte = -F.col("score") * math.log2(10) / F.col("n_tokens")
-    return sum_by_document(texts, grams, scores).select(
+    return blocks.sum_by_document(scores).select(
         "doc_id", F.col("n_tokens").alias("n_bytes"), "score", bits_per_byte.alias("bits_per_byte")
     )
 
 
-@stored_result
-def _lower_levels(docs: DataFrame, depth: int) -> DataFrame:
+def _lower_levels(shards: GroupedData, depth: int) -> DataFrame:
+    """The nodes from ``SHARD_DEPTH`` down, with their ``depth``."""
+
     def grow(grams: pa.Table) -> pa.Table:
-        leaves, bits = _decisions(grams["token"].to_numpy(), depth)
-        counts = grams["n"].to_numpy()
+        seen = grams.filter(pc.greater(grams["n"], 0))
+        leaves, bits = _decisions(seen["token"].to_numpy(), depth)
+        counts = seen["n"].to_numpy()
         levels = [_weigh(leaves.ravel(), (counts * (1 - bits)).ravel(), (counts * bits).ravel())]
         while len(levels) <= depth - SHARD_DEPTH:
             levels.append(_parents(levels[-1]))
         depths = np.repeat(np.arange(depth, SHARD_DEPTH - 1, -1, np.int32), [len(level) for level in levels])
         return pa.concat_tables(levels).append_column("depth", pa.array(depths))
 
-    counted = count_tokens(texts_by_id(docs), _grams(depth))
-    shards = _sharded(counted, F.shiftright("token", 8 * (depth - SHARD_DEPTH)))
     return shards.applyInArrow(grow, from_arrow_schema(_NODES).add("depth", "integer"))
 
 
@@ -105,23 +94,19 @@ def _top_levels(nodes: DataFrame) -> pa.Table:
     return pa.concat_tables([_parents(below_roots), below_roots])
 
 
-def _sharded(rows: DataFrame, recent_bytes: Column):
+def _sharded(rows: DataFrame, recent_bytes: Column) -> GroupedData:
     """Group by the two lowest bytes of ``recent_bytes``, several such contexts to a group."""
     shard = F.pmod(F.xxhash64(recent_bytes.bitwiseAND(0xFFFF)), 4 * shuffle_partitions(rows))
     return rows.withColumn("shard", shard).groupBy("shard")
 
 
-def _grams(depth: int) -> Tokenizer:
-    return Tokenizer(partial(_split_grams, depth=depth), pa.int64())
-
-
-def _split_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
+def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     framed = pc.binary_join_element_wise(START * depth, pc.ascii_lower(texts).cast(pa.binary()), END, b"")
     data, offsets = arrays.text_bytes(framed)
     starts_gram = np.ones(len(data), bool)
     starts_gram[offsets[1:, None] - np.arange(1, depth + 1)] = False
     grams = (arrays.eight_bytes_from(data) & (256 ** (depth + 1) - 1))[starts_gram]
-    return pa.array(grams.view(np.int64)), offsets - depth * np.arange(len(offsets))
+    return grams.view(np.int64), offsets - depth * np.arange(len(offsets))
 
 
 def _decisions(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

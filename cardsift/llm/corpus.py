@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from cardsift.sources import files, scratch
 
-# Compressed input per block; a task holds the texts of one block at a time.
-BLOCK_BYTES = 12 * 2**20
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _log = logging.getLogger(__name__)
@@ -61,9 +58,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def block_count(texts: DataFrame) -> int:
-    """Enough blocks that each is small and every core gets one. Without files to measure, one per partition."""
-    by_size = math.ceil(files.size_on_disk(texts) / BLOCK_BYTES) or shuffle_partitions(texts)
+def block_count(texts: DataFrame, block_bytes: int) -> int:
+    """Blocks of ``block_bytes`` on disk, and one for every core. Without files to measure, one per partition."""
+    by_size = math.ceil(files.size_on_disk(texts) / block_bytes) or shuffle_partitions(texts)
     return max(by_size, texts.sparkSession.sparkContext.defaultParallelism)
 
 

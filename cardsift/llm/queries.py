@@ -95,9 +95,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by word unigrams and by a context tree; a fifth is held out of both."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    training = docs.where(~held_out)
-    baseline = unigram.score_unigrams(docs, training)
-    scores = context_tree.score_texts(docs, context_tree.train_context_tree(training))
+    baseline, scores = unigram.score_unigrams(docs, ~held_out), context_tree.score_texts(docs, ~held_out)
     return baseline.join(scores, "doc_id").select(
         "doc_id", held_out.alias("held_out"), *baseline.columns[1:], "score", "n_bytes", "bits_per_byte"
     )

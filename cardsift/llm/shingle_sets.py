@@ -21,6 +21,9 @@ from cardsift.llm import arrays
 from cardsift.llm.corpus import block_count, in_blocks
 from cardsift.llm.prefix_signatures import Similarity, signatures
 
+# A task sorts the shingles of one block at a time, which takes about 20 times its size on disk.
+BLOCK_BYTES = 8 * 2**20
+
 _COUNTS = pa.schema({"shard": pa.int32(), "sender": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 _LEVELS = pa.schema({"shard": pa.int32(), "sender": pa.int32(), "levels": pa.binary()})
 _SETS = pa.schema(
@@ -41,7 +44,7 @@ def shingle_sets(texts: DataFrame, shingle_words: int, similarity: Similarity) -
     One that may have a partner also has a ``digest`` of the set. The first in its block with that digest
     has the ``shared`` shingles too, and the arrays ``signature`` and ``largest_partner``.
     """
-    n_blocks = block_count(texts)
+    n_blocks = block_count(texts, BLOCK_BYTES)
     # A shard gets about half a block's worth of shingles.
     shard_bits = n_blocks.bit_length() + 1
 

@@ -5,71 +5,107 @@ shuffled: a block of documents asks once for each of its distinct tokens, and th
 block's texts again. The commonest token thus makes one row per block.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardsift.llm import arrays
-from cardsift.llm.corpus import block_count, in_blocks
+from cardsift.llm.corpus import block_count, in_blocks, unique_documents
+from cardsift.sources.scratch import materialize
 
-# Texts of this many bytes share one hash table of their tokens.
-_TABLE_BYTES = 4 * 2**20
+# Turns texts into their tokens, as 64-bit integers other than -1, and the offsets of each text's tokens.
+Tokenizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+# Larger blocks ask for fewer tokens in all, but a task holds the texts and tokens of one.
+BLOCK_BYTES = 12 * 2**20
 
-class Tokenizer(NamedTuple):
-    """``split`` turns texts into their tokens, of ``token_type``, and the offsets of each text's tokens."""
+_ASKED = pa.schema({"asker": pa.int32(), "token": pa.int64(), "n": pa.int64()})
+_FREE = -1
 
-    split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
-    token_type: pa.DataType
 
+class TokenBlocks:
+    """The unique documents in blocks, with a stored table of each block's tokens.
 
-def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each ``token`` of the texts and its number ``n``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _counts(batch["text"], tokenizer).to_batches()
-
-    schema = from_arrow_schema(pa.schema({"token": tokenizer.token_type, "n": pa.int64()}))
-    return docs.select("text").mapInArrow(count, schema).groupBy("token").agg(F.sum("n").alias("n"))
-
-
-def sum_by_document(texts: DataFrame, tokenizer: Tokenizer, values: DataFrame) -> DataFrame:
-    """Per row of ``texts``: ``doc_id``, ``n_tokens``, and each column of ``values`` summed over its tokens.
-
-    ``values`` has one row per ``token`` and columns of doubles. A token that it lacks adds nothing.
+    ``training`` is a condition on the rows of ``docs``; where it is null, it doesn't hold.
     """
-    names = [name for name in values.columns if name != "token"]
-    asked = pa.schema({"asker": pa.int32(), "token": tokenizer.token_type})
-    summed = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), **dict.fromkeys(names, pa.float64())})
-
-    def ask(block: pa.Table) -> pa.Table:
-        tokens = _counts(block["text"], tokenizer)["token"]
-        return pa.table([pa.repeat(block["block"][0], len(tokens)), tokens], schema=asked)
-
-    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        known = answers["token"].combine_chunks()
-        columns = [np.append(answers[name].to_numpy(), 0.0) for name in names]
-        n_tokens, sums = np.zeros(len(block), np.int64), np.zeros((len(names), len(block)))
-        for rows, part in arrays.text_slices(block["text"], _TABLE_BYTES):
-            tokens, offsets = tokenizer.split(part)
-            found = pc.index_in(tokens, known).fill_null(len(known)).to_numpy()
-            n_tokens[rows] = np.diff(offsets)
-            sums[:, rows] = [arrays.row_sums(column[found], offsets) for column in columns]
-        return pa.table([block["doc_id"], n_tokens, *sums], schema=summed)
-
-    blocks = in_blocks(texts.select("doc_id", "text"), block_count(texts)).groupBy("block")
-    answers = blocks.applyInArrow(ask, from_arrow_schema(asked)).join(values.hint("shuffle_hash"), "token")
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(add_up, from_arrow_schema(summed))
-
-
-def _counts(texts: pa.Array | pa.ChunkedArray, tokenizer: Tokenizer) -> pa.Table:
-    parts = [pc.value_counts(tokenizer.split(part)[0]) for _, part in arrays.text_slices(texts, _TABLE_BYTES)]
-    partial = pa.Table.from_struct_array(pa.chunked_array(parts))
-    return partial.group_by("values", use_threads=False).aggregate([("counts", "sum")]).rename_columns(["token", "n"])
+
+    def __init__(self, docs: DataFrame, training: Column, tokenize: Tokenizer):
+        def list_tokens(block: pa.Table) -> pa.Table:
+            seen, trains = _HashTable(1), block["trains"].to_numpy().astype(float)
+            for rows, part in arrays.text_slices(block["text"]):
+                tokens, offsets = tokenize(part)
+                slots = seen.slots(tokens)
+                np.add.at(seen.values[0], slots, np.repeat(trains[rows], np.diff(offsets)))
+            tokens, (counts,) = seen.entries()
+            return pa.table([pa.repeat(block["block"][0], len(tokens)), tokens, counts.astype(np.int64)], schema=_ASKED)
+
+        trains = F.coalesce(training, F.lit(False)).alias("trains")
+        texts = unique_documents(docs.select(F.col("doc_id").cast("long"), "text", trains))
+        self._blocks, self._tokenize = in_blocks(texts, block_count(texts, BLOCK_BYTES)).groupBy("block"), tokenize
+        self._asked = materialize(self._blocks.applyInArrow(list_tokens, from_arrow_schema(_ASKED)))
+
+    def counts(self) -> DataFrame:
+        """Each ``token`` of any document, and its number ``n`` in the training documents, which may be 0."""
+        return materialize(self._asked.groupBy("token").agg(F.sum("n").alias("n")))
+
+    def sum_by_document(self, values: DataFrame) -> DataFrame:
+        """Per document: ``doc_id``, ``n_tokens``, and each column of ``values`` summed over its tokens.
+
+        ``values`` has one row per ``token`` and columns of doubles. A token that it lacks adds nothing.
+        """
+        names, tokenize = [name for name in values.columns if name != "token"], self._tokenize
+        summed = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), **dict.fromkeys(names, pa.float64())})
+
+        def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+            known = _HashTable(len(names))
+            slots = known.slots(answers["token"].to_numpy())
+            known.values[:, slots] = [answers[name].to_numpy() for name in names]
+            n_tokens, sums = np.zeros(len(block), np.int64), np.zeros((len(names), len(block)))
+            for rows, part in arrays.text_slices(block["text"]):
+                tokens, offsets = tokenize(part)
+                slots, n_tokens[rows] = known.slots(tokens), np.diff(offsets)
+                sums[:, rows] = [arrays.row_sums(column.take(slots), offsets) for column in known.values]
+            return pa.table([block["doc_id"], n_tokens, *sums], schema=summed)
+
+        answers = self._asked.drop("n").join(values.hint("shuffle_hash"), "token")
+        return self._blocks.cogroup(answers.groupBy("asker")).applyInArrow(add_up, from_arrow_schema(summed))
+
+
+class _HashTable:
+    """Linear probing for whole arrays of tokens. Unlike Arrow's kernels, it lasts from one slice to the next."""
+
+    def __init__(self, columns: int):
+        self._tokens, self._size = np.full(1, _FREE), 0
+        self.values = np.zeros((columns, 1))
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        taken = np.flatnonzero(self._tokens != _FREE)
+        return self._tokens[taken], self.values[:, taken]
+
+    def slots(self, tokens: np.ndarray) -> np.ndarray:
+        """Where in ``values`` each token is, until the next call. New tokens are added, with values of 0."""
+        if (needed := 2 * (self._size + len(tokens))) > len(self._tokens):
+            self._grow(1 << needed.bit_length())
+        bits = len(self._tokens).bit_length() - 1
+        slots = (tokens.view(np.uint64) * arrays.GOLDEN >> (64 - bits)).view(np.int64)
+        pending = np.flatnonzero(self._tokens.take(slots) != tokens)
+        while len(pending):
+            at, wanted = slots[pending], tokens[pending]
+            claims = np.flatnonzero(self._tokens[at] == _FREE)
+            # Of several claims to one slot, the last to be written wins.
+            self._tokens[at[claims]] = claims
+            winners = claims[self._tokens[at[claims]] == claims]
+            self._tokens[at[winners]] = wanted[winners]
+            self._size += len(winners)
+            pending = pending[self._tokens[at] != wanted]
+            slots[pending] = (slots[pending] + 1) & (2**bits - 1)
+        return slots
+
+    def _grow(self, capacity: int) -> None:
+        tokens, values = self.entries()
+        self._tokens, self._size, self.values = np.full(capacity, _FREE), 0, np.zeros((len(values), capacity))
+        self.values[:, self.slots(tokens)] = values

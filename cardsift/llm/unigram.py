@@ -5,31 +5,32 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm import arrays
-from cardsift.llm.corpus import stored_result, texts_by_id
-from cardsift.llm.token_tables import Tokenizer, count_tokens, sum_by_document
-from cardsift.sources.scratch import materialize
+from cardsift.llm.corpus import stored_result
+from cardsift.llm.token_tables import TokenBlocks
 
-# Words are lowered, so none equals this.
-_END = "END"
+# Words are counted by their 64-bit hashes; this one stands for the end mark.
+_END = 0
 
 
 @stored_result
-def score_unigrams(docs: DataFrame, training: DataFrame, smoothing: float = 0.5) -> DataFrame:
+def score_unigrams(docs: DataFrame, training: Column, smoothing: float = 0.5) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
+    The model learns from the documents that meet the condition ``training``.
     Tokens are the words, with A-Z lowered, and one end mark, which is all that a null or empty text has.
     One that occurs c times among N training tokens of V kinds has the probability (c + s) / (N + s (V + 1))
     under smoothing s, and is known if c > 0. The score sums log10 of that; without training it is 0.
     """
-    counts = materialize(count_tokens(texts_by_id(training), _WORDS))
+    blocks = TokenBlocks(docs, training, _words)
+    counts = blocks.counts().where("n > 0")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     of_unknown = math.log10(smoothing / (total + smoothing * (kinds + 1)))
     values = counts.select("token", F.lit(1.0).alias("known"), F.log10(1 + F.col("n") / smoothing).alias("gain"))
-    return sum_by_document(texts_by_id(docs), _WORDS, values).select(
+    return blocks.sum_by_document(values).select(
         "doc_id",
         "n_tokens",
         F.col("known").cast("long").alias("n_known"),
@@ -38,10 +39,6 @@ def score_unigrams(docs: DataFrame, training: DataFrame, smoothing: float = 0.5)
     )
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), _END, " ")
-    words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
-    return words.flatten(), arrays.offsets_of(words.value_lengths().to_numpy())
-
-
-_WORDS = Tokenizer(_split_words, pa.string())
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = arrays.find_words(pc.ascii_lower(texts))
+    return np.insert(words.hashes.view(np.int64), words.offsets[1:], _END), words.offsets + np.arange(len(texts) + 1)
