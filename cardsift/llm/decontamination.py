@@ -53,10 +53,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     n_items, shortest = items.agg(F.count("*"), F.min("item_words")).first()
     stride = min(_MAX_STRIDE, (shortest or 2 * _MAX_STRIDE) // 2)
 
-    texts = texts_by_id(docs)
-    candidates = materialize(_candidates(texts, materialize(_item_windows(items, stride)), stride, rules.radius))
-    places = _with_shingles(candidates, texts, rules.shingle_words)
-    weighted = lookup(places, _weighted_shingles(items, n_items, rules.shingle_words), ["item"], "inner", candidates)
+    # Windows and verification share this one shuffle of the texts; nothing that is made from them needs another.
+    texts = texts_by_id(docs).where(F.col("doc_id").isNotNull()).repartition("doc_id")
+    candidates = _candidates(texts, materialize(_item_windows(items, stride)), stride, rules.radius)
+    places = materialize(_with_shingles(candidates, texts, rules.shingle_words))
+    weighted = lookup(places, _weighted_shingles(items, n_items, rules.shingle_words), ["item"], "inner")
 
     def weight(entries: Column) -> Column:
         return F.aggregate(entries["weight"], F.lit(0.0), lambda total, more: total + more)
@@ -132,15 +133,13 @@ def _document_windows(texts: DataFrame, sizes: list[int], stride: int) -> DataFr
     """Per window: ``doc_id``, ``start``, ``size`` and ``window_print``.
 
     Votes are counted once per stride. Two and three neighbouring windows of one size then make those of
-    the next two sizes. The texts are partitioned before they are taken apart, so the far larger table of
-    strides is never shuffled.
+    the next two sizes. ``texts`` are partitioned by id, so the far larger table of strides isn't shuffled.
     """
     start, last_start = F.col("start"), F.size("words") - stride - 1
     features = {f"feature_{ahead}": _word_pair(start + ahead) for ahead in range(stride)}
     own = [F.col(name) for name in VOTES]
     rows = (
-        texts.repartition("doc_id")
-        .select("doc_id", _words(F.col("text")).alias("words"))
+        texts.select("doc_id", _words(F.col("text")).alias("words"))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(stride)))))
         .withColumns(features)
         .select("doc_id", "start", *simhash.votes([F.col(name) for name in features]))
@@ -193,6 +192,7 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, size: int) -> DataFr
     return (
         candidates.groupBy("doc_id")
         .agg(F.collect_list(place).alias("places"))
+        .hint("shuffle_hash")
         .join(texts, "doc_id")
         .select("doc_id", "places", _words(F.col("text")).alias("words"))
         .select("doc_id", "words", F.inline("places"))
