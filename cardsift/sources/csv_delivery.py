@@ -39,8 +39,8 @@ _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line_text`` of every file in and below a folder, compressed or not.
 
-    Names are relative to the folder. What lies in it but gives no line, as it is empty or Spark takes its
-    name for a hidden one, gets an empty header, so that it is reported as refused.
+    Names are relative to the folder. A file that gives no line, as it is empty or Spark takes its
+    path for a hidden one, gets an empty header, so that it is reported as refused.
 
     Large files are read in splits, within which row ids are consecutive. The ids differ from scan to scan,
     so the text is scanned once and stored with them. Counting each split's lines then numbers them all.
@@ -61,10 +61,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     offsets = Lookup(lines.groupBy("file_name", "split").agg(offset.alias("offset")), ["file_name", "split"])
     numbered = offsets.join(lines).selectExpr("file_name", "row_id + offset AS line_no", "line_text")
 
-    names = [name for name in files.list_names(spark, folder) if name != "_SUCCESS"]
+    names = [name for name in files.list_files_below(spark, folder) if name.rpartition("/")[2] != "_SUCCESS"]
     listed = from_records(spark, [{"file_name": n, "line_no": 1, "line_text": ""} for n in names], schemas.CSV_LINES)
-    read = offsets.table.select(F.substring_index("file_name", "/", 1).alias("file_name"))
-    return numbered.unionByName(listed.join(read, "file_name", "anti"))
+    return numbered.unionByName(listed.join(offsets.table, "file_name", "anti"))
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:

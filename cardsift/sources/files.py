@@ -1,6 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(re.findall(r"/([^/]+)(?:,[\w+.-]+:(?=/)|}\Z)", text))
 
 
+def list_files_below(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths, relative to a folder, of the files at any depth in it, hidden ones included."""
+    file_system, location = _locate(spark, folder)
+
+    def walk(parent, prefix: str) -> Iterator[str]:
+        for entry in file_system.listStatus(parent):
+            path = entry.getPath()
+            name = prefix + path.getName()
+            yield from walk(path, f"{name}/") if entry.isDirectory() else [name]
+
+    return sorted(walk(location, ""))
+
+
 def size_on_disk(rows: DataFrame) -> int:
     """The bytes of the files that ``rows`` reads, from the plan's statistics; 0 if it reads none."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

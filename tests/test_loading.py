@@ -133,6 +133,16 @@ def test_every_file_is_numbered_across_splits_even_if_the_cluster_changes(spark,
     ]
 
 
+def test_unread_files_in_subfolders_are_reported(spark, tmp_path):
+    unread = {"_held/all.csv": "b", "day/_late.csv": "c", "day/night/empty.csv": ""}
+    for name, text in {**unread, "day/read.csv": "a", "day/_SUCCESS": ""}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    (tmp_path / "vacant").mkdir()
+    assert values(read_lines(spark, str(tmp_path))) == [*((name, 1, "") for name in unread), ("day/read.csv", 1, "a")]
+    assert values(read_lines(spark, str(tmp_path / "day/read.csv"))) == [("read.csv", 1, "a")]
+
+
 def test_restored_files_load_like_their_lines(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_delivery, "LINES_PER_RESTORED_FILE", 3)
     rows = [csv_line(payment(f"t{n}")) for n in range(7)]
