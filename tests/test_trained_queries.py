@@ -12,6 +12,12 @@ TRAINING = "trans_date_trans_time < '2020-10-01'"
 TEST = "trans_date_trans_time >= '2020-10-01'"
 
 
+@pytest.fixture
+def larger() -> str:
+    """A hundred thousand transactions, enough for the models' quality to be stable."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture
 def count(data_dir) -> Callable[[str], int]:
     """The transactions with an id that meet a SQL condition."""
@@ -61,11 +67,19 @@ def test_every_message_of_the_feed_is_scored_once(spark, data_dir):
     assert pair_auc(values(scored, "actual_fraud", "fraud_probability")) > 0.8
 
 
-def test_models_hold_their_quality_with_a_thousand_training_frauds(spark):
-    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_models_hold_their_quality_with_a_thousand_training_frauds(spark, larger):
     areas = dict(values(training.feature_ablation(spark, larger), "removed_group", "auc_roc"))
     assert areas["none"] >= 0.85 and min(areas.values()) >= 0.75
     for model in evaluation.compare_trained_models(spark, larger).collect():
         assert model.recall_score >= 0.5 and model.accuracy >= 0.8
     leading = set(by_key(training.feature_importance(spark, larger).where("importance_rank <= 3"), "feature"))
     assert leading & {"transaction_amount", "amount_z_score", "merchant_fraud_rate"}
+
+
+def test_a_retrained_model_catches_frauds_and_serves_only_if_better(spark, larger):
+    models = by_key(training.retrain_and_promote(spark, larger), "model_role")
+    champion, challenger = models["champion"], models["challenger"]
+    assert challenger.tp >= 0.4 * challenger.test_frauds
+    assert challenger.fp <= 0.2 * (challenger.test_rows - challenger.test_frauds)
+    is_better = challenger.f1_score > champion.f1_score
+    assert (challenger.in_service, champion.in_service) == (is_better, not is_better)
