@@ -3,9 +3,15 @@
 Prose compresses to a share of its size that depends little on its subject but much on its length.
 A text far below that band repeats itself; one above it is noise or encoded data. Fixed chunks are
 judged as well as the whole, since a repetitive half and a random half would average out.
+
+The bands are learned from the corpus: per length, the median ratio and the median deviation from it, which a
+minority of junk hardly moves. Scripts compress differently, so each number of bytes per character has its own.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +25,16 @@ from cardsift.llm import arrays
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 3
 
+# The histogram of ratios has so many classes per doubling of the length, and one more for chunks.
+_CLASSES_PER_DOUBLING = 2
+_CHUNK_CLASS = -1
+_RATIO_STEP = 0.001
+# Turns a median deviation into the standard deviation of a normal distribution.
+_NORMAL_SCALE = 1.4826
+
+_RATIOS = pa.struct(
+    {"base_failed": pa.bool_(), "width": pa.int64(), "ratio": pa.float64(), "chunks": pa.list_(pa.float64())}
+)
 _MEASURES = pa.struct(
     {
         "n_words": pa.int64(),
@@ -36,11 +52,27 @@ _MEASURES = pa.struct(
 )
 
 
+class Bands(NamedTuple):
+    """``texts`` holds (bytes, lowest ratio, highest ratio); between two sizes the limits follow the logarithm.
+
+    ``chunks`` is the lowest and highest ratio of a chunk. Without it, a chunk is judged as a text of its size.
+    """
+
+    texts: tuple[tuple[float, float, float], ...]
+    chunks: tuple[float, float] | None = None
+
+    def limits(self, sizes: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        known, lowest, highest = np.array(self.texts).T
+        at = np.log(np.maximum(sizes, 1))
+        return np.interp(at, np.log(known), lowest), np.interp(at, np.log(known), highest)
+
+
 @dataclass(frozen=True)
 class QualityRules:
-    """``bands`` holds (bytes, lowest ratio, highest ratio); between two sizes the limits follow the logarithm.
+    """A learned band reaches ``max_deviations`` from the median, each at least ``min_deviation_share`` of it.
 
-    The defaults leave room for prose in any script. Base64 compresses to just over 0.75.
+    It takes ``min_texts`` different texts to learn one. A corpus too small for any is judged by ``bands``, laid
+    out as ``Bands.texts``, which leave room for prose in any script. Base64 compresses to just over 0.75.
     """
 
     min_words: int = 50
@@ -56,15 +88,54 @@ class QualityRules:
     chunk_bytes: int = 2_048
     max_bad_chunk_share: float = 0.3
     level: int = 3
+    max_deviations: float = 3.5
+    min_deviation_share: float = 0.02
+    min_texts: int = 20
 
-    def limits(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, lowest, highest = np.array(self.bands).T
-        at = np.log(np.maximum(sizes, 1))
-        return np.interp(at, np.log(known), lowest), np.interp(at, np.log(known), highest)
 
+def learn_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[int, Bands]:
+    """The bands by bytes per character, from all texts that pass the word counts. Copies of a text count once.
+
+    Only a histogram is collected, whose size follows from the range of lengths and ratios, not from the corpus.
+    """
 
-def measure_quality(text: Column | str, rules: QualityRules = QualityRules()) -> Column:
-    """A struct that judges a whole text.
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_ratios(part, rules) for _, part in arrays.text_slices(texts)])
+
+    # Marked as not deterministic, so that the filter below doesn't make Spark compress every text twice.
+    found = F.arrow_udf(measure, from_arrow_type(_RATIOS)).asNondeterministic()("text")
+    length = F.floor(F.log2(F.octet_length("text")) * _CLASSES_PER_DOUBLING)
+    texts = (
+        docs.select(F.xxhash64("text").alias("hash"), length.alias("length"), found.alias("found"))
+        .where("NOT found.base_failed")
+        .select("hash", "length", "found.width", F.array_prepend("found.chunks", F.col("found.ratio")).alias("ratios"))
+        .distinct()
+    )
+    # The chunks of a text share one vote, so that a few long texts can't set the band.
+    is_chunk = F.col("index") > 0
+    histogram = (
+        texts.select("width", "length", F.size("ratios").alias("n"), F.posexplode("ratios").alias("index", "ratio"))
+        .groupBy(
+            "width",
+            F.when(is_chunk, _CHUNK_CLASS).otherwise(F.col("length")).alias("length"),
+            F.round(F.col("ratio") / _RATIO_STEP).alias("steps"),
+        )
+        .agg(F.round(F.sum(F.when(is_chunk, F.try_divide(F.lit(1), F.col("n") - 1)).otherwise(1.0)), 6).alias("votes"))
+    )
+    classes: dict[int, dict[int, tuple[float, float]]] = {}
+    for (width, length), cells in groupby(sorted(histogram.collect()), lambda cell: cell[:2]):
+        ratios, votes = np.array([(cell.steps * _RATIO_STEP, cell.votes) for cell in cells]).T
+        if round(votes.sum()) >= rules.min_texts:
+            median = _median(ratios, votes)
+            deviation = max(_NORMAL_SCALE * _median(abs(ratios - median), votes), rules.min_deviation_share * median)
+            classes.setdefault(width, {})[length] = median, rules.max_deviations * deviation
+    return {width: _bands(own, rules) for width, own in classes.items()}
+
+
+def measure_quality(
+    text: Column | str, rules: QualityRules = QualityRules(), learned: Mapping[int, Bands] | None = None
+) -> Column:
+    """A struct that judges a whole text, by the bands of ``learn_bands`` or else by those of the rules.
 
     - ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters of ``SYMBOLS``.
     - ``n_dup_lines``: lines that hold a word and equal an earlier line.
@@ -78,26 +149,78 @@ def measure_quality(text: Column | str, rules: QualityRules = QualityRules()) ->
     """
 
     def measure(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_measure(part, rules) for _, part in arrays.text_slices(texts)])
+        return pa.concat_arrays([_measure(part, rules, learned or {}) for _, part in arrays.text_slices(texts)])
 
     return F.arrow_udf(measure, from_arrow_type(_MEASURES))(text)
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows whose text passes, unchanged. Nothing is shuffled."""
-    return docs.where(measure_quality("text", rules)["kept"])
+    """The rows whose text passes the bands learned from all rows, unchanged. No text is shuffled."""
+    return docs.where(measure_quality("text", rules, learn_bands(docs, rules))["kept"])
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return float(values[order][np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)])
 
 
-def _measure(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
+def _bands(classes: Mapping[int, tuple[float, float]], rules: QualityRules) -> Bands:
+    """From the median and the margin around it of each class that has enough texts."""
+    limits = {length: (median - margin, median + margin) for length, (median, margin) in classes.items()}
+    chunks = limits.pop(_CHUNK_CLASS, None)
+    if not limits:
+        return Bands(rules.bands, chunks)
+
+    def margins_off_trend(length: int) -> float:
+        near, far = sorted(limits.keys() - {length}, key=lambda other: (abs(other - length), other))[:2]
+        (median, margin), (far_median, far_margin) = classes[near], classes[far]
+        expected = median + (far_median - median) * (length - near) / (far - near)
+        return abs(classes[length][0] - expected) / max(min(margin, far_margin), _RATIO_STEP)
+
+    # One template may fill a class. Its median then lies off the trend, and the neighbours' limits hold instead.
+    while len(limits) > 3 and margins_off_trend(oddest := max(limits, key=margins_off_trend)) > 1:
+        del limits[oddest]
+    texts = [(2 ** ((length + 0.5) / _CLASSES_PER_DOUBLING), *limits[length]) for length in sorted(limits)]
+
+    # Beyond the learned lengths a band opens towards the trend, at the pace of the fixed ones.
+    fixed, (first, first_low, first_high), (last, last_low, last_high) = Bands(rules.bands), texts[0], texts[-1]
+    shorter = [(n, first_low, first_high * high / fixed.limits(first)[1]) for n, _, high in fixed.texts if n < first]
+    longer = [(n, last_low * low / fixed.limits(last)[0], last_high) for n, low, _ in fixed.texts if n > last]
+    return Bands((*shorter, *texts, *longer), chunks)
+
+
+def _ratios(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
+    words = arrays.find_words(texts)
+    faults = _word_faults(np.diff(words.offsets), _repeat_words(words), rules)
+    ratio, chunks, chunk_offsets = _compression(texts.cast(pa.large_binary()).to_pylist(), rules)
+    columns = [
+        faults["too_short"] | faults["repeated_words"],
+        _bytes_per_character(*arrays.text_bytes(texts)),
+        ratio,
+        pa.ListArray.from_arrays(chunk_offsets.astype(np.int32), chunks),
+    ]
+    return pa.StructArray.from_arrays(columns, fields=list(_RATIOS))
+
+
+def _measure(texts: pa.Array, rules: QualityRules, learned: Mapping[int, Bands]) -> pa.StructArray:
     data, offsets = arrays.text_bytes(texts)
     encoded = texts.cast(pa.large_binary()).to_pylist()
     words = arrays.find_words(texts)
     n_words, n_repeat_words = np.diff(words.offsets), _repeat_words(words)
-    ratio, repetitive, incompressible = _compression(encoded, rules)
-    lowest, highest = rules.limits(np.diff(offsets))
+    ratio, chunks, chunk_offsets = _compression(encoded, rules)
+
+    widths = _bytes_per_character(data, offsets)
+    lowest, highest, lowest_chunk, highest_chunk = np.zeros((4, len(texts)))
+    for width in set(widths.tolist()):
+        bands, own = learned.get(width, Bands(rules.bands)), widths == width
+        lowest[own], highest[own] = bands.limits(np.diff(offsets)[own])
+        lowest_chunk[own], highest_chunk[own] = bands.chunks or bands.limits(rules.chunk_bytes)
+    row, n_chunks = arrays.row_numbers(chunk_offsets), np.maximum(np.diff(chunk_offsets), 1)
+    repetitive = arrays.row_sums(chunks < lowest_chunk[row], chunk_offsets) / n_chunks
+    incompressible = arrays.row_sums(chunks > highest_chunk[row], chunk_offsets) / n_chunks
+
     faults = {
-        "too_short": n_words < rules.min_words,
-        "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * n_words,
+        **_word_faults(n_words, n_repeat_words, rules),
         "repetitive": ratio < lowest,
         "incompressible": ratio > highest,
         "bad_chunks": repetitive + incompressible > rules.max_bad_chunk_share,
@@ -119,6 +242,18 @@ def _measure(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, fields=list(_MEASURES))
 
 
+def _word_faults(n_words: np.ndarray, n_repeat_words: np.ndarray, rules: QualityRules) -> dict[str, np.ndarray]:
+    return {
+        "too_short": n_words < rules.min_words,
+        "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * n_words,
+    }
+
+
+def _bytes_per_character(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    characters = arrays.row_sums(arrays.starts_character(data), offsets)
+    return np.rint(np.diff(offsets) / np.maximum(characters, 1)).astype(np.int64)
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     return len(lines) - len(set(lines))
@@ -136,17 +271,15 @@ def _repeat_words(words: arrays.Words) -> np.ndarray:
     return arrays.row_sums(covered, words.offsets)
 
 
-def _compression(texts: list[bytes], rules: QualityRules) -> np.ndarray:
-    """Three rows: each text's ratio, and its shares of chunks below and above their band."""
+def _compression(texts: list[bytes], rules: QualityRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's ratio, and the ratios of all chunks with their offsets. A text that fits in one chunk has none."""
     compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
     size = rules.chunk_bytes
-    lowest, highest = (size * float(limit) for limit in rules.limits(np.array(size)))
-    found = np.zeros((3, len(texts)))
-    for row, text in enumerate(texts):
-        found[0, row] = len(compress(text)) / len(text) if text else np.nan
+    ratios, chunks, offsets = [], [], [0]
+    for text in texts:
+        ratios.append(len(compress(text)) / len(text) if text else np.nan)
         if len(text) > size:
             starts = [*range(0, len(text) - size, size), len(text) - size]
-            chunks = [len(compress(text[start : start + size])) for start in starts]
-            found[1, row] = sum(chunk < lowest for chunk in chunks) / len(chunks)
-            found[2, row] = sum(chunk > highest for chunk in chunks) / len(chunks)
-    return found
+            chunks += [len(compress(text[start : start + size])) / size for start in starts]
+        offsets.append(len(chunks))
+    return np.array(ratios), np.array(chunks, np.float64), np.array(offsets)

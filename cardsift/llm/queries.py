@@ -79,7 +79,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, its compression, and whether it is kept."""
     docs = spread(read_table(spark, data_dir, "documents"))
-    return docs.select("doc_id", quality.measure_quality("text").alias("measures")).select("doc_id", "measures.*")
+    measures = quality.measure_quality("text", learned=quality.learn_bands(docs))
+    return docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 from collections import Counter
 
 from cardsift.llm import queries
@@ -54,6 +55,29 @@ def test_bands_reject_what_the_word_counts_let_through(spark):
     assert found[-1][-1] is None
 
 
+def test_learned_bands_reject_spam_menus_and_noise_and_keep_prose(spark):
+    draw = random.Random(1)
+    clean = [prose(int(60 * 2 ** draw.uniform(0, 5)), n) for n in range(500)]
+    cyrillic = str.maketrans(string.ascii_lowercase, "абцдефгхийклмнопярстувшжыз")
+    clean += [prose(20_000, "long"), prose(600, "other script").translate(cyrillic)]
+
+    # All of this junk is made up for the test.
+    def spam(n_words: int, seed: int) -> str:
+        return " ".join(word + 3 * draw.choice("#*$%&") for word in prose(n_words, seed).split())
+
+    def noise(n_words: int) -> str:
+        return " ".join("".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(n_words))
+
+    def menu(n_lines: int, seed: int) -> str:
+        return "\n".join(f"Home | {prose(2, (seed, n)).replace(' ', ' | ')} | {n}" for n in range(n_lines))
+
+    junk = [menu(200, -1), noise(300), noise(1000), spam(1200, 1), f"{spam(700, 2)} {noise(450)}"]
+    # Neither copies of one text nor a template that fills its length may set a band.
+    junk += [spam(800, 3)] * 600 + [menu(130, n) for n in range(70)]
+    kept = keep_good_documents(documents(spark, enumerate([*clean, *junk])))
+    assert values(kept, "doc_id") == [(n,) for n in range(len(clean))]
+
+
 def test_good_rows_stay_as_they_are(spark):
     good = documents(spark, [(None, prose(80, 1)), *[(1, prose(80, 2))] * 2])
     assert values(keep_good_documents(good.union(documents(spark, [(2, None), (3, "short")])))) == values(good)
@@ -64,4 +88,10 @@ def test_the_query_counts_every_document_and_keeps_its_prose(spark, data_dir):
     found = queries.quality_verdicts(spark, data_dir).collect()
     texts = values(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")
     assert_same_rows([row[:7] for row in found], [(n, *plain_counts(text)) for n, text in texts])
-    assert sum(row.kept for row in found) >= 0.99 * sum(not row.base_failed for row in found)
+
+    labels = dict(values(queries.read_table(spark, data_dir, "labels"), "doc_id", "quality"))
+    long = {doc_id for doc_id, text in texts if len(text.encode()) > 2_048}
+    good, junk = ([row for row in found if not row.base_failed and labels.get(row.doc_id) == n] for n in (1, 0))
+    assert good and sum(row.kept for row in good) >= 0.99 * len(good)
+    long_junk = [row.kept for row in junk if row.doc_id in long]
+    assert long_junk and sum(long_junk) <= 0.2 * len(long_junk)
