@@ -26,10 +26,11 @@ _WHITE_SPACE = " \t\r\v\f"
 class RunRules:
     """A run counts if it has ``min_lines`` lines or ``min_chars`` characters.
 
-    Anything smaller, such as a heading or a closing bracket, recurs by chance and stays.
+    By default every repeated run counts, since headers, footers and licence lines are often one short line.
+    Raise ``min_lines`` for texts such as source code, whose short lines recur by chance.
     """
 
-    min_lines: int = 3
+    min_lines: int = 1
     min_chars: int = 50
 
 

@@ -4,6 +4,8 @@ import os
 import random
 import re
 
+import pytest
+
 from cardsift.llm.lines import RunRules, remove_lines, repeated_lines
 from cardsift.llm.suffix_array import build_suffix_array
 from cardsift.schemas import BIGINT, INT, schema_of
@@ -47,7 +49,14 @@ def brute_force(texts: dict[int, str], rules: RunRules) -> list[tuple]:
     return [(doc_id, sorted(deleted), longest) for doc_id, (deleted, longest) in found.items() if longest]
 
 
-def test_later_copies_go_with_built_in_functions_alone(spark, oversized, written_plans):
+@pytest.mark.parametrize(
+    ("rules", "remains"),
+    [
+        (RunRules(), ["other\n", "no more", "loop\n", ""]),
+        (RunRules(min_lines=3), ["Title\nother\n", "one\ntwo\nno more", "loop\n", ""]),
+    ],
+)
+def test_later_copies_go_with_built_in_functions_alone(spark, oversized, written_plans, rules, remains):
     draw = random.Random(1)
     pool = ["a", "a", "a", "b", " b\r", "c", "", "  ", "é" * 49, "é" * 50, "x" * 25, "y" * 24, prose(20, 1)]
     rows = [
@@ -60,8 +69,8 @@ def test_later_copies_go_with_built_in_functions_alone(spark, oversized, written
         (9999, "x" * 100_000),
     ]
     docs, texts = documents(spark, rows), unique(rows)
-    repeated = repeated_lines(docs)
-    expected = brute_force(texts, RunRules())
+    repeated = repeated_lines(docs, rules)
+    expected = brute_force(texts, rules)
     assert values(repeated) == expected
     assert written_plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
@@ -71,7 +80,15 @@ def test_later_copies_go_with_built_in_functions_alone(spark, oversized, written
         texts[doc_id] = "\n".join(line for n, line in enumerate(texts[doc_id].split("\n")) if n not in deleted)
     left = dict(values(remaining, "doc_id", "text"))
     assert left == {**texts, 9000: None}
-    assert [left[n] for n in (-2, -1, 0, 9999)] == ["Title\nother\n", "one\ntwo\nno more", "loop\n", ""]
+    assert [left[n] for n in (-2, -1, 0, 9999)] == remains
+
+
+def test_a_short_footer_stays_only_in_its_first_document(spark):
+    footers = ["All rights kept by the author."] * 60 + ["Shared by two"] * 2
+    rows = [(n, f"{prose(20, n)}\n{footer}") for n, footer in enumerate(footers)]
+    docs = documents(spark, rows)
+    left = values(remove_lines(docs, repeated_lines(docs)), "doc_id", "text")
+    assert left == [(n, text if n in (0, 60) else prose(20, n)) for n, text in rows]
 
 
 def test_no_documents(spark):
