@@ -2,6 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -99,13 +100,21 @@ class _PrefixMaxima:
 
 
 def align_chain(
-    chain: Sequence[Match], words: Sequence[int], source: Sequence[int], max_edit_share: float, reach: int
+    chain: Sequence[Match],
+    words: Sequence[int],
+    source: Sequence[int],
+    max_edit_share: float,
+    reach: int,
+    min_words: int = 0,
 ) -> Iterator[Alignment]:
     """Align the gaps of a chain and extend its ends, by ``reach`` words at most.
 
     An edit replaces, inserts or deletes a word. Where a gap is mostly other text, or would take the edits
-    beyond ``max_edit_share`` of the words, the passage ends and another starts.
+    beyond ``max_edit_share`` of the words, the passage ends and another starts. It begins and ends with equal
+    words, and where its best ends leave it short of ``min_words``, all that the edits allow are tried.
     """
+    # In words. An end pays up to twice the allowed share of edits, so one that just has that share isn't cut off.
+    edit_price = 1 / max(2 * max_edit_share, 0.1)
 
     def ahead(at: int, source_at: int) -> tuple[Sequence[int], Sequence[int]]:
         return words[at : at + reach], source[source_at : source_at + reach]
@@ -114,10 +123,23 @@ def align_chain(
         return words[max(at - reach, 0) : at][::-1], source[max(source_at - reach, 0) : source_at][::-1]
 
     def extended(core: Alignment) -> Alignment:
-        back, source_back, edits_before = _extend(*behind(core.start, core.source_start), max_edit_share)
-        on, source_on, edits_after = _extend(*ahead(core.end, core.source_end), max_edit_share)
-        source_span = core.source_start - source_back, core.source_end + source_on
-        return Alignment(core.start - back, core.end + on, *source_span, core.edits + edits_before + edits_after)
+        sides = behind(core.start, core.source_start), ahead(core.end, core.source_end)
+        around = words[max(core.start - reach, 0) : core.end + reach]
+        source_around = source[max(core.source_start - reach, 0) : core.source_end + reach]
+        if core.end - core.start < min_words and not _may_align(around, source_around, min_words, max_edit_share):
+            return core
+        spare = int(max_edit_share * len(around)) - core.edits
+        for patience, shortest in ((_PATIENCE, 0), (spare, min_words)):
+            ends, fitting = (_extensions(*side, edit_price, patience, spare) for side in sides), []
+            for (back, source_back, edits_before), (on, source_on, edits_after) in product(*ends):
+                start, end, edits = core.start - back, core.end + on, core.edits + edits_before + edits_after
+                if end - start >= shortest and edits <= max_edit_share * (end - start):
+                    source_span = core.source_start - source_back, core.source_end + source_on
+                    fitting.append(Alignment(start, end, *source_span, edits))
+            best = max(fitting, key=lambda found: found.end - found.start - edit_price * found.edits, default=core)
+            if best.end - best.start >= min_words:
+                return best
+        return core
 
     core = None
     for match in chain:
@@ -145,21 +167,27 @@ def _edit_distance(words: Sequence[int], source: Sequence[int], at_most: int) ->
     return None
 
 
-def _extend(words: Sequence[int], source: Sequence[int], max_edit_share: float) -> tuple[int, int, int]:
-    """The words, source words and edits of the common beginning whose words outweigh its edits the most."""
-    exact, run = _common_prefix(words, source, 0, 0), max(int(1 / max(max_edit_share, 0.1)) - 1, 1)
-    # An edit pays only with a run of equal words after it, and mostly there is none.
-    runs, source_runs = (zip(*(side[exact + shift :] for shift in range(run))) for side in (words, source))
-    if set(runs).isdisjoint(source_runs):
-        return exact, exact, 0
-    best, best_score = (0, 0, 0), 0.0
-    for edits, front in enumerate(_wavefronts(words, source)):
-        diagonal = max(front, key=front.get)
-        if (score := max_edit_share * front[diagonal] - edits) >= best_score:
-            best, best_score = (front[diagonal], front[diagonal] + diagonal, edits), score
-        if edits - best[2] >= _PATIENCE or max_edit_share * len(words) - edits - 1 < best_score:
+def _may_align(words: Sequence[int], source: Sequence[int], min_words: int, max_edit_share: float) -> bool:
+    """Never false if the two hold a passage: an edit spoils at most three of its runs of three words."""
+    source_runs = set(zip(source, source[1:], source[2:]))
+    shared = sum(map(source_runs.__contains__, zip(words, words[1:], words[2:])))
+    return shared >= int(min_words * (1 - 3 * max_edit_share)) - 2
+
+
+def _extensions(
+    words: Sequence[int], source: Sequence[int], edit_price: float, patience: int, max_edits: int
+) -> list[tuple[int, int, int]]:
+    """The words, source words and edits of ever longer common beginnings that end with equal words."""
+    found, best_score, best_edits = [(0, 0, 0)], 0.0, 0
+    for edits, front in zip(range(max_edits + 1), _wavefronts(words, source)):
+        ends = ((at, at + diagonal) for diagonal, at in front.items() if at > found[-1][0] and at + diagonal > 0)
+        if furthest := max(((at, to) for at, to in ends if words[at - 1] == source[to - 1]), default=None):
+            found.append((*furthest, edits))
+            if (score := furthest[0] - edit_price * edits) >= best_score:
+                best_score, best_edits = score, edits
+        if edits - best_edits >= patience or found[-1][0] == len(words):
             break
-    return best
+    return found
 
 
 def _wavefronts(words: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:

@@ -1,12 +1,12 @@
 """Finding and removing passages that repeat an earlier document's, exactly or with edits.
 
-Seeds are the minimizers among a text's runs of words. Each occurrence of a seed is joined to the seed's
+Seeds are the minimizers among a text's runs of words. Each occurrence of a seed is linked to the seed's
 first occurrence, so a passage that a million documents share makes a million pairs, not their square.
-The matches of a pair are chained and the chains aligned, as ``chaining`` describes.
+The matches of a pair, even a single one, are chained and the chains aligned, as ``chaining`` describes.
 
-A seed may first occur in a text that shares little else. So an occurrence is also joined to the first one
+A seed may first occur in a text that shares little else. So an occurrence is also linked to the first one
 that goes on with the same ``min_words`` words. An exact repeat of ``min_words + window - 1`` words is thus
-always found; a shorter or edited one if its source is the first to hold two of its seeds. Where a few words
+always found; a shorter or edited one if its source is the first to hold one of its seeds. Where a few words
 are merely said over and over, the ends of a repeat may be missed by half of ``min_words``.
 """
 
@@ -23,13 +23,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardsift.llm import arrays
 from cardsift.llm.chaining import Alignment, Match, align_chain, best_chains, merge_matches
-from cardsift.llm.corpus import stored_result, texts_by_id, with_new_texts
+from cardsift.llm.corpus import block_count, stored_result, texts_by_id, with_new_texts
 from cardsift.sources.scratch import materialize
 
-# ``context`` hashes the ``min_words`` words from a seed on; ``leads`` marks its first occurrence in a text.
-_SEEDS = pa.schema(
-    {"seed": pa.int64(), "context": pa.int32(), "doc_id": pa.int64(), "at": pa.int32(), "leads": pa.bool_()}
-)
+# Seeds outweigh their texts. They are shuffled in turns, which bounds the disk, and packed in buckets, one for
+# so many bytes of input, which bounds the memory.
+_TURNS = 2
+_BUCKET_BYTES = 2**22
+
+# ``context`` hashes the ``min_words`` words from a seed on. It is 0 where the text ends sooner.
+_SEED = np.dtype([("hash", np.uint64), ("context", np.uint32), ("at", np.int32), ("doc_id", np.int64)])
+_BUCKETS = pa.schema({"bucket": pa.int64(), "seeds": pa.binary()})
+# A match is one number: its place in either text, and whether it goes on for ``min_words``.
+_LINKS = pa.schema(dict.fromkeys(["doc_id", "source_doc_id", "match"], pa.int64()))
 _STRETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -52,12 +58,15 @@ class PassageRules:
 
     One seed of ``seed_words`` is taken from every ``window`` places. ``gap_cost`` is the price of a skipped
     word in a chain, where a matched word earns 1.
+
+    Changing every fifth word leaves no run longer than four. So by default every run of four is a seed, and each
+    passage shares one with its source. Sparser seeds suit only a lower ``max_edit_share``.
     """
 
     min_words: int = 50
     max_edit_share: float = 0.2
-    seed_words: int = 8
-    window: int = 8
+    seed_words: int = 4
+    window: int = 1
     gap_cost: float = 0.2
 
     @property
@@ -77,24 +86,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     within itself is no passage.
     """
     texts = texts_by_id(docs)
-    seeds = materialize(texts.mapInArrow(partial(_seed_batches, rules=rules), from_arrow_schema(_SEEDS)))
-    linked = materialize(_with_first(seeds, ["seed"], F.when(F.col("leads"), F.col("doc_id"))))
-    strays = linked.where("NOT context <=> source_context AND context IS NOT NULL").select(seeds.columns)
-    linked = linked.unionByName(_with_first(strays, ["seed", "context"], F.struct("doc_id", "at")))
-
-    # A match is one number: its place in either text, and whether it goes on for ``min_words``.
-    is_long = F.coalesce(F.col("context") == F.col("source_context"), F.lit(False))
-    match = F.col("at").cast("long") * 2**32 + F.col("source_at").cast("long") * 2 + is_long.cast("long")
-    pair = ["doc_id", "source_doc_id"]
-    pairs = materialize(
-        linked.where("source_doc_id < doc_id")
-        .select(*pair, match.alias("match"))
-        .repartition(*pair)
-        .groupBy(pair)
-        .agg(F.collect_list("match").alias("matches"))
-        .where("size(matches) > 1 OR matches[0] % 2 = 1")
-    )
-
+    pairs = _matches_by_pair(texts, rules)
     sources = texts.withColumnRenamed("doc_id", "source_doc_id")
     chain = partial(_chain_batches, rules=rules)
     stretches = materialize(pairs.join(sources, "source_doc_id").mapInArrow(chain, from_arrow_schema(_STRETCHES)))
@@ -115,33 +107,64 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return with_new_texts(docs, cuts, without)
 
 
-def _with_first(seeds: DataFrame, keys: list[str], order: Column) -> DataFrame:
-    """The occurrences that agree in ``keys`` with one of another document, each with the first as its source."""
-    firsts = seeds.groupBy(keys).agg(
-        F.min("doc_id").alias("source_doc_id"),
-        F.max("doc_id").alias("last"),
-        *(F.min_by(name, order).alias(f"source_{name}") for name in ("at", "context")),
-    )
-    return seeds.join(materialize(firsts.where("source_doc_id < last").drop("last")).hint("shuffle_hash"), keys)
-
-
-def _seed_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, texts in arrays.text_slices(batch["text"]):
-            words = arrays.find_words(pc.ascii_lower(texts))
-            at, seeds = _minimizers(words, rules)
-            context = arrays.ngram_hashes(words, rules.min_words, at).astype(np.int32)
-            row = arrays.row_numbers(words.offsets)[at]
-            leads = np.zeros(len(at), bool)
-            leads[np.unique(seeds ^ arrays.mix(row), return_index=True)[1]] = True
-            columns = [
-                seeds.view(np.int64),
-                pa.array(context, mask=words.offsets[row + 1] - at < rules.min_words),
-                batch["doc_id"][rows].take(row),
-                at - words.offsets[row],
-                leads,
-            ]
-            yield pa.record_batch(columns, _SEEDS)
+@stored_result
+def _matches_by_pair(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``matches`` of each ``doc_id`` with each ``source_doc_id`` that it is linked to."""
+    buckets, pair = block_count(texts, _BUCKET_BYTES), ["doc_id", "source_doc_id"]
+
+    def links_of(turn: int) -> DataFrame:
+        pack = partial(_seed_batches, rules=rules, turn=turn, buckets=buckets)
+        packed = texts.mapInArrow(pack, from_arrow_schema(_BUCKETS)).repartition(buckets, "bucket")
+        return materialize(packed.groupBy("bucket").applyInArrow(_links, from_arrow_schema(_LINKS)))
+
+    links = reduce(DataFrame.union, map(links_of, range(_TURNS)))
+    return links.repartition(*pair).groupBy(pair).agg(F.collect_list("match").alias("matches"))
+
+
+def _seed_batches(
+    batches: Iterator[pa.RecordBatch], rules: PassageRules, turn: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        ids = batch["doc_id"].to_numpy()
+        slices = arrays.text_slices(batch["text"])
+        seeds = np.concatenate([_seeds(ids[rows], texts, rules, turn) for rows, texts in slices])
+        bucket = (seeds["hash"] // _TURNS % buckets).astype(np.min_scalar_type(buckets))
+        seeds, sizes = seeds.take(np.argsort(bucket, kind="stable")), np.bincount(bucket)
+        filled, offsets = np.flatnonzero(sizes), arrays.offsets_of(sizes)
+        yield pa.record_batch([filled, [seeds[offsets[n] : offsets[n + 1]].tobytes() for n in filled]], _BUCKETS)
+
+
+def _seeds(doc_ids: np.ndarray, texts: pa.Array, rules: PassageRules, turn: int) -> np.ndarray:
+    words = arrays.find_words(pc.ascii_lower(texts))
+    at, hashes = _minimizers(words, rules)
+    own = np.flatnonzero(hashes % _TURNS == turn)
+    at, seeds = at[own], np.empty(len(own), _SEED)
+    row = arrays.row_numbers(words.offsets)[at]
+    context = np.maximum(arrays.ngram_hashes(words, rules.min_words, at).astype(np.uint32), 1)
+    seeds["hash"], seeds["doc_id"], seeds["at"] = hashes[own], doc_ids[row], at - words.offsets[row]
+    seeds["context"] = context * (words.offsets[row + 1] - at >= rules.min_words)
+    return seeds
+
+
+def _links(bucket: pa.Table) -> pa.Table:
+    """Link each occurrence in a bucket to its seed's first, and to the first with its context, in earlier documents."""
+    seeds = np.frombuffer(b"".join(bucket["seeds"].to_pylist()), _SEED)
+    _, codes, counts = np.unique(seeds["hash"], return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(counts[codes] > 1)
+    shared = shared[np.lexsort((seeds["at"][shared], seeds["doc_id"][shared]))]
+    doc_id, at, context = (seeds[name][shared].astype(np.int64) for name in ("doc_id", "at", "context"))
+
+    def first_with(keys: np.ndarray) -> np.ndarray:
+        _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+        return firsts[groups]
+
+    first, first_in_context = first_with(codes[shared]), first_with(codes[shared] << 32 | context)
+    strays = np.flatnonzero((context > 0) & (first_in_context != first))
+    own, source = np.concatenate([np.arange(len(shared)), strays]), np.concatenate([first, first_in_context[strays]])
+    is_later = doc_id[source] < doc_id[own]
+    own, source = own[is_later], source[is_later]
+    is_long = (context[own] > 0) & (context[own] == context[source])
+    return pa.table([doc_id[own], doc_id[source], at[own] * 2**32 + at[source] * 2 + is_long], _LINKS)
 
 
 def _minimizers(words: arrays.Words, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
@@ -223,7 +246,11 @@ def _aligned(stretches: list[dict], hashes: np.ndarray, rules: PassageRules) ->
         chain = [Match(at, source_at - shift, length) for at, source_at, length in matches]
         if passage_end[chain[0].at] >= chain[-1].end:
             continue
-        for passage in align_chain(chain, words, source, rules.max_edit_share, rules.reach):
+        # Two of a common seed's contexts may share their short hash. Then only the seed matches.
+        for index, match in enumerate(chain):
+            if words[match.at : match.end] != source[match.source_at : match.source_end]:
+                chain[index] = match._replace(length=rules.seed_words)
+        for passage in align_chain(chain, words, source, rules.max_edit_share, rules.reach, rules.min_words):
             if passage.end - passage.start >= rules.min_words:
                 found.append((passage._replace(source_start=passage.source_start + shift), source_doc_id))
                 inside = passage_end[passage.start : passage.end]

@@ -82,6 +82,40 @@ def test_planted_passages_are_found_and_removed(spark, oversized):
     assert all((left[doc_id] or "") == text for doc_id, text in texts.items() if doc_id not in sources)
 
 
+def test_short_passages_are_found_up_to_a_fifth_of_edits(spark):
+    draw, planted = random.Random(1), []
+    for size in (51, 60, 80, 100):
+        for step in (10, 7, 5):
+            n_edits = (size - 1) // step
+            for _ in range(10):
+                regular, scattered = range(step - 1, size - 1, step), draw.sample(range(1, size - 1), n_edits)
+                for places in (regular, scattered, range(size // 3, size // 3 + n_edits)):
+                    words = prose(size, len(planted)).split()
+                    planted.append((words, [f"new{at}" if at in places else word for at, word in enumerate(words)]))
+                first, *middle, last = words = prose(size, len(planted)).split()
+                planted.append(([first, *edited(" ".join(middle), n_edits, len(planted)).split(), last], words))
+    texts = (" ".join(words) for pair in planted for words in pair)
+    rows = [(n, f"{prose(70, ('before', n))} {text} {prose(70, ('after', n))}") for n, text in enumerate(texts)]
+
+    covered = {2 * n + 1: set() for n in range(len(planted))}
+    for row in repeated_passages(documents(spark, rows)).collect():
+        assert row.source_doc_id == row.doc_id - 1 and row.n_words >= 50 and row.edits <= row.n_words / 5
+        covered[row.doc_id].update(range(row.first_word, row.first_word + row.n_words))
+    assert sum(map(bool, covered.values())) == len(planted)
+    copied = [(covered[2 * n + 1], set(range(70, 70 + len(copy)))) for n, (_, copy) in enumerate(planted)]
+    assert sum(len(found & own) for found, own in copied) >= 0.98 * sum(len(own) for _, own in copied)
+    assert all(len(found - own) <= 5 for found, own in copied)
+
+
+def test_one_seed_is_enough(spark):
+    words = prose(51, "passage").split()
+    copy = " ".join("new" if at % 5 == 4 else word for at, word in enumerate(words))
+    # All runs of four but the first have an earlier holder.
+    rows = [*((at, " ".join(words[at : at + 4])) for at in range(1, 48)), (100, " ".join(words)), (101, copy)]
+    found = values(repeated_passages(documents(spark, rows)), "doc_id", "source_doc_id", "n_words", "edits")
+    assert found == [(101, 100, 51, 10)]
+
+
 def test_no_documents(spark):
     assert repeated_passages(documents(spark, [])).isEmpty()
 
