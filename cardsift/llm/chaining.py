@@ -160,6 +160,11 @@ def align_chain(
     yield extended(core)
 
 
+def min_shared_runs(min_words: int, max_edit_share: float) -> int:
+    """How many runs of three words any passage shares with its source: an edit spoils at most three."""
+    return int(min_words * (1 - 3 * max_edit_share)) - 2
+
+
 def _edit_distance(words: Sequence[int], source: Sequence[int], at_most: int) -> int | None:
     for edits, front in zip(range(at_most + 1), _wavefronts(words, source)):
         if front.get(len(source) - len(words)) == len(words):
@@ -168,10 +173,10 @@ def _edit_distance(words: Sequence[int], source: Sequence[int], at_most: int) ->
 
 
 def _may_align(words: Sequence[int], source: Sequence[int], min_words: int, max_edit_share: float) -> bool:
-    """Never false if the two hold a passage: an edit spoils at most three of its runs of three words."""
+    """Never false if the two hold a passage."""
     source_runs = set(zip(source, source[1:], source[2:]))
     shared = sum(map(source_runs.__contains__, zip(words, words[1:], words[2:])))
-    return shared >= int(min_words * (1 - 3 * max_edit_share)) - 2
+    return shared >= min_shared_runs(min_words, max_edit_share)
 
 
 def _extensions(

@@ -2,7 +2,8 @@
 
 Seeds are the minimizers among a text's runs of words. Each occurrence of a seed is linked to the seed's
 first occurrence, so a passage that a million documents share makes a million pairs, not their square.
-The matches of a pair, even a single one, are chained and the chains aligned, as ``chaining`` describes.
+The matches of a pair, even a single one, are chained and the chains aligned, as ``chaining`` describes, unless
+``screening`` proves that they lie in no passage.
 
 A seed may first occur in a text that shares little else. So an occurrence is also linked to the first one
 that goes on with the same ``min_words`` words. An exact repeat of ``min_words + window - 1`` words is thus
@@ -10,7 +11,7 @@ always found; a shorter or edited one if its source is the first to hold one of
 are merely said over and over, the ends of a repeat may be missed by half of ``min_words``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,20 +23,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardsift.llm import arrays
-from cardsift.llm.chaining import Alignment, Match, align_chain, best_chains, merge_matches
+from cardsift.llm.chaining import Alignment, Match, align_chain, best_chains, merge_matches, min_shared_runs
 from cardsift.llm.corpus import block_count, stored_result, texts_by_id, with_new_texts
+from cardsift.llm.screening import promising_pairs
 from cardsift.sources.scratch import materialize
 
 # Seeds outweigh their texts. They are shuffled in turns, which bounds the disk, and packed in buckets, one for
 # so many bytes of input, which bounds the memory.
-_TURNS = 2
+_TURNS = 4
 _BUCKET_BYTES = 2**22
 
 # ``context`` hashes the ``min_words`` words from a seed on. It is 0 where the text ends sooner.
 _SEED = np.dtype([("hash", np.uint64), ("context", np.uint32), ("at", np.int32), ("doc_id", np.int64)])
-_BUCKETS = pa.schema({"bucket": pa.int64(), "seeds": pa.binary()})
-# A match is one number: its place in either text, and whether it goes on for ``min_words``.
-_LINKS = pa.schema(dict.fromkeys(["doc_id", "source_doc_id", "match"], pa.int64()))
+_PAIR, _MATCH = ["doc_id", "source_doc_id"], list(Match._fields)
+_LINK = np.dtype([*((name, np.int64) for name in _PAIR), *((name, np.int32) for name in _MATCH)])
+_BUCKETS = pa.schema({"bucket": pa.int64(), "records": pa.binary()})
+# ``is_doubtful`` marks all matches of a pair that has only short ones, too far apart to be chained.
+_MATCHES = pa.schema(dict.fromkeys(_PAIR, pa.int64()) | dict.fromkeys(_MATCH, pa.int32()) | {"is_doubtful": pa.bool_()})
 _STRETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -74,6 +78,11 @@ class PassageRules:
         """How far an alignment looks beyond its seeds. Further on, a passage has other seeds and chains."""
         return self.min_words + self.seed_words + self.window
 
+    @property
+    def min_runs(self) -> int:
+        """The runs of three words that a passage shares with its source, at least."""
+        return max(min_shared_runs(self.min_words, self.max_edit_share), 0)
+
 
 @stored_result
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -87,12 +96,13 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     texts = texts_by_id(docs)
     pairs = _matches_by_pair(texts, rules)
-    sources = texts.withColumnRenamed("doc_id", "source_doc_id")
+    # Every side of these joins grows with the corpus, so none is broadcast.
+    sources = texts.withColumnRenamed("doc_id", "source_doc_id").hint("merge")
     chain = partial(_chain_batches, rules=rules)
     stretches = materialize(pairs.join(sources, "source_doc_id").mapInArrow(chain, from_arrow_schema(_STRETCHES)))
     by_document = stretches.groupBy("doc_id").agg(F.collect_list(F.struct(*_STRETCHES.names[1:])).alias("stretches"))
     align = partial(_passage_batches, rules=rules)
-    return by_document.join(texts, "doc_id").mapInArrow(align, from_arrow_schema(_PASSAGES))
+    return by_document.join(texts.hint("merge"), "doc_id").mapInArrow(align, from_arrow_schema(_PASSAGES))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -109,16 +119,43 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 @stored_result
 def _matches_by_pair(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``matches`` of each ``doc_id`` with each ``source_doc_id`` that it is linked to."""
-    buckets, pair = block_count(texts, _BUCKET_BYTES), ["doc_id", "source_doc_id"]
+    """The ``matches`` of each ``doc_id`` with each ``source_doc_id`` that it may share a passage with."""
+    buckets = block_count(texts, _BUCKET_BYTES)
+    matches = _matches(texts, rules, buckets)
+    doubtful = matches.where("is_doubtful")
+    promising = promising_pairs(doubtful, texts, rules.reach, rules.min_runs, turn_bytes=buckets * _BUCKET_BYTES)
+    kept = matches.where("NOT is_doubtful").unionByName(doubtful.join(promising.hint("shuffle_hash"), _PAIR, "semi"))
+    return kept.repartition(*_PAIR).groupBy(_PAIR).agg(F.flatten(F.collect_list(F.array(_MATCH))).alias("matches"))
+
+
+@stored_result
+def _matches(texts: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
+    def by_bucket(packed: DataFrame, work: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
+        return packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(work, from_arrow_schema(schema))
 
     def links_of(turn: int) -> DataFrame:
         pack = partial(_seed_batches, rules=rules, turn=turn, buckets=buckets)
-        packed = texts.mapInArrow(pack, from_arrow_schema(_BUCKETS)).repartition(buckets, "bucket")
-        return materialize(packed.groupBy("bucket").applyInArrow(_links, from_arrow_schema(_LINKS)))
+        seeds = texts.mapInArrow(pack, from_arrow_schema(_BUCKETS))
+        return materialize(by_bucket(seeds, lambda bucket: _links(bucket, rules, buckets), _BUCKETS))
 
     links = reduce(DataFrame.union, map(links_of, range(_TURNS)))
-    return links.repartition(*pair).groupBy(pair).agg(F.collect_list("match").alias("matches"))
+
+    def matches_of(turn: int) -> DataFrame:
+        due = links.where(F.col("bucket") % _TURNS == turn)
+        return materialize(by_bucket(due, lambda bucket: _merged(bucket, rules), _MATCHES))
+
+    return reduce(DataFrame.union, map(matches_of, range(_TURNS)))
+
+
+def _packed(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    records, sizes = records.take(np.argsort(bucket, kind="stable")), np.bincount(bucket)
+    filled, offsets = np.flatnonzero(sizes), arrays.offsets_of(sizes)
+    return pa.record_batch([filled, [records[offsets[n] : offsets[n + 1]].tobytes() for n in filled]], _BUCKETS)
+
+
+def _unpacked(bucket: pa.Table, record: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket["records"].to_pylist()), record)
 
 
 def _seed_batches(
@@ -128,10 +165,7 @@ def _seed_batches(
         ids = batch["doc_id"].to_numpy()
         slices = arrays.text_slices(batch["text"])
         seeds = np.concatenate([_seeds(ids[rows], texts, rules, turn) for rows, texts in slices])
-        bucket = (seeds["hash"] // _TURNS % buckets).astype(np.min_scalar_type(buckets))
-        seeds, sizes = seeds.take(np.argsort(bucket, kind="stable")), np.bincount(bucket)
-        filled, offsets = np.flatnonzero(sizes), arrays.offsets_of(sizes)
-        yield pa.record_batch([filled, [seeds[offsets[n] : offsets[n + 1]].tobytes() for n in filled]], _BUCKETS)
+        yield _packed(seeds, seeds["hash"] // _TURNS, buckets)
 
 
 def _seeds(doc_ids: np.ndarray, texts: pa.Array, rules: PassageRules, turn: int) -> np.ndarray:
@@ -140,15 +174,26 @@ def _seeds(doc_ids: np.ndarray, texts: pa.Array, rules: PassageRules, turn: int)
     own = np.flatnonzero(hashes % _TURNS == turn)
     at, seeds = at[own], np.empty(len(own), _SEED)
     row = arrays.row_numbers(words.offsets)[at]
-    context = np.maximum(arrays.ngram_hashes(words, rules.min_words, at).astype(np.uint32), 1)
     seeds["hash"], seeds["doc_id"], seeds["at"] = hashes[own], doc_ids[row], at - words.offsets[row]
+    context = np.maximum(_run_hashes(words.hashes, rules.min_words, at).astype(np.uint32), 1)
     seeds["context"] = context * (words.offsets[row + 1] - at >= rules.min_words)
     return seeds
 
 
-def _links(bucket: pa.Table) -> pa.Table:
+def _run_hashes(hashes: np.ndarray, size: int, at: np.ndarray) -> np.ndarray:
+    """``arrays.ngram_hashes`` of runs that end within their text, built by doubling instead of word by word."""
+    single = np.concatenate([hashes, np.zeros(size, np.uint64)])
+    runs, length = single, 1
+    for digit in f"{size:b}"[1:]:
+        runs, length = runs[:-length] * np.uint64(pow(int(arrays.GOLDEN), length, 2**64)) + runs[length:], 2 * length
+        if digit == "1":
+            runs, length = runs[:-1] * arrays.GOLDEN + single[length:], length + 1
+    return arrays.mix(runs[at])
+
+
+def _links(bucket: pa.Table, rules: PassageRules, buckets: int) -> pa.Table:
     """Link each occurrence in a bucket to its seed's first, and to the first with its context, in earlier documents."""
-    seeds = np.frombuffer(b"".join(bucket["seeds"].to_pylist()), _SEED)
+    seeds = _unpacked(bucket, _SEED)
     _, codes, counts = np.unique(seeds["hash"], return_inverse=True, return_counts=True)
     shared = np.flatnonzero(counts[codes] > 1)
     shared = shared[np.lexsort((seeds["at"][shared], seeds["doc_id"][shared]))]
@@ -164,7 +209,36 @@ def _links(bucket: pa.Table) -> pa.Table:
     is_later = doc_id[source] < doc_id[own]
     own, source = own[is_later], source[is_later]
     is_long = (context[own] > 0) & (context[own] == context[source])
-    return pa.table([doc_id[own], doc_id[source], at[own] * 2**32 + at[source] * 2 + is_long], _LINKS)
+    links = np.empty(len(own), _LINK)
+    links["doc_id"], links["at"] = doc_id[own], at[own]
+    links["source_doc_id"], links["source_at"] = doc_id[source], at[source]
+    links["length"] = np.where(is_long, rules.min_words, rules.seed_words)
+    return pa.Table.from_batches([_packed(links, arrays.mix(links["doc_id"]), buckets)])
+
+
+def _merged(bucket: pa.Table, rules: PassageRules) -> pa.Table:
+    """All links of some documents as matches: those of a pair that touch on one diagonal are joined."""
+    links = _unpacked(bucket, _LINK)
+    links = links.take(np.lexsort((links["at"], links["source_at"] - links["at"], *(links[name] for name in _PAIR))))
+    pair = _run_numbers(*(links[name] for name in _PAIR))
+    starts = (_run_numbers(pair, links["source_at"] - links["at"]) << 32) + links["at"]
+    ends = np.maximum.accumulate(starts + links["length"])
+    opens = np.concatenate([[True], starts[1:] > ends[:-1], [True]])
+    matches, pair = links[opens[:-1]], pair[opens[:-1]]
+    matches["length"] = ends[opens[1:]] - starts[opens[:-1]]
+
+    matches = matches.take(np.lexsort((matches["at"], pair)))
+    at, length = matches["at"], matches["length"]
+    # A chain goes on only over a gap that costs less than it has earned. A word is spared for rounding.
+    may_chain = (pair[1:] == pair[:-1]) & (rules.gap_cost * (np.diff(at) - length[:-1] - 1) < length[:-1])
+    is_telling = np.append(may_chain, False) | (length - 2 >= rules.min_runs)
+    is_doubtful = np.bincount(pair, is_telling)[pair] == 0
+    return pa.table([*(np.ascontiguousarray(matches[name]) for name in _LINK.names), is_doubtful], _MATCHES)
+
+
+def _run_numbers(*columns: np.ndarray) -> np.ndarray:
+    """Number the runs of equal rows."""
+    return arrays.offsets_of(reduce(np.logical_or, (column[1:] != column[:-1] for column in columns)))
 
 
 def _minimizers(words: arrays.Words, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
@@ -198,9 +272,7 @@ def _chain_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> It
             pairs = (batch[name][rows].to_pylist() for name in ("doc_id", "source_doc_id"))
             for *pair, listed, code in zip(*pairs, batch["matches"][rows], sources.indices.to_pylist()):
                 source = words.hashes[words.offsets[code] : words.offsets[code + 1]]
-                packed = listed.values.to_numpy()
-                lengths = np.where(packed & 1, rules.min_words, rules.seed_words)
-                matches = merge_matches(packed >> 32, packed % 2**32 >> 1, lengths)
+                matches = merge_matches(*listed.values.to_numpy().astype(np.int64).reshape(-1, len(_MATCH)).T)
                 for start, end, chains in _stretches(best_chains(matches, rules.gap_cost), rules.reach):
                     stretches.append((*pair, chains, start, source[start:end].astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_struct_array(pa.array(stretches, pa.struct(_STRETCHES)))

@@ -8,7 +8,8 @@ import pytest
 
 from cardsift.llm import queries
 from cardsift.llm.chaining import Match, align_chain, best_chains, merge_matches
-from cardsift.llm.passages import remove_passages, repeated_passages
+from cardsift.llm.passages import PassageRules, _matches_by_pair, remove_passages, repeated_passages
+from cardsift.llm.screening import promising_pairs
 from tests.llm.support import ascii_lower, documents, edited, odd_rows, prose, unique, words_of
 from tests.support import by_key, values
 
@@ -116,6 +117,32 @@ def test_one_seed_is_enough(spark):
     assert found == [(101, 100, 51, 10)]
 
 
+def test_pairs_that_share_only_scattered_phrases_are_not_aligned(spark):
+    one, other, passage = prose(4, "one"), prose(6, "other"), prose(60, "passage")
+    rows = [(n, f"{prose(30, ('a', n))} {one} {prose(70, ('b', n))} {other} {prose(30, ('c', n))}") for n in range(100)]
+    rows += [(100, passage), (101, passage)]
+    pairs = _matches_by_pair(documents(spark, rows), PassageRules())
+    assert values(pairs, "doc_id", "source_doc_id") == [(101, 100)]
+
+
+def test_screening_sees_the_furthest_words_from_any_place_of_a_text(spark):
+    rules, rows, matches = PassageRules(), [], []
+    for at in (0, 1, 54, 55, 56, 57, 511, 512, 565, 566, 567, 568, 1078, 1079):
+        for length in (4, rules.min_runs, rules.min_runs + 1):
+            n, source_at, end = len(rows), at + 101, at + length + rules.reach
+            words, source = prose(end, ("copy", n)).split(), prose(end + 200, ("source", n)).split()
+            # Just enough runs are shared, and those outside the match lie as far from it as they may.
+            first = range(at - rules.reach, at - rules.reach + 3) if at >= rules.reach and length == 4 else []
+            missing = rules.min_runs - (length - 2) - bool(first)
+            for place in (*first, *range(at, at + length), *range(end - missing - 2, end)):
+                words[place] = source[place + 101]
+            rows += [(n, " ".join(source)), (n + 1, " ".join(words)), (n + 2, prose(end, ("unrelated", n)))]
+            matches += [(n + 1, n, at, source_at), (n + 2, n, at, source_at)]
+    table = spark.createDataFrame(matches, "doc_id long, source_doc_id long, at int, source_at int")
+    found = promising_pairs(table, documents(spark, rows), rules.reach, rules.min_runs, turn_bytes=4000)
+    assert sorted(values(found, "doc_id", "source_doc_id")) == [match[:2] for match in matches[::2]]
+
+
 def test_no_documents(spark):
     assert repeated_passages(documents(spark, [])).isEmpty()
 
