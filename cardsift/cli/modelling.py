@@ -1,7 +1,6 @@
 """Commands that answer a question about the modelling. None of them touches the models in service."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -52,8 +51,8 @@ def ablate(warehouse: Warehouse, cutoff: date) -> DataFrame:
 @command(WAREHOUSE, VALIDATION, CUTOFF)
 def tune(warehouse: Warehouse, validation_start: date, cutoff: date) -> DataFrame:
     """Search classifier settings on point-in-time inputs; refit, store and test the best."""
-    features_as_of = partial(training.build_leak_free_table, warehouse, stored.staged(warehouse))
-    return studies.tune(warehouse, features_as_of, validation_start=validation_start, cutoff=cutoff)
+    versions = training.build_leak_free_versions(warehouse, stored.staged(warehouse), [validation_start, cutoff])
+    return studies.tune(warehouse, versions.get, validation_start=validation_start, cutoff=cutoff)
 
 
 @command(WAREHOUSE, VALIDATION, CUTOFF)

@@ -1,13 +1,15 @@
 """The fraud classifier: a Spark ML tree ensemble that scores any row and fits the same way every time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ MISSING = -1e15
 
 ROWS_PER_TRAINING_TASK = 1_000_000
 MIN_TRAINING_TASKS = 8
+# Fitting alternates between short jobs and planning, so a few fits at once keep executors busy.
+CONCURRENT_FITS = 4
+# A forest caches about 250 bytes a row and reads them once per level. Together, fits keep to about 0.5 GB a core.
+CACHED_ROWS_PER_CORE = 2_000_000
 
 # Where a stored model keeps its table of category risks.
 CATEGORY_FOLDER = "categories"
@@ -99,37 +105,68 @@ def require_both_classes(honest: int, frauds: int) -> None:
         raise InsufficientDataError(f"Training needs both classes; found {honest} honest and {frauds} fraudulent rows")
 
 
+class Trainer:
+    """Rows to learn from, counted and given their category risks once for any number of fits.
+
+    Both classes weigh the same, and other labels are skipped. Each fit may use any of ``inputs``.
+    """
+
+    def __init__(self, rows: DataFrame, inputs: Sequence[str]):
+        labelled = rows.where(is_binary(LABEL)).select("transaction_id", *inputs, LABEL)
+        self._honest, self._frauds = labelled.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
+        require_both_classes(self._honest, self._frauds)
+        self._labelled = labelled
+        self._categories, self._with_risks = learn_category_risks(labelled) if CATEGORY in inputs else (None, labelled)
+
+    @property
+    def concurrent_fits(self) -> int:
+        """How many fits may run at once without pushing each other's rows out of memory."""
+        room = self._labelled.sparkSession.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE
+        return min(max(room // (self._honest + self._frauds), 1), CONCURRENT_FITS)
+
+    def fit(self, inputs: Sequence[str], settings: Settings = DEFAULT_SETTINGS) -> FraudModel:
+        with self.fitting(inputs) as fit_with:
+            return fit_with(settings)
+
+    @contextmanager
+    def fitting(self, inputs: Sequence[str]) -> Iterator[Callable[[Settings], FraudModel]]:
+        """A function from settings to a model. Its calls inside the block share one prepared copy of the rows."""
+        categories, labelled = (self._categories, self._with_risks) if CATEGORY in inputs else (None, self._labelled)
+        encoder, encoded_inputs = _number_encoder(inputs), [_ENCODED + name for name in inputs]
+        assembler = VectorAssembler(inputCols=encoded_inputs, outputCol=_VECTOR)
+        training = self._weighted_vectors(encoder.transform(labelled), encoded_inputs)
+
+        def fit_with(settings: Settings) -> FraudModel:
+            ensemble = _estimator(settings, self._frauds).fit(training)
+            return FraudModel(PipelineModel([encoder, assembler, ensemble]), categories)
+
+        # The estimator reads its input several times before it caches a binned copy, which needs the memory more.
+        training.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield fit_with
+        finally:
+            training.unpersist()
+
+    def _weighted_vectors(self, encoded: DataFrame, inputs: list[str]) -> DataFrame:
+        # Spark draws its bootstrap and split samples by position. Laying the rows out by their values
+        # makes the model depend on the rows alone: not on files, cluster size or retried tasks.
+        honest, frauds, columns = self._honest, self._frauds, [*inputs, LABEL]
+        tasks = max(MIN_TRAINING_TASKS, (honest + frauds) // ROWS_PER_TRAINING_TASK)
+        laid_out = encoded.groupBy(columns).count().repartition(tasks, *columns).sortWithinPartitions(columns)
+
+        # Whole weights add up exactly, in any order.
+        honest_weight, fraud_weight = max(1, round(frauds / honest)), max(1, round(honest / frauds))
+        weight = F.col("count") * F.when(F.col(LABEL) == 1, fraud_weight).otherwise(honest_weight)
+        return laid_out.select(
+            array_to_vector(F.array(inputs)).alias(_VECTOR, metadata={"ml_attr": {"num_attrs": len(inputs)}}),
+            F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES),
+            weight.cast("double").alias(_WEIGHT),
+        )
+
+
 def fit(rows: DataFrame, inputs: Sequence[str], settings: Settings = DEFAULT_SETTINGS) -> FraudModel:
     """Learn the label from ``inputs``, with both classes weighing the same. Other labels are skipped."""
-    labelled = rows.where(is_binary(LABEL)).select("transaction_id", *inputs, LABEL)
-    honest, frauds = labelled.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
-    require_both_classes(honest, frauds)
-
-    categories, labelled = learn_category_risks(labelled) if CATEGORY in inputs else (None, labelled)
-    encoder = _number_encoder(inputs)
-    encoded_inputs = [_ENCODED + name for name in inputs]
-    assembler = VectorAssembler(inputCols=encoded_inputs, outputCol=_VECTOR)
-
-    # Spark draws its bootstrap and split samples by position. Laying the rows out by their values
-    # makes the model depend on the rows alone: not on files, cluster size or retried tasks.
-    encoded = encoder.transform(labelled).select(*encoded_inputs, LABEL)
-    tasks = max(MIN_TRAINING_TASKS, (honest + frauds) // ROWS_PER_TRAINING_TASK)
-    distinct_rows = encoded.groupBy(encoded.columns).count()
-    laid_out = distinct_rows.repartition(tasks, *encoded.columns).sortWithinPartitions(encoded.columns)
-
-    # Whole weights add up exactly, in any order.
-    honest_weight, fraud_weight = max(1, round(frauds / honest)), max(1, round(honest / frauds))
-    weight = F.col("count") * F.when(F.col(LABEL) == 1, fraud_weight).otherwise(honest_weight)
-    training = assembler.transform(laid_out).select(
-        _VECTOR, F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES), weight.cast("double").alias(_WEIGHT)
-    )
-    # The estimator reads its input several times before it caches a binned copy.
-    training.persist()
-    try:
-        ensemble = _estimator(settings, frauds).fit(training)
-    finally:
-        training.unpersist()
-    return FraudModel(PipelineModel([encoder, assembler, ensemble]), categories)
+    return Trainer(rows, inputs).fit(inputs, settings)
 
 
 def _number_encoder(names: Sequence[str]) -> SQLTransformer:

@@ -1,5 +1,6 @@
 """Features that use only what was known before each transaction, or before the training cutoff."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from cardsift.schemas import TRANSACTION_COLUMNS
 from cardsift.sources.scratch import materialize
 
 _TIME = "transaction_timestamp"
+_RATE = "merchant_fraud_rate"
 
 
 def prior_customer_features(staged: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def prior_customer_features(staged: DataFrame) -> DataFrame:
 def prior_merchant_rate(staged: DataFrame) -> DataFrame:
     """Each dated transaction with its merchant's share of fraud among strictly earlier labels."""
     rows = with_known(staged, _TIME).select("transaction_id", "merchant_name", _TIME, "is_fraud")
-    return _with_merchant_past(rows, usable=F.lit(True)).drop("is_fraud")
+    return _with_merchant_past(rows, usable={"": F.lit(True)}).drop("is_fraud")
 
 
 def leak_free_features(staged: DataFrame, labels_before: date) -> DataFrame:
@@ -48,9 +50,25 @@ def leak_free_features(staged: DataFrame, labels_before: date) -> DataFrame:
     Merchant rates also ignore labels from ``labels_before`` on: in service, the truth about a
     transaction arrives long after it.
     """
+    return _leak_free(staged, {"": is_before(labels_before)})
+
+
+def leak_free_versions(staged: DataFrame, days: Sequence[date]) -> dict[date, DataFrame]:
+    """``leak_free_features`` with the labels before each day. They differ in one column, so one table holds all."""
+    suffixes = {day: f"_{day:%Y%m%d}" for day in days}
+    stored = materialize(_leak_free(staged, {suffix: is_before(day) for day, suffix in suffixes.items()}))
+
+    def version(suffix: str) -> DataFrame:
+        return stored.withColumnRenamed(_RATE + suffix, _RATE).drop(*(_RATE + other for other in suffixes.values()))
+
+    return {day: version(suffix) for day, suffix in suffixes.items()}
+
+
+def _leak_free(staged: DataFrame, usable: Mapping[str, Column]) -> DataFrame:
+    rates = [_RATE + suffix for suffix in usable]
     carried = [*TRANSACTION_COLUMNS, "merchant_category", "customer_dob", "transaction_city", "is_fraud"]
     rows = with_known(staged, _TIME).select(*carried, "merchant_name")
-    rated = materialize(_with_merchant_past(rows, is_before(labels_before)).select(*carried, "merchant_fraud_rate"))
+    rated = materialize(_with_merchant_past(rows, usable).select(*carried, *rates))
 
     micros = clock.epoch_micros(_TIME)
     past = _with_card_past(
@@ -71,7 +89,7 @@ def leak_free_features(staged: DataFrame, labels_before: date) -> DataFrame:
         "is_new_max_amount": is_new_maximum("transaction_amount", "prior_max_amount"),
         "account_age_days": F.coalesce(F.date_diff(clock.day_of(_TIME), clock.day_of("_first_time")), F.lit(0)),
     }
-    features = everything.withColumns(derived).select(*carried, "merchant_fraud_rate", *derived)
+    features = everything.withColumns(derived).select(*carried, *rates, *derived)
     return with_calendar_features(features).drop("customer_dob", "transaction_city")
 
 
@@ -177,11 +195,13 @@ def _with_card_past(rows: DataFrame, **more_frames: Frame) -> DataFrame:
     return past.withColumns(statistics).withColumns(comparisons)
 
 
-def _with_merchant_past(rows: DataFrame, usable: Column) -> DataFrame:
-    counts = usable & F.col("merchant_name").isNotNull()
-    frames = {
-        "prior_labelled": Earlier(Count(counts & is_binary("is_fraud"))),
-        "prior_frauds": Earlier(Count(counts & (F.col("is_fraud") == 1))),
-    }
-    past = with_history(rows, ["merchant_name"], [clock.epoch_micros(_TIME)], frames)
-    return past.withColumn("merchant_fraud_rate", F.try_divide("prior_frauds", "prior_labelled"))
+def _with_merchant_past(rows: DataFrame, usable: Mapping[str, Column]) -> DataFrame:
+    """Add the merchant's earlier labels, frauds and rate for each choice of ``usable`` labels, named by its suffix."""
+    frames, rates = {}, {}
+    for suffix, condition in usable.items():
+        counts = condition & F.col("merchant_name").isNotNull()
+        labelled, frauds = f"prior_labelled{suffix}", f"prior_frauds{suffix}"
+        frames[labelled] = Earlier(Count(counts & is_binary("is_fraud")))
+        frames[frauds] = Earlier(Count(counts & (F.col("is_fraud") == 1)))
+        rates[_RATE + suffix] = F.try_divide(frauds, labelled)
+    return with_history(rows, ["merchant_name"], [clock.epoch_micros(_TIME)], frames).withColumns(rates)

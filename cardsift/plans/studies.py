@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardsift import layout
 from cardsift.errors import InsufficientDataError
 from cardsift.functions.metrics import CELLS, is_binary
-from cardsift.models.classifier import FraudModel, Settings, fit
+from cardsift.models.classifier import FraudModel, Settings, Trainer, fit
 from cardsift.models.feature_sets import BASELINE, FULL, INPUT_GROUPS, LABEL
 from cardsift.models.validation import in_parallel, measure
 from cardsift.operators.point_in_time import FrozenCardStatistics
@@ -139,8 +139,12 @@ def tune(
     ``features_as_of`` gives the features with the labels before a day, so the refit knows all up to ``cutoff``.
     """
     training, validation = _validation_split(features_as_of(validation_start), validation_start, cutoff)
-    scored = in_parallel(warehouse.spark, lambda settings: fit(training, FULL.inputs, settings).score(validation), grid)
-    results = measure(dict(zip(grid, scored)))
+    trainer = Trainer(training, FULL.inputs)
+    # The dearest start first, so that none of them is left to run alone at the end.
+    order = grid[::-1]
+    with trainer.fitting(FULL.inputs) as fit_with:
+        models = in_parallel(warehouse.spark, fit_with, order, trainer.concurrent_fits)
+    results = measure({settings: model.score(validation) for settings, model in zip(order, models)})
     best = max(grid, key=lambda settings: results[settings]["average_precision"])
 
     features = features_as_of(cutoff)

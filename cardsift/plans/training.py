@@ -1,6 +1,7 @@
 """Writing training tables, and training and storing the models."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from cardsift.models.registry import ModelRegistry
 from cardsift.models.validation import Holdout, hold_out, in_parallel, measure
 from cardsift.operators import splits
 from cardsift.operators.evaluation import confusion_matrix, per_class_metrics
-from cardsift.operators.point_in_time import leak_free_features
+from cardsift.operators.point_in_time import leak_free_features, leak_free_versions
 from cardsift.operators.sampling import thin_honest_rows
 from cardsift.periods import TRAINING_CUTOFF, utc_now
 from cardsift.sources.tables import from_records
@@ -164,6 +165,12 @@ def build_leak_free_table(warehouse: Warehouse, staged: DataFrame, labels_before
     return warehouse.table(layout.LEAK_FREE_FEATURES).replace(leak_free_features(staged, labels_before))
 
 
+def build_leak_free_versions(warehouse: Warehouse, staged: DataFrame, days: Sequence[date]) -> dict[date, DataFrame]:
+    """The point-in-time inputs with the labels before each day. Those of the last day replace the table."""
+    versions, last = leak_free_versions(staged, days), max(days)
+    return versions | {last: warehouse.table(layout.LEAK_FREE_FEATURES).replace(versions[last])}
+
+
 def train_leak_free(
     warehouse: Warehouse, staged: DataFrame, cutoff: date = TRAINING_CUTOFF, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,7 +1,5 @@
 """Preparing training data, training models, and studying what makes them good."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.models import explain, logistic
@@ -99,7 +97,8 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate settings with their validation quality on point-in-time inputs, and the best one's test quality."""
     warehouse, staged = Warehouse.transient(spark), staged_transactions(spark, data_dir)
-    return studies.tune(warehouse, partial(training.build_leak_free_table, warehouse, staged))
+    versions = training.build_leak_free_versions(warehouse, staged, [VALIDATION_START, TRAINING_CUTOFF])
+    return studies.tune(warehouse, versions.get)
 
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Iterator
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cardsift import Warehouse, build_session
+from cardsift.models import classifier
 from cardsift.operators.segments import SMALL_GROUP_SETTING
 from tests.support import session_settings
 
@@ -36,6 +38,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def risk_learner(monkeypatch) -> Mock:
+    """Records each time that category risks are learned from training rows."""
+    learner = Mock(wraps=classifier.learn_category_risks)
+    monkeypatch.setattr(classifier, "learn_category_risks", learner)
+    return learner
+
+
 @pytest.fixture
 def oversized(spark) -> Iterator[None]:
     """Take the paths meant for huge tables: cut even small groups, and broadcast no lookup."""

@@ -174,6 +174,16 @@ def test_leak_free_inputs_skip_rows_at_the_same_instant(spark):
     assert (row.minutes_since_last_txn, row.is_new_max_amount, row.is_different_city) == (120, True, True)
 
 
+def test_versions_of_the_leak_free_inputs_each_know_only_their_own_labels(spark):
+    rows = [payment(f"t{month}", datetime(2020, month, 1), is_fraud=int(month > 6)) for month in (6, 7, 10, 11)]
+    staged, july = staged_table(spark, rows), datetime(2020, 7, 1).date()
+    versions = point_in_time.leak_free_versions(staged, [july, TRAINING_CUTOFF])
+    assert [by_key(version)["t11"].merchant_fraud_rate for version in versions.values()] == [0.0, 0.5]
+    alone = point_in_time.leak_free_features(staged, july)
+    assert versions[july].columns == versions[TRAINING_CUTOFF].columns == alone.columns
+    assert_same_rows(versions[july].collect(), alone.collect())
+
+
 def test_training_window_rate_leaves_out_every_copy_of_the_own_label(spark):
     rows = [
         *[payment("fraud", is_fraud=1)] * 2,

@@ -266,6 +266,16 @@ def test_tuning_picks_on_validation_and_refits_with_all_known_labels(warehouse,
     assert warehouse.location(layout.model(studies.TUNED_MODEL)).exists()
 
 
+def test_tuning_prepares_the_rows_once_for_all_candidates(warehouse, features, risk_learner):
+    grid = [Settings(trees=2, max_depth=depth) for depth in (1, 2, 3)]
+    *_, last = studies.tune(warehouse, lambda _: features, grid).collect()
+    # Once for the search and once for the refit.
+    assert risk_learner.call_count == 2
+    alone = fit(features.where(is_before(VALIDATION_START)), FULL.inputs, grid[-1])
+    validation = features.where(is_from(VALIDATION_START) & is_before(TRAINING_CUTOFF))
+    assert last.validation_auc_roc == pytest.approx(auc(alone.score(validation)))
+
+
 def test_elimination_keeps_the_input_that_matters(features):
     steps = studies.eliminate_inputs(features, ["is_weekend", "transaction_amount", "customer_age"]).collect()
     (selected,) = (step for step in steps if step.is_selected)
