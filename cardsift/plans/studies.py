@@ -179,9 +179,10 @@ def eliminate_inputs(
     poor models in a row. ``is_selected`` marks the last good model, which is the simplest.
     """
     training, validation = _validation_split(features, validation_start, cutoff)
+    trainer = Trainer(training, inputs)
     remaining, removed, best, selected, records = list(inputs), None, 0.0, 0, []
     while remaining:
-        model = fit(training, remaining)
+        model = trainer.fit(remaining)
         quality = _quality_of(model, validation)
         records.append(
             {

@@ -283,6 +283,13 @@ def test_elimination_keeps_the_input_that_matters(features):
     assert selected.validation_auc_roc > 0.95
 
 
+def test_elimination_learns_the_category_risks_once(features, risk_learner):
+    telling = features.withColumn("merchant_category", F.col("is_fraud").cast("string"))
+    steps = studies.eliminate_inputs(telling, ["is_weekend", "merchant_category"]).collect()
+    assert [step.inputs for step in steps] == ["is_weekend,merchant_category", "merchant_category"]
+    assert risk_learner.call_count == 1
+
+
 def test_only_a_better_challenger_is_promoted_and_a_stop_promotes_nothing(spark, warehouse, monkeypatch):
     # The few labels from before June 2020 are upside down, so the first champion is useless.
     rows = learnable_payments(1200, seed=2)
