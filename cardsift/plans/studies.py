@@ -107,8 +107,9 @@ def ablate(
     training, test = before(rows, cutoff), since(rows, cutoff)
     removals = {"none": (), **groups}
     kept = {group: [name for name in FULL.inputs if name not in removed] for group, removed in removals.items()}
-    scored = in_parallel(features.sparkSession, lambda inputs: fit(training, inputs).score(test), kept.values())
-    results = measure(dict(zip(kept, scored)))
+    trainer = Trainer(training, FULL.inputs)
+    models = in_parallel(features.sparkSession, trainer.fit, kept.values(), trainer.concurrent_fits)
+    results = measure({group: model.score(test) for group, model in zip(kept, models)})
 
     train_rows, full_auc = training.count(), results["none"]["auc_roc"]
     records = [

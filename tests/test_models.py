@@ -1,5 +1,6 @@
 """Training, scoring and explaining, judged by held-out accuracy on a planted pattern."""
 
+import threading
 from datetime import date, datetime
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsift import Warehouse, layout
 from cardsift.errors import InsufficientDataError
-from cardsift.models import explain, logistic
+from cardsift.models import classifier, explain, logistic
 from cardsift.models.classifier import FraudModel, Settings, fit
 from cardsift.models.feature_sets import BASELINE, FEATURE_SETS, FULL, LINEAR_INPUTS
 from cardsift.models.registry import ModelRegistry
@@ -255,6 +256,19 @@ def test_ablation_shows_which_group_matters(features):
     assert rows["none"].auc_change == 0
 
 
+def test_ablation_fits_one_model_at_a_time_if_its_rows_fill_the_memory(features, risk_learner, monkeypatch):
+    threads, estimator = [], classifier._estimator
+
+    def recording(*arguments):
+        threads.append(threading.get_ident())
+        return estimator(*arguments)
+
+    monkeypatch.setattr(classifier, "_estimator", recording)
+    monkeypatch.setattr(classifier, "CACHED_ROWS_PER_CORE", 1)
+    assert studies.ablate(features, groups={"time": studies.INPUT_GROUPS["time"]}).count() == 2
+    assert (len(threads), len(set(threads)), risk_learner.call_count) == (2, 1, 1)
+
+
 def test_tuning_picks_on_validation_and_refits_with_all_known_labels(warehouse, features):
     # The features of the search lack the later amounts, so reusing them would spoil the test quality.
     hidden = {name: F.when(is_before(TRAINING_CUTOFF), F.col(name)) for name in studies.INPUT_GROUPS["amount"]}
