@@ -45,6 +45,13 @@ def test_validation_rows_choose_and_a_promotion_changes_the_next_run(spark, ware
     assert published_auc() > 0.8
 
 
+def test_all_candidates_share_one_table_of_category_risks(spark, warehouse, risk_learner):
+    staged = staged_table(spark, learnable_payments(400))
+    scores = service.choose(warehouse, service.build_leak_free_table(warehouse, staged, service.SELECTION_START))
+    assert scores.select("model_name").distinct().count() == 4
+    assert risk_learner.call_count == 1
+
+
 def test_an_empty_period_puts_nothing_into_service(spark, warehouse):
     with pytest.raises(InsufficientDataError, match="to score"):
         service.serve(warehouse, staged_table(spark, learnable_payments(20)), cutoff=date(2030, 1, 1))
