stream_alert_dispatch: stop parsing each answer over and over

Symptom: Dispatching alerts took 1,602 CPU seconds per GB, most of it in the two filters that pick out critical and unreadable answers.
Evidence: Spark copies the parsing expressions into a filter, and every step that named its input twice multiplied them. The filter stages took 3 to 4 JVM CPU seconds each per batch of about 33,000 answers.
Fix: parse_responses tests that an answer is complete last instead of beneath every member, and names a number's text only once when converting it.
Effect: at 1 GB of input CPU 844 -> 597 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2003 -> 907 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 832 -> 692 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,23 +25,24 @@ def parse_responses(responses: DataFrame, column: str = "prediction_result") ->
     # Members are read as text, in which a string could pass for an array or object; a leading space prevents that.
     text = F.regexp_replace(column, _QUOTE_BEFORE_BRACKET, '" ')
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"class":"'), seal, F.lit('"}]')), _ANSWERS, _STRICT_JSON)
-    answer = F.when(F.get("_pair", 1)["class"] == seal, F.get("_pair", 0))
+    # Spark copies these steps into any filter on the verdict, where a step that names its input twice
+    # repeats all the parsing below it. So the seal is tested last, beside the numbers and not beneath them.
+    answer, is_complete = F.get("_pair", 0), F.get("_pair", 1)["class"] == seal
     numbers = {
-        "_class": _number(F.coalesce("_answer.class", "_answer.prediction")),
-        "_probability": _number(_of_fraud(F.col("_answer.probability"))),
+        "_class": _number(F.coalesce(answer["class"], answer["prediction"])),
+        "_probability": _number(_of_fraud(answer["probability"])),
     }
     verdict = {
-        "predicted_fraud": F.when(F.col("_class").isin(0.0, 1.0), F.col("_class").cast("int")),
-        "fraud_probability": F.when(F.col("_probability").between(0, 1), F.col("_probability")),
+        "predicted_fraud": F.when(is_complete & F.col("_class").isin(0.0, 1.0), F.col("_class").cast("int")),
+        "fraud_probability": F.when(is_complete & F.col("_probability").between(0, 1), F.col("_probability")),
     }
     return (
         spread(responses)
         .withColumn("_pair", pair)
-        .withColumn("_answer", answer)
         .withColumns(numbers)
         .withColumns(verdict)
         .withColumn("parsed", F.col("predicted_fraud").isNotNull() & F.col("fraud_probability").isNotNull())
-        .drop("_pair", "_answer", *numbers)
+        .drop("_pair", *numbers)
     )
 
 
@@ -53,4 +54,5 @@ def _of_fraud(probabilities: Column) -> Column:
 
 
 def _number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """Null unless the whole text is a decimal number. Evaluates ``text`` only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(_NUMBER), 0), 0).try_cast("double")

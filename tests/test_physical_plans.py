@@ -14,6 +14,8 @@ from cardsift.operators.segments import SMALL_GROUP_SETTING
 from cardsift.periods import TRAINING_CUTOFF
 from cardsift.queries import all_queries
 from cardsift.queries.inputs import baseline_inputs, feature_rows, monthly_model_inputs, staged_transactions
+from cardsift.sources.responses import parse_responses
+from cardsift.sources.tables import read_table
 from tests.support import assert_same_rows, session_settings, values
 
 
@@ -72,6 +74,14 @@ def test_the_test_period_opens_only_its_months(spark, data_dir):
     assert re.search(r"PartitionFilters: .*_period#\d+ >= 202010", plan)
 
 
+@pytest.mark.parametrize("condition", ["fraud_probability >= 0.9", "fraud_probability IS NULL"])
+def test_a_filter_on_the_probability_holds_few_copies_of_the_parser(spark, data_dir, condition):
+    parsed = parse_responses(read_table(spark, data_dir, "classifier_responses"))
+    (predicate,) = re.findall(r"Filter .*", plan_of(parsed.where(condition)))
+    # The range test names the probability three times, each with four looks at its shape; the seal adds two.
+    assert 0 < predicate.count("regexp_replace(prediction_result") <= 3 * 4 + 2
+
+
 def test_the_top_alerts_need_no_full_sort(spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(all_queries()["critical_alert_message"](spark, data_dir))
 

@@ -5,6 +5,7 @@ from cardsift.functions import risk
 from cardsift.operators import predictions
 from cardsift.plans import alerting, scoring
 from cardsift.sources.responses import parse_responses
+from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import from_records
 from tests.support import NOON, after, scored_table, values, verdict
 
@@ -78,6 +79,23 @@ def test_only_complete_objects_with_valid_members_are_parsed(spark):
     assert list(map(tuple, found)) == [(*case, None not in case[1:]) for case in ANSWERS]
 
 
+def test_filters_on_the_probability_agree_with_it_on_odd_and_repeated_answers(spark):
+    odd = [
+        ('{"probability": [0, " 0.95 "]}', None, 0.95),
+        ('{"probability": [0, "0.95d"]}', None, None),
+        ('{"probability": [0, "0.95\\n1"]}', None, None),
+        ('{"probability": [0, ""]}', None, None),
+        ('{"probability": [0, 0.95]},{"class": "1"}', None, None),
+    ]
+    cases = [*ANSWERS, *odd] * 2
+    parsed = parse_responses(materialize(responses(spark, *(("t", text) for text, _, _ in cases))))
+    critical = [(n,) for n, (*_, chance) in enumerate(cases) if (chance or 0) >= risk.CRITICAL_PROBABILITY]
+    unreadable = [(n,) for n, (*_, chance) in enumerate(cases) if chance is None]
+    assert values(parsed.where(risk.is_critical()), "response_id") == critical
+    assert values(parsed.where("fraud_probability IS NULL"), "response_id") == unreadable
+    assert parse_responses(responses(spark)).where(risk.is_critical()).isEmpty()
+
+
 def test_merging_keeps_alerts_and_sets_unusable_answers_aside(spark, warehouse):
     stored = [verdict("alerted", 0.95, alert_sent=True), verdict("alerted", 0.4), *[verdict("other", 0.2)] * 2]
     warehouse.table(layout.PREDICTIONS).replace(predictions.prediction_table(scored_table(spark, stored)))
