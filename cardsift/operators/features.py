@@ -103,19 +103,23 @@ def find_changes(features: DataFrame, transactions: DataFrame) -> FeatureChanges
     """How ``features`` change when ``transactions`` replace the rows with their ids.
 
     ``transactions`` holds one staged row per new or corrected id. Only the cards that gain or lose a row
-    go through the windows again, and only the merchants that do get a new rate.
+    go through the windows again, and only the merchants that do get a new rate. The table is matched with
+    all those ids just once; later steps need only the rows that this finds to be replaced.
     """
     changed = Lookup(transactions.select(COPIED_COLUMNS), ["transaction_id"])
-    stored, arrived = _with_card(features.select(COPIED_COLUMNS)), _with_card(changed.table)
-    touched = materialize(changed.join(stored, "semi").unionByName(arrived).select("_card", "merchant_name"))
-    cards, merchants = (Lookup.of_stored(touched.select(key).distinct(), [key]) for key in touched.columns)
-
-    def current_rows(of: Lookup, columns: list[str]) -> DataFrame:
-        kept = changed.join(of.join(_with_card(features), "semi"), "anti", keys_like=stored)
-        return kept.unionByName(arrived, allowMissingColumns=True).select(columns)
-
-    rows = _card_features(materialize(current_rows(cards, [*COPIED_COLUMNS, "merchant_fraud_rate"])))
-    rates = merchant_rates(current_rows(merchants, ["merchant_name", "is_fraud"]))
+    stored, arrived = _with_card(features), _with_card(changed.table)
+    replaced = materialize(changed.join(stored, "semi").select("transaction_id", "_card", "merchant_name", "is_fraud"))
+    corrected = Lookup.of_stored(replaced.select("transaction_id").distinct(), ["transaction_id"])
+    touched = replaced.unionByName(arrived.select(replaced.columns))
+    cards, merchants = (Lookup.of_stored(touched.select(key).distinct(), [key]) for key in ("_card", "merchant_name"))
+
+    kept = corrected.join(cards.join(stored, "semi"), "anti", keys_like=stored)
+    current = kept.unionByName(arrived, allowMissingColumns=True).select(*COPIED_COLUMNS, "merchant_fraud_rate")
+    rows = _card_features(materialize(current))
+
+    # Spark applies a broadcast list of merchants before the aggregate. A longer one meets only the totals.
+    every_rate = merchant_rates(stored.unionByName(arrived, allowMissingColumns=True), without=replaced)
+    rates = merchants.join(every_rate, "semi", keys_like=merchants.table)
     wrapped = rates.select("merchant_name", F.struct("merchant_fraud_rate").alias("_new"))
     return FeatureChanges(cards.table, rows.select(FEATURE_COLUMNS), wrapped)
 

@@ -81,10 +81,19 @@ def customer_profiles(staged: DataFrame) -> DataFrame:
     return spending_profiles(staged).join(homes, "customer_id")
 
 
-def merchant_rates(staged: DataFrame) -> DataFrame:
-    """Per merchant: the mean of its labels."""
+def merchant_rates(staged: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """Per merchant: the mean of its labels; null if it has none.
+
+    ``without`` holds rows of ``staged`` that no longer count. Subtracting them from the totals needs no join.
+    """
+    label = F.col("is_fraud")
+    rate = F.avg(label)
+    if without is not None:
+        added, removed = staged.withColumn("_sign", F.lit(1)), without.withColumn("_sign", F.lit(-1))
+        staged, sign = added.unionByName(removed, allowMissingColumns=True), F.col("_sign").cast("long")
+        rate = F.try_divide(F.sum(sign * label), F.sum(F.when(label.isNotNull(), sign)))
     known = with_known(staged, "merchant_name")
-    return known.groupBy("merchant_name").agg(F.avg("is_fraud").alias("merchant_fraud_rate"))
+    return known.groupBy("merchant_name").agg(rate.alias("merchant_fraud_rate"))
 
 
 def merchant_profiles(staged: DataFrame) -> DataFrame:

@@ -145,6 +145,40 @@ def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, warehouse, monkeypa
     assert len(warehouse.location(layout.FEATURES).commits()) == 2
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_refresh_equals_a_rebuild_on_repeated_ids_nulls_and_an_empty_feed(spark, warehouse, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("oversized")
+    kept = [
+        *[payment("copied", cc_num=2, is_fraud=1)] * 9,
+        payment("other card", cc_num=3, merchant="Second Shop", is_fraud=7),
+        payment("untouched", cc_num=4, merchant="Far Shop"),
+        payment("unlabelled", cc_num=5, merchant="Quiet Shop", is_fraud=None),
+        payment("undated", None, cc_num=None, merchant=None),
+        payment(None, is_fraud=1),
+    ]
+    replaced = [
+        *[payment("booked thrice", is_fraud=1)] * 2,
+        payment("booked thrice", after(days=-60), cc_num=2, merchant="Second Shop", is_fraud=-(2**31)),
+        payment("last label", cc_num=6, merchant="Quiet Shop", is_fraud=1),
+        payment("last row", cc_num=7, merchant="Closed Shop"),
+        payment("blank", None, cc_num=None, merchant=None, amt=None, is_fraud=None),
+    ]
+    changes = [
+        payment("booked thrice", amt=5.0),
+        payment("last label", cc_num=None, merchant=None),
+        payment("last row", merchant=""),
+        payment("blank", is_fraud=None),
+        payment("new", after(hours=1), is_fraud=1),
+    ]
+    feed = feed_table(spark, [{**message(n, None), **row} for n, row in enumerate([*changes, payment(None)])])
+
+    built = build_feature_table(warehouse, raw_table(spark, kept + replaced)).collect()
+    assert_same_rows(refresh_feature_table(warehouse, feed_table(spark, [])).collect(), built)
+    rebuilt = build_features(staged_table(spark, kept + changes)).collect()
+    assert_same_rows(refresh_feature_table(warehouse, feed).collect(), rebuilt)
+
+
 def test_leak_free_inputs_ignore_later_rows_and_test_labels(spark):
     rows = [*learnable_payments(400), payment("no card", datetime(2020, 10, 5), cc_num=None, amt=None, merchant=None)]
     horizon = datetime(2020, 11, 15)

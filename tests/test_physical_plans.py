@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 
 from cardsift.models.feature_sets import BASELINE, FULL, LABEL
 from cardsift.operators import splits
+from cardsift.operators.features import build_features, find_changes
 from cardsift.operators.monitoring import fraud_cube
 from cardsift.operators.segments import SMALL_GROUP_SETTING
 from cardsift.periods import TRAINING_CUTOFF
 from cardsift.queries import all_queries
 from cardsift.queries.inputs import baseline_inputs, feature_rows, monthly_model_inputs, staged_transactions
 from cardsift.sources.responses import parse_responses
+from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_table
-from tests.support import assert_same_rows, session_settings, values
+from tests.support import assert_same_rows, payment, session_settings, staged_table, values
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -43,6 +45,23 @@ def test_feature_rows_are_shuffled_once_when_a_card_is_cut(spark, data_dir):
     assert_shuffled_once_for_all_windows(features)
 
 
+def refreshed_rates(spark) -> DataFrame:
+    features = materialize(build_features(staged_table(spark, [payment("fixed"), payment("old")])))
+    return find_changes(features, staged_table(spark, [payment("fixed", is_fraud=1), payment("new")])).rates
+
+
+def test_refreshed_merchant_rates_join_no_transactions(spark, oversized):
+    above, _, below = plan_of(refreshed_rates(spark)).partition("functions=[partial_")
+    assert "Join [merchant_name" in above and "Join" not in below
+    assert "transaction_id" not in below
+
+
+def test_a_refresh_of_few_merchants_sums_only_their_rows(spark):
+    above, _, below = plan_of(refreshed_rates(spark)).partition("functions=[partial_")
+    assert "Join" not in above
+    assert set(re.findall(r"(\w+Join) \[(\w+)", below)) == {("BroadcastHashJoin", "merchant_name")}
+
+
 def test_trailing_counts_of_a_cut_card_take_one_compiled_scan(spark, data_dir, oversized):
     plan = plan_of(all_queries()["multi_window_velocity"](spark, data_dir))
     assert len(re.findall(r"FileScan parquet \[trans_num", plan)) == 1
