@@ -14,8 +14,8 @@ from cardsift.sources.warehouse import PartitionedTable
 def merge_into(table: PartitionedTable, changes: DataFrame, key: str, sticky_flags: Sequence[str] = ()) -> DataFrame:
     """Let each of ``changes``, one row per key, replace all of the table's rows with its key, or add it.
 
-    Returns the merged table with each row's ``origin``: 'updated', 'inserted' or 'kept'. Of the months
-    that neither gain nor lose a row, only the key, the time and the inherited columns are read.
+    Returns the merged table with each row's ``origin``: 'updated', 'inserted' or, also for a null key, 'kept'.
+    Of the months that neither gain nor lose a row, only the key, the time and the inherited columns are read.
     """
     target = table.read()
     changed = Lookup(changes.select([name for name in target.columns if name in changes.columns]), [key])
@@ -24,7 +24,14 @@ def merge_into(table: PartitionedTable, changes: DataFrame, key: str, sticky_fla
     written = materialize(replacements(changed.table, replaced.drop(table.time), key))
 
     months = table.periods_of(replaced.select(table.time).union(written.select(table.time)))
-    kept = changed.join(table.read_periods(months), "anti")
-    merged = table.replace_periods(kept.unionByName(written.drop("origin")).select(target.columns), months)
-    origins = Lookup.of_stored(written.select(key, "origin"), [key])
-    return origins.join(merged).select(*target.columns, F.coalesce("origin", F.lit("kept")).alias("origin"))
+    touched, untouched = table.read_periods(months), table.read_periods(table.periods() - months)
+    kept = changed.join(touched, "anti")
+    table.replace_periods(kept.unionByName(written.drop("origin")).select(target.columns), months)
+
+    # A write leaves earlier files in place, so the result is put together from parts whose origin is known.
+    # Corrections are usually far fewer than changes: if their keys can be broadcast, no part is shuffled again.
+    corrected = Lookup.of_stored(replaced.select(key).distinct(), [key])
+    remaining = corrected.join(touched, "anti") if corrected.is_small else kept
+    merged = untouched.unionByName(remaining).unionByName(written, allowMissingColumns=True)
+    origin = F.coalesce(F.when(F.col(key).isNotNull(), F.col("origin")), F.lit("kept"))
+    return merged.select(*target.columns, origin.alias("origin"))

@@ -12,6 +12,7 @@ from cardsift.operators.sampling import sample_rows, thin_honest_rows
 from cardsift.operators.staging import stage
 from cardsift.plans import loading
 from cardsift.plans.features import STAGED_VIEW, publish_staged_view
+from cardsift.plans.merging import merge_into
 from cardsift.schemas import RAW_COLUMNS
 from cardsift.sources import csv_delivery
 from cardsift.sources.csv_delivery import Delivery, read_lines
@@ -229,3 +230,36 @@ def test_last_arrival_replaces_all_rows_of_its_id(spark, warehouse):
     ]
     assert list(by_key(warehouse.table(layout.UNMERGED_MESSAGES).read(), "feed_id")) == [5]
     assert values(loading.merge_feed(warehouse, feed), *RAW_COLUMNS) == values(merged, *RAW_COLUMNS)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_merge_returns_what_it_stores_with_repeated_ids_nulls_and_moved_rows(spark, warehouse, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("oversized")
+    kept = [*[payment(None), payment("copied")] * 9, payment("undated", None), payment("far", after(days=-400))]
+    replaced = [*[payment("moved", after(days=-40))] * 2, payment("moved"), payment("", None)]
+    updated = [payment("moved", after(days=40)), payment("", amt=None)]
+    inserted = [payment("new", None, cc_num=None)]
+    table = warehouse.table(layout.RAW_TRANSACTIONS)
+    table.replace(raw_table(spark, kept + replaced))
+    feed = feed_table(spark, [{**message(n, None), **row} for n, row in enumerate(updated + inserted)])
+
+    merged = loading.merge_feed(warehouse, feed)
+    assert merged.columns == [*RAW_COLUMNS, "origin"]
+    assert values(merged, *RAW_COLUMNS) == values(table.read())
+    # A later write does not change what the merge returned.
+    table.replace(raw_table(spark, []))
+    for origin, rows in (("kept", kept), ("updated", updated), ("inserted", inserted)):
+        assert values(merged.where(merged.origin == origin), *RAW_COLUMNS) == values(raw_table(spark, rows))
+
+
+def test_merging_with_an_empty_side_or_a_change_without_a_key(spark, warehouse):
+    table = warehouse.table(layout.RAW_TRANSACTIONS)
+    table.create_if_absent(schemas.RAW_TRANSACTIONS)
+
+    def origins(*changes: dict) -> list[tuple]:
+        return values(merge_into(table, raw_table(spark, changes), "trans_num"), "trans_num", "origin")
+
+    assert origins() == []
+    assert origins(payment("new"), payment(None)) == [(None, "kept"), ("new", "inserted")]
+    assert origins() == [(None, "kept"), ("new", "kept")]

@@ -7,18 +7,30 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
+from cardsift import layout
 from cardsift.models.feature_sets import BASELINE, FULL, LABEL
 from cardsift.operators import splits
 from cardsift.operators.features import build_features, find_changes
 from cardsift.operators.monitoring import fraud_cube
 from cardsift.operators.segments import SMALL_GROUP_SETTING
 from cardsift.periods import TRAINING_CUTOFF
+from cardsift.plans.loading import merge_feed
 from cardsift.queries import all_queries
 from cardsift.queries.inputs import baseline_inputs, feature_rows, monthly_model_inputs, staged_transactions
 from cardsift.sources.responses import parse_responses
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_table
-from tests.support import assert_same_rows, payment, session_settings, staged_table, values
+from tests.support import (
+    after,
+    assert_same_rows,
+    feed_table,
+    message,
+    payment,
+    raw_table,
+    session_settings,
+    staged_table,
+    values,
+)
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -62,6 +74,16 @@ def test_a_refresh_of_few_merchants_sums_only_their_rows(spark):
     assert set(re.findall(r"(\w+Join) \[(\w+)", below)) == {("BroadcastHashJoin", "merchant_name")}
 
 
+def test_a_merge_joins_only_the_months_that_it_changes(spark, warehouse, oversized):
+    stored = [payment("fixed"), payment("old", after(days=-400))]
+    warehouse.table(layout.RAW_TRANSACTIONS).replace(raw_table(spark, stored))
+    merged = merge_feed(warehouse, feed_table(spark, [message(1, "fixed"), message(2, "new")]))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        beside, _, joined = plan_of(merged).partition("Join")
+    assert "_period=201901" in beside and "_period=201901" not in joined
+    assert joined.count("_period=202003") == 1 and "Join" not in joined
+
+
 def test_trailing_counts_of_a_cut_card_take_one_compiled_scan(spark, data_dir, oversized):
     plan = plan_of(all_queries()["multi_window_velocity"](spark, data_dir))
     assert len(re.findall(r"FileScan parquet \[trans_num", plan)) == 1
